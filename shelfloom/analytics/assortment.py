@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.text import name_words
-from shelfloom.operators.ordered import middle_values, running, sum_before, total
+from shelfloom.operators.lineage import materialize_measured
+from shelfloom.operators.ordered import middle_values, running, sum_before, total, value_positions
 from shelfloom.operators.skew import lookup
 from shelfloom.schemas import DECIMAL, PRODUCTS
 
@@ -66,14 +67,34 @@ def price_outliers(products: DataFrame, factor: int = 10, min_peers: int = 5) ->
 
 
 def approx_price_quantiles(products: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Each category's price at each percentile, from mergeable sketches of bounded size."""
-    shares = [percentile / 100 for percentile in percentiles]
-    return (
-        _priced(products)
-        .groupBy("category_id")
-        .agg(F.count("*").alias("product_count"), F.percentile_approx("price", shares, QUANTILE_ACCURACY).alias("prices"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "prices")).alias("percentile", "price"))
-        .select("category_id", "percentile", "product_count", "price")
+    """One of each category's own prices for each percentile, from mergeable sketches of bounded size.
+
+    A sketch holds doubles. The rare category with a price that a double would alter is sorted instead.
+    """
+    priced = _priced(products)
+    altered = f"price >= 1000000000 AND NOT price <=> try_cast(double(price) AS {DECIMAL})"
+    sketch = F.percentile_approx(F.col("price").cast("double"), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    sketched, measured = materialize_measured(
+        priced.groupBy("category_id").agg(
+            F.count("*").alias("product_count"),
+            F.map_from_arrays(F.lit(list(percentiles)), sketch).alias("prices"),
+            F.expr(f"bool_or({altered}) AS too_precise"),
+        ),
+        too_precise=F.count_if("too_precise"),
+    )
+    quantiles = (
+        sketched.where("NOT too_precise")
+        .selectExpr("category_id", "product_count", "explode(prices) AS (percentile, price)")
+        .selectExpr("category_id", "percentile", "product_count", f"try_cast(price AS {DECIMAL}) AS price")
+    )
+    if not measured["too_precise"]:
+        return quantiles
+    precise = lookup(priced, sketched.where("too_precise"), ["category_id"], "left_semi", salt_by=["id"])
+    return quantiles.union(
+        value_positions(precise, ["category_id"], "price")
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where("greatest((percentile * row_count + 99) div 100, 1) BETWEEN first_place AND last_place")
+        .select("category_id", "percentile", "row_count", "price")
     )
 
 

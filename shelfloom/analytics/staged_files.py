@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.catalog.records import PRODUCT_READING_ORDER, SPOILS_LOAD, accepted_records, valid_records
+from shelfloom.catalog.records import FOLDER_ORDER, SPOILS_LOAD, accepted_records, valid_records
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import absent_rows, names_where
 from shelfloom.operators.picking import last_per_key
@@ -13,7 +13,7 @@ from shelfloom.schemas import PRODUCTS
 
 def product_load_ledger(records: DataFrame, products: DataFrame) -> DataFrame:
     """Per folder, whether an all-or-nothing load takes it, and where each of its files and records ends up."""
-    records = materialize(records.select(*PRODUCT_READING_ORDER, "outcome", "violations", "id"))
+    records = materialize(records.select(*FOLDER_ORDER, "outcome", "violations", "id"))
     contents = records.groupBy("batch_id").agg(
         F.expr(f"count_if({SPOILS_LOAD}) = 0 AS accepted"),
         F.expr("count_if(outcome = 'ignored') AS files_ignored"),

@@ -19,8 +19,8 @@ UNREADABLE = "outcome IN ('bad_json', 'not_array')"
 SPOILS_LOAD = "outcome = 'not_array' OR violations != ''"
 
 # The order in which loads meet records, and in which the first of an id wins.
-CATEGORY_READING_ORDER = ("file_id", "pos")
-PRODUCT_READING_ORDER = ("batch_id", "file_id", "pos")
+FILE_ORDER = ("file_id", "pos")
+FOLDER_ORDER = ("batch_id", "file_id", "pos")
 
 _OUTCOME = """CASE
     WHEN NOT is_read THEN 'ignored'

@@ -12,8 +12,8 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from shelfloom.catalog.records import (
-    CATEGORY_READING_ORDER,
-    PRODUCT_READING_ORDER,
+    FILE_ORDER,
+    FOLDER_ORDER,
     SPOILS_LOAD,
     UNREADABLE,
     accepted_records,
@@ -89,8 +89,8 @@ class FileLoad:
         )
 
 
-CATEGORY_LOAD = FileLoad(DIM_CATEGORY, "taxonomy_file", category_records, CATEGORY_READING_ORDER, unit="file_id")
-PRODUCT_LOAD = FileLoad(PRODUCTS, "product_file", product_records, PRODUCT_READING_ORDER, unit="batch_id")
+CATEGORY_LOAD = FileLoad(DIM_CATEGORY, "taxonomy_file", category_records, FILE_ORDER, unit="file_id")
+PRODUCT_LOAD = FileLoad(PRODUCTS, "product_file", product_records, FOLDER_ORDER, unit="batch_id")
 
 
 def load_categories(

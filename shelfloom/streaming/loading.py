@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from shelfloom.catalog.records import FILE_ORDER
 from shelfloom.plans.loading import CATEGORY_LOAD, PRODUCT_LOAD, FileLoad
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.session import concurrently
@@ -25,7 +26,8 @@ def stream_load_products(files: DataFrame, warehouse: Warehouse, start_from: Dat
 
     Each file is all or nothing by itself, because a stream cannot tell when a folder is complete.
     """
-    return _stream_load("stream_load_products", replace(PRODUCT_LOAD, unit="file_id"), files, warehouse, start_from)
+    file_by_file = replace(PRODUCT_LOAD, unit="file_id", order=FILE_ORDER)
+    return _stream_load("stream_load_products", file_by_file, files, warehouse, start_from)
 
 
 def _stream_load(
