@@ -125,7 +125,7 @@ def stale_products(listing_responses: DataFrame, products: DataFrame) -> DataFra
     newest_run = F.lit(listing_responses.agg(F.max("run_no")).first()[0]).cast("int")
     seen = (
         ok_listings(listing_responses, ["id"])
-        .selectExpr("run_no", "fetched_at", "inline(products)")
+        .selectExpr("run_no", "fetched_at", "inline_outer(products)")
         .groupBy("id")
         .agg(F.max("run_no").alias("last_seen_run"), F.max("fetched_at").alias("last_seen_at"))
     )

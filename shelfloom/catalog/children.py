@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfloom.catalog.captures import DOCUMENT, TRANSPORT_FAILURE, latest_captures
 from shelfloom.functions.json_values import convert, is_object, is_truthy, member, object_type
-from shelfloom.operators.lineage import with_columns_once
+from shelfloom.operators.lineage import with_column_once
 
 _CHILDREN = member("document", "data", f"array<{object_type(['id', 'name', 'parent_id', 'is_leaf', 'url_path'])}>")
 _DATA = member("document", "data")
@@ -36,7 +36,7 @@ def parse_children(responses: DataFrame) -> DataFrame:
     bad_item (a child lacks a name key or a usable id, which spoils the whole response) or ok.
     """
     parsed = responses.selectExpr("*", f"{DOCUMENT} AS document").selectExpr("*", f"{_CHILDREN} AS children")
-    return with_columns_once(parsed, outcome=_OUTCOME).drop("document")
+    return with_column_once(parsed, "outcome", _OUTCOME).drop("document")
 
 
 def children_outcomes(responses: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfloom.catalog.listings import product_rows
 from shelfloom.catalog.rejects import capture_rejects, reject_rows
 from shelfloom.functions.text import CATEGORY_LINK, excerpt, root_label
 from shelfloom.operators.lineage import materialize
+from shelfloom.operators.skew import fits_broadcast
 from shelfloom.operators.trees import descend
 from shelfloom.schemas import SNAPSHOT, STAGED_PRODUCTS
 from shelfloom.session import concurrently
@@ -112,10 +113,17 @@ def _crawl(roots: DataFrame, answers: DataFrame, steps: DataFrame) -> Crawl:
 
 
 def _flatten_leaves(leaves: DataFrame, responses: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A row per product of each leaf, or one without. Only the bodies that a leaf asks for are parsed."""
+    """A row per product of each leaf, or one without.
+
+    Only the bodies that a leaf asks for are parsed, and with few leaves only those are shuffled.
+    """
     request = [*scope, "category_id"]
-    latest = latest_captures(first_pages(responses).drop("url"), request)
-    answered = leaves.selectExpr(*scope, "id AS category_id").distinct().join(latest, request, "left")
+    wanted = leaves.selectExpr(*scope, "id AS category_id").distinct()
+    captures = first_pages(responses).drop("url")
+    if fits_broadcast(wanted):
+        captures = captures.join(F.broadcast(wanted), request, "left_semi")
+    # The bodies are already partitioned by request; the hint keeps them there instead of in a broadcast.
+    answered = wanted.join(latest_captures(captures, request).hint("merge"), request, "left")
     keep = [
         *scope,
         "category_id AS listing_category_id",

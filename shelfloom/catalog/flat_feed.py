@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfloom.catalog.records import parse_files
 from shelfloom.functions.json_values import convert, object_type
-from shelfloom.operators.lineage import with_columns_once
+from shelfloom.operators.lineage import with_column_once
 from shelfloom.schemas import FLAT_CATEGORY_RECORD
 
 _LACKS_A_KEY = " OR ".join(f"element.{name} IS NULL" for name in FLAT_CATEGORY_RECORD)
@@ -18,7 +18,7 @@ _OUTCOME = f"""CASE
 def parse_flat_files(files: DataFrame) -> DataFrame:
     """Add each file's `elements` and `outcome`. One element that is no object or lacks a key spoils its file."""
     parsed = parse_files(files, object_type(FLAT_CATEGORY_RECORD)).withColumnRenamed("outcome", "as_array")
-    return with_columns_once(parsed, outcome=_OUTCOME)
+    return with_column_once(parsed, "outcome", _OUTCOME)
 
 
 def flat_categories(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.html import href_attributes, href_value
 from shelfloom.functions.text import CATEGORY_LINK, linked_category_id, root_label
+from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.ordered import number_rows
 
 
@@ -16,8 +17,8 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def category_links(pages: DataFrame, pattern: str = CATEGORY_LINK) -> DataFrame:
     """One (`page_id`, `id`) per link to a category, on whatever host and at whatever depth of the tree."""
-    linked = extract_links(pages).select("page_id", F.explode(F.array(linked_category_id("href", pattern))).alias("id"))
-    return linked.where("id IS NOT NULL")
+    linked = with_column_once(extract_links(pages), "id", linked_category_id("href", pattern))
+    return linked.where("id IS NOT NULL").select("page_id", "id")
 
 
 def root_ids(pages: DataFrame, pattern: str = CATEGORY_LINK) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfloom.catalog.captures import (
 from shelfloom.functions.json_values import convert, is_object, is_truthy, member, object_type, or_default, serialize
 from shelfloom.functions.text import category_file_name
 from shelfloom.functions.violations import find_violations
-from shelfloom.operators.lineage import with_columns_once
+from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.picking import top_per_key
 from shelfloom.operators.skew import spread
 from shelfloom.schemas import PRODUCT_RECORD, PRODUCTS
@@ -72,7 +72,7 @@ def parse_listings(responses: DataFrame, fields: Iterable[str] = ()) -> DataFram
     (one malformed item spoils the whole listing) or ok.
     """
     keys = [*_NESTED_KEYS, *(name for name in fields if name in _COPIED_KEYS)]
-    return with_columns_once(unwrap_listings(responses, object_type(keys)), outcome=_OUTCOME)
+    return with_column_once(unwrap_listings(responses, object_type(keys)), "outcome", _OUTCOME)
 
 
 def listing_outcomes(responses: DataFrame) -> DataFrame:

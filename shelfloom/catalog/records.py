@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.json_values import convert, object_type, or_default
 from shelfloom.functions.text import excerpt, file_category_id, is_loaded_file
 from shelfloom.functions.violations import NOT_OBJECT, explode_violations, find_violations
-from shelfloom.operators.lineage import with_columns_once
+from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup, spread
 from shelfloom.schemas import CATEGORY_RECORD, PRODUCTS, Columns
@@ -52,7 +52,7 @@ def parse_files(files: DataFrame, element_type: str = "variant", by_name: bool =
         .selectExpr("*", "if(is_read, try_parse_json(content), NULL) AS document")
         .selectExpr("*", f"try_cast(document AS array<{element_type}>) AS elements")
     )
-    return with_columns_once(parsed, outcome=_OUTCOME).drop("is_read", "document")
+    return with_column_once(parsed, "outcome", _OUTCOME).drop("is_read", "document")
 
 
 def scan_product_files(files: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def _checked_records(
         F.posexplode_outer("elements").alias("pos", "element"),
     ).selectExpr("*", f"try_cast(element AS {object_type(types)}) AS fields")
     checked = f"CASE WHEN pos IS NULL THEN NULL WHEN fields IS NULL THEN '{NOT_OBJECT}' ELSE {violations} END"
-    return with_columns_once(elements, violations=checked).selectExpr(
+    return with_column_once(elements, "violations", checked).selectExpr(
         "* EXCEPT (element, fields)",
         "if(violations != '', to_json(element), NULL) AS record",
         *(f"{convert(value, types[name])} AS {name}" for name, value in values.items()),

@@ -68,11 +68,8 @@ def convert(value: str, to_type: str) -> str:
     if to_type not in ("bigint", "int", DECIMAL):
         raise ValueError(f"no conversion from JSON to {to_type}")
     spelling, rounded = (NUMBER_TEXT, DECIMAL) if to_type == DECIMAL else (INTEGER_TEXT, "decimal(38,0)")
-    return f"""CASE schema_of_variant({value})
-        WHEN 'BIGINT' THEN try_cast({value} AS {to_type})
-        WHEN 'STRING' THEN if({text} RLIKE r'{spelling}', try_cast({value} AS {to_type}), NULL)
-        WHEN 'BOOLEAN' THEN NULL
-        ELSE try_cast(try_cast({value} AS {rounded}) AS {to_type}) END"""
+    is_numeric = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') OR {text} RLIKE r'{spelling}'"
+    return f"if({is_numeric}, try_cast(try_cast({value} AS {rounded}) AS {to_type}), NULL)"
 
 
 def is_unconvertible(value: str, to_type: str) -> str:

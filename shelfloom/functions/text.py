@@ -13,7 +13,7 @@ EXCERPT_LENGTH = 200
 
 def linked_category_id(href: Column | str, pattern: str = CATEGORY_LINK) -> Column:
     """The id at the pattern's first match in a link; null without one, or if it exceeds bigint."""
-    return F.nullif(F.regexp_extract(href, pattern, 1), F.lit("")).try_cast("bigint")
+    return F.regexp_extract(href, pattern, 1).try_cast("bigint")
 
 
 def root_label(category_id: str) -> Column:

@@ -1,10 +1,10 @@
 """Connected and strongly connected components, in space linear in the number of arcs.
 
-Nodes are bigint ids. Inside, each goes by its xxhash64, which maps 64-bit values one to one. That puts
-the nodes in an order unrelated to the graph, so a long chain of rising ids settles as fast as any other.
+Both spread labels until none changes, with no limit on the passes. Nodes are bigint ids. Inside, each goes
+by its xxhash64, which maps 64-bit values one to one and puts them in an order unrelated to the graph.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 from shelfloom.operators.lineage import materialize, materialize_measured
 from shelfloom.operators.skew import lookup
 
-# Trimming goes on for as long as a pass keeps at most this share of the arcs.
-TRIM_WORTHWHILE = 0.9
+# Trimming is only a shortcut. Whatever it leaves after this many passes is resolved by labels.
+TRIM_PASSES = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For every `id` among the undirected links (`src`, `dst`), an opaque `component` that its group shares."""
-    both_ways = materialize(
-        links.selectExpr("inline(array(struct(src AS id, dst AS other), struct(dst AS id, src AS other)))")
-    )
-    labels = _lowest_reachable(both_ways.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst"))
-    members = both_ways.selectExpr("id", "xxhash64(id) AS node").distinct()
+    """For every `id` among the undirected links (`src`, `dst`), an opaque `component` that its group shares.
+
+    A node takes the lowest label of its neighbours and of the node that its label names, and hands it on
+    to that node (as in FastSV; Zhang, Azad and Hu, 2020). Whole regions thus merge at once, and a chain
+    settles in a number of passes near the logarithm of its length.
+    """
+    both_ways = materialize(links).selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
+    arcs = both_ways.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "bigint(NULL) AS old_label")
+
+    def improve(labels: DataFrame) -> DataFrame:
+        asked = arcs.union(labels.select("node", "label", "label"))
+        return (
+            lookup(asked, labels.selectExpr("node AS dst", "label"), ["dst"], "inner", salt_by=["src"])
+            .groupBy("src")
+            .agg(F.min("label").alias("best"), F.min("old_label").alias("named"))
+            .selectExpr("stack(2, src, best, named, named, best, NULL) AS (node, label, old_label)")
+            .groupBy("node")
+            .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(old_label) AS changed"))
+        )
+
+    labels = _settle(arcs.groupBy(F.col("src").alias("node")).agg(F.expr("min(least(src, dst)) AS label")), improve)
+    members = both_ways.groupBy(F.xxhash64("id").alias("node")).agg(F.min("id").alias("id"))
     return members.join(labels, "node").selectExpr("id", "label AS component")
 
 
@@ -31,42 +47,50 @@ def cyclic_components(arcs: DataFrame) -> DataFrame:
     """Every `id` that reaches itself along the arcs (`src`, `dst`), with an opaque `component` that is shared
     by the nodes that reach each other.
 
-    Each pass marks every node with the lowest node ahead of it and the lowest behind it. Where the two are
-    the same, that node names the component. An arc between different marks lies on no loop and is dropped,
-    which splits the rest into ever smaller parts that the next pass handles side by side.
+    After trimming, every node is marked with the lowest node ahead of it and the lowest behind it. Where
+    the two are the same, that node names the component. An arc between different marks lies on no loop
+    and is dropped, which splits the rest into ever smaller parts that are then handled side by side.
     """
-    remaining, measured = materialize_measured(
-        arcs.selectExpr("src AS id", "xxhash64(src) AS src", "xxhash64(dst) AS dst").distinct(), left=F.count("*")
-    )
-    found = [remaining.selectExpr("id", "src AS component").limit(0)]
-    while measured["left"]:
-        remaining = _trim(remaining, measured["left"])
-        marked, measured = materialize_measured(_arcs_within_marks(remaining), left=F.expr("count_if(ahead != behind)"))
+    remaining = arcs.selectExpr("src AS id", "xxhash64(src) AS src", "xxhash64(dst) AS dst").distinct()
+    remaining, measured = materialize_measured(remaining, open=F.count("*"))
+    found = [remaining.selectExpr("id", "src AS component").where("false")]
+    while measured["open"] and (trimmed := _trim(remaining, measured["open"])) is not None:
+        marked, measured = materialize_measured(_arcs_within_marks(trimmed), open=F.expr("count_if(ahead != behind)"))
         found.append(marked.where("ahead = behind").selectExpr("id", "ahead AS component"))
         remaining = marked.where("ahead != behind").select("id", "src", "dst")
     return reduce(DataFrame.union, found).distinct()
 
 
-def _trim(arcs: DataFrame, count: int) -> DataFrame:
-    """Peel off arcs that start at a source or end in a sink. A graph that is nearly a tree melts away."""
-    while True:
-        entered = lookup(arcs, arcs.selectExpr("dst AS src").distinct(), ["src"], "left_semi", salt_by=["dst"])
-        kept = lookup(entered, arcs.selectExpr("src AS dst").distinct(), ["dst"], "left_semi", salt_by=["src"])
-        arcs, measured = materialize_measured(kept, count=F.count("*"))
-        if not 0 < measured["count"] <= TRIM_WORTHWHILE * count:
-            return arcs
+def _trim(arcs: DataFrame, count: int) -> DataFrame | None:
+    """Peel off the arcs that can only come from a source or only lead to a sink; None if that is all of them.
+
+    Each arc remembers a node `before` and a node `after` it that any loop through it would have to pass.
+    Where there is just one way on, these move twice as far with each pass, so even a deep tree melts fast.
+    """
+
+    def onward(end: str, pointer: str) -> DataFrame:
+        only_way = F.expr(f"if(min({pointer}) = max({pointer}), min({pointer}), {end}) AS next_{pointer}")
+        return arcs.groupBy(end).agg(only_way).withColumnRenamed(end, pointer)
+
+    arcs = arcs.selectExpr("*", "src AS before", "dst AS after")
+    for _ in range(TRIM_PASSES):
+        kept = lookup(arcs, onward("dst", "before"), ["before"], "inner", salt_by=["src", "dst"])
+        kept = lookup(kept, onward("src", "after"), ["after"], "inner", salt_by=["src", "dst"])
+        arcs, measured = materialize_measured(
+            kept.selectExpr("id", "src", "dst", "next_before AS before", "next_after AS after"), count=F.count("*")
+        )
+        if not measured["count"]:
+            return None
+        if measured["count"] == count:
+            break
         count = measured["count"]
+    return arcs.select("id", "src", "dst")
 
 
 def _arcs_within_marks(arcs: DataFrame) -> DataFrame:
     """The arcs whose two ends agree in the lowest node `ahead` of them and the lowest `behind` them."""
-    directed = arcs.selectExpr(
-        """inline(array(
-            struct(true AS forward, src, dst), struct(true AS forward, dst AS src, dst),
-            struct(false AS forward, dst AS src, src AS dst), struct(false AS forward, src, src AS dst)))"""
-    )
     marks = (
-        _lowest_reachable(directed, scope=["forward"])
+        _lowest_reachable(arcs)
         .groupBy("node")
         .agg(F.expr("min(if(forward, label, NULL)) AS ahead"), F.expr("min(if(forward, NULL, label)) AS behind"))
     )
@@ -74,22 +98,39 @@ def _arcs_within_marks(arcs: DataFrame) -> DataFrame:
     return lookup(marked, marks.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "left_semi", ["src"])
 
 
-def _lowest_reachable(arcs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """For every `node`, the `label` of the lowest node that it reaches. Every node must be the `src` of an arc.
+def _lowest_reachable(arcs: DataFrame) -> DataFrame:
+    """For every `node`, the `label` of the lowest node that it reaches, both `forward` and against the arcs.
 
-    A node learns from its successors and also from the node that its label names. That shortcut lets a
-    label cross a long chain in a number of passes near the logarithm of its length.
+    A node learns from its successors, from the node that its label names, and from a `scout` whose
+    distance doubles with each pass. A plain chain or loop thus takes the logarithm of its length in
+    passes, and no graph takes more than its diameter.
     """
-    labels = arcs.groupBy(*scope, F.col("src").alias("node")).agg(F.expr("min(least(src, dst)) AS label"))
-    steps = arcs.selectExpr(*scope, "src", "dst", "bigint(NULL) AS old_label")
-    while True:
-        shortcuts = labels.selectExpr(*scope, "node AS src", "label AS dst", "label AS old_label")
-        known = labels.selectExpr(*scope, "node AS dst", "label")
-        learned = (
-            lookup(steps.union(shortcuts), known, [*scope, "dst"], "inner", salt_by=["src"])
-            .groupBy(*scope, F.col("src").alias("node"))
-            .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(old_label) AS changed"))
+    steps = arcs.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)", "'arc' AS via")
+
+    def improve(labels: DataFrame) -> DataFrame:
+        shortcuts = labels.selectExpr("forward", "node", "stack(2, label, 'label', scout, 'scout')")
+        known = labels.selectExpr("forward", "node AS dst", "label", "scout")
+        return (
+            lookup(steps.union(shortcuts), known, ["forward", "dst"], "inner", salt_by=["src"])
+            .groupBy("forward", F.col("src").alias("node"))
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(scout) FILTER (WHERE via = 'scout') AS scout"),
+                F.expr("min(label) < min(dst) FILTER (WHERE via = 'label') AS changed"),
+            )
         )
-        labels, measured = materialize_measured(learned, changed=F.count_if("changed"))
+
+    start = (
+        steps.selectExpr("forward", "stack(2, src, dst, dst, NULL) AS (node, successor)")
+        .groupBy("forward", "node")
+        .agg(F.expr("least(node, min(successor)) AS label"), F.expr("coalesce(min(successor), node) AS scout"))
+    )
+    return _settle(start, improve)
+
+
+def _settle(labels: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Improve the labels until no row has `changed`, writing each pass down."""
+    while True:
+        labels, measured = materialize_measured(improve(labels), changed=F.count_if("changed"))
         if not measured["changed"]:
-            return labels.drop("changed")
+            return labels

@@ -43,11 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def with_columns_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly SQL expressions as columns that later filters cannot make Spark compute again.
+def with_column_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
+    """Add a costly expression as a column that later filters cannot make Spark compute again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which would
     parse a JSON body once per mention. It leaves filters on a generator's output where they are.
     """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    return rows.select("*", F.expr(f"inline(array(struct({fields})))"))
+    computed = rows.select("*", (F.expr(expression) if isinstance(expression, str) else expression).alias("_once"))
+    return computed.selectExpr("* EXCEPT (_once)", f"explode(array(_once)) AS {name}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -42,11 +44,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     on = list(on)
-    settings = _sql_settings(rows)
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot_keys = _hot_keys(rows, on, settings.numShufflePartitions())
+    hot_keys = _hot_keys(rows, on, _sql_settings(rows).numShufflePartitions())
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shards(side: DataFrame) -> DataFrame:
@@ -70,3 +71,8 @@ def _hot_keys(rows: DataFrame, on: list[str], partitions: int) -> DataFrame:
         .limit(partitions)
         .selectExpr("_key_hash", f"int(least(ceil(count / {ROWS_PER_SHARD}), {4 * partitions})) AS _shards")
     )
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    """The session's settings with their sizes already parsed, which `spark.conf` gives only as text."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -1,16 +1,17 @@
-"""Jobs that load staged JSON files into the category dimension and the product table.
+"""Jobs that load the category dimension and the product table, from JSON files or from the warehouse.
 
 A load only ever inserts: each id that the target lacks, from its first acceptable record. Every record is
 checked before duplicates are removed. Loading twice is the same as loading once, so a stopped load is
 completed by running it again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from shelfloom.catalog.listings import loadable
 from shelfloom.catalog.records import (
     FILE_ORDER,
     FOLDER_ORDER,
@@ -23,11 +24,12 @@ from shelfloom.catalog.records import (
 )
 from shelfloom.catalog.rejects import file_rejects, reject_rows
 from shelfloom.errors import InvalidRecordError
+from shelfloom.functions.json_values import serialize
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import absent_rows
-from shelfloom.operators.picking import Order, first_per_key
+from shelfloom.operators.picking import first_per_key
 from shelfloom.plans.results import JobResult, finish
-from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, TargetSchema
+from shelfloom.schemas import DIM_CATEGORY, PRODUCT_RECORD, PRODUCTS, SNAPSHOT, Columns, TargetSchema
 from shelfloom.session import concurrently
 from shelfloom.sources.tables import Written
 from shelfloom.sources.warehouse import Warehouse
@@ -65,7 +67,7 @@ class FileLoad:
     def insert(self, records: DataFrame, warehouse: Warehouse, on_error: OnError = OnError.REFUSE) -> Written:
         """Append the ids that the target lacks. Each row keeps the file and position that it came from."""
         offered = accepted_records(records, self.unit) if on_error == OnError.REFUSE else valid_records(records)
-        return insert_absent(offered.select(*self.schema.columns, *self.order), warehouse, self.schema, self.order)
+        return _insert_absent(offered, warehouse, self.schema, self.order)
 
     def rejects(self, records: DataFrame, on_error: OnError = OnError.REFUSE) -> DataFrame:
         """A row for each unreadable file, and for each refused file and folder with its first cause."""
@@ -100,7 +102,7 @@ def load_categories(
 
     A dimension that does not exist yet is created, with the rows `start_from` if they are given.
     """
-    return _load("load_categories", CATEGORY_LOAD, files, warehouse, start_from, OnError(on_error))
+    return _load_files("load_categories", CATEGORY_LOAD, files, warehouse, start_from, OnError(on_error))
 
 
 def load_products(
@@ -110,18 +112,48 @@ def load_products(
 
     A file that is no JSON at all is reported and skipped without harm to its folder.
     """
-    return _load("load_products", PRODUCT_LOAD, files, warehouse, start_from, OnError(on_error))
+    return _load_files("load_products", PRODUCT_LOAD, files, warehouse, start_from, OnError(on_error))
 
 
-def insert_absent(
-    offered: DataFrame, warehouse: Warehouse, schema: TargetSchema, order: Order, label: str = ""
+def load_visits(
+    visits: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, strict: bool = False, label: str = ""
+) -> JobResult:
+    """Load a crawl's snapshot into `dim_category`, each id from its first named visit. Returns the inserted rows.
+
+    Visits without a name are quarantined, or with `strict` fail the load. `label` is that of `Table.append`.
+    """
+    named = visits.where("name IS NOT NULL").withColumnRenamed("id", "category_id")
+    nameless = visits.where("name IS NULL").selectExpr(
+        "response_id AS source_id",
+        "element_at(visit_order, -1) AS pos",
+        "'name:null_required' AS violations",
+        f"{_as_json(SNAPSHOT)} AS record",
+    )
+    return _load_rows("load_visits", DIM_CATEGORY, named, ["visit_order"], nameless, warehouse, start_from, strict, label)
+
+
+def load_staged_products(
+    staged: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, strict: bool = False, label: str = ""
+) -> JobResult:
+    """Load staged rows into `products`, lowest listing category first, with the options of `load_visits`."""
+    invalid = staged.where("violations != ''").selectExpr(
+        "response_id AS source_id", "pos", "violations", f"{_as_json(PRODUCT_RECORD)} AS record"
+    )
+    order = ["listing_category_id", "pos"]
+    return _load_rows(
+        "load_staged_products", PRODUCTS, loadable(staged), order, invalid, warehouse, start_from, strict, label
+    )
+
+
+def _insert_absent(
+    offered: DataFrame, warehouse: Warehouse, schema: TargetSchema, order: Sequence[str], label: str = ""
 ) -> Written:
-    """Append the first offered row of each key that the target lacks."""
+    """Append the first offered row of each key that the target lacks, with the `order` columns as its origin."""
     target = warehouse.target(schema)
-    return target.append(absent_rows(offered, target.read(), schema.key, order), label)
+    return target.append(absent_rows(offered.select(*schema.columns, *order), target.read(), schema.key, order), label)
 
 
-def _load(
+def _load_files(
     job: str, load: FileLoad, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, on_error: OnError
 ) -> JobResult:
     records, _ = concurrently(
@@ -140,3 +172,29 @@ def _load(
         writes["quarantined"] = lambda: warehouse.quarantine(job).overwrite(invalid)
     written = dict(zip(writes, concurrently(warehouse.spark, *writes.values()), strict=True))
     return finish(job, written["inserted"].rows, **{name: write.count for name, write in written.items()})
+
+
+def _load_rows(
+    job: str,
+    schema: TargetSchema,
+    valid: DataFrame,
+    order: Sequence[str],
+    invalid: DataFrame,
+    warehouse: Warehouse,
+    start_from: DataFrame | None,
+    strict: bool,
+    label: str,
+) -> JobResult:
+    if strict and (first := invalid.first()):
+        raise InvalidRecordError(f"response {first.source_id}, item {first.pos}: {first.violations}")
+
+    def insert() -> Written:
+        warehouse.target(schema).create_if_absent(start_from)
+        return _insert_absent(valid, warehouse, schema, order, label)
+
+    inserted, quarantined = concurrently(warehouse.spark, insert, lambda: warehouse.quarantine(job).overwrite(invalid))
+    return finish(job, inserted.rows, inserted=inserted.count, quarantined=quarantined.count)
+
+
+def _as_json(columns: Columns) -> str:
+    return serialize(f"struct({', '.join(columns)})")

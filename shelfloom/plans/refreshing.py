@@ -6,16 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shelfloom.catalog.crawl import Crawl, Listings, crawl_each_run, crawl_taxonomy, fetch_each_run, fetch_listings
-from shelfloom.catalog.listings import loadable
-from shelfloom.errors import InvalidRecordError
-from shelfloom.functions.json_values import serialize
-from shelfloom.plans.loading import insert_absent
+from shelfloom.plans.loading import load_staged_products, load_visits
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
 from shelfloom.plans.taxonomy import write_snapshot
-from shelfloom.schemas import DIM_CATEGORY, PRODUCT_RECORD, PRODUCTS, SNAPSHOT, Columns, TargetSchema
+from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, Columns
 from shelfloom.session import concurrently
-from shelfloom.sources.tables import Written
 from shelfloom.sources.warehouse import Warehouse
 
 REFRESH_RUNS: Columns = {
@@ -52,9 +48,13 @@ class Refresh:
 
     def catalog(self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame) -> JobResult:
         """Refresh the categories, then stage and load the products of all leaves. Returns the inserted products."""
-        categories = self.categories(pages, category_responses)
-        leaves = self.warehouse.snapshot.read().where("is_leaf")
-        products = self._store_products(fetch_listings(leaves, listing_responses))
+        crawl = crawl_taxonomy(pages, category_responses)
+        categories, listings = concurrently(
+            self.warehouse.spark,
+            lambda: self._store_categories(crawl),
+            lambda: fetch_listings(crawl.visits.where("is_leaf"), listing_responses),
+        )
+        products = self._store_products(listings)
         return finish("refresh_catalog", products.rows, **categories.counts, **products.counts)
 
     def each_run(self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame) -> JobResult:
@@ -92,53 +92,18 @@ class Refresh:
             "visit_count": categories["visits"],
             "leaf_count": leaf_count,
             "staged_rows": products["staged_rows"],
-            "categories_added": categories["categories_added"],
-            "products_added": products["products_added"],
+            "categories_added": categories["categories_inserted"],
+            "products_added": products["products_inserted"],
             "category_total": category_total,
             "product_total": product_total,
         }
 
     def _store_categories(self, crawl: Crawl, label: str = "") -> JobResult:
-        snapshot, _ = concurrently(
-            self.warehouse.spark,
-            lambda: write_snapshot(crawl, self.warehouse),
-            lambda: self.warehouse.target(DIM_CATEGORY).create_if_absent(self.start_categories),
-        )
-        named = snapshot.rows.where("name IS NOT NULL").withColumnRenamed("id", "category_id")
-        nameless = snapshot.rows.where("name IS NULL").selectExpr(
-            "response_id AS source_id",
-            "element_at(visit_order, -1) AS pos",
-            "'name:null_required' AS violations",
-            f"{_as_json(SNAPSHOT)} AS record",
-        )
-        added, set_aside = self._load(DIM_CATEGORY, named, ("visit_order",), nameless, label)
-        counts = {"categories_added": added.count, "categories_quarantined": set_aside.count}
-        return JobResult(added.rows, snapshot.counts | counts)
+        snapshot = write_snapshot(crawl, self.warehouse)
+        loaded = load_visits(snapshot.rows, self.warehouse, self.start_categories, self.strict, label)
+        return JobResult(loaded.rows, snapshot.counts | {f"categories_{name}": n for name, n in loaded.counts.items()})
 
     def _store_products(self, listings: Listings, label: str = "") -> JobResult:
-        staged, _ = concurrently(
-            self.warehouse.spark,
-            lambda: write_listings(listings, self.warehouse),
-            lambda: self.warehouse.target(PRODUCTS).create_if_absent(self.start_products),
-        )
-        invalid = staged.rows.where("violations != ''").selectExpr(
-            "response_id AS source_id", "pos", "violations", f"{_as_json(PRODUCT_RECORD)} AS record"
-        )
-        added, set_aside = self._load(PRODUCTS, loadable(staged.rows), ("listing_category_id", "pos"), invalid, label)
-        counts = {"products_added": added.count, "products_quarantined": set_aside.count}
-        return JobResult(added.rows, staged.counts | counts)
-
-    def _load(
-        self, schema: TargetSchema, valid: DataFrame, order: tuple[str, ...], invalid: DataFrame, label: str
-    ) -> list[Written]:
-        if self.strict and (first := invalid.first()):
-            raise InvalidRecordError(f"response {first.source_id}, item {first.pos}: {first.violations}")
-        return concurrently(
-            self.warehouse.spark,
-            lambda: insert_absent(valid.select(*schema.columns, *order), self.warehouse, schema, order, label),
-            lambda: self.warehouse.quarantine(f"refresh_{schema.name}").overwrite(invalid),
-        )
-
-
-def _as_json(columns: Columns) -> str:
-    return serialize(f"struct({', '.join(columns)})")
+        staged = write_listings(listings, self.warehouse)
+        loaded = load_staged_products(staged.rows, self.warehouse, self.start_products, self.strict, label)
+        return JobResult(loaded.rows, staged.counts | {f"products_{name}": n for name, n in loaded.counts.items()})

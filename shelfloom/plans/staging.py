@@ -80,18 +80,20 @@ def export_listing_files(listing_responses: DataFrame, warehouse: Warehouse, fol
     return finish("export_listing_files", files.rows, files=files.count)
 
 
-def restage_product_folder(product_files: DataFrame, listing_responses: DataFrame, warehouse: Warehouse) -> JobResult:
-    """Apply new captures to a folder of category files, and return each file's `action`: kept, created or replaced.
+def restage_product_folder(
+    product_files: DataFrame, listing_responses: DataFrame, warehouse: Warehouse, folder: str | None = None
+) -> JobResult:
+    """Apply new captures to the category files, and return each file's `action`: kept, created or replaced.
 
-    The folder starts from the newest version of each `<id>.json` in `product_files`.
+    The files start as the newest version of each `<id>.json` in `product_files`. With a `folder`, the
+    created and replaced ones are also written there.
     """
-    folder = warehouse.category_files
     starting = materialize(newest_category_files(product_files))
-    folder.create_if_absent(starting.withColumn("response_id", F.lit(None)))
-    exported = export_listing_files(listing_responses, warehouse)
+    warehouse.category_files.create_if_absent(starting.withColumn("response_id", F.lit(None)))
+    exported = export_listing_files(listing_responses, warehouse, folder)
     action = "CASE WHEN response_id IS NULL THEN 'kept' WHEN file_id IS NULL THEN 'created' ELSE 'replaced' END"
     actions = (
-        folder.read()
+        warehouse.category_files.read()
         .join(starting.select("file_name", "file_id"), "file_name", "left")
         .selectExpr("listing_category_id", f"{action} AS action", "file_id", "response_id", "record_count")
     )

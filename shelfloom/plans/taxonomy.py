@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from shelfloom.catalog.crawl import MAX_LEVEL, Crawl, crawl_taxonomy
 from shelfloom.catalog.flat_feed import flat_categories, parse_flat_files
 from shelfloom.catalog.rejects import file_rejects
+from shelfloom.catalog.snapshots import snapshot_files
 from shelfloom.errors import MalformedResponseError
 from shelfloom.functions.text import CATEGORY_LINK, excerpt
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.session import concurrently
+from shelfloom.sources.files import write_files
 from shelfloom.sources.warehouse import Warehouse
 
 
@@ -46,6 +48,18 @@ def write_snapshot(crawl: Crawl, warehouse: Warehouse, strict: bool = False) ->
     return finish("build_taxonomy", snapshot.rows, visits=snapshot.count, rejects=rejects.count)
 
 
+def export_taxonomy_files(visits: DataFrame, warehouse: Warehouse, folder: str | None = None) -> JobResult:
+    """Store a snapshot as JSON text by file name, and return those rows.
+
+    With a `folder`, each is also written there as a file of its own. Give each snapshot a new folder, or
+    the last files of a longer one would stay.
+    """
+    files = warehouse.publish("taxonomy_files", snapshot_files(visits))
+    if folder:
+        write_files(files.rows, folder)
+    return finish("export_taxonomy_files", files.rows, files=files.count)
+
+
 def index_flat_categories(files: DataFrame, warehouse: Warehouse) -> JobResult:
     """Write the records of the flat feed's usable files as a table, and report each other file."""
     unusable = parse_flat_files(files).where("outcome NOT IN ('ok', 'empty')").withColumn("excerpt", excerpt("content"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.catalog import rejects
-from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT, snapshot_files
+from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.skew import lookup
 from shelfloom.plans import loading, staging, taxonomy, upserting
@@ -28,7 +28,7 @@ def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_taxonomy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's snapshot as numbered JSON array files, in the form that the category loader reads."""
-    return Warehouse.scratch(spark).publish("taxonomy_files", snapshot_files(crawl_of(spark, data_dir).visits)).rows
+    return taxonomy.export_taxonomy_files(crawl_of(spark, data_dir).visits, Warehouse.scratch(spark)).rows
 
 
 def index_flat_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,10 @@ class Table:
     path: str
     columns: Columns
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._finished())
+
     def read(self, extra: Columns | None = None) -> DataFrame:
         """The current rows; none if the table does not exist.
 
@@ -67,7 +71,7 @@ class Table:
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table on first use, starting from these rows if any are given."""
-        if not self._finished():
+        if not self.exists():
             self.overwrite(self.read() if rows is None else rows)
 
     def overwrite(self, rows: DataFrame) -> Written:

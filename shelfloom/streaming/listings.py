@@ -35,19 +35,20 @@ def stream_stage_listings(responses: DataFrame, warehouse: Warehouse) -> JobResu
     staging = warehouse.staging
 
     def apply(delivery: DataFrame) -> int:
-        rated = materialize(parse_listings(spread(delivery)).select(*delivery.columns, "outcome"))
+        rated = materialize(_newest_usable_and_skipped(delivery))
         version = F.struct(*CAPTURE_ORDER)
-        held = staging.read().groupBy(F.col("listing_category_id").alias("category_id")).agg(F.max(version).alias("held"))
+        held = staging.read().groupBy("listing_category_id").agg(F.max(version).alias("held"))
         newer = (
-            latest_captures(rated.where("outcome = 'ok'").drop("outcome"))
-            .join(held, "category_id", "left")
+            rated.where("outcome = 'ok'")
+            .join(held, F.expr("category_id = listing_category_id"), "left")
             .where(F.col("held").isNull() | (version > F.col("held")))
+            .select(*delivery.columns)
         )
-        skipped = capture_rejects(rated.where("outcome != 'ok'").withColumn("excerpt", excerpt("body")), "listing")
+        skipped = capture_rejects(rated.where("outcome != 'ok'").withColumnRenamed("body", "excerpt"), "listing")
         staged, _ = concurrently(
             warehouse.spark,
             lambda: staging.replace(product_rows(newer).select(*STAGED_PRODUCTS)),
-            lambda: stream_rejects(warehouse, job).replace(skipped.distinct()),
+            lambda: stream_rejects(warehouse, job).replace(skipped),
         )
         return staged.count
 
@@ -103,6 +104,17 @@ def stream_price_drops(responses: DataFrame, warehouse: Warehouse) -> JobResult:
     return finish(job, alerts.read(), alerts=raised)
 
 
+def _newest_usable_and_skipped(delivery: DataFrame) -> DataFrame:
+    """Each category's newest ok capture, and each capture that is not ok with only an excerpt for its body."""
+    is_ok = F.expr("outcome = 'ok'")
+    rated = (
+        parse_listings(spread(delivery))
+        .select(*delivery.columns, "outcome", F.when(~is_ok, F.col("response_id")).alias("skipped_id"))
+        .withColumn("body", F.when(is_ok, F.col("body")).otherwise(excerpt("body")))
+    )
+    return latest_captures(rated, ["category_id", "skipped_id"])
+
+
 def _accepted_sightings(delivery: DataFrame, last_prices: DataFrame) -> DataFrame:
     """The sightings that are newer than all that arrived before them, with the `old_price` that they replace."""
     narrow = sightings(delivery).select("id", *SIGHTING_ORDER, "listing_category_id", "price")

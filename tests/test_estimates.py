@@ -3,7 +3,6 @@
 import math
 import statistics
 from collections import Counter
-from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
