@@ -4,8 +4,11 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import DataFrame
 
+from shelfloom.operators import similarity, skew
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -41,6 +44,20 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_of_large_data(spark):
+    """Make small data take the paths of large data: no broadcasts, several slices, salted keys and tiles."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with settings(spark, large), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SHARD", 3)
+        patch.setattr(similarity, "TILE_SIZE", 2)
+        yield
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

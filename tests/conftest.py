@@ -2,12 +2,11 @@ import os
 
 import pytest
 
-from shelfloom.operators import similarity, skew
 from shelfloom.session import build_session
 from shelfloom.sources.warehouse import Warehouse
 from tests.brute_force.shop import Shop
 from tests.builders import arrow_table, write_data_folder
-from tests.comparing import settings
+from tests.comparing import paths_of_large_data
 from tests.odd_shop import odd_tables
 
 
@@ -40,16 +39,8 @@ def table(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: no broadcasts, several slices, salted keys and tiles."""
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 3)
-    monkeypatch.setattr(similarity, "TILE_SIZE", 2)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with paths_of_large_data(spark):
         yield
 
 

@@ -1,14 +1,17 @@
-"""Every query with one right answer, against the same answer worked out by brute force."""
+"""Every query with one right answer, against that answer by brute force and in SQL."""
 
 import importlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal, localcontext
 
+import duckdb
 import pytest
 
 from shelfloom.queries import all_queries
+from shelfloom.schemas import INPUT_TABLES
 from tests.brute_force.values import EXACT
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import assert_same_rows, paths_of_large_data, settings
 
 # These have no single right answer; test_estimates.py holds them to their error bounds.
 ESTIMATES = (
@@ -20,37 +23,78 @@ ESTIMATES = (
     "predict_product_category",
     "product_segments",
 )
+# These return JSON text, which is right if it parses to the right values in the right order.
+EXPORTS = ("export_listing_files", "export_taxonomy_files")
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if name not in ESTIMATES}
 
 
-def expected_rows(name, shop):
-    module = importlib.import_module(EXACT_QUERIES[name].__module__.replace("shelfloom.queries", "tests.brute_force"))
+def counterpart(name, package):
+    """The module of `package` that has the name of the query's own."""
+    return importlib.import_module(EXACT_QUERIES[name].__module__.replace("shelfloom.queries", package))
+
+
+def check_against_brute_force(name, result, shop):
+    rows = result.to_pylist()
+    for row in rows if name in EXPORTS else ():
+        row["content"] = json.loads(row["content"], parse_float=Decimal, object_pairs_hook=list)
     with localcontext(EXACT):
-        return list(getattr(module, name)(shop))
+        assert_same_rows(rows, getattr(counterpart(name, "tests.brute_force"), name)(shop), result.column_names)
+
+
+def run_selected(request, spark, shop):
+    """The finished future of each query whose selected tests use the calling fixture.
+
+    Data this small keeps one core busy per query, so several run at a time.
+    """
+    names = {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, shop.data_dir).toArrow(), query)
+            for name, query in EXACT_QUERIES.items()
+            if name in names
+        }
+
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_shop):
+    return run_selected(request, spark, sample_shop)
 
-def check_query(spark, name, shop):
-    result = EXACT_QUERIES[name](spark, shop.data_dir)
-    rows = rows_of(result)
-    if "content" in result.columns:
-        # JSON files are compared by their values and key order, not by their spelling.
-        rows = [row | {"content": json.loads(row["content"], parse_float=Decimal, object_pairs_hook=list)} for row in rows]
-    assert_same_rows(rows, expected_rows(name, shop), result.columns)
-    return rows
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_shop):
+    with paths_of_large_data(spark), settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return run_selected(request, spark, odd_shop)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_shop):
+    return run_selected(request, spark, empty_shop)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_sample_shop(spark, sample_shop, name):
-    assert check_query(spark, name, sample_shop)
+def test_sample_shop(on_sample, sample_shop, name):
+    check_against_brute_force(name, on_sample[name].result(), sample_shop)
+    assert on_sample[name].result().num_rows
+
+
+@pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name not in EXPORTS])
+def test_sample_shop_in_sql(on_sample, sample_shop, name):
+    with duckdb.connect() as database:
+        for table in INPUT_TABLES:
+            database.read_parquet(f"{sample_shop.data_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(getattr(counterpart(name, "shelfloom.queries.sql"), name.upper())).to_arrow_table()
+    result = on_sample[name].result()
+    assert result.column_names == expected.column_names
+    assert duckdb.from_arrow(result).types == duckdb.from_arrow(expected).types
+    assert_same_rows(result.to_pylist(), expected.to_pylist(), result.column_names)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_odd_shop_on_the_paths_of_large_data(spark, odd_shop, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert check_query(spark, name, odd_shop)
+def test_odd_shop_on_the_paths_of_large_data(on_odd_rows, odd_shop, name):
+    check_against_brute_force(name, on_odd_rows[name].result(), odd_shop)
+    assert on_odd_rows[name].result().num_rows
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_empty_tables(spark, empty_shop, name):
-    check_query(spark, name, empty_shop)
+def test_empty_tables(on_empty_tables, empty_shop, name):
+    check_against_brute_force(name, on_empty_tables[name].result(), empty_shop)
