@@ -101,8 +101,9 @@ def approx_price_quantiles(products: DataFrame, percentiles: Sequence[int] = (5,
 def discount_audit(products: DataFrame) -> DataFrame:
     """Products whose prices are implausible, or imply a discount more than a point from the stated one."""
     # Both sides are multiplied by a million original prices, which keeps decimal arithmetic exact.
-    exactly_off = """try_multiply(original_price, 1000000) < abs(try_subtract(
-        try_multiply(original_price - price, 100000000), try_multiply(try_multiply(stated, 1000000), original_price)))"""
+    implied = "try_multiply(original_price - price, 100000000)"
+    claimed = "try_multiply(try_multiply(stated, 1000000), original_price)"
+    exactly_off = f"abs(try_subtract({implied}, {claimed})) > try_multiply(original_price, 1000000)"
     issue = f"""CASE
         WHEN price <= 0 THEN 'bad_price'
         WHEN implied_rate IS NULL THEN if(stated > 0, 'no_original_price', NULL)

@@ -139,4 +139,5 @@ def best_sellers(products: DataFrame, categories: DataFrame, size: int = 10) ->
     contenders = leaders.join(ascend(categories, "category_id", "parent_id"), "category_id").selectExpr(
         "explode(chain) AS category_id", *shown
     )
-    return top_per_key(contenders, ["category_id"], order, size, "sales_rank").select("category_id", "sales_rank", *shown)
+    ranked = top_per_key(contenders, ["category_id"], order, size, "sales_rank")
+    return ranked.select("category_id", "sales_rank", *shown)

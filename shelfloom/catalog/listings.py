@@ -13,9 +13,18 @@ from shelfloom.catalog.captures import (
     first_pages,
     latest_captures,
 )
-from shelfloom.functions.json_values import convert, is_object, is_truthy, member, object_type, or_default, serialize
+from shelfloom.functions.json_values import (
+    convert,
+    integer_from_text,
+    is_object,
+    is_truthy,
+    member,
+    object_type,
+    or_default,
+    serialize,
+)
 from shelfloom.functions.text import category_file_name
-from shelfloom.functions.violations import find_violations
+from shelfloom.functions.violations import field_checks, list_violations
 from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.picking import top_per_key
 from shelfloom.operators.skew import spread
@@ -32,15 +41,17 @@ _COPIED_KEYS = tuple(name for name in PRODUCT_RECORD if name not in ("quantity_s
 
 _CATEGORY_TEXT = "substring_index(coalesce(string(item.primary_category_path), ''), '/', -1)"
 
-# The product fields of the payload element `item`, first as JSON values and then as staged.
-_JSON_FIELDS = {name: f"item.{name}" for name in PRODUCT_RECORD} | {
-    "quantity_sold": or_default(member("item.quantity_sold", "value"), "0"),
-    "category_id": f"cast({_CATEGORY_TEXT} AS variant)",
+# The product fields of the payload element `item`: as JSON values, as staged, and as the loader would judge them.
+_JSON_FIELDS = {name: f"item.{name}" for name in PRODUCT_RECORD if name != "category_id"} | {
+    "quantity_sold": or_default(member("item.quantity_sold", "value"), "0")
 }
 _FIELDS = {name: convert(value, PRODUCT_RECORD[name]) for name, value in _JSON_FIELDS.items()} | {
     "category_id": _CATEGORY_TEXT
 }
-_VIOLATIONS = find_violations(_JSON_FIELDS, PRODUCTS.columns, not_null=PRODUCTS.required)
+_VIOLATIONS = list_violations(
+    *field_checks(_JSON_FIELDS, PRODUCTS.columns, not_null=PRODUCTS.required),
+    f"if({integer_from_text(_CATEGORY_TEXT)} IS NULL, 'category_id:bad_value', NULL)",
+)
 
 _MALFORMED_ITEM = f"""item IS NULL
     OR NOT {is_object("item.quantity_sold")} AND {is_truthy("item.quantity_sold")}
@@ -62,7 +73,8 @@ _CAPTURE_COLUMNS = ("response_id", "run_no", "category_id AS listing_category_id
 def unwrap_listings(responses: DataFrame, item_type: str) -> DataFrame:
     """Add the parsed `document` and its `items`: the list in `data`, even an empty one, or else in `block.data`."""
     lists = (member("document", path, f"array<{item_type}>") for path in ("data", "block.data"))
-    return responses.selectExpr("*", f"{DOCUMENT} AS document").selectExpr("*", f"coalesce({', '.join(lists)}) AS items")
+    parsed = responses.selectExpr("*", f"{DOCUMENT} AS document")
+    return parsed.selectExpr("*", f"coalesce({', '.join(lists)}) AS items")
 
 
 def parse_listings(responses: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
@@ -117,18 +129,14 @@ def flatten_listings(responses: DataFrame) -> DataFrame:
     )
 
 
-def loadable(rows: DataFrame) -> DataFrame:
-    """The flattened or staged rows that the product table would take, with `category_id` as a number."""
-    return rows.where("violations = ''").withColumn("category_id", F.expr("try_cast(category_id AS bigint)"))
-
-
 def sightings(responses: DataFrame) -> DataFrame:
-    """The loadable product rows of all responses, once per delivery of their capture.
+    """The loadable product rows of all responses, with `category_id` as a number, once per delivery of a capture.
 
     Most uses take a maximum or a set, which repeats cannot change. The others drop repeats after
     choosing their few columns, so no body is ever shuffled for it.
     """
-    return loadable(product_rows(spread(responses)))
+    loadable = product_rows(spread(responses)).where("violations = ''")
+    return loadable.withColumn("category_id", F.expr("try_cast(category_id AS bigint)"))
 
 
 def nested_products(fields: Iterable[str]) -> str:
@@ -179,3 +187,13 @@ def listing_files(responses: DataFrame) -> DataFrame:
         F.expr(serialize(nested_products(PRODUCT_RECORD), indent=True)).alias("content"),
         "response_id",
     )
+
+
+def staged_files(staged: DataFrame) -> DataFrame:
+    """Staged rows gathered back into the `file_name` and `content` of `listing_files`. A group is one listing."""
+    products = F.sort_array(F.collect_list(F.struct("pos", F.struct(*PRODUCT_RECORD).alias("product"))))
+    return (
+        staged.groupBy(category_file_name("listing_category_id").alias("file_name"))
+        .agg(products.alias("listed"))
+        .selectExpr("file_name", f"{serialize('listed.product', indent=True)} AS content")
+    )

@@ -1,13 +1,13 @@
 """Staged JSON files: which can be read, and their records, typed and checked against the load targets."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.json_values import convert, object_type, or_default
 from shelfloom.functions.text import excerpt, file_category_id, is_loaded_file
-from shelfloom.functions.violations import NOT_OBJECT, explode_violations, find_violations
+from shelfloom.functions.violations import NOT_OBJECT, explode_violations, field_checks, list_violations
 from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup, spread
@@ -32,13 +32,13 @@ _OUTCOME = """CASE
 _CATEGORY_VALUES = {name: f"fields.{name}" for name in CATEGORY_RECORD} | {
     "is_leaf": or_default("fields.is_leaf", "false")
 }
-_CATEGORY_VIOLATIONS = find_violations(
-    _CATEGORY_VALUES, CATEGORY_RECORD, not_null=("id", "name", "level"), must_exist=("id", "name")
+_CATEGORY_VIOLATIONS = list_violations(
+    *field_checks(_CATEGORY_VALUES, CATEGORY_RECORD, not_null=("id", "name", "level"), must_exist=("id", "name"))
 )
 
 _PRODUCT_VALUES = {name: f"fields.{name}" for name in PRODUCTS.columns}
-_PRODUCT_VIOLATIONS = find_violations(
-    _PRODUCT_VALUES, PRODUCTS.columns, not_null=PRODUCTS.required, must_exist=PRODUCTS.columns
+_PRODUCT_VIOLATIONS = list_violations(
+    *field_checks(_PRODUCT_VALUES, PRODUCTS.columns, not_null=PRODUCTS.required, must_exist=PRODUCTS.columns)
 )
 
 
@@ -55,6 +55,18 @@ def parse_files(files: DataFrame, element_type: str = "variant", by_name: bool =
     return with_column_once(parsed, "outcome", _OUTCOME).drop("is_read", "document")
 
 
+def file_elements(parsed: DataFrame) -> DataFrame:
+    """A row per `element` of each parsed file, with its `pos` and the file's other columns.
+
+    A file without elements leaves one row whose `pos` is null, with an `excerpt` if it is unreadable.
+    """
+    return parsed.select(
+        F.expr("* EXCEPT (content, elements)"),
+        F.when(F.expr(UNREADABLE), excerpt("content")).alias("excerpt"),
+        F.posexplode_outer("elements").alias("pos", "element"),
+    )
+
+
 def scan_product_files(files: DataFrame) -> DataFrame:
     """What a load would make of each file in the staging folders, and how many records it holds."""
     return parse_files(files, "struct<>", by_name=True).select(
@@ -78,19 +90,17 @@ def newest_category_files(files: DataFrame) -> DataFrame:
 
 def category_records(files: DataFrame) -> DataFrame:
     """The checked records of taxonomy files, in the layout that `product_records` describes."""
-    return _checked_records(parse_files(files), ["file_id"], _CATEGORY_VALUES, CATEGORY_RECORD, _CATEGORY_VIOLATIONS)
+    return _checked_records(parse_files(files), _CATEGORY_VALUES, CATEGORY_RECORD, _CATEGORY_VIOLATIONS)
 
 
 def product_records(files: DataFrame) -> DataFrame:
     """The checked records of product files.
 
-    Each row has its file's ids and `outcome`, its `pos`, its typed fields and its `violations`. If there are
-    any, `record` is its JSON text. A file without records leaves one row whose `pos` and `violations`
-    are null, and which has an `excerpt` if the file is unreadable.
+    These are the rows of `file_elements` with each record's typed fields and its `violations`, which are
+    null where there is no record. If there are any, `record` is its JSON text.
     """
     parsed = parse_files(spread(files), by_name=True)
-    keep = ["batch_id", "file_id", "file_name", "written_at"]
-    return _checked_records(parsed, keep, _PRODUCT_VALUES, PRODUCTS.columns, _PRODUCT_VIOLATIONS)
+    return _checked_records(parsed, _PRODUCT_VALUES, PRODUCTS.columns, _PRODUCT_VIOLATIONS)
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -109,15 +119,8 @@ def record_violations(records: DataFrame) -> DataFrame:
     return records.selectExpr("file_id", "pos", explode_violations("violations"))
 
 
-def _checked_records(
-    parsed: DataFrame, keep: Sequence[str], values: Mapping[str, str], types: Columns, violations: str
-) -> DataFrame:
-    elements = parsed.select(
-        *keep,
-        "outcome",
-        F.when(F.expr(UNREADABLE), excerpt("content")).alias("excerpt"),
-        F.posexplode_outer("elements").alias("pos", "element"),
-    ).selectExpr("*", f"try_cast(element AS {object_type(types)}) AS fields")
+def _checked_records(parsed: DataFrame, values: Mapping[str, str], types: Columns, violations: str) -> DataFrame:
+    elements = file_elements(parsed).selectExpr("*", f"try_cast(element AS {object_type(types)}) AS fields")
     checked = f"CASE WHEN pos IS NULL THEN NULL WHEN fields IS NULL THEN '{NOT_OBJECT}' ELSE {violations} END"
     return with_column_once(elements, "violations", checked).selectExpr(
         "* EXCEPT (element, fields)",

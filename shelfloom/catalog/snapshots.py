@@ -1,12 +1,11 @@
 """Taxonomy snapshots: their visits, the leaves whose listings get staged, and their form as JSON files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfloom.catalog.records import UNREADABLE, parse_files
+from shelfloom.catalog.records import UNREADABLE, file_elements, parse_files
 from shelfloom.functions.json_values import convert, is_truthy, object_type, serialize
-from shelfloom.functions.text import excerpt
-from shelfloom.operators.ordered import number_rows, running, sum_before, total
+from shelfloom.operators.ordered import number_rows
 from shelfloom.schemas import CATEGORY_RECORD
 
 # How many leaf visits a staging run takes unless told otherwise.
@@ -15,30 +14,18 @@ DEFAULT_LEAF_LIMIT = 10
 # The flag decides what a leaf is: a branch without children gets no products.
 IS_LEAF_VISIT = "(is_leaf AND id IS NOT NULL)"
 
-# Up to this limit, each task keeps its own first visits and no full sort is needed.
+# Up to this limit, each task keeps its own first visits and one task numbers the winners: no full sort.
 _SMALL_LIMIT = 10_000
 
 
 def file_visits(files: DataFrame) -> DataFrame:
-    """Each element of each taxonomy file, read leniently: whatever is unusable in it is null or false.
-
-    A file without elements leaves one row whose `pos` is null, with its `outcome` and `excerpt`.
-    """
-    return (
-        parse_files(files, object_type(["id", "level", "is_leaf"]))
-        .select(
-            "file_id",
-            "outcome",
-            F.when(F.expr(UNREADABLE), excerpt("content")).alias("excerpt"),
-            F.posexplode_outer("elements").alias("pos", "visit"),
-        )
-        .selectExpr(
-            "* EXCEPT (visit)",
-            "array(file_id, pos) AS visit_order",
-            f"{convert('visit.id', 'bigint')} AS id",
-            f"{convert('visit.level', 'int')} AS level",
-            f"{is_truthy('visit.is_leaf')} AS is_leaf",
-        )
+    """The `file_elements` of taxonomy files, read leniently: whatever is unusable in one is null or false."""
+    return file_elements(parse_files(files, object_type(["id", "level", "is_leaf"]))).selectExpr(
+        "* EXCEPT (element)",
+        "array(file_id, pos) AS visit_order",
+        f"{convert('element.id', 'bigint')} AS id",
+        f"{convert('element.level', 'int')} AS level",
+        f"{is_truthy('element.is_leaf')} AS is_leaf",
     )
 
 
@@ -69,11 +56,13 @@ def first_leaves(visits: DataFrame, limit: int | None = DEFAULT_LEAF_LIMIT) -> D
     """
     leaves = visits.where(IS_LEAF_VISIT).select("id", "visit_order")
     if limit is not None and 0 <= limit <= _SMALL_LIMIT:
-        leaves = leaves.orderBy("visit_order").limit(limit)
-    numbered = running(leaves, [], ["visit_order"], earlier=sum_before(F.lit(1)), visits=total(F.lit(1)))
-    if limit is not None:
-        numbered = numbered.where(f"earlier < {limit}" if limit >= 0 else f"earlier < visits - {-limit}")
-    return numbered.groupBy("id").agg(F.expr("int(min(earlier) + 1) AS leaf_rank"))
+        first = leaves.orderBy("visit_order").limit(limit)
+        taken = first.withColumn("place", F.row_number().over(Window.orderBy("visit_order")))
+    else:
+        taken = number_rows(leaves, ["visit_order"], "place")
+        if limit is not None:
+            taken = taken.where(F.col("place") <= (limit if limit > 0 else leaves.count() + limit))
+    return taken.groupBy("id").agg(F.expr("int(min(place)) AS leaf_rank"))
 
 
 def snapshot_files(visits: DataFrame, visits_per_file: int = 1_000) -> DataFrame:
@@ -83,9 +72,10 @@ def snapshot_files(visits: DataFrame, visits_per_file: int = 1_000) -> DataFrame
     them by `file_id` meets the visits in their order.
     """
     numbered = number_rows(visits.select("visit_order", *CATEGORY_RECORD), ["visit_order"], "visit_no", start=0)
+    entry = F.struct("visit_no", F.struct(*CATEGORY_RECORD).alias("record"))
     return (
         numbered.groupBy(F.expr(f"visit_no div {visits_per_file} AS file_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("visit_no", F.struct(*CATEGORY_RECORD).alias("record")))).alias("held"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("held"))
         .selectExpr(
             "file_id",
             "format_string('taxonomy-%010d.json', file_id) AS file_name",

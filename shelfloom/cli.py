@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.catalog.crawl import MAX_LEVEL
+from shelfloom.catalog.listings import staged_files
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.errors import CatalogError
 from shelfloom.functions.text import CATEGORY_LINK
@@ -26,7 +27,7 @@ from shelfloom.plans.results import JobResult
 from shelfloom.queries import all_queries
 from shelfloom.session import build_session
 from shelfloom.sources.database import Database
-from shelfloom.sources.files import read_json_files, read_saved_pages
+from shelfloom.sources.files import read_json_files, read_saved_pages, stream_json_files, write_files
 from shelfloom.sources.inputs import read_table, stream_table
 from shelfloom.sources.tables import Table
 from shelfloom.sources.warehouse import Warehouse
@@ -60,8 +61,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     ),
     "link-pattern": dict(default=CATEGORY_LINK, help="regular expression whose first group is a category id"),
     "max-level": dict(type=int, default=MAX_LEVEL, help="fail if the tree is deeper (default: %(default)s)"),
-    "to": dict(metavar="DIR", help="also write each file to this folder"),
+    "to": dict(metavar="DIR", help="also write the output to this folder as JSON files"),
     "jdbc-url": dict(metavar="URL", help="keep the targets in this database instead of the warehouse"),
+    "watch": dict(metavar="DIR", help="follow the JSON files that appear in this folder"),
     "files-per-batch": dict(type=int, metavar="N", help="deliveries per micro-batch (default: all that have arrived)"),
     "name": dict(required=True, choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s"),
 }
@@ -84,7 +86,7 @@ class Call:
     @property
     def warehouse(self) -> Warehouse:
         """The warehouse, with its targets in a database if one is named."""
-        login = {name: os.environ[variable] for name, variable in CREDENTIAL_VARIABLES.items() if variable in os.environ}
+        login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         url = getattr(self.options, "jdbc_url", None)
         return Warehouse(self.spark, self.options.warehouse, Database(self.spark, url, login) if url else None)
 
@@ -106,6 +108,12 @@ class Call:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name, self.options.files_per_batch)
 
+    def arriving_files(self, name: str) -> DataFrame:
+        """The files that appear in the watched folder, or else this input table as a stream."""
+        if self.options.watch:
+            return stream_json_files(self.spark, self.options.watch, self.options.files_per_batch)
+        return self.stream(name)
+
     def json_files(self, name: str) -> DataFrame:
         """The files named on the command line, or else this input table."""
         return read_json_files(self.spark, *self.options.files) if self.options.files else self.table(name)
@@ -138,13 +146,17 @@ def build_taxonomy(call: Call) -> JobResult:
     )
 
 
-@command("files", "from-data", "limit")
+@command("files", "from-data", "limit", "to")
 def stage_products(call: Call) -> JobResult:
     """Stage page 1 of the leaves in the snapshot, or in taxonomy files."""
-    rest = (call.table("listing_responses"), call.warehouse, call.options.limit)
+    responses, limit = call.table("listing_responses"), call.options.limit
     if call.reads_files:
-        return staging.stage_products_from_files(call.json_files("taxonomy_files"), *rest)
-    return staging.stage_products(_output_of(call.warehouse.snapshot), *rest)
+        staged = staging.stage_products_from_files(call.json_files("taxonomy_files"), responses, call.warehouse, limit)
+    else:
+        staged = staging.stage_products(_output_of(call.warehouse.snapshot), responses, call.warehouse, limit)
+    if call.options.to:
+        write_files(staged_files(staged.rows), call.options.to)
+    return staged
 
 
 @command("files", "from-data", "seed", "on-error", "jdbc-url")
@@ -220,16 +232,18 @@ def index_flat_categories(call: Call) -> JobResult:
     return taxonomy.index_flat_categories(call.json_files("flat_category_files"), call.warehouse)
 
 
-@command("seed", "jdbc-url", "files-per-batch")
+@command("watch", "seed", "jdbc-url", "files-per-batch")
 def stream_load_categories(call: Call) -> JobResult:
     """Load the taxonomy files that have arrived since the last run."""
-    return load_streams.stream_load_categories(call.stream("taxonomy_files"), call.warehouse, call.seed("dim_category"))
+    files = call.arriving_files("taxonomy_files")
+    return load_streams.stream_load_categories(files, call.warehouse, call.seed("dim_category"))
 
 
-@command("seed", "jdbc-url", "files-per-batch")
+@command("watch", "seed", "jdbc-url", "files-per-batch")
 def stream_load_products(call: Call) -> JobResult:
     """Load the product files that have arrived since the last run."""
-    return load_streams.stream_load_products(call.stream("product_files"), call.warehouse, call.seed("products"))
+    files = call.arriving_files("product_files")
+    return load_streams.stream_load_products(files, call.warehouse, call.seed("products"))
 
 
 @command("files-per-batch")

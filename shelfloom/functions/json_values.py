@@ -73,9 +73,16 @@ def convert(value: str, to_type: str) -> str:
 
 
 def is_unconvertible(value: str, to_type: str) -> str:
-    """Whether `convert` loses the value. Values of the expected type pass without being converted."""
-    safe = f"'VOID', '{ALWAYS_FITS[to_type]}'" if to_type in ALWAYS_FITS else "'VOID'"
-    return f"({value} IS NOT NULL AND schema_of_variant({value}) NOT IN ({safe}) AND {convert(value, to_type)} IS NULL)"
+    """Whether `convert` loses the value. Values of a type that always fits pass without being converted."""
+    lost = f"{convert(value, to_type)} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value})"
+    if to_type in ALWAYS_FITS:
+        return f"(schema_of_variant({value}) != '{ALWAYS_FITS[to_type]}' AND {lost})"
+    return f"({lost})"
+
+
+def integer_from_text(text: str) -> str:
+    """What `convert` makes of a JSON string for a bigint column, given the string's plain text."""
+    return f"try_cast(regexp_extract({text}, r'{INTEGER_TEXT}', 0) AS bigint)"
 
 
 def or_default(value: str, default_json: str) -> str:

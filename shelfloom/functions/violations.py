@@ -12,10 +12,10 @@ from shelfloom.schemas import Columns
 NOT_OBJECT = "*:not_object"
 
 
-def find_violations(
+def field_checks(
     values: Mapping[str, str], types: Columns, not_null: Collection[str], must_exist: Collection[str] = ()
-) -> str:
-    """The violations of one record, whose fields are the VARIANT expressions in `values`; '' if none."""
+) -> list[str]:
+    """For each field, whose JSON value is the VARIANT expression in `values`, its violation or null."""
     checks = []
     for field, value in values.items():
         rules = []
@@ -25,10 +25,15 @@ def find_violations(
             rules.append(f"WHEN {value} IS NULL OR is_variant_null({value}) THEN '{field}:null_required'")
         rules.append(f"WHEN {is_unconvertible(value, types[field])} THEN '{field}:bad_value'")
         checks.append(f"CASE {' '.join(rules)} END")
+    return checks
+
+
+def list_violations(first_check: str, *other_checks: str) -> str:
+    """The violations that these checks of one record find."""
     # Whole-stage code generation would put all checks in one method, too long for the JVM to compile. A
     # higher-order function such as array_compact makes Spark generate the operator by itself, in short
     # methods, which doubles the speed of a scan.
-    return f"concat_ws(', ', array_compact(array({checks[0]})), {', '.join(checks[1:])})"
+    return f"concat_ws(', ', array_compact(array({first_check})), {', '.join(other_checks)})"
 
 
 def explode_violations(violations: str) -> str:

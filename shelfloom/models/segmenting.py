@@ -44,7 +44,8 @@ def product_segments(products: DataFrame, segments: int = 8, seed: int = 1) -> S
     else:
         assigned = features.withColumn("segment", F.lit(0))
 
-    centres = assigned.groupBy("segment").agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in FEATURES))
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("size"), *means)
     for centre in centres.orderBy("segment").take(segments):
         log.info("product_segments: %s", centre.asDict())
     return Segmentation(assigned.select("id", "segment"), centres)

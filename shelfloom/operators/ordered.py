@@ -66,6 +66,9 @@ class SlicedWindow:
             for name, m in measures.items()
         }
         carried = F.broadcast(self._carried(sliced, measures))
+        if not self.keys and (slices := len(sliced.inputFiles())) > 1:
+            # Hashing the few slice numbers would give some tasks several slices and others none.
+            sliced = sliced.repartitionById(slices, SLICE)
         return sliced.join(carried, same_part, "left").withColumns(merged).drop("_carried")
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:

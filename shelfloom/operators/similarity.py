@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import lookup, shuffle_partitions
 
 SIGNATURE_TOKENS = 3
 
@@ -37,13 +37,18 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     rows = materialize(rows.withColumn("tokens", F.sort_array("tokens"))).where("size(tokens) > 0")
     sets = materialize(
         rows.groupBy("block", "tokens").agg(
-            F.min("id").alias("set_id"), F.count("*").alias("copies"), F.expr(f"ceil(count(*) / {TILE_SIZE}) AS tiles")
+            F.min("id").alias("set_id"),
+            F.min_by("payload", "id").alias("payload"),
+            F.count("*").alias("copies"),
+            F.expr(f"ceil(count(*) / {TILE_SIZE}) AS tiles"),
         )
     )
-    equal = sets.where("copies > 1").selectExpr(
+    single, repeated = sets.where("copies = 1"), sets.where("copies > 1").drop("payload")
+    members = lookup(rows, repeated, ["block", "tokens"], "inner", salt_by=["id"])
+    members = members.unionByName(single.withColumn("id", F.col("set_id")))
+    equal = repeated.selectExpr(
         "set_id AS set_a", "set_id AS set_b", "tiles AS tiles_a", "tiles AS tiles_b", "1D AS similarity"
     )
-    members = lookup(rows, sets, ["block", "tokens"], "inner", salt_by=["id"])
     return _pair_members(equal.unionByName(_similar_sets(sets, Fraction(str(threshold)))), members)
 
 
@@ -74,11 +79,16 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with its `size`, and its tokens sorted by how many sets of the block have them."""
-    tokens = sets.selectExpr("block", "set_id", "explode(tokens) AS token")
-    shared_tokens = tokens.groupBy("block", "token").count().where("count > 1")
+    """Each set with its `size`, and its tokens sorted by how many sets of the block have them.
+
+    Tokens become hashes here. Should two collide, that only adds candidates, which are checked in full.
+    """
+    tokens = sets.selectExpr("block", "set_id", "explode(tokens) AS token").withColumn(
+        "token", F.xxhash64("block", "token")
+    )
+    shared_tokens = materialize(tokens.groupBy("token").count().where("count > 1"))
     return (
-        lookup(tokens, shared_tokens, ["block", "token"], "left", salt_by=["set_id"])
+        lookup(tokens, shared_tokens, ["token"], "left", salt_by=["set_id"])
         .groupBy("block", "set_id")
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"), F.count("*").alias("size"))
     )
@@ -107,15 +117,18 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
 
 def _pair_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of rows, tile by tile, so that a set with many copies fills many tasks."""
-    members = members.selectExpr("block", "set_id", "pmod(xxhash64(id), tiles) AS tile", "struct(id, payload) AS row")
+    members = materialize(
+        members.selectExpr("block", "set_id", "pmod(xxhash64(id), tiles) AS tile", "struct(id, payload) AS row")
+    )
     side_a = members.selectExpr("set_id AS set_a", "tile AS tile_a", "row AS row_a", "block")
     side_b = members.selectExpr("set_id AS set_b", "tile AS tile_b", "row AS row_b")
+    # Each step multiplies its input, so the partitions are set by number and not by their size beforehand.
+    partitions = shuffle_partitions(members)
     tiles = materialize(
         set_pairs.withColumn("tile_a", F.expr("explode(sequence(0L, tiles_a - 1))"))
-        .repartition("set_a", "tile_a", "set_b")
+        .repartition(partitions, "set_a", "tile_a", "set_b")
         .withColumn("tile_b", F.expr("explode(sequence(if(set_a = set_b, tile_a, 0L), tiles_b - 1))"))
-        .hint("rebalance")
-    )
+    ).repartition(partitions, "set_a", "tile_a", "set_b", "tile_b")
     with_a = lookup(tiles, side_a, ["set_a", "tile_a"], "inner", salt_by=["set_b", "tile_b"])
     return (
         lookup(with_a, side_b, ["set_b", "tile_b"], "inner", salt_by=["set_a", "tile_a"])

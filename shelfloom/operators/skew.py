@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return _sql_settings(rows).numShufflePartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row. A large one is left alone.
 
@@ -47,7 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot_keys = _hot_keys(rows, on, _sql_settings(rows).numShufflePartitions())
+    hot_keys = _hot_keys(rows, on, shuffle_partitions(rows))
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shards(side: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Walk a hierarchy downward from its roots, or upward from every node, by repeated joins.
 
-Both loops take several steps per pass and write each pass down, so a lost executor costs one pass at
-most. Their joins have a plain shuffle on both sides, which lets adaptive execution split a hot node.
+Both loops write each pass down, so a lost executor costs one pass at most. A pass is one salted join, since
+any node may be hot. While the joined table is small enough to broadcast, a pass takes several steps.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfloom.errors import TooDeepError
 from shelfloom.operators.lineage import materialize_measured
+from shelfloom.operators.skew import fits_broadcast, lookup
 
-# Steps that share one pass, and with it one shuffle of the table that they join.
+# Steps per pass over a broadcast table.
 STEPS_DOWN = 4
 STEPS_UP = 3
 
@@ -30,13 +31,14 @@ def descend(roots: DataFrame, edges: DataFrame, max_level: int, scope: Sequence[
     """
     is_open = "is_leaf IS NOT TRUE AND NOT closes_cycle"
     frontier = roots.selectExpr(*scope, "id", "array(id) AS visit_order", "array(id) AS path")
+    steps = STEPS_DOWN if fits_broadcast(edges) else 1
     passes = []
     while True:
         levels = []
-        for _ in range(STEPS_DOWN):
+        for _ in range(steps):
             levels.append(_children(frontier, edges, scope))
             frontier = levels[-1].where(is_open)
-        at_frontier = f"level = {1 + STEPS_DOWN * (len(passes) + 1)} AND {is_open}"
+        at_frontier = f"level = {1 + steps * (len(passes) + 1)} AND {is_open}"
         found, measured = materialize_measured(
             reduce(DataFrame.union, levels),
             open=F.expr(f"count_if({at_frontier})"),
@@ -52,7 +54,7 @@ def descend(roots: DataFrame, edges: DataFrame, max_level: int, scope: Sequence[
 
 def _children(frontier: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     parents = frontier.selectExpr(*scope, "id AS requested_id", "visit_order AS parent_order", "path AS parent_path")
-    return parents.join(edges, [*scope, "requested_id"]).selectExpr(
+    return lookup(parents, edges, [*scope, "requested_id"], "inner", salt_by=["parent_order"]).selectExpr(
         "* EXCEPT (parent_order, parent_path)",
         "concat(parent_order, array(bigint(pos))) AS visit_order",
         "concat(parent_path, array(id)) AS path",
@@ -78,8 +80,8 @@ def ascend(nodes: DataFrame, key: str, parent: str, label: str | None = None) ->
         f"if({parent} IS NULL, 'root', NULL) AS chain_end",
     )
     while True:
-        known = chains.select(F.col(key).alias("above_node"), F.struct(*chains.columns[1:]).alias("above"))
-        for _ in range(STEPS_UP):
+        known = chains.select(F.col(key).alias("next_node"), F.struct(*chains.columns[1:]).alias("above"))
+        for _ in range(STEPS_UP if fits_broadcast(known) else 1):
             chains = _extend(chains, known, key)
         chains, measured = materialize_measured(chains, open=F.expr("count_if(chain_end IS NULL)"))
         if not measured["open"]:
@@ -87,11 +89,12 @@ def ascend(nodes: DataFrame, key: str, parent: str, label: str | None = None) ->
 
 
 def _extend(chains: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Append the known chain above each open one. A finished chain looks itself up, to form no hot key."""
-    return chains.join(known, F.expr(f"if(chain_end IS NULL, next_node, {key}) = above_node"), "left").selectExpr(
+    """Append the known chain above each open one. A finished chain has no `next_node`."""
+    open_ended = chains.withColumn("next_node", F.expr("if(chain_end IS NULL, next_node, NULL)"))
+    return lookup(open_ended, known, ["next_node"], "left", salt_by=[key]).selectExpr(
         key,
-        "if(chain_end IS NULL AND above IS NOT NULL, array_union(chain, above.chain), chain) AS chain",
-        "if(chain_end IS NULL AND above IS NOT NULL, concat(labels, above.labels), labels) AS labels",
+        "if(above IS NULL, chain, array_union(chain, above.chain)) AS chain",
+        "if(above IS NULL, labels, concat(labels, above.labels)) AS labels",
         "above.next_node AS next_node",
         """CASE
             WHEN chain_end IS NOT NULL THEN chain_end

@@ -2,7 +2,8 @@
 
 A load only ever inserts: each id that the target lacks, from its first acceptable record. Every record is
 checked before duplicates are removed. Loading twice is the same as loading once, so a stopped load is
-completed by running it again.
+completed by running it again. A target that does not exist yet is created, with the rows `start_from` if
+they are given. Each job returns the rows that it inserted.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,6 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from shelfloom.catalog.listings import loadable
 from shelfloom.catalog.records import (
     FILE_ORDER,
     FOLDER_ORDER,
@@ -29,7 +29,7 @@ from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import absent_rows
 from shelfloom.operators.picking import first_per_key
 from shelfloom.plans.results import JobResult, finish
-from shelfloom.schemas import DIM_CATEGORY, PRODUCT_RECORD, PRODUCTS, SNAPSHOT, Columns, TargetSchema
+from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, QUARANTINE, TargetSchema, casts
 from shelfloom.session import concurrently
 from shelfloom.sources.tables import Written
 from shelfloom.sources.warehouse import Warehouse
@@ -38,34 +38,57 @@ _CAUSE = "if(pos IS NULL, outcome, concat('record ', pos, ': ', violations))"
 
 
 class OnError(StrEnum):
-    """What a load does about a record that its table would not take."""
+    """What a load of files does about a record that its table would not take.
 
-    REFUSE = "refuse"
-    """Write nothing of the record's file or folder, and load the others."""
+    REFUSE writes nothing of the record's file or folder and loads the others. QUARANTINE sets only the
+    record aside. FAIL raises an error and loads nothing.
+    """
 
+    REFUSE = "refuse"
     QUARANTINE = "quarantine"
-    """Set the record aside and load every other one."""
-
     FAIL = "fail"
-    """Raise an error and load nothing."""
 
 
 @dataclass(frozen=True)
 class FileLoad:
-    """How one kind of file is loaded. `unit` is the column whose rows are accepted or refused together."""
+    """How one kind of JSON file is loaded.
 
+    `unit` is the column whose rows are accepted or refused together. `fatal` is the SQL condition on a
+    checked record that ends a load under `OnError.FAIL`.
+    """
+
+    job: str
     schema: TargetSchema
     stage: str
     read_records: Callable[[DataFrame], DataFrame]
-    order: tuple[str, ...]
+    order: Sequence[str]
     unit: str
+    fatal: str
+
+    def run(self, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, on_error: OnError) -> JobResult:
+        """Load the files, and replace the job's rejects and quarantine with those of this run."""
+        spark, target = warehouse.spark, warehouse.target(self.schema)
+        records, _ = concurrently(spark, lambda: self.check(files), lambda: target.create_if_absent(start_from))
+        if on_error == OnError.FAIL:
+            causes = records.where(self.fatal).orderBy(*self.order).selectExpr("file_id", f"{_CAUSE} AS cause")
+            if first := causes.first():
+                raise InvalidRecordError(f"file {first.file_id}: {first.cause}")
+        writes = {
+            "inserted": lambda: self.insert(records, warehouse, on_error),
+            "rejects": lambda: warehouse.rejects(self.job).overwrite(self.rejects(records, on_error)),
+        }
+        if on_error == OnError.QUARANTINE:
+            invalid = records.where("violations != ''").withColumnRenamed("file_id", "source_id").select(*QUARANTINE)
+            writes["quarantined"] = lambda: warehouse.quarantine(self.job).overwrite(invalid)
+        written = dict(zip(writes, concurrently(spark, *writes.values()), strict=True))
+        return finish(self.job, written["inserted"].rows, **{name: write.count for name, write in written.items()})
 
     def check(self, files: DataFrame) -> DataFrame:
         """Parse and check the files once, for every later step to read."""
         return materialize(self.read_records(files).withColumnRenamed("id", self.schema.key))
 
     def insert(self, records: DataFrame, warehouse: Warehouse, on_error: OnError = OnError.REFUSE) -> Written:
-        """Append the ids that the target lacks. Each row keeps the file and position that it came from."""
+        """Append the ids that the target lacks."""
         offered = accepted_records(records, self.unit) if on_error == OnError.REFUSE else valid_records(records)
         return _insert_absent(offered, warehouse, self.schema, self.order)
 
@@ -91,58 +114,91 @@ class FileLoad:
         )
 
 
-CATEGORY_LOAD = FileLoad(DIM_CATEGORY, "taxonomy_file", category_records, FILE_ORDER, unit="file_id")
-PRODUCT_LOAD = FileLoad(PRODUCTS, "product_file", product_records, FOLDER_ORDER, unit="batch_id")
+@dataclass(frozen=True)
+class RowLoad:
+    """How typed rows from the warehouse are loaded. They have a `response_id`, a `pos` and `violations`."""
+
+    job: str
+    schema: TargetSchema
+    order: Sequence[str]
+
+    def run(
+        self, rows: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, strict: bool, label: str
+    ) -> JobResult:
+        """Load the valid rows, and replace the job's quarantine with the others."""
+        record = serialize(f"struct({', '.join(self.schema.columns)})")
+        invalid = rows.where("violations != ''").selectExpr(
+            "response_id AS source_id", "pos", "violations", f"{record} AS record"
+        )
+        if strict and (first := invalid.first()):
+            raise InvalidRecordError(f"response {first.source_id}, item {first.pos}: {first.violations}")
+
+        def insert() -> Written:
+            warehouse.target(self.schema).create_if_absent(start_from)
+            return _insert_absent(valid_records(rows), warehouse, self.schema, self.order, label)
+
+        quarantine = warehouse.quarantine(self.job)
+        inserted, set_aside = concurrently(warehouse.spark, insert, lambda: quarantine.overwrite(invalid))
+        return finish(self.job, inserted.rows, inserted=inserted.count, quarantined=set_aside.count)
+
+
+CATEGORY_LOAD = FileLoad(
+    job="load_categories",
+    schema=DIM_CATEGORY,
+    stage="taxonomy_file",
+    read_records=category_records,
+    order=FILE_ORDER,
+    unit="file_id",
+    fatal=f"{SPOILS_LOAD} OR {UNREADABLE}",
+)
+PRODUCT_LOAD = FileLoad(
+    job="load_products",
+    schema=PRODUCTS,
+    stage="product_file",
+    read_records=product_records,
+    order=FOLDER_ORDER,
+    unit="batch_id",
+    fatal=SPOILS_LOAD,
+)
+_VISIT_LOAD = RowLoad("load_visits", DIM_CATEGORY, order=("visit_order",))
+_STAGED_LOAD = RowLoad("load_staged_products", PRODUCTS, order=("listing_category_id", "pos"))
 
 
 def load_categories(
     files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, on_error: OnError = OnError.REFUSE
 ) -> JobResult:
-    """Load taxonomy files into `dim_category`, each file all or nothing. Returns the inserted rows.
-
-    A dimension that does not exist yet is created, with the rows `start_from` if they are given.
-    """
-    return _load_files("load_categories", CATEGORY_LOAD, files, warehouse, start_from, OnError(on_error))
+    """Load taxonomy files into `dim_category`, each file all or nothing."""
+    return CATEGORY_LOAD.run(files, warehouse, start_from, OnError(on_error))
 
 
 def load_products(
     files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, on_error: OnError = OnError.REFUSE
 ) -> JobResult:
-    """Load product files into `products`, each folder (`batch_id`) all or nothing. Returns the inserted rows.
+    """Load product files into `products`, each folder (`batch_id`) all or nothing.
 
     A file that is no JSON at all is reported and skipped without harm to its folder.
     """
-    return _load_files("load_products", PRODUCT_LOAD, files, warehouse, start_from, OnError(on_error))
+    return PRODUCT_LOAD.run(files, warehouse, start_from, OnError(on_error))
 
 
 def load_visits(
     visits: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, strict: bool = False, label: str = ""
 ) -> JobResult:
-    """Load a crawl's snapshot into `dim_category`, each id from its first named visit. Returns the inserted rows.
+    """Load a crawl's snapshot into `dim_category`, each id from its first named visit.
 
     Visits without a name are quarantined, or with `strict` fail the load. `label` is that of `Table.append`.
     """
-    named = visits.where("name IS NOT NULL").withColumnRenamed("id", "category_id")
-    nameless = visits.where("name IS NULL").selectExpr(
-        "response_id AS source_id",
-        "element_at(visit_order, -1) AS pos",
-        "'name:null_required' AS violations",
-        f"{_as_json(SNAPSHOT)} AS record",
+    checked = visits.withColumnRenamed("id", "category_id").selectExpr(
+        "*", "element_at(visit_order, -1) AS pos", "if(name IS NULL, 'name:null_required', '') AS violations"
     )
-    return _load_rows("load_visits", DIM_CATEGORY, named, ["visit_order"], nameless, warehouse, start_from, strict, label)
+    return _VISIT_LOAD.run(checked, warehouse, start_from, strict, label)
 
 
 def load_staged_products(
     staged: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None, strict: bool = False, label: str = ""
 ) -> JobResult:
     """Load staged rows into `products`, lowest listing category first, with the options of `load_visits`."""
-    invalid = staged.where("violations != ''").selectExpr(
-        "response_id AS source_id", "pos", "violations", f"{_as_json(PRODUCT_RECORD)} AS record"
-    )
-    order = ["listing_category_id", "pos"]
-    return _load_rows(
-        "load_staged_products", PRODUCTS, loadable(staged), order, invalid, warehouse, start_from, strict, label
-    )
+    return _STAGED_LOAD.run(staged, warehouse, start_from, strict, label)
 
 
 def _insert_absent(
@@ -150,51 +206,5 @@ def _insert_absent(
 ) -> Written:
     """Append the first offered row of each key that the target lacks, with the `order` columns as its origin."""
     target = warehouse.target(schema)
-    return target.append(absent_rows(offered.select(*schema.columns, *order), target.read(), schema.key, order), label)
-
-
-def _load_files(
-    job: str, load: FileLoad, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, on_error: OnError
-) -> JobResult:
-    records, _ = concurrently(
-        warehouse.spark, lambda: load.check(files), lambda: warehouse.target(load.schema).create_if_absent(start_from)
-    )
-    if on_error == OnError.FAIL:
-        causes = records.where(SPOILS_LOAD).orderBy(*load.order).selectExpr("file_id", f"{_CAUSE} AS cause")
-        if first := causes.first():
-            raise InvalidRecordError(f"file {first.file_id}: {first.cause}")
-    writes = {
-        "inserted": lambda: load.insert(records, warehouse, on_error),
-        "rejects": lambda: warehouse.rejects(job).overwrite(load.rejects(records, on_error)),
-    }
-    if on_error == OnError.QUARANTINE:
-        invalid = records.where("violations != ''").selectExpr("file_id AS source_id", "pos", "violations", "record")
-        writes["quarantined"] = lambda: warehouse.quarantine(job).overwrite(invalid)
-    written = dict(zip(writes, concurrently(warehouse.spark, *writes.values()), strict=True))
-    return finish(job, written["inserted"].rows, **{name: write.count for name, write in written.items()})
-
-
-def _load_rows(
-    job: str,
-    schema: TargetSchema,
-    valid: DataFrame,
-    order: Sequence[str],
-    invalid: DataFrame,
-    warehouse: Warehouse,
-    start_from: DataFrame | None,
-    strict: bool,
-    label: str,
-) -> JobResult:
-    if strict and (first := invalid.first()):
-        raise InvalidRecordError(f"response {first.source_id}, item {first.pos}: {first.violations}")
-
-    def insert() -> Written:
-        warehouse.target(schema).create_if_absent(start_from)
-        return _insert_absent(valid, warehouse, schema, order, label)
-
-    inserted, quarantined = concurrently(warehouse.spark, insert, lambda: warehouse.quarantine(job).overwrite(invalid))
-    return finish(job, inserted.rows, inserted=inserted.count, quarantined=quarantined.count)
-
-
-def _as_json(columns: Columns) -> str:
-    return serialize(f"struct({', '.join(columns)})")
+    typed = offered.selectExpr(*casts(schema.columns), *order)
+    return target.append(absent_rows(typed, target.read(), schema.key, order), label)

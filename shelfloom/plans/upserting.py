@@ -14,7 +14,9 @@ from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, TargetSchema
 from shelfloom.sources.warehouse import Warehouse
 
 
-def upsert_products(listing_responses: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None) -> JobResult:
+def upsert_products(
+    listing_responses: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None
+) -> JobResult:
     """Give each product the values of its last loadable sighting. Returns the table with each row's `action`."""
     seen = sightings(listing_responses).select(*PRODUCTS.columns, *SIGHTING_ORDER)
     return _upsert("upsert_products", last_per_key(seen, ["id"], SIGHTING_ORDER), warehouse, PRODUCTS, start_from)

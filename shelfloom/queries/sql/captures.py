@@ -67,8 +67,9 @@ SELECT response_id, category_id AS requested_id, pos,
     {integer("child -> 'parent_id'")} AS parent_id,
     if(json_type(child -> 'is_leaf') = 'NULL', NULL, {truthy("child -> 'is_leaf'")}) AS is_leaf,
     {text("child -> 'url_path'")} AS url_path
-FROM (SELECT response_id, category_id, {elements("doc -> 'data'", "child")} FROM ({RATED_CHILDREN}) WHERE outcome = 'ok')
-"""
+FROM (
+    SELECT response_id, category_id, {elements("doc -> 'data'", "child")}
+    FROM ({RATED_CHILDREN}) WHERE outcome = 'ok')"""
 
 CHILDREN_OUTCOMES = f"""
 SELECT response_id, run_no, category_id, outcome,
@@ -293,7 +294,8 @@ WITH newest AS (
 ), seen AS (
     SELECT id, max(run_no) AS last_seen_run, max(fetched_at) AS last_seen_at FROM ({FLATTEN_LISTINGS}) GROUP BY id
 ), checked AS (
-    SELECT category_id FROM ({RATED_LISTINGS}) WHERE page_no = 1 AND run_no = (FROM newest) AND outcome IN ('ok', 'empty')
+    SELECT category_id FROM ({RATED_LISTINGS})
+    WHERE page_no = 1 AND run_no = (FROM newest) AND outcome IN ('ok', 'empty')
 )
 SELECT id, category_id, last_seen_run, last_seen_at, (category_id IN (FROM checked)) IS TRUE AS category_checked
 FROM products LEFT JOIN seen USING (id) WHERE (last_seen_run = (FROM newest)) IS NOT TRUE"""

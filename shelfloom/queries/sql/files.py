@@ -33,7 +33,8 @@ def _fields_where(condition: str) -> str:
     return f"list_sort(list_distinct([{flagged}]))"
 
 
-RATED_TAXONOMY_FILES = f"SELECT *, try_cast(content AS JSON) AS doc, CASE {_AS_ARRAY} END AS outcome FROM taxonomy_files"
+RATED_TAXONOMY_FILES = f"""
+SELECT *, try_cast(content AS JSON) AS doc, CASE {_AS_ARRAY} END AS outcome FROM taxonomy_files"""
 
 RATED_PRODUCT_FILES = f"""
 SELECT *, try_cast(content AS JSON) AS doc,

@@ -26,7 +26,8 @@ def _walks(runs: str, edges: str) -> str:
 
 WALK = _walks("SELECT 0 AS run_no", f"SELECT 0 AS run_no, * FROM ({captures.CATEGORY_EDGES})")
 
-BUILD_TAXONOMY = f"SELECT visit_order, id, name, parent_id, level, is_leaf, url_path FROM ({WALK}) WHERE NOT closes_cycle"
+BUILD_TAXONOMY = f"""
+SELECT visit_order, id, name, parent_id, level, is_leaf, url_path FROM ({WALK}) WHERE NOT closes_cycle"""
 
 INDEX_FLAT_CATEGORIES = f"""
 SELECT file_id, pos, {integer("element -> 'catid'")} AS catid, {text("element -> 'name'")} AS name,
@@ -65,7 +66,8 @@ FROM (FROM ({files.CATEGORY_RECORDS}) QUALIFY bool_and(problems = []) OVER (PART
 WHERE id NOT IN (SELECT category_id FROM dim_category)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id, pos) = 1"""
 
-LOAD_DIM_CATEGORY = f"SELECT * FROM dim_category UNION ALL SELECT {DIMENSION_COLUMNS} FROM ({INSERTED_CATEGORY_RECORDS})"
+LOAD_DIM_CATEGORY = f"""
+SELECT * FROM dim_category UNION ALL SELECT {DIMENSION_COLUMNS} FROM ({INSERTED_CATEGORY_RECORDS})"""
 
 LOAD_PRODUCTS = f"""
 SELECT * FROM products UNION ALL
@@ -128,8 +130,8 @@ FROM refreshed LEFT JOIN ({REFRESH_CATEGORIES}) category USING (category_id)"""
 _RUNS = "SELECT run_no FROM category_responses UNION SELECT run_no FROM listing_responses"
 _LATEST_OF_RUN = f"QUALIFY row_number() OVER (PARTITION BY run_no, category_id {NEWEST_FIRST}) = 1"
 _EDGES_OF_RUNS = f"""
-FROM ({captures.CHILDREN}) JOIN (SELECT response_id, run_no FROM category_responses {_LATEST_OF_RUN}) USING (response_id)
-"""
+FROM ({captures.CHILDREN})
+JOIN (SELECT response_id, run_no FROM category_responses {_LATEST_OF_RUN}) USING (response_id)"""
 
 SCHEDULED_REFRESH = f"""
 WITH visits AS MATERIALIZED (

@@ -29,7 +29,8 @@ def convert(value: str, to_type: str) -> str:
 
 def truthy(value: str) -> str:
     """False for absent, null, false, zero and empty values."""
-    return f"""coalesce(json({value})::VARCHAR NOT IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}'), false)"""
+    return f"""coalesce(
+        json({value})::VARCHAR NOT IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}'), false)"""
 
 
 def elements(array: str, name: str) -> str:

@@ -12,6 +12,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def casts(columns: Columns) -> list[str]:
+    """Select expressions that give each of the columns its stated type."""
+    return [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()]
+
+
 @dataclass(frozen=True)
 class TargetSchema:
     """A load target: its columns, its primary key and the columns that may not be null."""

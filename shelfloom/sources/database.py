@@ -11,8 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.operators.lineage import materialize_measured
-from shelfloom.schemas import DECIMAL, TargetSchema
+from shelfloom.operators.lineage import materialize, materialize_measured
+from shelfloom.schemas import DECIMAL, TargetSchema, casts
 from shelfloom.sources.tables import Written
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Executors in other processes cannot see it, so it serves trial runs in local mode only.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("executors in other processes cannot see an embedded database; name one that they can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:catalog_{uuid.uuid4().hex}"
     with Database(spark, f"{url};create=true").connect():
@@ -104,9 +106,7 @@ class DatabaseTable:
             low, high = (_single_number(connection, f"SELECT {end}({key}) FROM {name}") for end in ("MIN", "MAX"))
         reader = self.database.spark.read.format("jdbc").options(**self._options())
         stored = reader.options(partitionColumn=key, lowerBound=low, upperBound=high).load()
-        return stored.selectExpr(
-            *(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in self.schema.columns.items())
-        )
+        return stored.selectExpr(*casts(self.schema.columns))
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
         """Insert rows whose keys the table lacks. The primary key, not the label, keeps them from repeating.
@@ -124,7 +124,7 @@ class DatabaseTable:
                 if attempt == INSERT_ATTEMPTS or DUPLICATE_KEY not in _sql_states(self.database.spark, error):
                     raise
                 log.warning("some rows are already in %s; inserting the rest", self.schema.name)
-                missing, _ = materialize_measured(self._lacking(rows))
+                missing = materialize(self._lacking(rows))
         return Written(rows, measured["count"])
 
     def _insert(self, rows: DataFrame) -> None:

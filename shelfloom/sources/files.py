@@ -18,6 +18,9 @@ from shelfloom.sources.filesystem import find_paths, full_uri
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Room for the files of one micro-batch in the numbering of a stream.
+_IDS_PER_DELIVERY = 10**9
+
 
 def read_json_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The given files, and those directly inside the given folders, with the columns of `product_files`.
@@ -31,6 +34,28 @@ def read_json_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that appear in a folder, as a stream that `number_delivery` gives ids batch by batch.
+
+    A file must appear whole and under a name that was not used before. Spark does not see empty files, nor
+    names that begin with an underscore or a dot, which makes those good names to write under and rename.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS written_at",
+        "try_validate_utf8(string(content)) AS content",
+    )
+
+
+def number_delivery(files: DataFrame, batch_id: int) -> DataFrame:
+    """Give one micro-batch of loose files its `batch_id`, and `file_id`s that rise with the time of writing."""
+    numbered = number_rows(files, ["written_at", "file_name"], "file_id", start=batch_id * _IDS_PER_DELIVERY + 1)
+    return numbered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def read_saved_pages(spark: SparkSession, *paths: str) -> DataFrame:
     """Saved HTML files, or folders of them, with the columns of `shop_pages`."""
     return _read_numbered(spark, paths).selectExpr(

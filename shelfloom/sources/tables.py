@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import write_measured
-from shelfloom.schemas import Columns, ddl
+from shelfloom.schemas import Columns, casts, ddl
 from shelfloom.sources.filesystem import find_paths
 
 _FOLDER = re.compile(r"(?P<path>.*/write=(?P<number>\d+)-(?P<mode>[a-z]+)-?(?P<label>[^/]*))(/_SUCCESS)?")
@@ -86,6 +86,10 @@ class Table:
                 return Written(written, written.count())
         return self._write(rows, f"append-{label}" if label else "append")
 
+    def compact(self, extra: Columns | None = None) -> None:
+        """Rewrite the table as a single write, keeping these `extra` columns. Many small writes slow reads down."""
+        self.overwrite(self.read(extra))
+
     def obsolete_folders(self) -> list[str]:
         """The overwritten and abandoned writes, for a retention policy to expire once no job reads them."""
         current = self._current_folders()
@@ -93,8 +97,7 @@ class Table:
         return [folder for folder in every if current and folder < current[-1] and folder not in current]
 
     def _write(self, rows: DataFrame, suffix: str) -> Written:
-        typed = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()]
-        rows = rows.selectExpr(*typed, *(name for name in rows.columns if name not in self.columns))
+        rows = rows.selectExpr(*casts(self.columns), *(name for name in rows.columns if name not in self.columns))
         number = 1 + max((int(folder["number"]) for folder in self._folders("write=*")), default=0)
         written, measured = write_measured(rows, f"{self.path}/write={number:08d}-{suffix}", count=F.count("*"))
         return Written(written, measured["count"])
@@ -134,7 +137,7 @@ class KeyedTable(Table):
         """Make these rows the only ones of their keys."""
         written = self._write(rows, "replace")
         if len(self._current_folders()) > MAX_REPLACEMENTS:
-            self.overwrite(self.read())
+            self.compact()
         return written
 
     def _write(self, rows: DataFrame, suffix: str) -> Written:

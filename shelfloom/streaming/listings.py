@@ -34,7 +34,7 @@ def stream_stage_listings(responses: DataFrame, warehouse: Warehouse) -> JobResu
     job = "stream_stage_listings"
     staging = warehouse.staging
 
-    def apply(delivery: DataFrame) -> int:
+    def apply(delivery: DataFrame, _number: int) -> int:
         rated = materialize(_newest_usable_and_skipped(delivery))
         version = F.struct(*CAPTURE_ORDER)
         held = staging.read().groupBy("listing_category_id").agg(F.max(version).alias("held"))
@@ -93,7 +93,7 @@ def stream_price_drops(responses: DataFrame, warehouse: Warehouse) -> JobResult:
     alerts = warehouse.table("price_drops", PRICE_DROPS)
     last_prices = warehouse.keyed_table("last_prices", LAST_PRICES, ["id"])
 
-    def apply(delivery: DataFrame) -> int:
+    def apply(delivery: DataFrame, _number: int) -> int:
         accepted = materialize(_accepted_sightings(delivery, last_prices.read()))
         drops = accepted.where("price < old_price").withColumnRenamed("price", "new_price").select(*PRICE_DROPS)
         raised = alerts.append(drops.join(alerts.read(), ["id", "response_id"], "left_anti"))

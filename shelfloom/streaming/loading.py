@@ -1,4 +1,4 @@
-"""Load staged files as they arrive.
+"""Load staged files as they arrive, from `stream_table` or `stream_json_files`.
 
 The target table is the only state. No watermark expires it, so an id that returns years later is still
 known.
@@ -12,6 +12,7 @@ from shelfloom.catalog.records import FILE_ORDER
 from shelfloom.plans.loading import CATEGORY_LOAD, PRODUCT_LOAD, FileLoad
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.session import concurrently
+from shelfloom.sources.files import number_delivery
 from shelfloom.sources.warehouse import Warehouse
 from shelfloom.streaming.running import drain, stream_rejects
 
@@ -36,8 +37,8 @@ def _stream_load(
     target = warehouse.target(load.schema)
     target.create_if_absent(start_from)
 
-    def apply(delivery: DataFrame) -> int:
-        records = load.check(delivery)
+    def apply(delivery: DataFrame, number: int) -> int:
+        records = load.check(delivery if "file_id" in delivery.columns else number_delivery(delivery, number))
         inserted, _ = concurrently(
             warehouse.spark,
             lambda: load.insert(records, warehouse),

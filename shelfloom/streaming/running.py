@@ -11,13 +11,13 @@ from shelfloom.sources.warehouse import Warehouse
 
 
 def drain(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame], int], output_mode: str = "append"
+    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], int], mode: str = "append"
 ) -> int:
-    """Apply each micro-batch that the job has not yet recorded as done. Returns the sum of `apply`'s results."""
+    """Call `apply` with each micro-batch that the job has not yet done, and its number. Returns the results' sum."""
     counts = []
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: counts.append(apply(batch)))
-        .outputMode(output_mode)
+        stream.writeStream.foreachBatch(lambda batch, number: counts.append(apply(batch, number)))
+        .outputMode(mode)
         .option("checkpointLocation", warehouse.stream_checkpoint(job))
         .trigger(availableNow=True)
         .start()
@@ -32,7 +32,7 @@ def drain(
 def maintain(aggregate: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str) -> JobResult:
     """Keep a streaming aggregate in the table of this name. Each micro-batch writes only the keys that it touched."""
     table = warehouse.keyed_table(name, dict(aggregate.dtypes), key)
-    updated = drain(aggregate, warehouse, f"stream_{name}", lambda changed: table.replace(changed).count, "update")
+    updated = drain(aggregate, warehouse, f"stream_{name}", lambda changed, _: table.replace(changed).count, "update")
     return finish(f"stream_{name}", table.read(), rows_updated=updated)
 
 

@@ -22,7 +22,8 @@ def taxonomy_preorder(shop):
     number = {tuple(visit["visit_order"]): index for index, visit in enumerate(shop.visits)}
     last_below = {order[:length]: index for order, index in number.items() for length in range(1, len(order) + 1)}
     for visit, order in zip(shop.visits, number, strict=True):
-        yield visit | dict(visit_no=number[order], parent_visit_no=number.get(order[:-1]), last_visit_no=last_below[order])
+        parent = number.get(order[:-1])
+        yield visit | dict(visit_no=number[order], parent_visit_no=parent, last_visit_no=last_below[order])
 
 
 def repeated_visits(shop):

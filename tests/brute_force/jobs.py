@@ -16,7 +16,8 @@ def build_taxonomy(shop):
 def export_taxonomy_files(shop):
     for file_id, start in enumerate(range(0, len(shop.visits), 1000)):
         content = [[(name, visit[name]) for name in SNAPSHOT_FIELDS] for visit in shop.visits[start : start + 1000]]
-        yield dict(file_id=file_id, file_name=f"taxonomy-{file_id:010d}.json", record_count=len(content), content=content)
+        file_name = f"taxonomy-{file_id:010d}.json"
+        yield dict(file_id=file_id, file_name=file_name, record_count=len(content), content=content)
 
 
 def index_flat_categories(shop):

@@ -58,7 +58,8 @@ def category_stats(shop):
 
 def discount_audit(shop):
     for product in shop.products.values():
-        price, original, stated = (Fraction(product[name] or 0) for name in ("price", "original_price", "discount_rate"))
+        figures = by("price", "original_price", "discount_rate")(product)
+        price, original, stated = (Fraction(figure or 0) for figure in figures)
         implied = 100 * (original - price) / original if original > 0 else None
         issues = dict(
             bad_price=price <= 0,
@@ -126,5 +127,5 @@ def match_relisted_products(shop):
             shared = len(a["words"] & b["words"])
             either = len(a["words"]) + len(b["words"]) - shared
             if shared and 5 * shared >= 4 * either:
-                gap = b["price"] - a["price"]
-                yield dict(id_a=a["id"], id_b=b["id"], category_id=category_id, similarity=shared / either, price_gap=gap)
+                pair = dict(id_a=a["id"], id_b=b["id"], category_id=category_id)
+                yield pair | dict(similarity=shared / either, price_gap=b["price"] - a["price"])

@@ -128,8 +128,10 @@ class Shop:
         for file in files:
             content = parse(file["content"])
             file["elements"] = content if isinstance(content, list) else None
-            as_array = "ok" if content else "empty"
-            file["outcome"] = "bad_json" if content is INVALID else as_array if isinstance(content, list) else "not_array"
+            if isinstance(content, list):
+                file["outcome"] = "ok" if content else "empty"
+            else:
+                file["outcome"] = "bad_json" if content is INVALID else "not_array"
         return files
 
     @cached_property
@@ -186,7 +188,8 @@ class Shop:
 
     @cached_property
     def taxonomy_files(self):
-        return with_records(self.files("taxonomy_files", "file_id"), CATEGORY_TYPES, ["id", "name"], ["id", "name", "level"])
+        files = self.files("taxonomy_files", "file_id")
+        return with_records(files, CATEGORY_TYPES, ["id", "name"], ["id", "name", "level"])
 
     @cached_property
     def product_files(self):

@@ -41,7 +41,8 @@ def stream_price_drops(shop):
 
 
 def stream_fetch_health(shop):
-    hourly = [c | {"hour_start": c["fetched_at"].replace(minute=0, second=0, microsecond=0)} for c in both_endpoints(shop)]
+    on_the_hour = dict(minute=0, second=0, microsecond=0)
+    hourly = [c | {"hour_start": c["fetched_at"].replace(**on_the_hour)} for c in both_endpoints(shop)]
     for captures in grouped(hourly, "kind", "hour_start").values():
         statuses = Counter(capture["status"] for capture in captures if capture["error"] is None)
         yield captures[0] | dict(

@@ -51,7 +51,7 @@ def item(product_id, price=100, **changes):
 
 
 def category_record(category_id, **changes):
-    return dict(id=category_id, name=f"Shelf {category_id}", level=2, parent_id=1, url_path=None, is_leaf=True) | changes
+    return child(category_id, is_leaf=True, level=2, parent_id=1, url_path=None) | changes
 
 
 def product_record(product_id, price=100, **changes):

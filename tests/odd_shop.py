@@ -15,8 +15,8 @@ BIGINT_MAX, INT_MAX = 2**63 - 1, 2**31 - 1
 CATEGORY_IDS = [*range(45), -3, BIGINT_MAX]
 PRODUCT_IDS = [*range(1000, 1160), 0, -5, BIGINT_MAX]
 
-WORDS = ["đồ", "chơi", "café", "café", "Lamp", "LAMP", "steel", "mini", "2-in-1", "50ml", "盒", "red", "XL"]
-TEXTS = ["", " ", "\t", " ", "null", "true", "{}", "[1]", 'say "hi" \\ /', "🎁" * 150, "a\nb", "A > B"]
+WORDS = ["đồ", "chơi", "cafe\u0301", "café", "Lamp", "LAMP", "steel", "mini", "2-in-1", "50ml", "盒", "red", "XL"]
+TEXTS = ["", " ", "\t", "\u00a0", "null", "true", "{}", "[1]", 'say "hi" \\ /', "🎁" * 150, "a\nb", "A > B"]
 ODD_VALUES = [
     *(None, True, False, 0, 1, -1, 2.5, -0.5, 1.0000005, INT_MAX + 1, BIGINT_MAX + 1, 10**33, [], {}, [1], {"a": 1}),
     *("", "0", "12", " +007 ", "1.5", "1e2", "\t3", "12\n", "１２", "15%", "NaN", "true", "false", "TRUE", "null"),
@@ -50,8 +50,9 @@ def odd_tables(seed):
 
 class _Generator(random.Random):
     def tables(self):
+        pages = [page(page_id, html=self.html()) for page_id in range(6)]
         return dict(
-            shop_pages=[page(n, html=self.html()) for n in range(6)] + [page(6) | {"html": None}, page(7), page(8, 200)],
+            shop_pages=[*pages, page(6) | {"html": None}, page(7), page(8, 200)],
             category_responses=self.captures(150, self.children_body) + self.loops(),
             listing_responses=self.captures(320, self.listing_body),
             taxonomy_files=self.files(25, self.category_record),
@@ -139,7 +140,8 @@ class _Generator(random.Random):
         return envelope | {"paging": self.spoil({"total": self.choice([len(items), 60])}, 0.2)}
 
     def flat_record(self):
-        return self.spoil(dict(catid=self.category_id(), name=self.choice(["Toys", "toys"]), image="k.png", aasd=0), 0.06)
+        record = dict(catid=self.category_id(), name=self.choice(["Toys", "toys"]), image="k.png", aasd=0)
+        return self.spoil(record, 0.06)
 
     def captures(self, count, make_body):
         rows = []

@@ -7,6 +7,7 @@ import pytest
 from shelfloom.cli import main
 from shelfloom.schemas import PRODUCTS
 from shelfloom.sources.database import DatabaseTable, embedded_database
+from shelfloom.streaming.running import stream_rejects
 from tests.builders import (
     category_record,
     child,
@@ -47,14 +48,17 @@ def test_the_four_jobs_hand_over_through_the_warehouse(run, warehouse, tmp_path)
     assert run("stage-products").endswith("taxonomy has not been written yet")
     assert run("build-taxonomy") == {"visits": 3, "rejects": 0}
     assert run("stage-products", "--limit", "-1") == {"leaf_visits": 2, "staged_rows": 2, "skipped_leaves": 0}
-    assert run("stage-products", "--from-data", "--limit", "none")["staged_rows"] == 3
+    assert run("stage-products", "--from-data", "--limit", "none", "--to", f"{tmp_path}/staged")["staged_rows"] == 3
+    staged = [product_record(*fields, quantity_sold=0) for fields in ((1, 90), (3, 100), (4, None))]
+    assert json.loads((tmp_path / "staged/12.json").read_bytes()) == staged
     assert run("load-categories") == {"inserted": 3, "quarantined": 0}
     assert run("load-products", "--on-error", "fail") == "shelfloom: response 3, item 2: price:null_required"
     assert run("load-products", "--seed") == {"inserted": 2, "quarantined": 1}
     assert values_of(warehouse.target(PRODUCTS).read(), "id") == [1, 2, 3]
     assert run("upsert-categories") == {"table_rows": 3}
     assert run("export-taxonomy", "--to", f"{tmp_path}/out") == {"files": 1}
-    assert [visit["id"] for visit in json.loads((tmp_path / "out/taxonomy-0000000000.json").read_bytes())] == [1, 11, 12]
+    exported = json.loads((tmp_path / "out/taxonomy-0000000000.json").read_bytes())
+    assert [visit["id"] for visit in exported] == [1, 11, 12]
 
 
 def test_a_folder_of_files_loads_into_a_database(spark, run, tmp_path):
@@ -66,6 +70,20 @@ def test_a_folder_of_files_loads_into_a_database(spark, run, tmp_path):
         assert values_of(DatabaseTable(database, PRODUCTS).read(), "id", "price") == [(1, 100), (2, 100), (3, 100)]
 
 
+def test_a_watched_folder_is_loaded_file_by_file(run, warehouse, tmp_path):
+    def arrive_and_load(contents):
+        for name, content in contents.items():
+            (tmp_path / "inbox" / name).write_text(json.dumps(content))
+        return run("stream-load-products", "--watch", f"{tmp_path}/inbox")["inserted"]
+
+    (tmp_path / "inbox").mkdir()
+    assert arrive_and_load({"a.json": [product_record(1)], "b.json": [product_record(2), None]}) == 1
+    assert arrive_and_load({"c.json": {}, "d.json": [product_record(1, price=5), product_record(2)]}) == 1
+    assert values_of(warehouse.target(PRODUCTS).read(), "id", "price") == [(1, 100), (2, 100)]
+    rejects = stream_rejects(warehouse, "stream_load_products").read()
+    assert values_of(rejects, "source_key", "reason") == [("b.json", "refused"), ("c.json", "not_array")]
+
+
 def test_a_saved_page_with_links_of_another_form(run, tmp_path):
     (tmp_path / "home.html").write_text('<a href="/browse?shelf=1">')
     assert run("build-taxonomy", "--files", f"{tmp_path}/home.html", "--link-pattern", r"shelf=(\d+)")["visits"] == 3

@@ -32,7 +32,8 @@ CONVERSIONS = {
         "1e3": 1000,
         "2147483647.4": 2147483647,
         '" +007 "': 7,
-        **dict.fromkeys(["2147483647.5", "3000000000", '"2.5"', '"1e3"', '""', '"\\t7"', '"7\\n"', '"７"', "true", "[7]"]),
+        **dict.fromkeys(["2147483647.5", "3000000000", "true", "[7]"]),
+        **dict.fromkeys(['"2.5"', '"1e3"', '""', '"\\t7"', '"7\\n"', '"７"']),
     },
     "bigint": {
         "9223372036854775807": 2**63 - 1,
@@ -49,7 +50,10 @@ CONVERSIONS = {
         "9" * 32: Decimal("9" * 32),
         **dict.fromkeys(["1" + "0" * 32, '"15%"', '"NaN"', '"1e999999999"', '"1,000"', '"."', "false", "{}"]),
     },
-    "string": {'"  Đồ\\/🎁"': "  Đồ/🎁", '"{}"': "{}", '""': "", "120": "120", "1.25": "1.25", "true": "true", "{}": None},
+    "string": {
+        **{'"  Đồ\\/🎁"': "  Đồ/🎁", '"{}"': "{}", '""': "", "120": "120", "1.25": "1.25", "true": "true"},
+        **dict.fromkeys(["{}", '["a"]']),
+    },
     "boolean": {"true": True, '"false"': False, **dict.fromkeys(["1", "0", '"TRUE"', '"yes"', "[]"])},
 }
 
@@ -100,16 +104,16 @@ def test_entities(evaluate):
     cases = {
         "&#47;c1&#x2F;&#0047x": "/c1//x",
         "?a=1&amp;b=&amp;lt;": "?a=1&b=&lt;",
-        "&eacute;&sol;&#127873;&#128;&#xFEFF;": "é/🎁€﻿",
+        "&eacute;&sol;&#127873;&#128;&#xFEFF;": "é/🎁€\ufeff",
         "?a=1&copy=2&notice&&#;&unknown;": "?a=1&copy=2&notice&&#;&unknown;",
-        "&copy &#0;&#xD800;&#99999999999999999999;": "© ���",
+        "&copy &#0;&#xD800;&#99999999999999999999;": "© \ufffd\ufffd\ufffd",
     }
     pages = {f'<a href="{source}">': [decoded] for source, decoded in cases.items()}
     assert evaluate(hrefs(), pages) == pages
 
 
 def test_huge_markup_is_scanned_to_its_end(evaluate):
-    fillers = ["<p " + "a=b " * 200_000 + ">", "<!--" + "-" * 500_000 + "-->", "<script>" + "</s" * 200_000 + "</script>"]
+    fillers = [f"<p {'a=b ' * 200_000}>", f"<!--{'-' * 500_000}-->", f"<script>{'</s' * 200_000}</script>"]
     pages = {filler + "<a href=/end>": ["/end"] for filler in fillers} | {"<a " * 200_000: []}
     assert evaluate(hrefs(), pages) == pages
 

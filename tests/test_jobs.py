@@ -53,7 +53,12 @@ class TestBuildTaxonomy:
         assert visits == "10@1 30@2 31@3 11@2 20@1 21@2 10@2 22@2 30@1 31@2 10@2 11@3"
         assert result.counts == {"visits": 12, "rejects": 4}
         rejects = values_of(warehouse.rejects("build_taxonomy").read(), "source_key", "reason", "status")
-        assert rejects == [("10", "cycle", None), ("21", "http_status", 500), ("22", "missing", None), ("30", "cycle", None)]
+        assert rejects == [
+            ("10", "cycle", None),
+            ("21", "http_status", 500),
+            ("22", "missing", None),
+            ("30", "cycle", None),
+        ]
 
     def test_strict_minds_only_the_malformed_responses_that_it_reaches(self, pages, tree, table, warehouse):
         unreached, reached = (table("category_responses", response(9, parent, {"data": None})) for parent in (31, 22))
@@ -76,7 +81,8 @@ class TestStaging:
         return table("taxonomy_files", file(1, visits), file(2, "[{"), file(3, [category_record(12)]))
 
     @pytest.mark.parametrize(
-        ("limit", "ranks"), [(None, {31: 1, 11: 3}), (2, {31: 1}), (0, {}), (-1, {31: 1, 11: 3}), (-2, {31: 1}), (-9, {})]
+        ("limit", "ranks"),
+        [(None, {31: 1, 11: 3}), (2, {31: 1}), (0, {}), (-1, {31: 1, 11: 3}), (-2, {31: 1}), (-9, {})],
     )
     def test_the_limit_slices_the_leaf_visits(self, snapshot_files, listings, warehouse, limit, ranks):
         result = staging.stage_products_from_files(snapshot_files, listings, warehouse, limit, ranked=True)
@@ -143,6 +149,11 @@ class TestFileLoads:
             loading.load_products(files, warehouse, start, OnError.FAIL)
         assert stored(warehouse, PRODUCTS, "id") == [1]
 
+    def test_a_corrupt_file_is_fatal_only_if_it_is_a_snapshot(self, table, warehouse):
+        assert loading.load_products(table("product_files", file(1, "[")), warehouse, on_error=OnError.FAIL)
+        with pytest.raises(InvalidRecordError, match="file 1: bad_json"):
+            loading.load_categories(table("taxonomy_files", file(1, "[")), warehouse, on_error=OnError.FAIL)
+
     @pytest.mark.parametrize("write", ["/products/write=00000001", "/products/write=00000002", "/rejects/"])
     def test_a_stopped_load_is_completed(self, files, start, warehouse, write):
         with stopped_at(write):

@@ -79,7 +79,8 @@ class TestHotKeys:
             }
         )
         measures = dict(so_far=sum_before(value), record=max_before(value), overall=total(value))
-        assert_same_rows(rows_of(running(skewed, ["key"], [F.desc("id")], **measures)), rows_of(expected), expected.columns)
+        measured = running(skewed, ["key"], [F.desc("id")], **measures)
+        assert_same_rows(rows_of(measured), rows_of(expected), expected.columns)
 
     def test_slices_are_even(self, skewed):
         assert largest_share(SlicedWindow(["key"], ["id"]).cut(skewed), SLICE) < 0.3
@@ -142,7 +143,8 @@ def test_the_similarity_join_misses_no_pair_of_any_size(spark, threshold):
             dropped, added = (chance.randint(0, 1 + size // 6) for _ in range(2))
             sets.append({*chance.sample(base, max(size - dropped, 0)), *chance.sample(vocabulary, added)})
     rows = [(index, 1, list(tokens), 0) for index, tokens in enumerate(sets)]
-    found = similar_pairs(spark.createDataFrame(rows, "id bigint, block int, tokens array<string>, payload int"), threshold)
+    schema = "id bigint, block int, tokens array<string>, payload int"
+    found = similar_pairs(spark.createDataFrame(rows, schema), threshold)
     scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a & b)
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert values_of(found.selectExpr("a.id AS a", "b.id AS b", "similarity"), "a", "b", "similarity") == expected

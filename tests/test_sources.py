@@ -93,7 +93,8 @@ class TestFiles:
         (tmp_path / "latin.json").write_bytes(b'["\xe9"]')
         files = read_json_files(spark, str(folder), str(tmp_path / "latin.json"))
         expected = [(file_id, 1, *entry) for file_id, entry in enumerate(written.items(), start=1)]
-        assert values_of(files, "file_id", "batch_id", "file_name", "content") == [*expected, (6, 2, "latin.json", None)]
+        expected.append((6, 2, "latin.json", None))
+        assert values_of(files, "file_id", "batch_id", "file_name", "content") == expected
 
     def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(self, spark, tmp_path):
         assert read_json_files(spark, str(tmp_path)).isEmpty()
@@ -102,7 +103,7 @@ class TestFiles:
 
     def test_a_page_in_another_encoding_keeps_its_links(self, spark, tmp_path):
         (tmp_path / "home.html").write_bytes(b'caf\xe9 <a href="/c1">')
-        assert values_of(read_saved_pages(spark, str(tmp_path)), "html") == ['caf� <a href="/c1">']
+        assert values_of(read_saved_pages(spark, str(tmp_path)), "html") == ['caf\ufffd <a href="/c1">']
 
     def test_written_files_replace_their_namesakes_only(self, spark, tmp_path):
         def write(*files):
@@ -110,7 +111,8 @@ class TestFiles:
 
         write(("1.json", "a long first version"), ("2.json", "🎁"))
         write(("1.json", "Đồ"))
-        assert {path.name: data.decode() for path, data in contents(tmp_path).items()} == {"1.json": "Đồ", "2.json": "🎁"}
+        on_disk = {path.name: data.decode() for path, data in contents(tmp_path).items()}
+        assert on_disk == {"1.json": "Đồ", "2.json": "🎁"}
 
 
 class TestDatabase:
