@@ -22,13 +22,13 @@ def category_stats(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.count("*").alias("product_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.expr("avg(double(price)) AS mean_price"),
+        F.expr("double(sum(price)) / count(*) AS mean_price"),
         F.expr("count_if(discount_rate > 0) AS discounted_count"),
         F.expr("coalesce(sum(quantity_sold), 0) AS units_sold"),
-        F.expr(f"sum(double(rating_average) * review_count) {rated} / sum(review_count) {rated} AS weighted_rating"),
+        F.expr(f"double(sum(rating_average * review_count) {rated}) / sum(review_count) {rated} AS weighted_rating"),
     )
     medians = middle_values(products, ["category_id"], "price").selectExpr(
-        "category_id AS median_of", "(double(lower_middle) + double(upper_middle)) / 2 AS median_price"
+        "category_id AS median_of", "double(lower_middle + upper_middle) / 2 AS median_price"
     )
     return (
         stats.join(categories.selectExpr("category_id", "name AS category_name"), "category_id", "left")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfloom.catalog.captures import CAPTURE_ORDER, first_pages, latest_captures
 from shelfloom.catalog.children import CHILD_FIELDS, parse_children
-from shelfloom.catalog.listings import SIGHTING_ORDER, latest_ok_pages, ok_listings, parse_listings, sightings
+from shelfloom.catalog.listings import SIGHTING_ORDER, latest_ok_pages, nested_products, parse_listings, sightings
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.ordered import SlicedWindow, max_before, sum_before
 from shelfloom.operators.picking import last_per_key
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import lookup, spread
 
 
 def taxonomy_changes(category_responses: DataFrame) -> DataFrame:
@@ -123,18 +123,18 @@ def category_price_index(listing_responses: DataFrame) -> DataFrame:
 def stale_products(listing_responses: DataFrame, products: DataFrame) -> DataFrame:
     """Stored products that the newest run did not show, and whether that run saw their category's first page."""
     newest_run = F.lit(listing_responses.agg(F.max("run_no")).first()[0]).cast("int")
+    answered = materialize(
+        parse_listings(spread(listing_responses), ["id"])
+        .where("outcome IN ('ok', 'empty')")
+        .selectExpr("run_no", "category_id", "page_no", "fetched_at", f"{nested_products(['id'])} AS products")
+    )
     seen = (
-        ok_listings(listing_responses, ["id"])
-        .selectExpr("run_no", "fetched_at", "inline_outer(products)")
+        answered.selectExpr("run_no", "fetched_at", "inline(products)")
         .groupBy("id")
         .agg(F.max("run_no").alias("last_seen_run"), F.max("fetched_at").alias("last_seen_at"))
     )
-    checked = (
-        parse_listings(first_pages(listing_responses).where(F.col("run_no") == newest_run))
-        .where("outcome IN ('ok', 'empty')")
-        .selectExpr("category_id", "true AS checked")
-        .distinct()
-    )
+    newest_pages = first_pages(answered).where(F.col("run_no") == newest_run)
+    checked = newest_pages.selectExpr("category_id", "true AS checked").distinct()
     return (
         lookup(products.select("id", "category_id"), checked, ["category_id"], "left", salt_by=["id"])
         .join(seen, "id", "left")

@@ -69,6 +69,18 @@ def pending_requests(
     )
 
 
+def crawl_frontier(
+    visits: DataFrame, category_responses: DataFrame, listing_responses: DataFrame, **url_templates: str
+) -> DataFrame:
+    """The `pending_requests` of the categories that a crawl has reached, stored or not.
+
+    Fetching these, adding the responses and crawling again until nothing is missing captures a whole shop
+    from its home page. A category that is a leaf in one place and a branch in another needs both requests.
+    """
+    reached = visits.selectExpr("id AS category_id", "is_leaf IS TRUE AS is_leaf").distinct()
+    return pending_requests(reached, category_responses, listing_responses, **url_templates)
+
+
 def crawl_run_health(category_responses: DataFrame, listing_responses: DataFrame) -> DataFrame:
     """Per endpoint and run, the requests that succeeded at once, recovered on a retry, or were lost."""
     request = ["kind", "run_no", "category_id", "page_no"]

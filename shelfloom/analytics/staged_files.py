@@ -1,9 +1,9 @@
-"""What loading the staged product files does and loses. `records` are those of `product_records`."""
+"""What loading the staged files does and loses. `records` are those of `product_records` or `category_records`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.catalog.records import FOLDER_ORDER, SPOILS_LOAD, accepted_records, valid_records
+from shelfloom.catalog.records import FILE_ORDER, FOLDER_ORDER, SPOILS_LOAD, UNREADABLE, accepted_records, valid_records
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import absent_rows, names_where
 from shelfloom.operators.picking import last_per_key
@@ -13,28 +13,24 @@ from shelfloom.schemas import PRODUCTS
 
 def product_load_ledger(records: DataFrame, products: DataFrame) -> DataFrame:
     """Per folder, whether an all-or-nothing load takes it, and where each of its files and records ends up."""
-    records = materialize(records.select(*FOLDER_ORDER, "outcome", "violations", "id"))
-    contents = records.groupBy("batch_id").agg(
-        F.expr(f"count_if({SPOILS_LOAD}) = 0 AS accepted"),
-        F.expr("count_if(outcome = 'ignored') AS files_ignored"),
-        F.expr("count_if(outcome = 'bad_json') AS files_corrupt"),
-        F.expr("count_if(outcome IN ('not_array', 'empty') OR pos = 0) AS files_read"),
-        F.count("pos").alias("record_count"),
-        F.expr("count_if(violations != '') AS bad_records"),
+    return _ledger(
+        records.select(*FOLDER_ORDER, "outcome", "violations", "id"),
+        products.select("id"),
+        unit="batch_id",
+        accepted=f"count_if({SPOILS_LOAD}) = 0",
+        files_ignored="count_if(outcome = 'ignored')",
+        files_corrupt="count_if(outcome = 'bad_json')",
+        files_read="count_if(outcome IN ('not_array', 'empty') OR pos = 0)",
     )
-    offered = accepted_records(records, "batch_id")
-    stored = lookup(offered, products.select("id"), ["id"], "left_semi", salt_by=["file_id", "pos"])
-    inserted = absent_rows(offered.select("id", "batch_id"), products, "id", ["batch_id"])
-    fates = (
-        stored.selectExpr("batch_id", "false AS is_new")
-        .union(inserted.selectExpr("batch_id", "true AS is_new"))
-        .groupBy("batch_id")
-        .agg(F.expr("count_if(NOT is_new) AS already_stored"), F.count_if("is_new").alias("inserted"))
-    )
-    return (
-        contents.join(fates, "batch_id", "left")
-        .fillna(0)
-        .withColumn("duplicates", F.expr("if(accepted, record_count - already_stored - inserted, 0)"))
+
+
+def category_load_ledger(records: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per taxonomy file, whether an all-or-nothing load takes it, and where each of its records ends up."""
+    return _ledger(
+        records.select(*FILE_ORDER, "outcome", "violations", "id"),
+        categories.selectExpr("category_id AS id"),
+        unit="file_id",
+        accepted=f"count_if({SPOILS_LOAD} OR {UNREADABLE}) = 0",
     )
 
 
@@ -71,3 +67,24 @@ def ignored_product_changes(records: DataFrame, products: DataFrame) -> DataFram
         .where("size(changed_fields) > 0")
         .selectExpr("id", "file_id", "changed_fields", "price AS stored_price", "staged.price AS staged_price")
     )
+
+
+def _ledger(records: DataFrame, stored_ids: DataFrame, unit: str, **measures: str) -> DataFrame:
+    """The `measures` of each unit, and its records split into already stored, inserted and duplicates."""
+    records = materialize(records)
+    measures |= {"record_count": "count(pos)", "bad_records": "count_if(violations != '')"}
+    contents = records.groupBy(unit).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    offered = accepted_records(records, unit)
+    stored = lookup(offered, stored_ids, ["id"], "left_semi", salt_by=FILE_ORDER)
+    inserted = absent_rows(offered.select("id", unit), stored_ids, "id", [unit])
+    fates = (
+        stored.selectExpr(unit, "false AS is_new")
+        .union(inserted.selectExpr(unit, "true AS is_new"))
+        .groupBy(unit)
+        .agg(F.expr("count_if(NOT is_new) AS already_stored"), F.count_if("is_new").alias("inserted"))
+    )
+    return (
+        contents.join(fates, unit, "left")
+        .fillna(0)
+        .withColumn("duplicates", F.expr("if(accepted, record_count - already_stored - inserted, 0)"))
+    )

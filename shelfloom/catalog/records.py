@@ -90,7 +90,7 @@ def newest_category_files(files: DataFrame) -> DataFrame:
 
 def category_records(files: DataFrame) -> DataFrame:
     """The checked records of taxonomy files, in the layout that `product_records` describes."""
-    return _checked_records(parse_files(files), _CATEGORY_VALUES, CATEGORY_RECORD, _CATEGORY_VIOLATIONS)
+    return _checked_records(parse_files(spread(files)), _CATEGORY_VALUES, CATEGORY_RECORD, _CATEGORY_VIOLATIONS)
 
 
 def product_records(files: DataFrame) -> DataFrame:

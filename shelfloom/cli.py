@@ -9,17 +9,18 @@ import json
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.catalog.crawl import MAX_LEVEL
-from shelfloom.catalog.listings import staged_files
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.errors import CatalogError
 from shelfloom.functions.text import CATEGORY_LINK
+from shelfloom.operators.lineage import release_scratch
 from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
@@ -27,7 +28,7 @@ from shelfloom.plans.results import JobResult
 from shelfloom.queries import all_queries
 from shelfloom.session import build_session
 from shelfloom.sources.database import Database
-from shelfloom.sources.files import read_json_files, read_saved_pages, stream_json_files, write_files
+from shelfloom.sources.files import read_json_files, read_saved_pages, stream_json_files
 from shelfloom.sources.inputs import read_table, stream_table
 from shelfloom.sources.tables import Table
 from shelfloom.sources.warehouse import Warehouse
@@ -149,14 +150,11 @@ def build_taxonomy(call: Call) -> JobResult:
 @command("files", "from-data", "limit", "to")
 def stage_products(call: Call) -> JobResult:
     """Stage page 1 of the leaves in the snapshot, or in taxonomy files."""
-    responses, limit = call.table("listing_responses"), call.options.limit
     if call.reads_files:
-        staged = staging.stage_products_from_files(call.json_files("taxonomy_files"), responses, call.warehouse, limit)
+        stage, snapshot = staging.stage_products_from_files, call.json_files("taxonomy_files")
     else:
-        staged = staging.stage_products(_output_of(call.warehouse.snapshot), responses, call.warehouse, limit)
-    if call.options.to:
-        write_files(staged_files(staged.rows), call.options.to)
-    return staged
+        stage, snapshot = staging.stage_products, _output_of(call.warehouse.snapshot)
+    return stage(snapshot, call.table("listing_responses"), call.warehouse, call.options.limit, folder=call.options.to)
 
 
 @command("files", "from-data", "seed", "on-error", "jdbc-url")
@@ -298,14 +296,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfloom").setLevel(logging.INFO)
     try:
-        result = options.run(Call(SparkSession.getActiveSession() or build_session(), options))
+        with _session() as spark:
+            counts = options.run(Call(spark, options)).counts
     except CatalogError as error:
         print(f"shelfloom: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(result.counts))
+    print(json.dumps(counts))
     return 0
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """The caller's session if there is one. Otherwise a new one, whose intermediate results end with it."""
+    if active := SparkSession.getActiveSession():
+        yield active
+        return
+    with build_session() as spark:
+        try:
+            yield spark
+        finally:
+            release_scratch(spark)
+
+
 def _output_of(table: Table) -> DataFrame:
     """The rows that an earlier job must have written."""
     if not table.exists():

@@ -30,9 +30,9 @@ _SALES_FEATURES = (
 
 
 def estimate_product_price(products: DataFrame) -> Evaluation:
-    """Give every product an `estimated_price`: the median price, corrected for its category and its words."""
+    """Give every product an `estimated_price`: the typical price, corrected for its category and its words."""
     examples = _examples(products, "if(price > 0, ln(price), NULL)", "price", name_words("name").alias("words"))
-    placed = materialize(_add_category_effect(examples.withColumn("estimate", F.col("baseline")), prior=0.3, clip=4))
+    placed = materialize(_add_category_effect(examples.withColumn("estimate", F.col("mean")), prior=0.3, clip=4))
     words = placed.selectExpr("id", "label", "estimate", "explode(words) AS word")
     name_effects = (
         lookup(words, _effects(words, "word", prior=20, clip=1.5), ["word"], "inner", salt_by=["id"])
@@ -52,7 +52,7 @@ def estimate_units_sold(products: DataFrame) -> Evaluation:
 
 
 def _examples(products: DataFrame, truth: str, *inputs: Column | str) -> DataFrame:
-    """The inputs, the `truth` to judge by, the `label` to learn from, and the labels' median and range.
+    """The inputs, the `truth` to judge by, the `label` to learn from, and the labels' mean, median and range.
 
     The label is null for held-out products, which is what keeps them out of every later step.
     """
@@ -60,6 +60,7 @@ def _examples(products: DataFrame, truth: str, *inputs: Column | str) -> DataFra
         products.select("id", "category_id", *inputs, F.expr(HELD_OUT), F.expr(truth).alias("truth")).selectExpr(
             "*", "if(held_out, NULL, truth) AS label"
         ),
+        mean=F.expr("double(avg(cast(label AS decimal(15,12))))"),
         baseline=F.percentile_approx("label", 0.5),
         lowest=F.min("label"),
         highest=F.max("label"),
@@ -71,10 +72,11 @@ def _regression(examples: DataFrame) -> Column:
     """The prediction of a ridge regression on `features`, fitted in one pass."""
     training = examples.where("label IS NOT NULL").select("label", array_to_vector(F.col("features")).alias("features"))
     if examples.where("lowest < highest").isEmpty():
-        return F.col("baseline")
+        return F.col("mean")
     model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
-    terms = (f"double('{weight}') * features[{index}]" for index, weight in enumerate(model.coefficients))
-    return F.expr(" + ".join(terms)) + model.intercept
+    # Nine places keep all of the fit and none of the noise from the order in which tasks finish.
+    terms = (f"{weight:.9f}D * features[{index}]" for index, weight in enumerate(model.coefficients))
+    return F.expr(" + ".join([*terms, f"{model.intercept:.9f}D"]))
 
 
 def _effects(rows: DataFrame, key: str, prior: float, clip: float) -> DataFrame:

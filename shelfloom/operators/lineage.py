@@ -11,25 +11,26 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_OWN_FOLDER_NAME = f"shelfloom-{uuid.uuid4().hex}"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that `spark.checkpoint.dir` names."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfloom-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/shelfloom-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for its scratch paths. DataFrames that read it stop working."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_own_folder(spark))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write rows to a new path. Returns a scan of them, and aggregates taken during the same pass."""
+    """Write rows and a success marker to a new path. Returns a scan of them, and aggregates taken on the way."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 
@@ -51,3 +52,14 @@ def with_column_once(rows: DataFrame, name: str, expression: Column | str) -> Da
     """
     computed = rows.select("*", (F.expr(expression) if isinstance(expression, str) else expression).alias("_once"))
     return computed.selectExpr("* EXCEPT (_once)", f"explode(array(_once)) AS {name}")
+
+
+def _own_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfloom-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{_OWN_FOLDER_NAME}"

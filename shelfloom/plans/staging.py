@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.catalog.crawl import Listings, fetch_listings
-from shelfloom.catalog.listings import listing_files
+from shelfloom.catalog.listings import listing_files, staged_files
 from shelfloom.catalog.records import UNREADABLE, newest_category_files
 from shelfloom.catalog.rejects import file_rejects
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT, IS_LEAF_VISIT, file_visits, first_leaves
@@ -25,11 +25,13 @@ def stage_products(
     warehouse: Warehouse,
     limit: int | None = DEFAULT_LEAF_LIMIT,
     ranked: bool = False,
+    folder: str | None = None,
 ) -> JobResult:
     """Stage page 1 of the leaves among a snapshot's visits, and return the rows staged by this run.
 
     `limit` is that of `first_leaves`. With `ranked`, the returned rows also have their leaf's `leaf_rank`.
-    Taking all leaves unranked saves sorting the visits.
+    Taking all leaves unranked saves sorting the visits. With a `folder`, each staged category is also
+    written there as `<id>.json`.
     """
     leaf_visits = visits.where(IS_LEAF_VISIT)
     leaves = leaf_visits if limit is None and not ranked else materialize(first_leaves(visits, limit))
@@ -37,6 +39,8 @@ def stage_products(
         warehouse.spark, leaf_visits.count, lambda: write_listings(fetch_listings(leaves, listing_responses), warehouse)
     )
     rows = staged.rows
+    if folder:
+        write_files(staged_files(rows), folder)
     if ranked:
         rows = rows.join(leaves.withColumnRenamed("id", "listing_category_id"), "listing_category_id")
     return finish("stage_products", rows, leaf_visits=visit_count, **staged.counts)
@@ -48,12 +52,13 @@ def stage_products_from_files(
     warehouse: Warehouse,
     limit: int | None = DEFAULT_LEAF_LIMIT,
     ranked: bool = False,
+    folder: str | None = None,
 ) -> JobResult:
     """`stage_products` for a snapshot that is kept as JSON array files. Unreadable ones are reported."""
     visits = materialize(file_visits(taxonomy_files).where(f"{IS_LEAF_VISIT} OR {UNREADABLE}"))
     staged, unreadable = concurrently(
         warehouse.spark,
-        lambda: stage_products(visits, listing_responses, warehouse, limit, ranked),
+        lambda: stage_products(visits, listing_responses, warehouse, limit, ranked, folder),
         lambda: warehouse.rejects("read_snapshot").overwrite(file_rejects(visits.where(UNREADABLE), "taxonomy_file")),
     )
     return finish("stage_products_from_files", staged.rows, unreadable_files=unreadable.count, **staged.counts)

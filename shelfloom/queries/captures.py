@@ -43,10 +43,10 @@ def first_listing_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.first_listing_page(read_table(spark, data_dir, "listing_responses"))
 
 
-def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs that the crawler still has to fetch for the stored categories."""
+def pending_requests(spark: SparkSession, data_dir: str, **url_templates: str) -> DataFrame:
+    """The URLs still to fetch for the stored categories. `children_url` and `listing_url` set their form."""
     inputs = read_tables(spark, data_dir, "dim_category", "category_responses", "listing_responses")
-    return fetching.pending_requests(*inputs)
+    return fetching.pending_requests(*inputs, **url_templates)
 
 
 def crawl_run_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfloom.analytics import hierarchy, visits
+from shelfloom.analytics import fetching, hierarchy, visits
 from shelfloom.catalog.children import category_edges
 from shelfloom.catalog.crawl import Crawl, crawl_taxonomy
 from shelfloom.catalog.flat_feed import flat_categories
@@ -19,6 +19,12 @@ def crawl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_of(spark, data_dir).rejects
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str, **url_templates: str) -> DataFrame:
+    """The URLs to fetch next so that the crawl gets further. `children_url` and `listing_url` set their form."""
+    responses = read_tables(spark, data_dir, "category_responses", "listing_responses")
+    return fetching.crawl_frontier(crawl_of(spark, data_dir).visits, *responses, **url_templates)
+
+
 def taxonomy_preorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's visits numbered so that every subtree is one range."""
     return visits.taxonomy_preorder(crawl_of(spark, data_dir).visits)

@@ -27,6 +27,12 @@ def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_counts(read_table(spark, data_dir, "taxonomy_files"))
 
 
+def category_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of each taxonomy file's load: accepted or refused, records inserted and ignored."""
+    checked = records.category_records(read_table(spark, data_dir, "taxonomy_files"))
+    return staged_files.category_load_ledger(checked, read_table(spark, data_dir, "dim_category"))
+
+
 def product_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of each folder's load: files read and skipped, records inserted and ignored."""
     return staged_files.product_load_ledger(_product_records(spark, data_dir), read_table(spark, data_dir, "products"))

@@ -141,20 +141,26 @@ SELECT DISTINCT *, error IS NULL AND status IS NOT DISTINCT FROM 200 AS succeede
     SELECT 'children' AS kind, * FROM category_responses
     UNION ALL BY NAME SELECT 'listing' AS kind, * FROM listing_responses)"""
 
-PENDING_REQUESTS = f"""
-WITH tried AS (
-    SELECT *, count(*) OVER (PARTITION BY kind, category_id) AS tries
-    FROM ({ALL_CAPTURES}) WHERE coalesce(page_no, 1) = 1
-    QUALIFY row_number() OVER (PARTITION BY kind, category_id {NEWEST_FIRST}) = 1
-)
-SELECT category_id, kind,
-    format(if(is_leaf, 'https://shop.example/api/listings?limit=40&category={{}}&page=1',
-        'https://shop.example/api/categories?include=children&parent_id={{}}'), category_id) AS url,
-    CASE WHEN tries IS NULL THEN 'missing' WHEN error IS NOT NULL THEN 'fetch_error'
-        WHEN NOT succeeded THEN 'http_status' WHEN json_valid(body) IS NOT TRUE THEN 'bad_json' END AS reason,
-    coalesce(tries, 0) AS attempts, fetched_at AS last_fetched_at
-FROM (SELECT *, if(is_leaf, 'listing', 'children') AS kind FROM dim_category) LEFT JOIN tried USING (category_id, kind)
-WHERE reason IS NOT NULL"""
+
+def requests_pending_for(categories: str) -> str:
+    """The unanswered request of each (`category_id`, `is_leaf`) row of a query."""
+    return f"""
+    WITH tried AS (
+        SELECT *, count(*) OVER (PARTITION BY kind, category_id) AS tries
+        FROM ({ALL_CAPTURES}) WHERE coalesce(page_no, 1) = 1
+        QUALIFY row_number() OVER (PARTITION BY kind, category_id {NEWEST_FIRST}) = 1
+    )
+    SELECT category_id, kind,
+        format(if(is_leaf, 'https://shop.example/api/listings?limit=40&category={{}}&page=1',
+            'https://shop.example/api/categories?include=children&parent_id={{}}'), category_id) AS url,
+        CASE WHEN tries IS NULL THEN 'missing' WHEN error IS NOT NULL THEN 'fetch_error'
+            WHEN NOT succeeded THEN 'http_status' WHEN json_valid(body) IS NOT TRUE THEN 'bad_json' END AS reason,
+        coalesce(tries, 0) AS attempts, fetched_at AS last_fetched_at
+    FROM (SELECT *, if(is_leaf, 'listing', 'children') AS kind FROM ({categories}))
+    LEFT JOIN tried USING (category_id, kind) WHERE reason IS NOT NULL"""
+
+
+PENDING_REQUESTS = requests_pending_for("FROM dim_category")
 
 CRAWL_RUN_HEALTH = f"""
 WITH tries AS (

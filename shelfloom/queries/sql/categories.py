@@ -11,6 +11,10 @@ FROM steps LEFT JOIN latest ON category_id = id WHERE is_leaf IS NOT TRUE AND re
 UNION SELECT 'children', response_id, category_id::VARCHAR, 'cycle', NULL, 'child ' || id || ' is already on the path'
 FROM steps JOIN latest ON category_id = path[-2] WHERE closes_cycle"""
 
+CRAWL_FRONTIER = captures.requests_pending_for(
+    f"SELECT DISTINCT id AS category_id, is_leaf IS TRUE AS is_leaf FROM ({BUILD_TAXONOMY})"
+)
+
 TAXONOMY_PREORDER = f"""
 WITH numbered AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY visit_order) - 1 AS visit_no FROM ({BUILD_TAXONOMY})

@@ -67,6 +67,23 @@ SELECT file_id, outcome IN ('ok', 'empty') AS readable,
     if(readable, count(DISTINCT id) FILTER (leaf), NULL) AS leaf_count, max(level) AS max_level
 FROM ({RATED_TAXONOMY_FILES}) LEFT JOIN ({FILE_VISITS}) USING (file_id) GROUP BY file_id, outcome"""
 
+CATEGORY_LOAD_LEDGER = f"""
+WITH records AS (
+    SELECT *, bool_and(problems = []) OVER (PARTITION BY file_id) AS sound FROM ({CATEGORY_RECORDS})
+), fates AS (
+    SELECT file_id, problems, CASE
+        WHEN NOT sound THEN 'refused'
+        WHEN id IN (SELECT category_id FROM dim_category) THEN 'stored'
+        WHEN row_number() OVER (PARTITION BY id, sound ORDER BY file_id, pos) = 1 THEN 'inserted'
+        ELSE 'duplicate' END AS fate
+    FROM records
+)
+SELECT file_id, outcome IN ('ok', 'empty') AND count(*) FILTER (fate = 'refused') = 0 AS accepted,
+    count(fate) AS record_count, count(*) FILTER (problems != []) AS bad_records,
+    count(*) FILTER (fate = 'stored') AS already_stored, count(*) FILTER (fate = 'inserted') AS inserted,
+    count(*) FILTER (fate = 'duplicate') AS duplicates
+FROM ({RATED_TAXONOMY_FILES}) LEFT JOIN fates USING (file_id) GROUP BY file_id, outcome"""
+
 PRODUCT_LOAD_LEDGER = f"""
 WITH folders AS (
     SELECT batch_id, batch_id NOT IN ({REFUSED_BATCHES}) AS accepted,

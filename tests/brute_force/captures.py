@@ -63,10 +63,14 @@ def page_one_shortfall(shop):
 
 
 def pending_requests(shop):
+    return unanswered(shop, map(by("category_id", "is_leaf"), shop.categories.values()))
+
+
+def unanswered(shop, categories):
     captures = {"children": grouped(shop.answers, "category_id"), "listing": grouped(shop.first_pages, "category_id")}
     paths = {"children": "categories?include=children&parent_id={}", "listing": "listings?limit=40&category={}&page=1"}
-    for category_id, category in shop.categories.items():
-        endpoint = "listing" if category["is_leaf"] else "children"
+    for category_id, is_leaf in categories:
+        endpoint = "listing" if is_leaf else "children"
         tries = captures[endpoint].get(category_id, [])
         latest = tries[-1] if tries else {"outcome": "missing", "fetched_at": None}
         if latest["outcome"] in ("missing", "fetch_error", "http_status", "bad_json"):

@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from tests.brute_force.captures import category_edges
+from tests.brute_force.captures import category_edges, unanswered
 from tests.brute_force.jobs import capture_reject, index_flat_categories
 from tests.brute_force.values import by, grouped, last
 
@@ -18,6 +18,10 @@ def crawl_rejects(shop):
         yield capture_reject("children", latest[parent]) | dict(reason="cycle", status=None, excerpt=note)
 
 
+def crawl_frontier(shop):
+    return unanswered(shop, {(visit["id"], bool(visit["is_leaf"])) for visit in shop.visits})
+
+
 def taxonomy_preorder(shop):
     number = {tuple(visit["visit_order"]): index for index, visit in enumerate(shop.visits)}
     last_below = {order[:length]: index for order, index in number.items() for length in range(1, len(order) + 1)}

@@ -61,25 +61,32 @@ def snapshot_counts(shop):
         yield file | {"readable": readable} | (measures if readable else dict.fromkeys(measures))
 
 
-def product_load_ledger(shop):
-    winners = insertions(shop.products, accepted_records(shop.product_files, "batch_id"))
-    inserted = Counter(map(by("batch_id"), winners.values()))
-    for batch_id, files in grouped(shop.product_files, "batch_id").items():
-        outcomes, records = Counter(map(by("outcome"), files)), records_of(files)
-        offered = accepted_records(files, "batch_id")
-        stored = sum(record["id"] in shop.products for record in offered)
-        yield dict(
-            batch_id=batch_id,
+def ledger(all_files, stored, unit):
+    """Each unit's files, and the account of their records."""
+    inserted = Counter(map(by(unit), insertions(stored, accepted_records(all_files, unit)).values()))
+    for key, files in grouped(all_files, unit).items():
+        records, offered = records_of(files), accepted_records(files, unit)
+        already_stored = sum(record["id"] in stored for record in offered)
+        account = dict(
             accepted=not any(map(by("spoiled"), files)),
-            files_ignored=outcomes["ignored"],
-            files_corrupt=outcomes["bad_json"],
-            files_read=len(files) - outcomes["ignored"] - outcomes["bad_json"],
             record_count=len(records),
             bad_records=len(records) - len(valid_records(files)),
-            already_stored=stored,
-            inserted=inserted[batch_id],
-            duplicates=len(offered) - stored - inserted[batch_id],
+            already_stored=already_stored,
+            inserted=inserted[key],
+            duplicates=len(offered) - already_stored - inserted[key],
         )
+        yield files, account | {unit: key}
+
+
+def category_load_ledger(shop):
+    for (file,), account in ledger(shop.taxonomy_files, shop.categories, "file_id"):
+        yield account | {"accepted": account["accepted"] and file["outcome"] != "bad_json"}
+
+
+def product_load_ledger(shop):
+    for files, account in ledger(shop.product_files, shop.products, "batch_id"):
+        ignored, corrupt = by("ignored", "bad_json")(Counter(map(by("outcome"), files)))
+        yield account | dict(files_ignored=ignored, files_corrupt=corrupt, files_read=len(files) - ignored - corrupt)
 
 
 def conflicting_product_records(shop):

@@ -2,14 +2,15 @@
 
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfloom.errors import TooDeepError
-from shelfloom.operators import graphs, trees
-from shelfloom.operators.lineage import scratch_path
+from shelfloom.operators import graphs, lineage, trees
+from shelfloom.operators.lineage import materialize, materialize_measured, release_scratch, scratch_path
 from shelfloom.operators.ordered import SLICE, SlicedWindow, max_before, running, sum_before, total
 from shelfloom.operators.similarity import similar_pairs
 from shelfloom.operators.skew import lookup
@@ -28,11 +29,11 @@ def skewed(spark):
 @pytest.fixture
 def passes(monkeypatch):
     """A list that grows by one for each pass of a tree or graph loop."""
-    made, materialize = [], trees.materialize_measured
+    made = []
 
     def counted(rows, **measures):
         made.append(None)
-        return materialize(rows, **measures)
+        return materialize_measured(rows, **measures)
 
     for module in (trees, graphs):
         monkeypatch.setattr(module, "materialize_measured", counted)
@@ -54,6 +55,16 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert first != second
 
 
+def test_releasing_scratch_space_removes_only_what_this_process_wrote(spark, monkeypatch):
+    of_another_process = materialize(spark.range(3))
+    monkeypatch.setattr(lineage, "_OWN_FOLDER_NAME", "shelfloom-second-process")
+    own = Path(scratch_path(spark, "step"))
+    spark.range(3).write.parquet(str(own))
+    release_scratch(spark)
+    assert not own.parent.exists()
+    assert of_another_process.count() == 3
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
