@@ -29,10 +29,10 @@ def taxonomy_preorder(visits: DataFrame) -> DataFrame:
         .groupBy("visit_order", "id", "level")
         .agg(F.min("entered").alias("visit_no"), F.expr("max(entered) - 1 AS last_visit_no"))
     )
-    # A root is matched with itself rather than with the empty order, which all roots would share.
-    parents = ranges.selectExpr("visit_order AS parent_order", "visit_no AS parent_no")
-    return ranges.join(parents, F.expr("slice(visit_order, 1, greatest(level - 1, 1)) = parent_order")).selectExpr(
-        "visit_no", "id", "level", "if(level > 1, parent_no, NULL) AS parent_visit_no", "last_visit_no"
+    children = ranges.withColumn("parent_order", F.expr("slice(visit_order, 1, level - 1)"))
+    parents = ranges.selectExpr("visit_order AS parent_order", "visit_no AS parent_visit_no")
+    return lookup(children, parents, ["parent_order"], "left", salt_by=["visit_no"]).select(
+        "visit_no", "id", "level", "parent_visit_no", "last_visit_no"
     )
 
 

@@ -1,10 +1,13 @@
 """An exact Jaccard self-join that does not compare all pairs.
 
-It rests on the prefix filter (Bayardo, Ma and Srikant, 2007) in its longer form (Wang, Li and Feng, 2012).
-Sort every set's tokens the same way. If a set may have only `spare` tokens that its partner lacks, then
-the first k tokens that they share lie among its first `spare + k`. So each set is filed under every choice
-of k tokens from that prefix, and only sets filed together are compared. With the rarest tokens first,
-sets meet only if they agree in k of their rarest, however many have some common token.
+It rests on the prefix filter (Bayardo, Ma and Srikant, 2007) with signatures of several tokens (Wang and
+others, 2016). Sort every set's tokens the same way. If a set may have only `spare` tokens that its partner
+lacks, then the first k tokens that they share lie among its first `spare + k`. So each set is filed under
+every choice of k tokens from that prefix, and only sets filed together are compared. With the rarest tokens
+first, sets meet only if they agree in k of their rarest, however many have some common token.
+
+A long set would have too many such choices. Its tokens are hashed into groups, and its prefix is lengthened
+until some group must hold k shared tokens. Choosing within groups keeps the signatures linear in its size.
 """
 
 import math
@@ -18,8 +21,8 @@ from shelfloom.operators.skew import lookup, shuffle_partitions
 
 SIGNATURE_TOKENS = 3
 
-# From this size on a signature is a single token, which keeps their number linear in the size of the set.
-LONG_SET = 32
+# Sets of this size and more are classed by powers of two, and get one group per half this many tokens.
+LONG_SET = 16
 
 # Rows with equal sets are paired in tiles of about this many by this many, each tile a key of its own.
 TILE_SIZE = 256
@@ -56,14 +59,17 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different sets that reach the threshold."""
     ranked = materialize(_rarest_first(sets))
     p, q = threshold.numerator, threshold.denominator
-    # A set is filed once as the smaller of a pair, and asks once for each size that a smaller partner may have.
-    smallest = f"int((size * {p} + {q - 1}) div {q})"
-    partner_sizes = f"sequence({smallest}, greatest({smallest}, least(size, {LONG_SET})))"
+    # A set is filed once as the smaller of a pair, and asks once for each size class of its smaller partners.
+    smallest = f"(size * {p} + {q - 1}) div {q}"
+    partner_sizes = f"filter(sequence({smallest}, size), n -> n IN ({smallest}, {_size_class('n')}))"
     filed = _signatures(ranked.withColumn("smaller_size", F.col("size")), threshold, "a")
     asking = _signatures(ranked.withColumn("smaller_size", F.explode(F.expr(partner_sizes))), threshold, "b")
+    # Size estimates overlook that a set has many signatures, so the hint keeps Spark from broadcasting them.
     pairs = materialize(
-        filed.join(asking, ["block", "signature"])
-        .where(f"(size_a < size_b OR size_a = size_b AND set_a < set_b) AND size_a * {q} >= size_b * {p}")
+        filed.hint("merge")
+        .join(asking, ["block", "signature"])
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(f"bit_count(parity_a ^ parity_b) * {q + p} <= (size_a + size_b) * {q - p}")
         .select("set_a", "set_b")
         .distinct()
     )
@@ -79,8 +85,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with its `size`, and its tokens sorted by how many sets of the block have them.
+    """Each set with its `size`, its `parity`, and its tokens sorted by how many sets of the block have them.
 
+    Each token flips one bit of the parity, so two sets differ in at least as many tokens as parity bits.
     Tokens become hashes here. Should two collide, that only adds candidates, which are checked in full.
     """
     tokens = sets.selectExpr("block", "set_id", "explode(tokens) AS token").withColumn(
@@ -90,7 +97,11 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return (
         lookup(tokens, shared_tokens, ["token"], "left", salt_by=["set_id"])
         .groupBy("block", "set_id")
-        .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"), F.count("*").alias("size"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"),
+            F.expr("bit_xor(shiftleft(1L, int(token & 63))) AS parity"),
+            F.count("*").alias("size"),
+        )
     )
 
 
@@ -99,20 +110,30 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
     p, q = threshold.numerator, threshold.denominator
     # Two different sets that reach the threshold share at least t / (1 - t) tokens.
     length = min(SIGNATURE_TOKENS, math.ceil(threshold / (1 - threshold)))
+    size_class = _size_class("smaller_size")
+    spare = f"size - ((size + smaller_size) * {p} + {p + q - 1}) div {p + q}"
+    groups = f"greatest({size_class} div {LONG_SET // 2}, 1)"
     signatures = sets.selectExpr(
         "*",
-        f"int(size - ((size + smaller_size) * {p} + {p + q - 1}) div {p + q}) AS spare",
-        f"bigint(least(smaller_size, {LONG_SET})) AS signature",
+        f"{groups} AS groups",
+        f"int(least({spare} + {groups} * {length - 1} + 1, size)) AS prefix",
+        f"{size_class} AS signature",
         "-1 AS place",
     )
-    for taken in range(length):
-        places = f"sequence(place + 1, least(spare + {taken}, int(size) - 1), 1)"
-        if taken:
-            places = f"CASE WHEN smaller_size >= {LONG_SET} THEN array(place) WHEN place + 1 < size THEN {places} END"
-        signatures = signatures.withColumn("place", F.explode(F.expr(places))).withColumn(
-            "signature", F.expr("xxhash64(signature, tokens[place])")
+    later_places = F.expr("if(place + 1 < prefix, sequence(place + 1, prefix - 1), NULL)")
+    for _ in range(length):
+        signatures = (
+            signatures.withColumn("next", F.explode(later_places))
+            .where("if(place < 0, true, pmod(tokens[next], groups) = pmod(tokens[place], groups))")
+            .withColumns({"signature": F.expr("xxhash64(signature, tokens[next])"), "place": F.col("next")})
         )
-    return signatures.selectExpr("block", "signature", f"set_id AS set_{side}", f"size AS size_{side}")
+    return signatures.selectExpr(
+        "block", "signature", f"set_id AS set_{side}", f"size AS size_{side}", f"parity AS parity_{side}"
+    )
+
+
+def _size_class(size: str) -> str:
+    return f"if({size} < {LONG_SET}, {size}, shiftleft(1L, length(bin({size})) - 1))"
 
 
 def _pair_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:

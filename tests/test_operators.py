@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfloom.errors import TooDeepError
-from shelfloom.operators import graphs, lineage, trees
+from shelfloom.operators import graphs, lineage, similarity, trees
 from shelfloom.operators.lineage import materialize, materialize_measured, release_scratch, scratch_path
 from shelfloom.operators.ordered import SLICE, SlicedWindow, max_before, running, sum_before, total
 from shelfloom.operators.similarity import similar_pairs
@@ -145,10 +145,31 @@ class TestGraphs:
         assert components_of(graphs.cyclic_components(arcs)) == sorted(list(group) for group in groups if group)
 
 
+@pytest.mark.parametrize(
+    "tokens",
+    [
+        "array('phone', 'case', 'for', 'model', string(id))",
+        "array_distinct(transform(sequence(1, 85), place -> string(pmod(hash(id, place), 3000))))",
+    ],
+)
+def test_the_similarity_join_compares_few_of_the_pairs_that_share_a_token(spark, monkeypatch, tokens):
+    written = []
+
+    def materialize_and_keep(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(similarity, "materialize", materialize_and_keep)
+    rows = spark.range(2000).selectExpr("id", "1 AS block", f"{tokens} AS tokens", "0 AS payload")
+    assert similar_pairs(rows, 0.8).isEmpty()
+    (candidates,) = (frame for frame in written if frame.columns == ["set_a", "set_b"])
+    assert candidates.count() < 2000
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_the_similarity_join_misses_no_pair_of_any_size(spark, threshold):
     chance, vocabulary, sets = random.Random(3), [f"w{number}" for number in range(90)], []
-    for size in [*range(13), 20, 27, 30, 31, 32, 33, 38, 70]:
+    for size in [*range(19), 20, 27, 30, 31, 32, 33, 38, 62, 65, 70]:
         base = chance.sample(vocabulary, size)
         for _ in range(10):
             dropped, added = (chance.randint(0, 1 + size // 6) for _ in range(2))
