@@ -193,11 +193,12 @@ def page_one_shortfall(listing_responses: DataFrame) -> DataFrame:
 
 
 def approx_distinct_products(listing_responses: DataFrame) -> DataFrame:
-    """Sightings and estimated distinct products per listing category, per run and overall.
+    """Sightings and estimated distinct products per listing category, per run and, even if 0, overall.
 
     Each capture's ids are sketched once per category and run; the wider scopes merge those sketches.
     """
     scopes = "stack(3, 'category', listing_category_id, 'run', bigint(run_no), 'all', 0L) AS (scope, scope_id)"
+    nothing_seen = listing_responses.sparkSession.sql("SELECT 'all', 0L, 0L, binary(NULL)")
     return (
         ok_listings(listing_responses, ["id"])
         .selectExpr("response_id", "listing_category_id", "run_no", "products.id AS ids")
@@ -207,6 +208,7 @@ def approx_distinct_products(listing_responses: DataFrame) -> DataFrame:
         .groupBy("listing_category_id", "run_no")
         .agg(F.count("*").alias("sightings"), F.hll_sketch_agg("id", SKETCH_PRECISION).alias("sketch"))
         .selectExpr(scopes, "sightings", "sketch")
+        .union(nothing_seen)
         .groupBy("scope", "scope_id")
         .agg(
             F.sum("sightings").alias("sighting_count"),

@@ -60,7 +60,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = materialize(_rarest_first(sets))
     p, q = threshold.numerator, threshold.denominator
     # A set is filed once as the smaller of a pair, and asks once for each size class of its smaller partners.
-    smallest = f"(size * {p} + {q - 1}) div {q}"
+    smallest = _at_least(threshold, "size")
     partner_sizes = f"filter(sequence({smallest}, size), n -> n IN ({smallest}, {_size_class('n')}))"
     filed = _signatures(ranked.withColumn("smaller_size", F.col("size")), threshold, "a")
     asking = _signatures(ranked.withColumn("smaller_size", F.explode(F.expr(partner_sizes))), threshold, "b")
@@ -73,9 +73,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("set_a", "set_b")
         .distinct()
     )
-    for side, other in ("ab", "ba"):
+    for side in ("a", "b"):
         contents = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}", f"tiles AS tiles_{side}")
-        pairs = lookup(pairs, contents, [f"set_{side}"], "inner", salt_by=[f"set_{other}"])
+        pairs = lookup(pairs, contents, [f"set_{side}"], "inner", salt_by=["set_a", "set_b"])
     return (
         pairs.withColumn("shared", F.expr("bigint(size(array_intersect(tokens_a, tokens_b)))"))
         .withColumn("either", F.expr("size(tokens_a) + size(tokens_b) - shared"))
@@ -107,11 +107,10 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
     """The signatures that a set must be found under in a pair whose smaller set has `smaller_size` tokens."""
-    p, q = threshold.numerator, threshold.denominator
     # Two different sets that reach the threshold share at least t / (1 - t) tokens.
     length = min(SIGNATURE_TOKENS, math.ceil(threshold / (1 - threshold)))
     size_class = _size_class("smaller_size")
-    spare = f"size - ((size + smaller_size) * {p} + {p + q - 1}) div {p + q}"
+    spare = f"size - {_at_least(threshold / (1 + threshold), 'size + smaller_size')}"
     groups = f"greatest({size_class} div {LONG_SET // 2}, 1)"
     signatures = sets.selectExpr(
         "*",
@@ -132,6 +131,11 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
     )
 
 
+def _at_least(share: Fraction, count: str) -> str:
+    """SQL for the least whole number that reaches this share of the count, free of floating-point error."""
+    return f"((({count}) * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
+
+
 def _size_class(size: str) -> str:
     return f"if({size} < {LONG_SET}, {size}, shiftleft(1L, length(bin({size})) - 1))"
 

@@ -18,6 +18,8 @@ from shelfloom.operators.skew import fits_broadcast, lookup
 STEPS_DOWN = 4
 STEPS_UP = 3
 
+_IS_OPEN = "is_leaf IS NOT TRUE AND NOT closes_cycle"
+
 
 def descend(roots: DataFrame, edges: DataFrame, max_level: int, scope: Sequence[str] = ()) -> DataFrame:
     """One row per path from a root, as a depth-first walk without a visited set would find them.
@@ -29,27 +31,35 @@ def descend(roots: DataFrame, edges: DataFrame, max_level: int, scope: Sequence[
     and then each step's `pos`, which sorts into pre-order. Leaves are not expanded. Nor is a branch that
     is already on its path; its row has `closes_cycle` set.
     """
-    is_open = "is_leaf IS NOT TRUE AND NOT closes_cycle"
-    frontier = roots.selectExpr(*scope, "id", "array(id) AS visit_order", "array(id) AS path")
-    steps = STEPS_DOWN if fits_broadcast(edges) else 1
+    start = roots.selectExpr(*scope, "id", "array(id) AS visit_order", "array(id) AS path")
+    if fits_broadcast(edges):
+        return _follow(start, edges, STEPS_DOWN, max_level, scope).drop("path")
+    # Most edges end in a leaf. They join once, at the end, instead of being shuffled again at every level.
+    branches = _follow(start, edges.where("is_leaf IS NOT TRUE"), 1, max_level, scope)
+    expanded = start.union(branches.where(_IS_OPEN).select(*start.columns))
+    return branches.unionByName(_follow(expanded, edges.where("is_leaf"), 1, max_level, scope)).drop("path")
+
+
+def _follow(frontier: DataFrame, edges: DataFrame, steps: int, max_level: int, scope: Sequence[str]) -> DataFrame:
+    """All paths that continue the frontier's along the edges."""
     passes = []
     while True:
         levels = []
-        for _ in range(steps):
-            levels.append(_children(frontier, edges, scope))
-            frontier = levels[-1].where(is_open)
-        at_frontier = f"level = {1 + steps * (len(passes) + 1)} AND {is_open}"
+        for step in range(1, steps + 1):
+            children = _children(frontier, edges, scope)
+            levels.append(children.selectExpr("*", f"{step} = {steps} AND {_IS_OPEN} AS unfinished"))
+            frontier = children.where(_IS_OPEN)
         found, measured = materialize_measured(
             reduce(DataFrame.union, levels),
-            open=F.expr(f"count_if({at_frontier})"),
+            unfinished=F.count_if("unfinished"),
             too_deep=F.expr(f"count_if(level > {max_level} AND NOT closes_cycle)"),
         )
         if measured["too_deep"]:
             raise TooDeepError(f"the tree goes on below level {max_level}")
-        passes.append(found)
-        if not measured["open"]:
-            return reduce(DataFrame.union, passes).drop("path")
-        frontier = found.where(at_frontier)
+        passes.append(found.drop("unfinished"))
+        if not measured["unfinished"]:
+            return reduce(DataFrame.union, passes)
+        frontier = found.where("unfinished")
 
 
 def _children(frontier: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -111,6 +111,7 @@ def _read_batch(spark: SparkSession, path: str) -> DataFrame:
 
     scan = spark.read.format("binaryFile").schema(_BINARY_FILES).load(path)
     contents = scan.selectExpr("_metadata.file_name AS encoded_name", "modificationTime AS written_at", "content")
+    # Only names pass through here, and Spark's own listing already holds them.
     files = named(scan.inputFiles()).join(contents, "encoded_name", "left")
     files = files.selectExpr("encoded_name", "written_at", "coalesce(content, binary('')) AS bytes")
     if hidden := [_arrow_uri(spark, location) for location in find_paths(spark, path, "[_.]*.json")]:

@@ -31,9 +31,10 @@ def sample_products(spark, sample_shop):
 
 
 def test_distinct_products_are_within_five_percent(spark, shop):
-    seen = [row | {"all": 0} for row in shop.flattened if row["id"] is not None]
-    columns = {"category": "listing_category_id", "run": "run_no", "all": "all"}
+    seen = [row for row in shop.flattened if row["id"] is not None]
+    columns = {"category": "listing_category_id", "run": "run_no"}
     scopes = {(scope, key): rows for scope, name in columns.items() for key, rows in grouped(seen, name).items()}
+    scopes["all", 0] = seen
     estimates = rows_of(captures.approx_distinct_products(spark, shop.data_dir))
     assert sorted(map(by("scope", "scope_id"), estimates)) == sorted(scopes)
     for estimate in estimates:

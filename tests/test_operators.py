@@ -98,19 +98,21 @@ class TestHotKeys:
 
 
 class TestTrees:
-    @staticmethod
-    def walk(spark, edges, max_level):
-        table = spark.createDataFrame(edges, "requested_id bigint, pos int, id bigint, is_leaf boolean")
-        return trees.descend(spark.range(1), table, max_level)
-
-    def test_the_deepest_level_allowed_may_hold_a_branch_and_close_a_cycle(self, spark):
-        steps = self.walk(spark, [(node, 0, (node + 1) % 5, False) for node in range(5)], max_level=5)
+    @pytest.fixture(params=["10MB", "-1"])
+    def walk(self, request, spark):
+        """Walks down from the root 0 to level 5 at most, once with and once without broadcasts."""
+        schema = "requested_id bigint, pos int, id bigint, is_leaf boolean"
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+            yield lambda edges: trees.descend(spark.range(1), materialize(spark.createDataFrame(edges, schema)), 5)
+
+    def test_the_deepest_level_allowed_may_hold_a_branch_and_close_a_cycle(self, walk):
+        steps = walk([(node, 0, (node + 1) % 5, False) for node in range(5)])
         expected = [(2, False), (3, False), (4, False), (5, False), (6, True)]
         assert values_of(steps, "level", "closes_cycle") == expected
 
-    def test_even_a_leaf_below_it_fails(self, spark):
+    def test_even_a_leaf_below_it_fails(self, walk):
         with pytest.raises(TooDeepError):
-            self.walk(spark, [(node, 0, node + 1, node == 4) for node in range(5)], max_level=5)
+            walk([(node, 0, node + 1, node == 4) for node in range(5)])
 
     def test_long_chains_and_loops_take_few_passes(self, spark, passes):
         parent = "CASE id WHEN 0 THEN NULL WHEN 1000 THEN 1499 WHEN 1600 THEN -9 ELSE id - 1 END AS parent"
