@@ -41,7 +41,7 @@ _COPIED_KEYS = tuple(name for name in PRODUCT_RECORD if name not in ("quantity_s
 
 _CATEGORY_TEXT = "substring_index(coalesce(string(item.primary_category_path), ''), '/', -1)"
 
-# The product fields of the payload element `item`: as JSON values, as staged, and as the loader would judge them.
+# The product fields of the payload element `item`: as JSON values, as staged, and as the loader checks them.
 _JSON_FIELDS = {name: f"item.{name}" for name in PRODUCT_RECORD if name != "category_id"} | {
     "quantity_sold": or_default(member("item.quantity_sold", "value"), "0")
 }

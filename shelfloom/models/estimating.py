@@ -52,7 +52,7 @@ def estimate_units_sold(products: DataFrame) -> Evaluation:
 
 
 def _examples(products: DataFrame, truth: str, *inputs: Column | str) -> DataFrame:
-    """The inputs, the `truth` to judge by, the `label` to learn from, and the labels' mean, median and range.
+    """The inputs, the `truth` to score by, the `label` to learn from, and the labels' mean, median and range.
 
     The label is null for held-out products, which is what keeps them out of every later step.
     """
@@ -107,7 +107,7 @@ def _clamp(value: str, low: float | str, high: float | str) -> str:
 
 
 def _evaluate(model: str, estimated: DataFrame, stored: str, output: str) -> Evaluation:
-    """Keep the estimates within the range of what was learned from, and judge them by their absolute error."""
+    """Keep the estimates within the range of what was learned from, and score them by their absolute error."""
     scored = estimated.withColumn("estimate", F.expr(_clamp("estimate", "lowest", "highest"))).selectExpr(
         "id", stored, "held_out", output, "abs(estimate - truth) AS loss", "abs(baseline - truth) AS baseline_loss"
     )

@@ -1,4 +1,4 @@
-"""Judge a model on products that it has not learned from."""
+"""Measure a model on products that it has not learned from."""
 
 import logging
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ class Evaluation:
     """
 
     rows: DataFrame
-    judged: int
+    tested: int
     error: float | None
     baseline_error: float | None
 
@@ -31,10 +31,10 @@ def evaluate(model: str, scored: DataFrame) -> Evaluation:
     """Store the scored products, and average their `loss` and `baseline_loss` where held out and not null."""
     rows, measured = materialize_measured(
         scored,
-        judged=F.expr("count(if(held_out, loss, NULL))"),
+        tested=F.expr("count(if(held_out, loss, NULL))"),
         error=F.expr("avg(if(held_out, loss, NULL))"),
         baseline_error=F.expr("avg(if(held_out, baseline_loss, NULL))"),
     )
     result = Evaluation(rows.drop("loss", "baseline_loss"), **measured)
-    log.info("%s: error %s, baseline %s, on %d held out", model, result.error, result.baseline_error, result.judged)
+    log.info("%s: error %s, baseline %s, on %d held out", model, result.error, result.baseline_error, result.tested)
     return result

@@ -28,12 +28,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row. A large one is left alone.
 
-    Spark cuts no scan into pieces below a few megabytes, which for compressed JSON is a lot of parsing.
+    Spark cuts no file into pieces below a few megabytes, which for compressed JSON is a lot of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes():
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:

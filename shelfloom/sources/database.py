@@ -100,12 +100,16 @@ class DatabaseTable:
         return f"CREATE TABLE {self.schema.name} ({', '.join(columns)}, PRIMARY KEY ({self.schema.key}))"
 
     def read(self) -> DataFrame:
-        """The stored rows, read over several connections by ranges of the primary key."""
-        name, key = self.schema.name, self.schema.key
-        with self.database.connect() as connection:
-            low, high = (_single_number(connection, f"SELECT {end}({key}) FROM {name}") for end in ("MIN", "MAX"))
-        reader = self.database.spark.read.format("jdbc").options(**self._options())
-        stored = reader.options(partitionColumn=key, lowerBound=low, upperBound=high).load()
+        """The stored rows, read over several connections in key ranges of equally many rows."""
+        key, cuts = self.schema.key, self._key_cuts()
+        starts = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)]
+        ends = [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
+        stored = self.database.spark.read.jdbc(
+            self.database.url,
+            self.schema.name,
+            predicates=[f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)],
+            properties={**self.database.properties, "fetchsize": str(self.database.batch_size)},
+        )
         return stored.selectExpr(*casts(self.schema.columns))
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
@@ -128,7 +132,22 @@ class DatabaseTable:
         return Written(rows, measured["count"])
 
     def _insert(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.columns).write.format("jdbc").options(**self._options()).mode("append").save()
+        tuning = {"numPartitions": str(self.database.connections), "batchsize": str(self.database.batch_size)}
+        rows.select(*self.schema.columns).write.jdbc(
+            self.database.url, self.schema.name, mode="append", properties={**self.database.properties, **tuning}
+        )
+
+    def _key_cuts(self) -> list[int]:
+        """The keys at which to split a read. Ids come in clusters, so ranges of equal width would be lopsided."""
+        name, key = self.schema.name, self.schema.key
+        cuts = []
+        with self.database.connect() as connection:
+            share = _single_number(connection, f"SELECT COUNT(*) FROM {name}") // self.database.connections
+            while share and len(cuts) < self.database.connections - 1:
+                rest = f"WHERE {key} >= {cuts[-1]}" if cuts else ""
+                skip = f"ORDER BY {key} OFFSET {share} ROWS FETCH FIRST 1 ROW ONLY"
+                cuts.append(_single_number(connection, f"SELECT {key} FROM {name} {rest} {skip}"))
+        return cuts
 
     def _lacking(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.read().select(self.schema.key), self.schema.key, "left_anti")
@@ -138,16 +157,6 @@ class DatabaseTable:
         name = self.schema.name.upper() if metadata.storesUpperCaseIdentifiers() else self.schema.name
         return metadata.getTables(None, connection.getSchema(), name, None).next()
 
-    def _options(self) -> dict[str, str | int]:
-        return {
-            **self.database.properties,
-            "url": self.database.url,
-            "dbtable": self.schema.name,
-            "numPartitions": self.database.connections,
-            "batchsize": self.database.batch_size,
-            "fetchsize": self.database.batch_size,
-        }
-
 
 def _single_number(connection: JavaObject, query: str) -> int:
     result = connection.createStatement().executeQuery(query)

@@ -1,4 +1,4 @@
-"""A data folder in memory, with its captures and files already judged."""
+"""A data folder in memory, with its captures and files already rated."""
 
 import re
 from functools import cached_property
@@ -45,7 +45,7 @@ def envelope_failure(capture, body):
     return next((name for name, failed in checks.items() if failed), None)
 
 
-def judge_children(capture):
+def rate_children(capture):
     body = parse(capture["body"])
     if failure := envelope_failure(capture, body):
         return failure, []
@@ -63,7 +63,7 @@ def judge_children(capture):
     ]
 
 
-def judge_listing(capture):
+def rate_listing(capture):
     body = parse(capture["body"])
     if failure := envelope_failure(capture, body):
         return failure, []
@@ -160,14 +160,14 @@ class Shop:
     def answers(self):
         captures = self.captures("category_responses")
         for capture in captures:
-            capture["outcome"], capture["children"] = judge_children(capture)
+            capture["outcome"], capture["children"] = rate_children(capture)
         return captures
 
     @cached_property
     def listings(self):
         captures = self.captures("listing_responses")
         for capture in captures:
-            capture["outcome"], capture["items"] = judge_listing(capture)
+            capture["outcome"], capture["items"] = rate_listing(capture)
             origin = {name: capture[name] for name in ("response_id", "run_no", "page_no", "fetched_at")}
             origin["listing_category_id"] = capture["category_id"]
             items = capture["items"] if capture["outcome"] == "ok" else []

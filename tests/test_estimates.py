@@ -71,7 +71,7 @@ def test_category_predictions_beat_the_commonest_category(sample_products):
     commonest = statistics.mode(map(by("category_id"), labelled[False]))
     error = statistics.mean(row["predicted_category_id"] != row["category_id"] for row in labelled[True])
     baseline = statistics.mean(commonest != row["category_id"] for row in labelled[True])
-    assert (result.judged, result.error, result.baseline_error) == pytest.approx((len(labelled[True]), error, baseline))
+    assert (result.tested, result.error, result.baseline_error) == pytest.approx((len(labelled[True]), error, baseline))
     assert error <= 0.25 * baseline
 
 
@@ -89,7 +89,7 @@ def test_estimates_beat_the_median(sample_products, model, truth, estimate, offs
     median = statistics.median(math.log(row[truth] + offset) for row in known if not row["held_out"])
     error = statistics.mean(abs(math.log(row[estimate] + offset) - math.log(row[truth] + offset)) for row in held_out)
     baseline = statistics.mean(abs(median - math.log(row[truth] + offset)) for row in held_out)
-    assert (result.judged, result.error, result.baseline_error) == pytest.approx((len(held_out), error, baseline), 1e-2)
+    assert (result.tested, result.error, result.baseline_error) == pytest.approx((len(held_out), error, baseline), 1e-2)
     assert error <= allowed_share * baseline
 
 
@@ -109,7 +109,7 @@ class TestEveryModel:
     def test_nothing_to_learn_from_gives_nulls(self, table, model, truth, estimate):
         result = model(table("products", stored_product(5, quantity_sold=3), stored_product(-10)))
         assert values_of(result.rows, "id", "held_out", estimate) == [(-10, True, None), (5, True, None)]
-        assert (result.judged, result.error) == (0, None)
+        assert (result.tested, result.error) == (0, None)
 
     def test_one_example_is_the_answer_for_all(self, table, model, truth, estimate):
         example = stored_product(1, quantity_sold=3)

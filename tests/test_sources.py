@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS
@@ -42,6 +43,16 @@ class TestTable:
         table.append(rows((4, "d")))
         assert values_of(table.read(), "key") == [1, 4]
 
+    def test_a_retried_task_is_stored_and_counted_once(self, spark, warehouse):
+        def fail_the_first_attempt(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost after writing its rows")
+
+        numbers = spark.range(1000, numPartitions=2).selectExpr("id AS key", "string(id) AS text")
+        written = warehouse.table("t", COLUMNS).append(numbers.mapInArrow(fail_the_first_attempt, numbers.schema))
+        assert (written.count, values_of(written.rows, "key")) == (1000, list(range(1000)))
+
     def test_files_without_a_success_marker_do_not_count(self, warehouse, rows):
         table = warehouse.table("t", COLUMNS)
         table.overwrite(rows((1, "a")))
@@ -129,6 +140,12 @@ class TestDatabase:
         products.create_if_absent(table("products", *stored))
         assert_same_rows(rows_of(products.read()), stored, list(PRODUCTS.columns))
 
+    def test_clustered_keys_are_read_in_even_parts(self, products, table):
+        ids = [-(2**63), *range(22), 2**63 - 1]
+        products.create_if_absent(table("products", *map(stored_product, ids)))
+        read = rows_of(products.read().selectExpr("id", "spark_partition_id() AS part"))
+        assert sorted((row["part"], row["id"]) for row in read) == [(place // 3, key) for place, key in enumerate(ids)]
+
     def test_starting_rows_left_out_by_a_stop_are_added(self, products, table):
         products.create_if_absent(table("products", stored_product(1)))
         products.create_if_absent(table("products", stored_product(1, price=5), stored_product(2)))
