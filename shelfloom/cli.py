@@ -62,6 +62,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     ),
     "link-pattern": dict(default=CATEGORY_LINK, help="regular expression whose first group is a category id"),
     "max-level": dict(type=int, default=MAX_LEVEL, help="fail if the tree is deeper (default: %(default)s)"),
+    "last-run": dict(type=int, metavar="N", help="leave later crawls, which may still be running, for next time"),
     "to": dict(metavar="DIR", help="also write the output to this folder as JSON files"),
     "jdbc-url": dict(metavar="URL", help="keep the targets in this database instead of the warehouse"),
     "watch": dict(metavar="DIR", help="follow the JSON files that appear in this folder"),
@@ -99,7 +100,8 @@ class Call:
     @property
     def refresh(self) -> Refresh:
         """The warehouse with the settings of a refresh."""
-        return Refresh(self.warehouse, self.seed("dim_category"), self.seed("products"), self.options.strict)
+        options, seeds = self.options, map(self.seed, ("dim_category", "products"))
+        return Refresh(self.warehouse, *seeds, options.strict, options.link_pattern, options.max_level)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -175,22 +177,23 @@ def load_products(call: Call) -> JobResult:
     return loading.load_staged_products(_output_of(call.warehouse.staging), *target, strict=_all_or_nothing(on_error))
 
 
-@command("seed", "strict", "jdbc-url")
+@command("seed", "strict", "link-pattern", "max-level", "jdbc-url")
 def refresh_categories(call: Call) -> JobResult:
     """Build the taxonomy and load it."""
     return call.refresh.categories(*map(call.table, ("shop_pages", "category_responses")))
 
 
-@command("seed", "strict", "jdbc-url")
+@command("seed", "strict", "link-pattern", "max-level", "jdbc-url")
 def refresh_catalog(call: Call) -> JobResult:
     """Build and load the taxonomy, then stage and load the products of all leaves."""
     return call.refresh.catalog(*map(call.table, ("shop_pages", "category_responses", "listing_responses")))
 
 
-@command("seed", "strict")
+@command("seed", "strict", "link-pattern", "max-level", "last-run")
 def scheduled_refresh(call: Call) -> JobResult:
     """Refresh the catalog from each crawl that has not been applied yet."""
-    return call.refresh.each_run(*map(call.table, ("shop_pages", "category_responses", "listing_responses")))
+    captures = map(call.table, ("shop_pages", "category_responses", "listing_responses"))
+    return call.refresh.each_run(*captures, last_run=call.options.last_run)
 
 
 @command("seed")

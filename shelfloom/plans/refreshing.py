@@ -5,7 +5,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shelfloom.catalog.crawl import Crawl, Listings, crawl_each_run, crawl_taxonomy, fetch_each_run, fetch_listings
+from shelfloom.catalog.crawl import (
+    MAX_LEVEL,
+    Crawl,
+    Listings,
+    crawl_each_run,
+    crawl_taxonomy,
+    fetch_each_run,
+    fetch_listings,
+)
+from shelfloom.functions.text import CATEGORY_LINK
 from shelfloom.plans.loading import load_staged_products, load_visits
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
@@ -40,15 +49,17 @@ class Refresh:
     start_categories: DataFrame | None = None
     start_products: DataFrame | None = None
     strict: bool = False
+    link_pattern: str = CATEGORY_LINK
+    max_level: int = MAX_LEVEL
 
     def categories(self, pages: DataFrame, category_responses: DataFrame) -> JobResult:
         """Crawl the taxonomy, write the snapshot and load it. Returns the inserted categories."""
-        loaded = self._store_categories(crawl_taxonomy(pages, category_responses))
+        loaded = self._store_categories(crawl_taxonomy(pages, category_responses, self.link_pattern, self.max_level))
         return finish("refresh_categories", loaded.rows, **loaded.counts)
 
     def catalog(self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame) -> JobResult:
         """Refresh the categories, then stage and load the products of all leaves. Returns the inserted products."""
-        crawl = crawl_taxonomy(pages, category_responses)
+        crawl = crawl_taxonomy(pages, category_responses, self.link_pattern, self.max_level)
         categories, listings = concurrently(
             self.warehouse.spark,
             lambda: self._store_categories(crawl),
@@ -57,19 +68,26 @@ class Refresh:
         products = self._store_products(listings)
         return finish("refresh_catalog", products.rows, **categories.counts, **products.counts)
 
-    def each_run(self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame) -> JobResult:
+    def each_run(
+        self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame, last_run: int | None = None
+    ) -> JobResult:
         """Refresh the catalog from each unfinished run's own captures, oldest first. Returns the record of all runs.
 
         A run is finished once it has its row in the table `refresh_runs`. Its appends carry its number, so
         a run that is taken up again finds what it had added and accounts for it as if it had not stopped.
+        While a crawl is still being captured, give the one before it as `last_run`.
         """
+        if self.warehouse.database:
+            raise ValueError("a scheduled refresh needs Parquet targets, which record the run that added each row")
         spark = self.warehouse.spark
         finished = self.warehouse.table("refresh_runs", REFRESH_RUNS)
         captured = category_responses.select("run_no").union(listing_responses.select("run_no")).distinct()
+        if last_run is not None:
+            captured = captured.where(f"run_no <= {last_run}")
         # One number per crawl, however much the crawls captured.
         runs = sorted(row.run_no for row in captured.join(finished.read(), "run_no", "left_anti").collect())
         if runs:
-            crawls = crawl_each_run(pages, category_responses, runs)
+            crawls = crawl_each_run(pages, category_responses, runs, self.link_pattern, self.max_level)
             leaves = {run: crawls[run].visits.where("is_leaf").selectExpr(f"{run} AS run_no", "id") for run in runs}
             listings = fetch_each_run(reduce(DataFrame.union, leaves.values()), listing_responses, runs)
             for run in runs:

@@ -90,11 +90,12 @@ def restage_product_folder(
 ) -> JobResult:
     """Apply new captures to the category files, and return each file's `action`: kept, created or replaced.
 
-    The files start as the newest version of each `<id>.json` in `product_files`. With a `folder`, the
-    created and replaced ones are also written there.
+    A file that the warehouse does not hold yet starts as its newest version in `product_files`. With a
+    `folder`, the created and replaced files are also written there.
     """
     starting = materialize(newest_category_files(product_files))
-    warehouse.category_files.create_if_absent(starting.withColumn("response_id", F.lit(None)))
+    not_yet_held = starting.join(warehouse.category_files.read(), "file_name", "left_anti")
+    warehouse.category_files.replace(not_yet_held.withColumn("response_id", F.lit(None)))
     exported = export_listing_files(listing_responses, warehouse, folder)
     action = "CASE WHEN response_id IS NULL THEN 'kept' WHEN file_id IS NULL THEN 'created' ELSE 'replaced' END"
     actions = (

@@ -7,8 +7,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Tuning only: no result depends on these, so the library also works in a session of your own.
+# The first lets the last of an object's repeated keys win, where Spark would call the JSON invalid. The
+# rest is tuning, so the library also works in a session of your own.
 SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (

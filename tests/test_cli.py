@@ -94,7 +94,7 @@ def test_a_saved_page_with_links_of_another_form(run, tmp_path):
     [
         ("refresh-categories", "categories_inserted", 3),
         ("refresh-catalog --seed", "products_inserted", 2),
-        ("scheduled-refresh", "runs_finished", 1),
+        ("scheduled-refresh --last-run 1", "runs_finished", 1),
         ("load-categories --from-data", "inserted", 1),
         ("upsert-products", "table_rows", 3),
         ("restage-folder", "files_written", 2),

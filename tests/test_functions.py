@@ -75,7 +75,7 @@ def test_truth_and_kind_follow_python(evaluate):
 
 def test_a_default_fills_an_absent_key_but_not_a_null(evaluate):
     expression = json_values.convert(json_values.or_default(json_values.member("value", "sold"), "0"), "int")
-    cases = {'{"sold": 7}': 7, '{"sold": null}': None, '{"Sold": 7}': 0, "null": 0}
+    cases = {'{"sold": 7}': 7, '{"sold": null}': None, '{"Sold": 7}': 0, "null": 0, '{"sold": 1, "sold": 2}': 2}
     assert evaluate(expression, cases) == cases
 
 

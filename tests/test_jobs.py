@@ -4,6 +4,8 @@ import itertools
 
 import pytest
 
+from shelfloom.analytics.fetching import crawl_frontier
+from shelfloom.catalog.crawl import crawl_taxonomy
 from shelfloom.errors import InvalidRecordError, MalformedResponseError, TooDeepError
 from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
@@ -101,13 +103,18 @@ class TestStaging:
 
     def test_restaging_keeps_other_files_as_they_are(self, listings, table, warehouse):
         files = table("product_files", file(11, [product_record(9)]), file(12, "[{cut"))
-        with stopped_at("replace"):
+        with stopped_at("write=00000002"):
             staging.restage_product_folder(files, listings, warehouse)
         actions = staging.restage_product_folder(files, listings, warehouse).rows
         expected = [(11, "replaced", 1), (12, "kept", None), (31, "created", 3)]
         assert values_of(actions, "listing_category_id", "action", "record_count") == expected
         assert values_of(warehouse.category_files.read().where("file_name = '12.json'"), "content") == ["[{cut"]
 
+    def test_restaging_after_an_export_still_takes_in_the_starting_files(self, listings, table, warehouse):
+        staging.export_listing_files(listings, warehouse)
+        actions = staging.restage_product_folder(table("product_files", file(12, [])), listings, warehouse).rows
+        assert values_of(actions, "listing_category_id", "action") == [(11, "created"), (12, "kept"), (31, "created")]
+
 
 class TestFileLoads:
     @pytest.fixture
@@ -224,6 +231,7 @@ class TestRefresh:
             table("category_responses", *(response(n, 10, [child(n, True), child(1, True)], run_no=n) for n in (1, 2))),
             table("listing_responses", *(response(n, n, [item(1), item(10 * n)], run_no=n) for n in (1, 2, 4))),
         )
+        assert Refresh(warehouse).each_run(*captures, last_run=0).counts == {"runs_finished": 0}
         for write in ("/refresh_runs/", r"/products/write=\d+-append-run-2"):
             with stopped_at(write):
                 Refresh(warehouse).each_run(*captures)
@@ -232,3 +240,22 @@ class TestRefresh:
         expected = [(1, 3, 1, 2, 2, 2, 2, 2), (2, 3, 2, 2, 1, 1, 3, 3), (4, 1, 0, 0, 0, 0, 3, 3)]
         assert values_of(idle.rows, *idle.rows.columns) == expected
         assert stored(warehouse, PRODUCTS, "id") == [1, 10, 20]
+
+
+def test_fetching_the_frontier_again_and_again_captures_a_whole_shop(table):
+    # The made-up shop answers these URLs; the first attempt at each one fails.
+    shop = {"tree/1": [child(2), child(11, True)], "tree/2": [child(12, True)], "list/11": [item(1)], "list/12": []}
+    pages, captured, asked = table("shop_pages", page(1, 1)), {"children": [], "listing": []}, []
+
+    def frontier():
+        children = table("category_responses", *captured["children"])
+        responses = children, table("listing_responses", *captured["listing"])
+        visits = crawl_taxonomy(pages, children).visits
+        return rows_of(crawl_frontier(visits, *responses, children_url="tree/{id}", listing_url="list/{id}"))
+
+    while requests := frontier():
+        for request in requests:
+            asked.append(request["url"])
+            answer = response(len(asked), request["category_id"], shop[request["url"]])
+            captured[request["kind"]].append(answer if request["attempts"] else answer | {"status": 429})
+    assert sorted(asked) == sorted([*shop] * 2)
