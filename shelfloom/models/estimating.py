@@ -61,7 +61,7 @@ def _examples(products: DataFrame, truth: str, *inputs: Column | str) -> DataFra
             "*", "if(held_out, NULL, truth) AS label"
         ),
         mean=F.expr("double(avg(cast(label AS decimal(15,12))))"),
-        baseline=F.percentile_approx("label", 0.5),
+        baseline=F.percentile_approx("label", 0.5, accuracy=1_000),
         lowest=F.min("label"),
         highest=F.max("label"),
     )

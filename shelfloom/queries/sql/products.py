@@ -18,9 +18,9 @@ WHERE quantity_sold > 0 QUALIFY sales_rank <= 10"""
 CATEGORY_STATS = """
 SELECT category_id, d.name AS category_name, count(*) AS product_count,
     min(price) AS min_price, max(price) AS max_price,
-    avg(price::DOUBLE) AS mean_price, median(price::DOUBLE) AS median_price,
+    sum(price)::DOUBLE / count(*) AS mean_price, median(2 * price)::DOUBLE / 2 AS median_price,
     count(*) FILTER (discount_rate > 0) AS discounted_count, coalesce(sum(quantity_sold), 0)::BIGINT AS units_sold,
-    sum(rating_average::DOUBLE * review_count) FILTER (review_count > 0)
+    (sum(rating_average * review_count) FILTER (review_count > 0))::DOUBLE
         / sum(review_count) FILTER (review_count > 0 AND rating_average IS NOT NULL) AS weighted_rating
 FROM products LEFT JOIN dim_category d USING (category_id) GROUP BY 1, 2"""
 
