@@ -19,7 +19,8 @@ def predict_product_category(products: DataFrame) -> Evaluation:
 
     Each word is one rule that names the category it picks out best. Scoring is thus linear in the words,
     where a weight per word and category would make every common word touch every category. A name
-    without a known word gets the commonest category.
+    without a known word gets the commonest category. Categories that have no word of their own cannot be
+    told apart, which the held-out error shows.
     """
     named = materialize(products.select("id", "category_id", F.expr(HELD_OUT), name_words("name").alias("words")))
     training = named.where("NOT held_out AND category_id IS NOT NULL")
