@@ -48,8 +48,15 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
-    return Shop(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def test_data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_shop(test_data_dir):
+    return Shop(os.path.join(test_data_dir, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
