@@ -11,8 +11,11 @@ import numpy as np
 
 # The landing tries every outcome of this many units.
 LANDING_UNITS = 8
-# In the landing, a document too many or too few costs as much as this share of its words.
+# An outcome's miss is counted in the words of an average document. A document too many or too few adds this.
 DOCUMENT_COST = 0.05
+# A document that outweighs the rest can spoil a landing. The last flight is then repeated, up to so many times.
+ACCEPTED_MISS = 0.2
+LAST_FLIGHTS = 16
 
 _TOLERANCE = 1e-9
 
@@ -34,7 +37,17 @@ def fly(chance: np.ndarray, totals: np.ndarray, leave: int, random: np.random.Ge
 
 
 def finish(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide the last units of a sample, the largest first so that only small ones are left to the landing.
+    """Decide the last units of a sample. For these few, balance goes before their exact chances."""
+    outcomes = []
+    while len(outcomes) < LAST_FLIGHTS:
+        outcomes.append(_land(_fly_largest_first(chance, totals, random), totals))
+        if _miss((outcomes[-1] - chance) @ totals, totals) <= ACCEPTED_MISS:
+            break
+    return min(outcomes, key=lambda outcome: _miss((outcome - chance) @ totals, totals))
+
+
+def _fly_largest_first(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide all but LANDING_UNITS units, so that those left to the landing tend to be small.
 
     The direction is that of the largest unit which can move, projected onto the null space of the totals.
     """
@@ -45,16 +58,20 @@ def finish(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator)
         largest = np.argmax((basis**2).sum(axis=1) < 1 - _TOLERANCE)
         direction = room * ((units == units[largest]) - basis @ basis[largest])
         chance[units] = _move(chance[None, units], direction[None], random)[0]
-    chance[units] = _land(chance[units], totals[units])
     return chance
 
 
 def _land(chance: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The outcome that comes closest to the expected totals."""
-    outcomes = np.array(list(product((0.0, 1.0), repeat=len(chance))))
-    documents, words = np.abs((outcomes - chance) @ totals).T
-    typical_size = (totals[:, 1].sum() + 1) / (totals[:, 0].sum() + 1)
-    return outcomes[np.argmin(words + DOCUMENT_COST * typical_size * documents)]
+    """Give the undecided units the outcome that comes closest to the expected totals."""
+    units, landed = _undecided(chance), chance.copy()
+    outcomes = np.array(list(product((0.0, 1.0), repeat=len(units))))
+    landed[units] = outcomes[np.argmin(_miss((outcomes - chance[units]) @ totals[units], totals))]
+    return landed
+
+
+def _miss(errors: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    documents, words = totals.sum(axis=0)
+    return np.abs(errors) @ [DOCUMENT_COST, documents / max(words, 1)]
 
 
 def _move(chance: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
