@@ -11,21 +11,21 @@ from shelfloom.functions.text import root_label
 from shelfloom.operators.merging import names_where
 from shelfloom.operators.picking import last_per_key, top_per_key
 from shelfloom.operators.skew import lookup
-from shelfloom.operators.trees import ascend
+from shelfloom.operators.trees import ascend, ascend_to_top
 
 
 def category_breadcrumbs(categories: DataFrame) -> DataFrame:
     """Each category's path from the top, as ids and as text. A chain that loops has no top and no path."""
     return (
-        ascend(categories, "category_id", "parent_id", label="name")
-        .withColumn("path_ids", F.expr("if(chain_end = 'cycle', NULL, reverse(chain))"))
+        ascend_to_top(categories, "category_id", "parent_id", label="name")
+        .withColumn("path_ids", F.reverse("chain"))
         .selectExpr(
             "category_id",
             "chain_end",
             "path_ids[0] AS top_id",
             "array_size(path_ids) AS depth",
             "path_ids",
-            "if(chain_end = 'cycle', NULL, array_join(reverse(labels), ' > ')) AS breadcrumb",
+            "array_join(reverse(labels), ' > ') AS breadcrumb",
         )
     )
 
@@ -83,9 +83,11 @@ def reconcile_flat_categories(flat_categories: DataFrame, categories: DataFrame)
 
 def products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product once, with its category's name, top category and breadcrumb where it has them."""
+    # Breadcrumbs compress so well that Spark would take them for small; the hint keeps them out of a broadcast.
     described = (
         category_breadcrumbs(categories)
         .select("category_id", "chain_end", "top_id", "breadcrumb")
+        .hint("merge")
         .join(categories.selectExpr("category_id", "name AS category_name"), "category_id")
     )
     columns = ["id", "name", "price", "quantity_sold", "category_id"]

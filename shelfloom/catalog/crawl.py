@@ -1,6 +1,5 @@
 """The crawl, replayed from captures: each request becomes a join with the table of responses."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,44 +48,29 @@ def crawl_taxonomy(
     A category that is reached twice is visited twice, with its subtree. One whose capture is missing or
     unusable is kept and loses its subtree.
     """
-    return _crawl(*_walk(root_ids(pages, link_pattern), responses, max_level, scope=()))
+    return crawl_from_roots(root_ids(pages, link_pattern), responses, max_level)
 
 
-def crawl_each_run(
-    pages: DataFrame,
-    responses: DataFrame,
-    runs: Sequence[int],
-    link_pattern: str = CATEGORY_LINK,
-    max_level: int = MAX_LEVEL,
-) -> dict[int, Crawl]:
-    """`crawl_taxonomy` for each run's own captures. The runs are walked side by side in the same joins."""
-    roots = root_ids(pages, link_pattern).withColumn("run_no", F.explode(F.lit(list(runs))))
-    walked = _walk(roots, responses.where(F.col("run_no").isin(*runs)), max_level, scope=["run_no"])
-    return {run: _crawl(*(rows.where(f"run_no = {run}") for rows in walked)) for run in runs}
-
-
-def fetch_listings(leaves: DataFrame, responses: DataFrame) -> Listings:
-    """The latest first page of each distinct `id` in `leaves`. If that capture failed, no older one stands in."""
-    return _listings(_flatten_leaves(leaves, responses, scope=()))
-
-
-def fetch_each_run(leaves: DataFrame, responses: DataFrame, runs: Sequence[int]) -> dict[int, Listings]:
-    """`fetch_listings` for each run's own leaves and captures; `leaves` has a `run_no`."""
-    fetched = _flatten_leaves(leaves, responses.where(F.col("run_no").isin(*runs)), scope=["run_no"])
-    return {run: _listings(fetched.where(f"run_no = {run}")) for run in runs}
-
-
-def _walk(roots: DataFrame, responses: DataFrame, max_level: int, scope: Sequence[str]) -> list[DataFrame]:
-    """The roots, the parsed answers (a row per child, or one without) and the steps taken below the roots."""
-    latest = parse_children(latest_captures(responses.drop("url"), [*scope, "category_id"]))
+def crawl_from_roots(roots: DataFrame, responses: DataFrame, max_level: int = MAX_LEVEL) -> Crawl:
+    """`crawl_taxonomy` from the distinct `id`s in `roots`."""
+    latest = parse_children(latest_captures(responses.drop("url")))
     answers = child_rows(
         latest.withColumn("excerpt", F.when(F.expr("outcome != 'ok'"), excerpt("body"))),
-        keep=[*scope, "category_id AS requested_id", "response_id", "status", "outcome", "excerpt"],
+        keep=["category_id AS requested_id", "response_id", "status", "outcome", "excerpt"],
         keep_childless=True,
     )
     roots, answers = concurrently(roots.sparkSession, lambda: materialize(roots), lambda: materialize(answers))
-    edges = answers.where("pos IS NOT NULL").select(*scope, "requested_id", "response_id", "pos", *CHILD_FIELDS)
-    return [roots, answers, descend(roots, edges, max_level, scope)]
+    edges = answers.where("pos IS NOT NULL").select("requested_id", "response_id", "pos", *CHILD_FIELDS)
+    return _crawl(roots, answers, descend(roots, edges, max_level))
+
+
+def fetch_listings(leaves: DataFrame, responses: DataFrame) -> Listings:
+    """The latest first page of each distinct `id` in `leaves`. If that capture failed, no older one stands in."""
+    fetched = _flatten_leaves(leaves, responses)
+    return Listings(
+        products=fetched.where("pos IS NOT NULL").select(*STAGED_PRODUCTS),
+        rejects=capture_rejects(fetched.where("pos IS NULL"), "listing", "listing_category_id"),
+    )
 
 
 def _crawl(roots: DataFrame, answers: DataFrame, steps: DataFrame) -> Crawl:
@@ -112,20 +96,18 @@ def _crawl(roots: DataFrame, answers: DataFrame, steps: DataFrame) -> Crawl:
     return Crawl(visits, capture_rejects(unanswered, "children", "requested_id").union(cycles))
 
 
-def _flatten_leaves(leaves: DataFrame, responses: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _flatten_leaves(leaves: DataFrame, responses: DataFrame) -> DataFrame:
     """A row per product of each leaf, or one without.
 
     Only the bodies that a leaf asks for are parsed, and with few leaves only those are shuffled.
     """
-    request = [*scope, "category_id"]
-    wanted = leaves.selectExpr(*scope, "id AS category_id").distinct()
+    visited = leaves.selectExpr("id AS category_id")
     captures = first_pages(responses).drop("url")
-    if fits_broadcast(wanted):
-        captures = captures.join(F.broadcast(wanted), request, "left_semi")
+    if fits_broadcast(visited):
+        captures = captures.join(F.broadcast(visited), "category_id", "left_semi")
     # The bodies are already partitioned by request; the hint keeps them there instead of in a broadcast.
-    answered = wanted.join(latest_captures(captures, request).hint("merge"), request, "left")
+    answered = visited.distinct().join(latest_captures(captures).hint("merge"), "category_id", "left")
     keep = [
-        *scope,
         "category_id AS listing_category_id",
         "response_id",
         "fetched_at",
@@ -134,10 +116,3 @@ def _flatten_leaves(leaves: DataFrame, responses: DataFrame, scope: Sequence[str
         "if(outcome = 'ok', NULL, excerpt) AS excerpt",
     ]
     return materialize(product_rows(answered.withColumn("excerpt", excerpt("body")), keep, keep_skipped=True))
-
-
-def _listings(fetched: DataFrame) -> Listings:
-    return Listings(
-        products=fetched.where("pos IS NOT NULL").select(*STAGED_PRODUCTS),
-        rejects=capture_rejects(fetched.where("pos IS NULL"), "listing", "listing_category_id"),
-    )

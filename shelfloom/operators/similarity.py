@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize
-from shelfloom.operators.skew import lookup, shuffle_partitions
+from shelfloom.operators.skew import lookup, shuffle_partitions, tiled_join
 
 SIGNATURE_TOKENS = 3
 
@@ -64,10 +64,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     partner_sizes = f"filter(sequence({smallest}, size), n -> n IN ({smallest}, {_size_class('n')}))"
     filed = _signatures(ranked.withColumn("smaller_size", F.col("size")), threshold, "a")
     asking = _signatures(ranked.withColumn("smaller_size", F.explode(F.expr(partner_sizes))), threshold, "b")
-    # Size estimates overlook that a set has many signatures, so the hint keeps Spark from broadcasting them.
+    # Names that differ only in a model code all share a signature, whose pairs then fill many tasks.
     pairs = materialize(
-        filed.hint("merge")
-        .join(asking, ["block", "signature"])
+        tiled_join(filed, asking, ["block", "signature"], "set_a", "set_b")
         .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .where(f"bit_count(parity_a ^ parity_b) * {q + p} <= (size_a + size_b) * {q - p}")
         .select("set_a", "set_b")

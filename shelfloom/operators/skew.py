@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfloom.operators.lineage import materialize_measured
 
 # A key is salted into one shard per this many rows.
 ROWS_PER_SHARD = 5_000
@@ -16,8 +19,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    """Whether the rows, uncompressed, are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Parquet can shrink a table a hundredfold, so one that looks small enough is measured before it counts.
+    """
+    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
+    if estimated_bytes(rows) > limit:
+        return False
+    sizes = rows.select(F.struct("*").alias("row")).select(_bytes_of(F.col("row"), rows.schema).alias("size"))
+    return (sizes.coalesce(1).agg(F.sum("size")).first()[0] or 0) <= limit
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -60,9 +70,66 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_
 
     salted = with_shards(rows).select(*rows.columns, F.pmod(F.hash(*salt_by), shards).alias("_shard"))
     copied = with_shards(table).select(*table.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"))
+    if estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold():
+        # Spark goes by the compressed size, and would broadcast the table after all.
+        copied = copied.hint("merge")
     return salted.join(copied, [*on, "_shard"], how).drop("_shard")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_salt: str, right_salt: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so far more in the result.
+
+    Such a key's pairs are cut into a grid. Each side is dealt out along one axis by its salt column, and
+    copied along the other. The inputs can be tiny, so partitions go by number and not by their size. The
+    key columns of both sides are read twice.
+    """
+    partitions, key_hash = shuffle_partitions(left), F.xxhash64(*on).alias("_key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    grids, measured = materialize_measured(
+        sides.groupBy("_key_hash")
+        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .where(f"lefts * rights > {ROWS_PER_SHARD}")
+        .orderBy(F.expr("lefts * rights").desc(), "_key_hash")
+        .limit(4 * partitions)
+        .selectExpr("*", f"least(lefts * rights / {ROWS_PER_SHARD}, {8 * partitions}) AS tiles")
+        .selectExpr("*", "ceil(least(sqrt(tiles * lefts / rights), tiles)) AS _height")
+        .selectExpr("_key_hash", "_height", "ceil(tiles / _height) AS _width"),
+        count=F.count("*"),
+    )
+    # Size estimates overlook how many rows a side unfolds to, so the hints keep Spark from broadcasting it.
+    if not measured["count"]:
+        return left.hint("merge").join(right, list(on))
+
+    def dealt(side: DataFrame, salt: str, along: str, across: str) -> DataFrame:
+        gridded = side.join(F.broadcast(grids), F.xxhash64(*on) == F.col("_key_hash"), "left")
+        return gridded.select(
+            *side.columns,
+            F.pmod(F.xxhash64(salt), F.coalesce(along, F.lit(1))).alias(along),
+            F.explode(F.sequence(F.lit(0), F.coalesce(across, F.lit(1)) - 1)).alias(across),
+        ).repartition(partitions, *on, "_height", "_width")
+
+    rows, columns = dealt(left, left_salt, "_height", "_width"), dealt(right, right_salt, "_width", "_height")
+    return rows.hint("merge").join(columns, [*on, "_height", "_width"]).drop("_height", "_width")
+
+
+def _bytes_of(value: Column, data_type: T.DataType) -> Column:
+    """About what a value takes in memory: a slot of eight bytes, and whatever that points to."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            beyond = F.octet_length(value)
+        case T.VariantType():
+            beyond = F.octet_length(F.to_json(value))
+        case T.StructType(fields=fields):
+            beyond = sum((_bytes_of(value[field.name], field.dataType) for field in fields), F.lit(0))
+        case T.ArrayType(elementType=inner):
+            beyond = F.aggregate(value, F.lit(0).cast("bigint"), lambda size, item: size + _bytes_of(item, inner))
+        case T.MapType(keyType=key, valueType=inner):
+            beyond = _bytes_of(F.map_keys(value), T.ArrayType(key)) + _bytes_of(F.map_values(value), T.ArrayType(inner))
+        case _:
+            return F.lit(24 if isinstance(data_type, T.DecimalType) else 8)
+    return F.zeroifnull(beyond.cast("bigint")) + 8
+
+
 def _hot_keys(rows: DataFrame, on: list[str], partitions: int) -> DataFrame:
     """Shard counts for at most `partitions` keys, which covers every key too big for one partition.
 

@@ -1,18 +1,18 @@
 """Walk a hierarchy downward from its roots, or upward from every node, by repeated joins.
 
-Both loops write each pass down, so a lost executor costs one pass at most. A pass is one salted join, since
-any node may be hot. While the joined table is small enough to broadcast, a pass takes several steps.
+The loops write each pass down, so a lost executor costs one pass at most. A pass is one salted or tiled join,
+since any node may be hot. While the joined table is small enough to broadcast, a pass takes several steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.errors import TooDeepError
-from shelfloom.operators.lineage import materialize_measured
-from shelfloom.operators.skew import fits_broadcast, lookup
+from shelfloom.operators.lineage import materialize, materialize_measured
+from shelfloom.operators.skew import ROWS_PER_SHARD, fits_broadcast, lookup, shuffle_partitions, tiled_join
 
 # Steps per pass over a broadcast table.
 STEPS_DOWN = 4
@@ -21,36 +21,33 @@ STEPS_UP = 3
 _IS_OPEN = "is_leaf IS NOT TRUE AND NOT closes_cycle"
 
 
-def descend(roots: DataFrame, edges: DataFrame, max_level: int, scope: Sequence[str] = ()) -> DataFrame:
+def descend(roots: DataFrame, edges: DataFrame, max_level: int) -> DataFrame:
     """One row per path from a root, as a depth-first walk without a visited set would find them.
 
     `roots` has `id`. `edges` has `requested_id` (the parent), `pos`, `id` (the child), `is_leaf` and
-    whatever else should be carried along. Both have the `scope` columns, whose values are walked apart.
+    whatever else should be carried along.
 
     Each row is a path's last edge with its `level` (2 below a root) and its `visit_order`: the root's id
     and then each step's `pos`, which sorts into pre-order. Leaves are not expanded. Nor is a branch that
     is already on its path; its row has `closes_cycle` set.
     """
-    start = roots.selectExpr(*scope, "id", "array(id) AS visit_order", "array(id) AS path")
+    start = roots.selectExpr("id", "array(id) AS visit_order", "array(id) AS path")
     if fits_broadcast(edges):
-        return _follow(start, edges, STEPS_DOWN, max_level, scope).drop("path")
+        return _follow(start, edges, _several_levels, max_level).drop("path")
     # Most edges end in a leaf. They join once, at the end, instead of being shuffled again at every level.
-    branches = _follow(start, edges.where("is_leaf IS NOT TRUE"), 1, max_level, scope)
+    branches = _follow(start, edges.where("is_leaf IS NOT TRUE"), _one_level, max_level)
     expanded = start.union(branches.where(_IS_OPEN).select(*start.columns))
-    return branches.unionByName(_follow(expanded, edges.where("is_leaf"), 1, max_level, scope)).drop("path")
+    return branches.unionByName(_follow(expanded, edges.where("is_leaf"), _one_level, max_level)).drop("path")
 
 
-def _follow(frontier: DataFrame, edges: DataFrame, steps: int, max_level: int, scope: Sequence[str]) -> DataFrame:
+def _follow(
+    frontier: DataFrame, edges: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame], max_level: int
+) -> DataFrame:
     """All paths that continue the frontier's along the edges."""
     passes = []
     while True:
-        levels = []
-        for step in range(1, steps + 1):
-            children = _children(frontier, edges, scope)
-            levels.append(children.selectExpr("*", f"{step} = {steps} AND {_IS_OPEN} AS unfinished"))
-            frontier = children.where(_IS_OPEN)
         found, measured = materialize_measured(
-            reduce(DataFrame.union, levels),
+            advance(frontier, edges).withColumn("level", F.size("visit_order")),
             unfinished=F.count_if("unfinished"),
             too_deep=F.expr(f"count_if(level > {max_level} AND NOT closes_cycle)"),
         )
@@ -60,17 +57,73 @@ def _follow(frontier: DataFrame, edges: DataFrame, steps: int, max_level: int, s
         if not measured["unfinished"]:
             return reduce(DataFrame.union, passes)
         frontier = found.where("unfinished")
+        if measured["unfinished"] > ROWS_PER_SHARD and advance is _several_levels:
+            frontier = frontier.repartition(shuffle_partitions(frontier), "visit_order")
 
 
-def _children(frontier: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    parents = frontier.selectExpr(*scope, "id AS requested_id", "visit_order AS parent_order", "path AS parent_path")
-    return lookup(parents, edges, [*scope, "requested_id"], "inner", salt_by=["parent_order"]).selectExpr(
-        "* EXCEPT (parent_order, parent_path)",
+def _one_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The frontier's children. A wide parent that is visited often is cut into tiles of visits by children."""
+    parents = frontier.selectExpr("id AS requested_id", "visit_order AS parent_order", "path AS parent_path")
+    children = tiled_join(parents, edges, ["requested_id"], "parent_order", "pos").selectExpr(
+        *edges.columns,
         "concat(parent_order, array(bigint(pos))) AS visit_order",
         "concat(parent_path, array(id)) AS path",
-        "size(parent_order) + 1 AS level",
         "is_leaf IS NOT TRUE AND array_contains(parent_path, id) AS closes_cycle",
     )
+    return children.selectExpr("*", f"{_IS_OPEN} AS unfinished")
+
+
+def _several_levels(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The next STEPS_DOWN levels, by one broadcast join each.
+
+    An open row enters a join twice: as a request for its children, and without one so that it passes through.
+    """
+    children = F.broadcast(edges.selectExpr("requested_id AS wanted", "struct(*) AS child"))
+    rows = frontier.selectExpr("NULL AS edge", "visit_order", "path", "false AS closes_cycle", "id AS wanted")
+    for step in range(STEPS_DOWN):
+        if step:
+            rows = rows.selectExpr("*", "explode(if(unfinished, array(NULL, edge.id), array(NULL))) AS wanted")
+        closes_cycle = "child.is_leaf IS NOT TRUE AND array_contains(path, child.id)"
+        rows = (
+            rows.join(children, "wanted", "left")
+            .where("wanted IS NULL OR child IS NOT NULL")
+            .selectExpr(
+                "coalesce(child, edge) AS edge",
+                "if(child IS NULL, visit_order, concat(visit_order, array(bigint(child.pos)))) AS visit_order",
+                "if(child IS NULL, path, concat(path, array(child.id))) AS path",
+                f"if(child IS NULL, closes_cycle, {closes_cycle}) AS closes_cycle",
+                f"child IS NOT NULL AND child.is_leaf IS NOT TRUE AND NOT ({closes_cycle}) AS unfinished",
+            )
+        )
+    return rows.select("edge.*", "visit_order", "path", "closes_cycle", "unfinished")
+
+
+def chain_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """Every node's `chain_end` as in `ascend`, in space linear in the nodes however long a loop is.
+
+    Each node points to an ancestor twice as far up with every pass. The open node nearest to an end always
+    reaches it, so once a pass ends no chain, all that are still open lead into a loop.
+    """
+    ends = nodes.selectExpr(key, f"{parent} AS next_node", f"if({parent} IS NULL, 'root', NULL) AS chain_end")
+    open_before = None
+    while True:
+        known = ends.selectExpr(f"{key} AS next_node", "struct(next_node, chain_end) AS above")
+        ends, measured = materialize_measured(
+            lookup(ends, known, ["next_node"], "left", salt_by=[key]).selectExpr(
+                key, "above.next_node", "coalesce(chain_end, if(above IS NULL, 'orphan', above.chain_end)) AS chain_end"
+            ),
+            open=F.expr("count_if(chain_end IS NULL)"),
+        )
+        if measured["open"] in (0, open_before):
+            return ends.selectExpr(key, "coalesce(chain_end, 'cycle') AS chain_end")
+        open_before = measured["open"]
+
+
+def ascend_to_top(nodes: DataFrame, key: str, parent: str, label: str | None = None) -> DataFrame:
+    """`ascend`, but with a null `chain` and null `labels` on a cycle, where they would cost the square of its size."""
+    looping = chain_ends(nodes, key, parent).where("chain_end = 'cycle'")
+    others = materialize(nodes.select(key, parent, *([label] if label else [])).join(looping, key, "left_anti"))
+    return ascend(others, key, parent, label).unionByName(looping, allowMissingColumns=True)
 
 
 def ascend(nodes: DataFrame, key: str, parent: str, label: str | None = None) -> DataFrame:
@@ -91,17 +144,22 @@ def ascend(nodes: DataFrame, key: str, parent: str, label: str | None = None) ->
     )
     while True:
         known = chains.select(F.col(key).alias("next_node"), F.struct(*chains.columns[1:]).alias("above"))
-        for _ in range(STEPS_UP if fits_broadcast(known) else 1):
-            chains = _extend(chains, known, key)
+        small = fits_broadcast(known)
+        for _ in range(STEPS_UP if small else 1):
+            chains = _extend(chains, known, key, small)
         chains, measured = materialize_measured(chains, open=F.expr("count_if(chain_end IS NULL)"))
         if not measured["open"]:
             return chains.drop("next_node")
 
 
-def _extend(chains: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def _extend(chains: DataFrame, known: DataFrame, key: str, small: bool) -> DataFrame:
     """Append the known chain above each open one. A finished chain has no `next_node`."""
     open_ended = chains.withColumn("next_node", F.expr("if(chain_end IS NULL, next_node, NULL)"))
-    return lookup(open_ended, known, ["next_node"], "left", salt_by=[key]).selectExpr(
+    if small:
+        joined = open_ended.join(F.broadcast(known), "next_node", "left")
+    else:
+        joined = lookup(open_ended, known, ["next_node"], "left", salt_by=[key])
+    return joined.selectExpr(
         key,
         "if(above IS NULL, chain, array_union(chain, above.chain)) AS chain",
         "if(above IS NULL, labels, concat(labels, above.labels)) AS labels",

@@ -1,20 +1,13 @@
 """The jobs chained end to end: crawl the taxonomy, load it, stage its leaves' products and load those."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shelfloom.catalog.crawl import (
-    MAX_LEVEL,
-    Crawl,
-    Listings,
-    crawl_each_run,
-    crawl_taxonomy,
-    fetch_each_run,
-    fetch_listings,
-)
+from shelfloom.catalog.crawl import MAX_LEVEL, Crawl, Listings, crawl_from_roots, crawl_taxonomy, fetch_listings
+from shelfloom.catalog.links import root_ids
 from shelfloom.functions.text import CATEGORY_LINK
+from shelfloom.operators.lineage import materialize
 from shelfloom.plans.loading import load_staged_products, load_visits
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
@@ -60,13 +53,8 @@ class Refresh:
     def catalog(self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame) -> JobResult:
         """Refresh the categories, then stage and load the products of all leaves. Returns the inserted products."""
         crawl = crawl_taxonomy(pages, category_responses, self.link_pattern, self.max_level)
-        categories, listings = concurrently(
-            self.warehouse.spark,
-            lambda: self._store_categories(crawl),
-            lambda: fetch_listings(crawl.visits.where("is_leaf"), listing_responses),
-        )
-        products = self._store_products(listings)
-        return finish("refresh_catalog", products.rows, **categories.counts, **products.counts)
+        refreshed = self._store_catalog(crawl, listing_responses)
+        return finish("refresh_catalog", refreshed.rows, **refreshed.counts)
 
     def each_run(
         self, pages: DataFrame, category_responses: DataFrame, listing_responses: DataFrame, last_run: int | None = None
@@ -86,36 +74,41 @@ class Refresh:
             captured = captured.where(f"run_no <= {last_run}")
         # One number per crawl, however much the crawls captured.
         runs = sorted(row.run_no for row in captured.join(finished.read(), "run_no", "left_anti").collect())
-        if runs:
-            crawls = crawl_each_run(pages, category_responses, runs, self.link_pattern, self.max_level)
-            leaves = {run: crawls[run].visits.where("is_leaf").selectExpr(f"{run} AS run_no", "id") for run in runs}
-            listings = fetch_each_run(reduce(DataFrame.union, leaves.values()), listing_responses, runs)
-            for run in runs:
-                account = {"run_no": run} | self._store_run(f"run-{run}", crawls[run], leaves[run], listings[run])
-                finished.append(spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in account), account))
+        roots = materialize(root_ids(pages, self.link_pattern)) if runs else None
+        for run in runs:
+            children, listings = (rows.where(f"run_no = {run}") for rows in (category_responses, listing_responses))
+            account = self._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
+            finished.append(spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in account), account))
         return finish("scheduled_refresh", finished.read(), runs_finished=len(runs))
 
-    def _store_run(self, label: str, crawl: Crawl, leaves: DataFrame, listings: Listings) -> dict[str, int]:
-        spark = self.warehouse.spark
-        categories, products, leaf_count = concurrently(
-            spark,
-            lambda: self._store_categories(crawl, label).counts,
-            lambda: self._store_products(listings, label).counts,
-            leaves.distinct().count,
-        )
-        category_total, product_total = concurrently(
-            spark, *(self.warehouse.target(schema).read().count for schema in (DIM_CATEGORY, PRODUCTS))
+    def _store_run(self, run: int, crawl: Crawl, listing_responses: DataFrame) -> dict[str, int]:
+        counts = self._store_catalog(crawl, listing_responses, f"run-{run}").counts
+        leaf_count, category_total, product_total = concurrently(
+            self.warehouse.spark,
+            crawl.visits.where("is_leaf").select("id").distinct().count,
+            *(self.warehouse.target(schema).read().count for schema in (DIM_CATEGORY, PRODUCTS)),
         )
         return {
-            "visit_count": categories["visits"],
+            "run_no": run,
+            "visit_count": counts["visits"],
             "leaf_count": leaf_count,
-            "staged_rows": products["staged_rows"],
-            "categories_added": categories["categories_inserted"],
-            "products_added": products["products_inserted"],
+            "staged_rows": counts["staged_rows"],
+            "categories_added": counts["categories_inserted"],
+            "products_added": counts["products_inserted"],
             "category_total": category_total,
             "product_total": product_total,
         }
 
+    def _store_catalog(self, crawl: Crawl, listing_responses: DataFrame, label: str = "") -> JobResult:
+        """The listings are parsed meanwhile, but nothing of them is written unless the categories have loaded."""
+        categories, listings = concurrently(
+            self.warehouse.spark,
+            lambda: self._store_categories(crawl, label),
+            lambda: fetch_listings(crawl.visits.where("is_leaf"), listing_responses),
+        )
+        products = self._store_products(listings, label)
+        return JobResult(products.rows, categories.counts | products.counts)
+
     def _store_categories(self, crawl: Crawl, label: str = "") -> JobResult:
         snapshot = write_snapshot(crawl, self.warehouse)
         loaded = load_visits(snapshot.rows, self.warehouse, self.start_categories, self.strict, label)

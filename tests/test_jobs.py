@@ -241,6 +241,19 @@ class TestRefresh:
         assert values_of(idle.rows, *idle.rows.columns) == expected
         assert stored(warehouse, PRODUCTS, "id") == [1, 10, 20]
 
+    def test_a_failing_run_leaves_the_earlier_ones_recorded_and_adds_no_products(self, table, warehouse):
+        children = [response(n, 10, [child(n, True), child(20, name=None if n == 2 else "x")], run_no=n) for n in (1, 2, 3)]
+        captures = (
+            table("shop_pages", page(1, 10)),
+            table("category_responses", *children, response(4, 20, [child(30)], run_no=3)),
+            table("listing_responses", *(response(n, n, [item(n)], run_no=n) for n in (1, 2, 3))),
+        )
+        for strict, error, finished in ((True, InvalidRecordError, [1]), (False, TooDeepError, [1, 2])):
+            with pytest.raises(error):
+                Refresh(warehouse, strict=strict, max_level=2).each_run(*captures)
+            assert values_of(Refresh(warehouse).each_run(*captures, last_run=0).rows, "run_no") == finished
+            assert stored(warehouse, PRODUCTS, "id") == finished
+
 
 def test_fetching_the_frontier_again_and_again_captures_a_whole_shop(table):
     # The made-up shop answers these URLs; the first attempt at each one fails.

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfloom.analytics.hierarchy import products_with_categories
 from shelfloom.errors import TooDeepError
 from shelfloom.operators import graphs, lineage, similarity, trees
 from shelfloom.operators.lineage import materialize, materialize_measured, release_scratch, scratch_path
 from shelfloom.operators.ordered import SLICE, SlicedWindow, max_before, running, sum_before, total
 from shelfloom.operators.similarity import similar_pairs
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import estimated_bytes, fits_broadcast, lookup, tiled_join
 from tests.brute_force.categories import reachable
 from tests.brute_force.values import grouped
 from tests.comparing import assert_same_rows, rows_of, settings, values_of
@@ -65,8 +66,23 @@ def test_releasing_scratch_space_removes_only_what_this_process_wrote(spark, mon
     assert of_another_process.count() == 3
 
 
+@pytest.mark.parametrize("nesting", ["{}", "array(named_struct('inner', map(1, {})))"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, nesting):
+    breadcrumb = nesting.format("repeat('Home > Toys > ', 1000)")
+    table = materialize(spark.range(20_000).selectExpr("id AS key", f"{breadcrumb} AS breadcrumb"))
+    assert estimated_bytes(table) < 2_000_000
+    assert fits_broadcast(table.select("key")) and not fits_broadcast(table)
+    joined = lookup(spark.range(10**9).selectExpr("id", "id AS key"), table, ["key"], "left", ["id"])
+    assert "SortMergeJoin [key" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
+    def test_a_tiled_join_equals_a_join(self, spark, skewed):
+        table = spark.range(150).selectExpr("if(id < 30, 7, nullif(id div 2, 20)) AS key", "id AS label")
+        expected, tiled = skewed.join(table, "key"), tiled_join(skewed, table, ["key"], "id", "label")
+        assert_same_rows(rows_of(tiled), rows_of(expected), expected.columns)
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_salted_lookup_equals_a_join(self, spark, skewed, how):
         table = spark.range(120).selectExpr("nullif(id div 2, 0) AS key", "id AS label")
@@ -114,6 +130,30 @@ class TestTrees:
         with pytest.raises(TooDeepError):
             walk([(node, 0, node + 1, node == 4) for node in range(5)])
 
+    def test_a_wide_parent_that_is_visited_often_fills_many_tasks(self, spark):
+        edges = spark.range(2_500).selectExpr(
+            "if(id < 500, id, -1) AS requested_id", "int(id) AS pos", "if(id < 500, -1, id) AS id", "id >= 500 AS is_leaf"
+        )
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+            leaves = trees.descend(spark.range(500), materialize(edges), 5).where("is_leaf")
+        written = spark.read.parquet(*leaves.inputFiles())
+        assert leaves.count() == 1_000_000
+        assert largest_share(written.select(F.col("_metadata.file_name").alias("task")), "task") < 0.25
+
+    def test_chain_ends_are_found_without_chains(self, spark):
+        parent = "CASE id WHEN 0 THEN NULL WHEN 100 THEN 149 WHEN 160 THEN -9 WHEN 199 THEN id ELSE id - 1 END AS parent"
+        ends = trees.chain_ends(spark.range(200).selectExpr("id", parent), "id", "parent")
+        expected = ["root"] * 100 + ["cycle"] * 60 + ["orphan"] * 39 + ["cycle"]
+        assert values_of(ends, "id", "chain_end") == list(enumerate(expected))
+
+    def test_a_huge_loop_is_rated_in_a_few_passes(self, spark, passes):
+        nodes = spark.range(100_000)
+        categories = nodes.selectExpr("id AS category_id", "(id + 1) % 100000 AS parent_id", "string(id) AS name")
+        products = nodes.selectExpr("id", "'Thing' AS name", "1 AS price", "1 AS quantity_sold", "id AS category_id")
+        states = products_with_categories(products, categories).groupBy("category_state", "breadcrumb").count()
+        assert values_of(states, *states.columns) == [("cycle", None, 100_000)]
+        assert len(passes) <= 3
+
     def test_long_chains_and_loops_take_few_passes(self, spark, passes):
         parent = "CASE id WHEN 0 THEN NULL WHEN 1000 THEN 1499 WHEN 1600 THEN -9 ELSE id - 1 END AS parent"
         chains = trees.ascend(spark.range(1700).selectExpr("id", parent), "id", "parent")
@@ -168,6 +208,22 @@ def test_the_similarity_join_compares_few_of_the_pairs_that_share_a_token(spark,
     assert candidates.count() < 2000
 
 
+def test_the_pairs_of_a_hot_signature_are_all_found_and_fill_many_tasks(spark, monkeypatch):
+    shares = []
+
+    def join_and_measure(*arguments):
+        joined = tiled_join(*arguments)
+        shares.append(largest_share(joined.select(F.spark_partition_id().alias("task")), "task"))
+        return joined
+
+    monkeypatch.setattr(similarity, "tiled_join", join_and_measure)
+    tokens = "array_append(split('soft slim clear phone case for the model', ' '), string(id)) AS tokens"
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = similar_pairs(spark.range(2_000).selectExpr("id", "1 AS block", tokens, "0 AS payload"), 0.8)
+        assert pairs.count() == 2_000 * 1_999 // 2
+    assert max(shares) < 0.25
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_the_similarity_join_misses_no_pair_of_any_size(spark, threshold):
     chance, vocabulary, sets = random.Random(3), [f"w{number}" for number in range(90)], []
