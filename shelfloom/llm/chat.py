@@ -39,7 +39,8 @@ TURN_TEMPLATE = """
 # A longer conversation is rendered in parts of this many turns, by as many tasks as it takes.
 PART_TURNS = 1_024
 
-_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = INSTRUCT) -
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFrame:
     """Add to each formatted part what it holds, unescaped: its `turns` (`role`, `text`) and its `loss_text`."""
-    opening, closing, end = (re.escape(chat_format.controls[name]) for name in ("role_open", "role_close", "turn_close"))
-    pattern, unescape = F.lit(f"(?s){opening}(.*?){closing}(.*?){end}"), chat_format.unescape
+    marks = (re.escape(chat_format.controls[name]) for name in ("role_open", "role_close", "turn_close"))
+    pattern, unescape = F.lit("(?s)" + "(.*?)".join(marks)), chat_format.unescape
     turns = F.zip_with(
         F.regexp_extract_all("text", pattern, 1),
         F.regexp_extract_all("text", pattern, 2),

@@ -74,7 +74,8 @@ def line_spans(text: str, model: SemiCrf) -> list[Span]:
     """The spans of one line, in order."""
     spans = list(pattern_spans(text))
     line = Line(text, spans)
-    spans += (Span(kind, line.starts[start], line.ends[stop - 1]) for start, stop, kind in model.decode(line.segments()))
+    chosen = model.decode(line.segments())
+    spans += (Span(kind, line.starts[start], line.ends[stop - 1]) for start, stop, kind in chosen)
     return sorted(spans, key=lambda span: span.start)
 
 

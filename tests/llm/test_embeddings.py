@@ -47,7 +47,8 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, -1.0]), (22, [1.0, -1.0])]
     longer = [(23, [1.0, 1.0, 0.0]), (24, [1.0] * 50_000), (25, [2.0] * 50_000)]
     classes = embedding_classes(frame(spark, [*enumerate(unusable), *usable, *longer], VECTOR))
-    expected = [(20, 2, 20), (21, 2, 20), (None, 2, 20), (22, 1, 22), (22, 1, 22), (23, 0, 23), (24, 1, 24), (25, 1, 24)]
+    expected = [(20, 2, 20), (21, 2, 20), (None, 2, 20), (22, 1, 22), (22, 1, 22)]
+    expected += [(23, 0, 23), (24, 1, 24), (25, 1, 24)]
     expected += [(number, 0, number) for number in range(len(unusable))]
     assert Counter(values_of(classes, *COLUMNS, "kept")) == Counter((*row, row[0] == row[2]) for row in expected)
 

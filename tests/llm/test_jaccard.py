@@ -14,7 +14,7 @@ from tests.llm.linked import classes_of
 
 def assert_equals_brute_force(classes, rows):
     texts = [words_in(row[1]) for row in rows]
-    sets = [{" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))} for words in texts]
+    sets = [{" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in texts]
 
     def similar(one, other):
         return 0 < 4 * len(one) <= 5 * len(other) and 9 * len(one & other) >= 4 * (len(one) + len(other))

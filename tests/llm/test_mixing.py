@@ -31,7 +31,8 @@ def brute_force_targets(rows):
 
 def assert_balanced(planned, rows, words_off):
     sizes, targets = brute_force_targets(rows)
-    assert Counter((row["doc_id"], row["size"]) for row in planned) == Counter((n, len(words_in(t))) for n, t, _ in rows)
+    given = Counter((doc_id, len(words_in(text))) for doc_id, text, _ in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in planned) == given
     for source, target in targets.items():
         own = [row for row in planned if row["source"] == source]
         assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(target) for row in own)

@@ -96,7 +96,10 @@ def test_accuracy_on_held_out_lines(model):
     ("text", "expected"),
     [
         ("Please ask Dr. Velmora Quist about it.", [("name", "Velmora Quist")]),
-        ("We met Maria Oltenbruck at 12 Larkfield Road today", [("name", "Maria Oltenbruck"), ("address", "12 Larkfield Road")]),
+        (
+            "We met Maria Oltenbruck at 12 Larkfield Road today",
+            [("name", "Maria Oltenbruck"), ("address", "12 Larkfield Road")],
+        ),
         (f'then token = "{"0a1b" * 10}" was set', [("secret", "0a1b" * 10)]),
         ("Born on 02.03.1980, SSN 000-12-3456.", [("birthdate", "02.03.1980"), ("identity", "000-12-3456")]),
         ("call (555) 555-0100 or a@b.example", [("telephone", "(555) 555-0100"), ("email", "a@b.example")]),
@@ -141,4 +144,5 @@ def test_the_sample_has_the_plain_spans_and_the_model_adds_just_its_secrets(spar
         secrets = [("secret", *found.span(1)) for found in re.finditer(r'token = "(\w+)"', text)]
         counts = [sum(span[0] == kind for span in base) for kind in PLAIN_PATTERNS]
         expected.append((doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(base + secrets)))
-    assert values_of(queries.pii_spans(spark, sample_dir), "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans") == expected
+    found = queries.pii_spans(spark, sample_dir)
+    assert values_of(found, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans") == expected

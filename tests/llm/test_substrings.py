@@ -35,8 +35,8 @@ def test_matching_statistics_equal_a_plain_search(text, stream, depth):
 
     def longest(rest, occurrences):
         sizes = range(1, min(depth, len(rest.split(b"\0")[0])) + 1)
-        found = (size for size in sizes if sum(text.startswith(rest[:size], n) for n in range(len(text))) >= occurrences)
-        return max(found, default=0)
+        counts = {size: sum(text.startswith(rest[:size], start) for start in range(len(text))) for size in sizes}
+        return max((size for size, count in counts.items() if count >= occurrences), default=0)
 
     lengths, _ = index.matching_statistics(np.array(stream, int))
     assert lengths.tolist() == [longest(bytes(stream[start:]), 1) for start in range(len(stream))]
