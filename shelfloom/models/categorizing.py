@@ -9,27 +9,33 @@ from shelfloom.operators.lineage import materialize
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup
 
-# How well a word picks out a category: its smoothed precision, tempered by its recall. Whole numbers make
+# How well a term picks out a category: its smoothed precision, tempered by its recall. Whole numbers make
 # a name's votes add up the same in any order.
-_RULE_WEIGHT = "bigint(1e9 * pow(together / (with_word + 0.5D), 2) * sqrt(together / (in_category + 1))) AS weight"
+_RULE_WEIGHT = "bigint(1e9 * pow(together / (with_term + 0.5D), 2) * sqrt(together / (in_category + 1))) AS weight"
+
+# A word also forms a pair with each of this many after it, which keeps the terms linear in a name's length.
+PAIR_SPAN = 12
+_TERMS = f"""explode(concat(words, flatten(transform(words, (word, place) -> transform(
+    slice(words, place + 2, {PAIR_SPAN}), other -> concat(least(word, other), ' ', greatest(word, other))
+))))) AS term"""
 
 
 def predict_product_category(products: DataFrame) -> Evaluation:
-    """Give every product a `predicted_category_id`: the one that its name's words vote for.
+    """Give every product a `predicted_category_id`: the one that its name's terms vote for.
 
-    Each word is one rule that names the category it picks out best. Scoring is thus linear in the words,
-    where a weight per word and category would make every common word touch every category. A name
-    without a known word gets the commonest category. Categories that have no word of their own cannot be
-    told apart, which the held-out error shows.
+    A term is a word or a pair of words; pairs tell "men shoes" from both "men shirts" and "women shoes". Each
+    term is one rule that names the category it picks out best. Scoring is thus linear in the terms, where a
+    weight per term and category would make every common word touch every category. A name without a known
+    term gets the commonest category.
     """
     named = materialize(products.select("id", "category_id", F.expr(HELD_OUT), name_words("name").alias("words")))
     training = named.where("NOT held_out AND category_id IS NOT NULL")
     sizes = training.groupBy("category_id").agg(F.count("*").alias("in_category"))
     commonest = sizes.agg(F.max_by("category_id", F.struct("in_category", "category_id"))).first()[0]
 
-    words = named.selectExpr("id", "explode(words) AS word")
+    terms = named.selectExpr("id", _TERMS)
     votes = (
-        lookup(words, _word_rules(training, sizes), ["word"], "inner", salt_by=["id"])
+        lookup(terms, _term_rules(training, sizes), ["term"], "inner", salt_by=["id"])
         .repartition("id")
         .groupBy("id", F.col("category_id").alias("choice"))
         .agg(F.sum("weight").alias("votes"))
@@ -49,12 +55,13 @@ def predict_product_category(products: DataFrame) -> Evaluation:
     return evaluate("predict_product_category", scored)
 
 
-def _word_rules(training: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each word, the `category_id` that it votes for and the vote's `weight`."""
-    words = training.selectExpr("category_id", "explode(words) AS word")
-    pairs = materialize(words.groupBy("word", "category_id").agg(F.count("*").alias("together")))
-    totals = pairs.groupBy("word").agg(F.sum("together").alias("with_word"))
-    counted = lookup(pairs, totals, ["word"], "inner", salt_by=["category_id"])
-    counted = lookup(counted, sizes, ["category_id"], "inner", salt_by=["word"])
-    weighted = counted.selectExpr("word", "category_id", _RULE_WEIGHT)
-    return materialize(last_per_key(weighted, ["word"], ["weight", "category_id"]))
+def _term_rules(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each term, the `category_id` that it votes for and the vote's `weight`. A pair seen once is chance."""
+    terms = training.selectExpr("category_id", _TERMS)
+    seen = materialize(terms.groupBy("term", "category_id").agg(F.count("*").alias("together")))
+    totals = seen.groupBy("term").agg(F.sum("together").alias("with_term"))
+    telling = seen.where("together > 1 OR NOT contains(term, ' ')")
+    counted = lookup(telling, totals, ["term"], "inner", salt_by=["category_id"])
+    counted = lookup(counted, sizes, ["category_id"], "inner", salt_by=["term"])
+    weighted = counted.selectExpr("term", "category_id", _RULE_WEIGHT)
+    return materialize(last_per_key(weighted, ["term"], ["weight", "category_id"]))

@@ -75,6 +75,14 @@ def test_category_predictions_beat_the_commonest_category(sample_products):
     assert error <= 0.25 * baseline
 
 
+def test_categories_that_only_two_words_together_name_are_told_apart(spark):
+    noise = ", ".join(f"concat('style', pmod(hash(id, {place}), 300))" for place in range(3))
+    grid = spark.range(6_000).selectExpr("id", "bigint(pmod(hash(id), 100)) AS category_id")
+    name = f"concat_ws(' ', concat('who', category_id div 10), {noise}, concat('what', category_id % 10)) AS name"
+    result = predict_product_category(grid.selectExpr("*", name))
+    assert result.error <= 0.05 * result.baseline_error
+
+
 @pytest.mark.parametrize(
     ("model", "truth", "estimate", "offset", "allowed_share"),
     [
