@@ -11,10 +11,13 @@ from shelfloom.catalog.captures import CAPTURE_ORDER, first_pages, latest_captur
 from shelfloom.catalog.children import CHILD_FIELDS, parse_children
 from shelfloom.catalog.listings import SIGHTING_ORDER, latest_ok_pages, nested_products, parse_listings, sightings
 from shelfloom.operators.lineage import materialize
-from shelfloom.operators.ordered import SlicedWindow, max_before, sum_before
+from shelfloom.operators.ordered import SLICE, SlicedWindow
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup, spread
 
+# The end of a stretch is that of its last sighting, which is open if nothing follows.
+_LAST_END = "if(count(valid_to) = count(*), max(valid_to), NULL) AS valid_to"
+
 
 def taxonomy_changes(category_responses: DataFrame) -> DataFrame:
     """Children that were added, removed, moved or renamed since their parent's previous usable answer."""
@@ -67,23 +70,54 @@ def price_history(listing_responses: DataFrame) -> DataFrame:
     """One validity interval per product and unbroken stretch of sightings at the same price.
 
     A sponsored product shows in most listings, so its sightings are ordered in slices and not in one task.
+    Each slice collapses its own stretches. Only the first and last of a slice can go on in another.
+    """
+    seen = sightings(listing_responses).select("id", *SIGHTING_ORDER, "price").distinct()
+    in_slice = Window.partitionBy(SLICE, "id").orderBy(*SIGHTING_ORDER)
+    stretches = materialize(
+        SlicedWindow(["id"], SIGHTING_ORDER)
+        .with_slices(seen)
+        .withColumns({"before": F.lag("price").over(in_slice), "valid_to": F.lead("fetched_at").over(in_slice)})
+        .withColumn("stretch", F.count_if(F.expr("NOT price <=> before")).over(in_slice))
+        .groupBy(SLICE, "id", "stretch", "price")
+        .agg(F.min("fetched_at").alias("valid_from"), F.expr(_LAST_END), F.count("*").alias("sighting_count"))
+    )
+    merged = (f"if(edge IS NULL, {name}, edge.{name}) AS {name}" for name in ("valid_to", "sighting_count"))
+    return (
+        stretches.join(F.broadcast(_stitches(stretches)), [SLICE, "id"], "left")
+        .withColumn("edge", F.expr("try_element_at(edges, stretch)"))
+        .where("edge.continues IS NOT TRUE")
+        .selectExpr("id", "int(stretch + coalesce(shift, 0)) AS version_no", "price", "valid_from", *merged)
+    )
+
+
+def _stitches(stretches: DataFrame) -> DataFrame:
+    """At most two rows per slice: the `shift` of a product's numbers there, and its `edges` by stretch.
+
+    An edge either `continues` the version before it, or has the `valid_to` and `sighting_count` of all of its own.
     """
-    window = SlicedWindow(["id"], SIGHTING_ORDER)
-    seen = window.cut(sightings(listing_responses).select("id", *SIGHTING_ORDER, "price").distinct())
-    marked = window.measure(seen, previous=max_before(F.struct(*SIGHTING_ORDER, "price"))).selectExpr(
-        "* EXCEPT (previous)", "int(NOT price <=> previous.price) AS opens"
+    row = F.struct("id", "stretch", "price", "valid_from", "valid_to", "sighting_count")
+    edges = stretches.groupBy(SLICE).agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
+    across = Window.partitionBy("id").orderBy(SLICE, "stretch")
+    version = Window.partitionBy("id", "version_no")
+    same_slice = F.lag(SLICE).over(across).eqNullSafe(F.col(SLICE))
+    continues = ~same_slice & F.lag("price").over(across).eqNullSafe(F.col("price"))
+    step = F.col("stretch") - F.when(same_slice, F.lag("stretch").over(across)).otherwise(continues.cast("int"))
+    until = F.coalesce("valid_to", F.lead("valid_from").over(across))
+    whole = F.struct(
+        "continues",
+        F.max_by("until", F.struct(SLICE, "stretch")).over(version).alias("valid_to"),
+        F.sum("sighting_count").over(version).alias("sighting_count"),
     )
-    # A sighting belongs to one version. If it opens that version, it also closes the one before.
     return (
-        window.measure(marked, opened=sum_before(F.col("opens")))
-        .selectExpr("*", "explode(sequence(greatest(opened, 1), opened + opens)) AS version")
-        .withColumn("closes", F.expr("version < opened + opens"))
-        .groupBy("id", F.expr("int(version) AS version_no"))
+        edges.select(SLICE, F.inline("ends"))
+        .withColumns({"continues": continues, "step": step, "until": until})
+        .withColumn("version_no", F.sum("step").over(across))
+        .withColumn("edge", whole)
+        .groupBy(SLICE, "id")
         .agg(
-            F.expr("min(price) FILTER (WHERE NOT closes) AS price"),
-            F.min("fetched_at").alias("valid_from"),
-            F.expr("min(fetched_at) FILTER (WHERE closes) AS valid_to"),
-            F.expr("count_if(NOT closes) AS sighting_count"),
+            F.expr("max(version_no - stretch) AS shift"),
+            F.expr("map_from_entries(collect_list((stretch, edge))) AS edges"),
         )
     )
 

@@ -52,9 +52,13 @@ class SlicedWindow:
     keys: Sequence[str]
     order: Order
 
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice. The cuts come from a sample, so a second evaluation may move them."""
+        return rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
+
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice. The cuts come from a sample, so they are written down once."""
-        return materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
+        """`with_slices`, written down once."""
+        return materialize(self.with_slices(rows))
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that came from `cut`."""
