@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfloom.catalog.captures import (
-    CAPTURE_ORDER,
-    SUCCEEDED,
-    TRANSPORT_FAILURE,
-    distinct_captures,
-    first_pages,
-)
+from shelfloom.catalog.captures import CAPTURE_ORDER, SUCCEEDED, TRANSPORT_FAILURE, first_pages
 from shelfloom.catalog.listings import PAGE_SIZE, latest_ok_pages, ok_listings, sightings, unwrap_listings
-from shelfloom.functions.json_values import kind
+from shelfloom.functions.json_values import kind, parse
 from shelfloom.functions.text import request_url
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.ordered import running, sum_before
@@ -43,7 +37,7 @@ def pending_requests(
     A leaf needs its first listing page and any other category its children. Well-formed JSON of the
     wrong shape is not pending, since asking again would bring the same. The templates hold `{id}`.
     """
-    failure = f"coalesce({TRANSPORT_FAILURE}, if(try_parse_json(body) IS NULL, 'bad_json', NULL)) AS failure"
+    failure = f"coalesce({TRANSPORT_FAILURE}, if({parse('body')} IS NULL, 'bad_json', NULL)) AS failure"
     tried = (
         spread(both_endpoints(category_responses, first_pages(listing_responses)))
         .selectExpr("category_id", "kind", *CAPTURE_ORDER, failure)
@@ -153,13 +147,21 @@ def payload_schema_drift(listing_responses: DataFrame) -> DataFrame:
 
     Listings with malformed items count too, since a changed payload is what tends to produce them.
     """
-    # Each item also leaves a row without a field, which counts the items in the same pass.
+    # Each item also leaves a row without a field, which counts the items in the same pass. Every delivery is
+    # cut down to its counts before repeats are dropped, so no body is shuffled.
+    capture = ["response_id", "run_no"]
     counts = materialize(
-        unwrap_listings(distinct_captures(listing_responses.where(SUCCEEDED)), "map<string, variant>")
-        .selectExpr("run_no", "explode_outer(items) AS item")
-        .selectExpr("run_no", "explode(array_append(map_entries(item), NULL)) AS entry")
-        .groupBy("run_no", F.col("entry.key").alias("field"), F.expr(kind("entry.value")).alias("json_kind"))
-        .agg(F.count("*").alias("item_count"))
+        unwrap_listings(spread(listing_responses.where(SUCCEEDED)), "map<string, variant>")
+        .selectExpr(*capture, "monotonically_increasing_id() AS delivery", "items")
+        .selectExpr(*capture, "delivery", "explode_outer(items) AS item")
+        .selectExpr(*capture, "delivery", "explode(array_append(map_entries(item), NULL)) AS entry")
+        .selectExpr(*capture, "delivery", "entry.key AS field", f"{kind('entry.value')} AS json_kind")
+        .groupBy(*capture, "delivery", "field", "json_kind")
+        .count()
+        .drop("delivery")
+        .distinct()
+        .groupBy("run_no", "field", "json_kind")
+        .agg(F.sum("count").alias("item_count"))
     )
     totals = counts.where("field IS NULL").selectExpr("run_no", "item_count AS items_in_run")
     return lookup(counts.where("field IS NOT NULL"), totals, ["run_no"], "inner", salt_by=["field"]).select(

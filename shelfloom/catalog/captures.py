@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfloom.functions.json_values import parse
 from shelfloom.operators.picking import last_per_key
 
 CAPTURE_ORDER = ("fetched_at", "response_id")
@@ -15,7 +16,7 @@ CAPTURE_ORDER = ("fetched_at", "response_id")
 # SQL over a response's columns: whether it arrived, why not, and its parsed body if it did.
 SUCCEEDED = "(error IS NULL AND status <=> 200)"
 TRANSPORT_FAILURE = "CASE WHEN error IS NOT NULL THEN 'fetch_error' WHEN NOT status <=> 200 THEN 'http_status' END"
-DOCUMENT = f"if({SUCCEEDED}, try_parse_json(body), NULL)"
+DOCUMENT = f"if({SUCCEEDED}, {parse('body')}, NULL)"
 
 
 def distinct_captures(responses: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.functions.json_values import convert, object_type, or_default
+from shelfloom.functions.json_values import convert, fail_if_too_large, may_be_too_large, object_type, or_default
 from shelfloom.functions.text import excerpt, file_category_id, is_loaded_file
 from shelfloom.functions.violations import NOT_OBJECT, explode_violations, field_checks, list_violations
 from shelfloom.operators.lineage import with_column_once
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup, spread
-from shelfloom.schemas import CATEGORY_RECORD, PRODUCTS, Columns
+from shelfloom.schemas import CATEGORY_RECORD, PRODUCT_RECORD, PRODUCTS, Columns
 
 UNREADABLE = "outcome IN ('bad_json', 'not_array')"
 
@@ -22,12 +22,12 @@ SPOILS_LOAD = "outcome = 'not_array' OR violations != ''"
 FILE_ORDER = ("file_id", "pos")
 FOLDER_ORDER = ("batch_id", "file_id", "pos")
 
-_OUTCOME = """CASE
+_IS_LARGE = may_be_too_large("content")
+_OUTCOME = f"""CASE
     WHEN NOT is_read THEN 'ignored'
-    WHEN document IS NULL THEN 'bad_json'
-    WHEN elements IS NULL THEN 'not_array'
-    WHEN size(elements) = 0 THEN 'empty'
-    ELSE 'ok' END"""
+    WHEN elements IS NOT NULL THEN if(size(elements) = 0, 'empty', 'ok')
+    WHEN document IS NOT NULL OR {_IS_LARGE} AND json_object_keys(content) IS NOT NULL THEN 'not_array'
+    ELSE coalesce({fail_if_too_large("content")}, 'bad_json') END"""
 
 _CATEGORY_VALUES = {name: f"fields.{name}" for name in CATEGORY_RECORD} | {
     "is_leaf": or_default("fields.is_leaf", "false")
@@ -46,11 +46,15 @@ def parse_files(files: DataFrame, element_type: str = "variant", by_name: bool =
     """Add the `elements` of each file's JSON array and its `outcome`: bad_json, not_array, empty or ok.
 
     With `by_name`, a file that a folder load would not open is not parsed, and its outcome is ignored.
+    An array that is too large for one VARIANT is parsed element by element. If one of these is too large by
+    itself, the job fails with JSON_TOO_LARGE; valid JSON is never called corrupt.
     """
+    one_by_one = f"if(is_read AND document IS NULL AND {_IS_LARGE}, from_json(content, 'array<variant>'), NULL)"
+    typed = (f"try_cast({array} AS array<{element_type}>)" for array in ("document", one_by_one))
     parsed = (
         files.withColumn("is_read", is_loaded_file("file_name") if by_name else F.lit(True))
         .selectExpr("*", "if(is_read, try_parse_json(content), NULL) AS document")
-        .selectExpr("*", f"try_cast(document AS array<{element_type}>) AS elements")
+        .selectExpr("*", f"coalesce({', '.join(typed)}) AS elements")
     )
     return with_column_once(parsed, "outcome", _OUTCOME).drop("is_read", "document")
 
@@ -82,10 +86,7 @@ def scan_product_files(files: DataFrame) -> DataFrame:
 def newest_category_files(files: DataFrame) -> DataFrame:
     """The last written version, readable or not, of each file that is named after a category."""
     named = files.withColumn("listing_category_id", file_category_id("file_name"))
-    newest = last_per_key(named.where("listing_category_id IS NOT NULL"), ["file_name"], ["written_at", "file_id"])
-    return parse_files(newest, "struct<>").selectExpr(
-        "listing_category_id", "file_name", "array_size(elements) AS record_count", "content", "file_id"
-    )
+    return last_per_key(named.where("listing_category_id IS NOT NULL"), ["file_name"], ["written_at", "file_id"])
 
 
 def category_records(files: DataFrame) -> DataFrame:
@@ -103,6 +104,12 @@ def product_records(files: DataFrame) -> DataFrame:
     return _checked_records(parsed, _PRODUCT_VALUES, PRODUCTS.columns, _PRODUCT_VIOLATIONS)
 
 
+def staged_records(files: DataFrame) -> DataFrame:
+    """Only the records among the `product_records`, with `category_id` as the text that was staged."""
+    checked = _checked_records(parse_files(files), _PRODUCT_VALUES, PRODUCT_RECORD, _PRODUCT_VIOLATIONS)
+    return checked.where("pos IS NOT NULL")
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """The checked records that their table would take."""
     return records.where("violations = ''")

@@ -12,7 +12,11 @@ from collections.abc import Iterable
 from shelfloom.schemas import DECIMAL
 
 INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
-NUMBER_TEXT = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?0*[0-9]{1,4})? *\z"
+NUMBER_TEXT = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+ZERO_TEXT = r"\A *[+-]?[0.]++[eE]"
+
+# A VARIANT holds 128 MiB, and can be several times the size of its text. A text up to this size always fits.
+SURELY_PARSED_BYTES = 16 << 20
 
 # The JSON texts of the values that count as false.
 FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -21,6 +25,23 @@ FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 ALWAYS_FITS = {"bigint": "BIGINT", DECIMAL: "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
+def parse(text: str) -> str:
+    """The JSON value of a text, or null if it is invalid. Valid JSON that is too large fails with JSON_TOO_LARGE."""
+    return f"coalesce(try_parse_json({text}), {fail_if_too_large(text)})"
+
+
+def may_be_too_large(text: str) -> str:
+    """Whether its size could be why a text does not parse."""
+    return f"octet_length({text}) > {SURELY_PARSED_BYTES}"
+
+
+def fail_if_too_large(text: str) -> str:
+    """For a text that did not parse: null if it is invalid, by a check that has no size limit, and else an error."""
+    valid = f"{may_be_too_large(text)} AND json_array_length(concat('[', {text}, ']')) = 1"
+    message = f"concat('[JSON_TOO_LARGE] cannot parse valid JSON of ', octet_length({text}), ' bytes')"
+    return f"if({valid}, raise_error({message}), NULL)"
+
+
 def object_type(keys: Iterable[str]) -> str:
     """The type that takes these keys of an object, still untyped. Other JSON casts to it as null."""
     return "struct<" + ", ".join(f"{key}: variant" for key in keys) + ">"
@@ -67,9 +88,18 @@ def convert(value: str, to_type: str) -> str:
         return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if to_type not in ("bigint", "int", DECIMAL):
         raise ValueError(f"no conversion from JSON to {to_type}")
-    spelling, rounded = (NUMBER_TEXT, DECIMAL) if to_type == DECIMAL else (INTEGER_TEXT, "decimal(38,0)")
+    spelling, number = INTEGER_TEXT, f"try_cast(try_cast({value} AS decimal(38,0)) AS {to_type})"
+    if to_type == DECIMAL:
+        # An exponent that the digits cannot make up for settles the result. The cast would write all of it out.
+        exponent = f"try_cast(regexp_extract({text}, '[eE](.*)', 1) AS double)"
+        spelling, number = NUMBER_TEXT, f"try_cast({value} AS {DECIMAL})"
+        number = f"""CASE
+            WHEN schema_of_variant({value}) != 'STRING' THEN {number}
+            WHEN {text} RLIKE r'{ZERO_TEXT}' OR {exponent} < -length({text}) - 38 THEN 0
+            WHEN {exponent} > length({text}) + 38 THEN NULL
+            ELSE {number} END"""
     is_numeric = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') OR {text} RLIKE r'{spelling}'"
-    return f"if({is_numeric}, try_cast(try_cast({value} AS {rounded}) AS {to_type}), NULL)"
+    return f"if({is_numeric}, {number}, NULL)"
 
 
 def is_unconvertible(value: str, to_type: str) -> str:

@@ -48,6 +48,8 @@ CONVERSIONS = {
         "2.5e-3": Decimal("0.0025"),
         '" .5e1 "': Decimal(5),
         "9" * 32: Decimal("9" * 32),
+        f'"25{"0" * 9_999}e-10000"': Decimal("2.5"),
+        **dict.fromkeys(['"1e-10000"', '"-1E-99999999999999999999 "', '"0.0e999999999"'], Decimal(0)),
         **dict.fromkeys(["1" + "0" * 32, '"15%"', '"NaN"', '"1e999999999"', '"1,000"', '"."', "false", "{}"]),
     },
     "string": {
