@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.schemas import INPUT_TABLES, ddl
 
+# Spark ignores files dated further than this behind the newest one. Its default is a week, and copies keep their date.
+_ANY_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its stated schema."""
@@ -18,9 +21,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream, in which each Parquet file added to its directory is one delivery.
 
-    Spark knows a delivery by its file name, so a name must not be used twice.
+    Spark knows a delivery by its file name, so a name must not be used twice. No file is too old to count.
     """
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the path may be a single file; given plainly, it would have to be a directory.
