@@ -4,13 +4,16 @@ The dimension has no foreign keys, so parents may be unknown and chains may loop
 `parent_id`; the stored `level` and `is_leaf` are only ever audited.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfloom.catalog.listings import SIGHTING_ORDER, parse_listings
+from shelfloom.functions.json_values import integer_from_text
 from shelfloom.functions.text import root_label
+from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import names_where
 from shelfloom.operators.picking import last_per_key, top_per_key
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import lookup, spread
 from shelfloom.operators.trees import ascend, ascend_to_top
 
 
@@ -81,6 +84,41 @@ def reconcile_flat_categories(flat_categories: DataFrame, categories: DataFrame)
     )
 
 
+def infer_missing_categories(listing_responses: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
+    """The categories that listed items' paths name but the dimension lacks, with their place in the tree.
+
+    A path counts if it is all ids and repeats none. The latest that gives a category a parent decides its
+    place, or else the latest that starts with it. Items are counted per path before any path is taken apart.
+    """
+    ids = f"transform(split(path, '/'), segment -> {integer_from_text('segment')}) AS ids"
+    steps = materialize(
+        parse_listings(spread(listing_responses))
+        .selectExpr("fetched_at", "response_id", "posexplode(if(outcome = 'ok', items, NULL)) AS (pos, item)")
+        .select(F.struct(*SIGHTING_ORDER).alias("seen"), F.expr("string(item.primary_category_path) AS path"))
+        .groupBy("path")
+        .agg(F.max("seen").alias("seen"), F.count_distinct("seen").alias("sightings"))
+        .selectExpr("seen", "sightings", ids)
+        .where("size(array_distinct(array_compact(ids))) = size(ids)")
+        .selectExpr("seen", "sightings", "posexplode(ids) AS (place, category_id)")
+    )
+    stored = categories.selectExpr("category_id", "category_id AS stored_id")
+    along_path = Window.partitionBy("seen").orderBy("place")
+    position = F.struct(
+        (F.col("place") + 1).alias("level"),
+        F.lag("category_id").over(along_path).alias("parent_id"),
+        F.last("stored_id", ignorenulls=True).over(along_path).alias("stored_ancestor_id"),
+    )
+    return (
+        lookup(steps, stored, ["category_id"], "left", salt_by=["seen"])
+        .withColumn("position", position)
+        .where("stored_id IS NULL")
+        .groupBy("category_id")
+        .agg(F.expr("max_by(position, (place > 0, seen)) AS position"), F.sum("sightings").alias("sighting_count"))
+        .join(products.groupBy("category_id").count(), "category_id", "left")
+        .selectExpr("category_id", "position.*", "sighting_count", "coalesce(count, 0) AS product_count")
+    )
+
+
 def products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product once, with its category's name, top category and breadcrumb where it has them."""
     # Breadcrumbs compress so well that Spark would take them for small; the hint keeps them out of a broadcast.

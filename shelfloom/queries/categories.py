@@ -71,6 +71,12 @@ def subtree_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.subtree_product_rollup(*read_tables(spark, data_dir, "dim_category", "products"))
 
 
+def infer_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that the dimension lacks, placed in the hierarchy by the category paths of listed items."""
+    tables = read_tables(spark, data_dir, "listing_responses", "dim_category", "products")
+    return hierarchy.infer_missing_categories(*tables)
+
+
 def reconcile_flat_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat category feed set against the stored dimension, with the feed's images."""
     files, stored = read_tables(spark, data_dir, "flat_category_files", "dim_category")

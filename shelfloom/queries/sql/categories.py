@@ -2,6 +2,23 @@
 
 from shelfloom.queries.sql import captures
 from shelfloom.queries.sql.jobs import BUILD_TAXONOMY, INDEX_FLAT_CATEGORIES, WALK
+from shelfloom.queries.sql.json_values import elements, integer
+
+INFER_MISSING_CATEGORIES = f"""
+WITH paths AS (
+    SELECT fetched_at, response_id, pos,
+        list_transform(string_split(item ->> 'primary_category_path', '/'), lambda id: {integer("to_json(id)")}) AS ids
+    FROM (SELECT *, {elements("items", "item")} FROM ({captures.RATED_LISTINGS}) WHERE outcome = 'ok')
+), missing AS (
+    SELECT *, count(*) OVER (PARTITION BY category_id) AS sighting_count
+    FROM (SELECT *, unnest(ids) AS category_id, generate_subscripts(ids, 1)::INT AS level FROM paths)
+    ANTI JOIN dim_category USING (category_id) WHERE list_unique(ids) = len(ids)
+    QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY (level > 1, fetched_at, response_id, pos) DESC) = 1
+)
+SELECT category_id, level, ids[level - 1] AS parent_id,
+    ids[(SELECT max(list_position(ids[:missing.level], d.category_id)) FROM dim_category d)] AS stored_ancestor_id,
+    sighting_count, (SELECT count(*) FROM products WHERE category_id = missing.category_id) AS product_count
+FROM missing"""
 
 CRAWL_REJECTS = f"""
 WITH steps AS MATERIALIZED ({WALK}), latest AS ({captures.LATEST_CHILDREN})

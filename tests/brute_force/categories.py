@@ -3,7 +3,26 @@ from decimal import Decimal
 
 from tests.brute_force.captures import category_edges, unanswered
 from tests.brute_force.jobs import capture_reject, index_flat_categories
-from tests.brute_force.values import by, grouped, last
+from tests.brute_force.values import by, grouped, last, lenient
+
+
+def infer_missing_categories(shop):
+    items = (item for capture in shop.listings if capture["outcome"] == "ok" for item in capture["items"])
+    paths = ([lenient(part, "bigint") for part in item.get("primary_category_path", "").split("/")] for item in items)
+    sightings, above = Counter(), {}
+    for path in (path for path in paths if None not in path and len(set(path)) == len(path)):
+        sightings.update(path)
+        above |= {node: path[:place] for place, node in enumerate(path) if place or node not in above}
+    stored = Counter(row["category_id"] for row in shop.products.values())
+    for node in above.keys() - shop.categories.keys():
+        yield dict(
+            category_id=node,
+            level=len(above[node]) + 1,
+            parent_id=next(reversed(above[node]), None),
+            stored_ancestor_id=next((other for other in reversed(above[node]) if other in shop.categories), None),
+            sighting_count=sightings[node],
+            product_count=stored[node],
+        )
 
 
 def crawl_rejects(shop):
