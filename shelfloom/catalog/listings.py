@@ -52,6 +52,8 @@ _VIOLATIONS = list_violations(
     *field_checks(_JSON_FIELDS, PRODUCTS.columns, not_null=PRODUCTS.required),
     f"if({integer_from_text(_CATEGORY_TEXT)} IS NULL, 'category_id:bad_value', NULL)",
 )
+_KEPT_VALUES = (f"coalesce(CAST({name} AS variant), {value}) AS {name}" for name, value in _JSON_FIELDS.items())
+_RECORD = serialize(f"struct({', '.join(_KEPT_VALUES)}, category_id)")
 
 _MALFORMED_ITEM = f"""item IS NULL
     OR NOT {is_object("item.quantity_sold")} AND {is_truthy("item.quantity_sold")}
@@ -100,6 +102,7 @@ def listing_outcomes(responses: DataFrame) -> DataFrame:
 def product_rows(responses: DataFrame, keep: Sequence[str] = _CAPTURE_COLUMNS, keep_skipped: bool = False) -> DataFrame:
     """The `keep` expressions, `pos`, the product fields and the `violations` of every item of an ok response.
 
+    An item with violations also has its `record`: the fields as JSON, with unconvertible values as they came.
     With `keep_skipped`, every other response leaves one row whose `pos` is null; `keep` may name the
     `outcome`. Nothing is shuffled, and fields that the caller does not use are never converted.
     """
@@ -107,11 +110,8 @@ def product_rows(responses: DataFrame, keep: Sequence[str] = _CAPTURE_COLUMNS, k
     return (
         parse_listings(responses, PRODUCT_RECORD)
         .selectExpr(*keep, f"{explode}(if(outcome = 'ok', items, NULL)) AS (pos, item)")
-        .selectExpr(
-            "* EXCEPT (item)",
-            *(f"{value} AS {name}" for name, value in _FIELDS.items()),
-            f"{_VIOLATIONS} AS violations",
-        )
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in _FIELDS.items()), f"{_VIOLATIONS} AS violations")
+        .selectExpr("* EXCEPT (item)", f"if(violations = '' OR pos IS NULL, NULL, {_RECORD}) AS record")
     )
 
 
@@ -185,15 +185,17 @@ def listing_files(responses: DataFrame) -> DataFrame:
         category_file_name("category_id").alias("file_name"),
         F.size("items").alias("record_count"),
         F.expr(serialize(nested_products(PRODUCT_RECORD), indent=True)).alias("content"),
-        "response_id",
     )
 
 
 def staged_files(staged: DataFrame) -> DataFrame:
-    """Staged rows gathered back into the `file_name` and `content` of `listing_files`. A group is one listing."""
-    products = F.sort_array(F.collect_list(F.struct("pos", F.struct(*PRODUCT_RECORD).alias("product"))))
+    """Staged rows as each category's `file_name` and `content`: a JSON array with a record per line.
+
+    Unconvertible values stay as they came, so a load of the file sets the same records aside. A group is one listing.
+    """
+    record = F.coalesce("record", F.expr(serialize(f"struct({', '.join(PRODUCT_RECORD)})"))).alias("record")
     return (
         staged.groupBy(category_file_name("listing_category_id").alias("file_name"))
-        .agg(products.alias("listed"))
-        .selectExpr("file_name", f"{serialize('listed.product', indent=True)} AS content")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", record))).alias("listed"))
+        .selectExpr("file_name", r"concat('[\n  ', array_join(listed.record, ',\n  '), '\n]\n') AS content")
     )

@@ -14,6 +14,9 @@ DEFAULT_LEAF_LIMIT = 10
 # The flag decides what a leaf is: a branch without children gets no products.
 IS_LEAF_VISIT = "(is_leaf AND id IS NOT NULL)"
 
+# The names that `snapshot_files` gives.
+SNAPSHOT_FILE_NAME = r"\Ataxonomy-[0-9]{10,}\.json\z"
+
 # Up to this limit, each task keeps its own first visits and one task numbers the winners: no full sort.
 _SMALL_LIMIT = 10_000
 

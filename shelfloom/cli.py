@@ -20,7 +20,7 @@ from shelfloom.catalog.crawl import MAX_LEVEL
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.errors import CatalogError
 from shelfloom.functions.text import CATEGORY_LINK
-from shelfloom.operators.lineage import release_scratch
+from shelfloom.operators.lineage import materialize, release_scratch
 from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
@@ -28,13 +28,15 @@ from shelfloom.plans.results import JobResult
 from shelfloom.queries import all_queries
 from shelfloom.session import build_session
 from shelfloom.sources.database import Database
-from shelfloom.sources.files import read_json_files, read_saved_pages, stream_json_files
+from shelfloom.sources.files import read_json_files, read_saved_pages
 from shelfloom.sources.inputs import read_table, stream_table
+from shelfloom.sources.staging import StagingFolder
 from shelfloom.sources.tables import Table
 from shelfloom.sources.warehouse import Warehouse
 from shelfloom.streaming import listings as listing_streams
 from shelfloom.streaming import loading as load_streams
 from shelfloom.streaming import monitoring
+from shelfloom.streaming.watching import WatchedFolder
 
 # Credentials come from the environment, so that they show in no process list or shell history.
 CREDENTIAL_VARIABLES = {"user": "SHELFLOOM_JDBC_USER", "password": "SHELFLOOM_JDBC_PASSWORD"}
@@ -63,12 +65,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "link-pattern": dict(default=CATEGORY_LINK, help="regular expression whose first group is a category id"),
     "max-level": dict(type=int, default=MAX_LEVEL, help="fail if the tree is deeper (default: %(default)s)"),
     "last-run": dict(type=int, metavar="N", help="leave later crawls, which may still be running, for next time"),
+    "through-files": dict(action="store_true", help="also write the snapshot as JSON files, and load from the files"),
     "to": dict(metavar="DIR", help="also write the output to this folder as JSON files"),
     "jdbc-url": dict(metavar="URL", help="keep the targets in this database instead of the warehouse"),
     "watch": dict(metavar="DIR", help="follow the JSON files that appear in this folder"),
     "files-per-batch": dict(type=int, metavar="N", help="deliveries per micro-batch (default: all that have arrived)"),
     "name": dict(required=True, choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s"),
 }
+REFRESH_OPTIONS = ("seed", "strict", "link-pattern", "max-level", "through-files", "jdbc-url")
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,8 @@ class Call:
     def refresh(self) -> Refresh:
         """The warehouse with the settings of a refresh."""
         options, seeds = self.options, map(self.seed, ("dim_category", "products"))
-        return Refresh(self.warehouse, *seeds, options.strict, options.link_pattern, options.max_level)
+        settings = options.strict, options.link_pattern, options.max_level, options.through_files
+        return Refresh(self.warehouse, *seeds, *settings)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -111,10 +116,10 @@ class Call:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name, self.options.files_per_batch)
 
-    def arriving_files(self, name: str) -> DataFrame:
+    def arriving_files(self, name: str) -> DataFrame | WatchedFolder:
         """The files that appear in the watched folder, or else this input table as a stream."""
         if self.options.watch:
-            return stream_json_files(self.spark, self.options.watch, self.options.files_per_batch)
+            return WatchedFolder(self.options.watch, self.options.files_per_batch)
         return self.stream(name)
 
     def json_files(self, name: str) -> DataFrame:
@@ -170,26 +175,27 @@ def load_categories(call: Call) -> JobResult:
 
 @command("files", "from-data", "seed", "on-error", "jdbc-url")
 def load_products(call: Call) -> JobResult:
-    """Insert the new products of the staging table, or of product files."""
+    """Insert the new products of the staging folder, or of product files."""
     target, on_error = (call.warehouse, call.seed("products")), call.options.on_error
     if call.reads_files:
         return loading.load_products(call.json_files("product_files"), *target, on_error or OnError.REFUSE)
-    return loading.load_staged_products(_output_of(call.warehouse.staging), *target, strict=_all_or_nothing(on_error))
+    staged = materialize(_output_of(call.warehouse.staging))
+    return loading.load_staged_products(staged, *target, strict=_all_or_nothing(on_error))
 
 
-@command("seed", "strict", "link-pattern", "max-level", "jdbc-url")
+@command(*REFRESH_OPTIONS)
 def refresh_categories(call: Call) -> JobResult:
     """Build the taxonomy and load it."""
     return call.refresh.categories(*map(call.table, ("shop_pages", "category_responses")))
 
 
-@command("seed", "strict", "link-pattern", "max-level", "jdbc-url")
+@command(*REFRESH_OPTIONS)
 def refresh_catalog(call: Call) -> JobResult:
     """Build and load the taxonomy, then stage and load the products of all leaves."""
     return call.refresh.catalog(*map(call.table, ("shop_pages", "category_responses", "listing_responses")))
 
 
-@command("seed", "strict", "link-pattern", "max-level", "last-run")
+@command(*REFRESH_OPTIONS, "last-run")
 def scheduled_refresh(call: Call) -> JobResult:
     """Refresh the catalog from each crawl that has not been applied yet."""
     captures = map(call.table, ("shop_pages", "category_responses", "listing_responses"))
@@ -249,7 +255,7 @@ def stream_load_products(call: Call) -> JobResult:
 
 @command("files-per-batch")
 def stream_stage_listings(call: Call) -> JobResult:
-    """Bring the staging table up to date with the listings that have arrived."""
+    """Bring the staging folder up to date with the listings that have arrived."""
     return listing_streams.stream_stage_listings(call.stream("listing_responses"), call.warehouse)
 
 
@@ -321,7 +327,7 @@ def _session() -> Iterator[SparkSession]:
             release_scratch(spark)
 
 
-def _output_of(table: Table) -> DataFrame:
+def _output_of(table: Table | StagingFolder) -> DataFrame:
     """The rows that an earlier job must have written."""
     if not table.exists():
         raise CatalogError(f"{table.path} has not been written yet")

@@ -36,9 +36,9 @@ def category_file_name(category_id: str) -> Column:
     return F.concat(F.col(category_id).cast("string"), F.lit(".json"))
 
 
-def file_category_id(file_name: str) -> Column:
-    """The inverse of `category_file_name`; null for any other name."""
-    return F.regexp_extract(file_name, r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
+def file_category_id(file_name: str, signed: bool = False) -> Column:
+    """The inverse of `category_file_name`, for negative ids only if `signed`; null for any other name."""
+    return F.regexp_extract(file_name, rf"\A(0|{'-?' if signed else ''}[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
 
 
 def is_loaded_file(file_name: str) -> Column:

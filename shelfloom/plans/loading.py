@@ -31,7 +31,7 @@ from shelfloom.operators.picking import first_per_key
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, QUARANTINE, TargetSchema, casts
 from shelfloom.session import concurrently
-from shelfloom.sources.tables import Written
+from shelfloom.sources.tables import Table, Written
 from shelfloom.sources.warehouse import Warehouse
 
 _CAUSE = "if(pos IS NULL, outcome, concat('record ', pos, ': ', violations))"
@@ -65,8 +65,10 @@ class FileLoad:
     unit: str
     fatal: str
 
-    def run(self, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, on_error: OnError) -> JobResult:
-        """Load the files, and replace the job's rejects and quarantine with those of this run."""
+    def run(
+        self, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, on_error: OnError, label: str = ""
+    ) -> JobResult:
+        """Load the files, and write the rejects and quarantine of this run. `label` is that of `Table.append`."""
         spark, target = warehouse.spark, warehouse.target(self.schema)
         records, _ = concurrently(spark, lambda: self.check(files), lambda: target.create_if_absent(start_from))
         if on_error == OnError.FAIL:
@@ -74,12 +76,12 @@ class FileLoad:
             if first := causes.first():
                 raise InvalidRecordError(f"file {first.file_id}: {first.cause}")
         writes = {
-            "inserted": lambda: self.insert(records, warehouse, on_error),
-            "rejects": lambda: warehouse.rejects(self.job).overwrite(self.rejects(records, on_error)),
+            "inserted": lambda: self.insert(records, warehouse, on_error, label),
+            "rejects": lambda: _report(warehouse.rejects(self.job), self.rejects(records, on_error), label),
         }
         if on_error == OnError.QUARANTINE:
             invalid = records.where("violations != ''").withColumnRenamed("file_id", "source_id").select(*QUARANTINE)
-            writes["quarantined"] = lambda: warehouse.quarantine(self.job).overwrite(invalid)
+            writes["quarantined"] = lambda: _report(warehouse.quarantine(self.job), invalid, label)
         written = dict(zip(writes, concurrently(spark, *writes.values()), strict=True))
         return finish(self.job, written["inserted"].rows, **{name: write.count for name, write in written.items()})
 
@@ -87,10 +89,12 @@ class FileLoad:
         """Parse and check the files once, for every later step to read."""
         return materialize(self.read_records(files).withColumnRenamed("id", self.schema.key))
 
-    def insert(self, records: DataFrame, warehouse: Warehouse, on_error: OnError = OnError.REFUSE) -> Written:
+    def insert(
+        self, records: DataFrame, warehouse: Warehouse, on_error: OnError = OnError.REFUSE, label: str = ""
+    ) -> Written:
         """Append the ids that the target lacks."""
         offered = accepted_records(records, self.unit) if on_error == OnError.REFUSE else valid_records(records)
-        return _insert_absent(offered, warehouse, self.schema, self.order)
+        return _insert_absent(offered, warehouse, self.schema, self.order, label)
 
     def rejects(self, records: DataFrame, on_error: OnError = OnError.REFUSE) -> DataFrame:
         """A row for each unreadable file, and for each refused file and folder with its first cause."""
@@ -125,7 +129,7 @@ class RowLoad:
     def run(
         self, rows: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, strict: bool, label: str
     ) -> JobResult:
-        """Load the valid rows, and replace the job's quarantine with the others."""
+        """Load the valid rows, and quarantine the others."""
         record = serialize(f"struct({', '.join(self.schema.columns)})")
         invalid = rows.where("violations != ''").selectExpr(
             "response_id AS source_id", "pos", "violations", f"{record} AS record"
@@ -138,7 +142,7 @@ class RowLoad:
             return _insert_absent(valid_records(rows), warehouse, self.schema, self.order, label)
 
         quarantine = warehouse.quarantine(self.job)
-        inserted, set_aside = concurrently(warehouse.spark, insert, lambda: quarantine.overwrite(invalid))
+        inserted, set_aside = concurrently(warehouse.spark, insert, lambda: _report(quarantine, invalid, label))
         return finish(self.job, inserted.rows, inserted=inserted.count, quarantined=set_aside.count)
 
 
@@ -201,6 +205,11 @@ def load_staged_products(
     return _STAGED_LOAD.run(staged, warehouse, start_from, strict, label)
 
 
+def _report(table: Table, rows: DataFrame, label: str) -> Written:
+    """Labelled loads are the runs of a schedule, whose reports add up. Any other replaces the report before it."""
+    return table.append(rows, label) if label else table.overwrite(rows)
+
+
 def _insert_absent(
     offered: DataFrame, warehouse: Warehouse, schema: TargetSchema, order: Sequence[str], label: str = ""
 ) -> Written:

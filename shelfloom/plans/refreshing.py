@@ -1,6 +1,6 @@
 """The jobs chained end to end: crawl the taxonomy, load it, stage its leaves' products and load those."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -8,12 +8,13 @@ from shelfloom.catalog.crawl import MAX_LEVEL, Crawl, Listings, crawl_from_roots
 from shelfloom.catalog.links import root_ids
 from shelfloom.functions.text import CATEGORY_LINK
 from shelfloom.operators.lineage import materialize
-from shelfloom.plans.loading import load_staged_products, load_visits
+from shelfloom.plans.loading import CATEGORY_LOAD, OnError, load_staged_products, load_visits
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
-from shelfloom.plans.taxonomy import write_snapshot
+from shelfloom.plans.taxonomy import export_taxonomy_files, write_snapshot
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, Columns
 from shelfloom.session import concurrently
+from shelfloom.sources.files import with_content
 from shelfloom.sources.warehouse import Warehouse
 
 REFRESH_RUNS: Columns = {
@@ -36,6 +37,9 @@ class Refresh:
     that a target would not take are quarantined; with `strict` they fail that load before it writes.
     Every step either replaces its output or inserts only what is absent, so after a stop at any point
     another run ends with the same tables.
+
+    The product files are always written. With `through_files` the snapshot is written as JSON files too, and
+    both loads read the files instead of the rows that these were made from.
     """
 
     warehouse: Warehouse
@@ -44,6 +48,7 @@ class Refresh:
     strict: bool = False
     link_pattern: str = CATEGORY_LINK
     max_level: int = MAX_LEVEL
+    through_files: bool = False
 
     def categories(self, pages: DataFrame, category_responses: DataFrame) -> JobResult:
         """Crawl the taxonomy, write the snapshot and load it. Returns the inserted categories."""
@@ -65,9 +70,13 @@ class Refresh:
         a run that is taken up again finds what it had added and accounts for it as if it had not stopped.
         While a crawl is still being captured, give the one before it as `last_run`.
         """
-        if self.warehouse.database:
-            raise ValueError("a scheduled refresh needs Parquet targets, which record the run that added each row")
         spark = self.warehouse.spark
+        concurrently(
+            spark,
+            lambda: self.warehouse.target(DIM_CATEGORY).create_if_absent(self.start_categories),
+            lambda: self.warehouse.target(PRODUCTS).create_if_absent(self.start_products),
+        )
+        started = replace(self, start_categories=None, start_products=None)
         finished = self.warehouse.table("refresh_runs", REFRESH_RUNS)
         captured = category_responses.select("run_no").union(listing_responses.select("run_no")).distinct()
         if last_run is not None:
@@ -77,7 +86,7 @@ class Refresh:
         roots = materialize(root_ids(pages, self.link_pattern)) if runs else None
         for run in runs:
             children, listings = (rows.where(f"run_no = {run}") for rows in (category_responses, listing_responses))
-            account = self._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
+            account = started._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
             finished.append(spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in account), account))
         return finish("scheduled_refresh", finished.read(), runs_finished=len(runs))
 
@@ -111,10 +120,18 @@ class Refresh:
 
     def _store_categories(self, crawl: Crawl, label: str = "") -> JobResult:
         snapshot = write_snapshot(crawl, self.warehouse)
-        loaded = load_visits(snapshot.rows, self.warehouse, self.start_categories, self.strict, label)
+        if self.through_files:
+            folder = self.warehouse.snapshot_folder(label)
+            exported = export_taxonomy_files(snapshot.rows, self.warehouse, folder)
+            files = with_content(exported.rows.select("file_id", "file_name"), exported.counts["files"], folder)
+            on_error = OnError.FAIL if self.strict else OnError.QUARANTINE
+            loaded = CATEGORY_LOAD.run(files, self.warehouse, self.start_categories, on_error, label)
+        else:
+            loaded = load_visits(snapshot.rows, self.warehouse, self.start_categories, self.strict, label)
         return JobResult(loaded.rows, snapshot.counts | {f"categories_{name}": n for name, n in loaded.counts.items()})
 
     def _store_products(self, listings: Listings, label: str = "") -> JobResult:
         staged = write_listings(listings, self.warehouse)
-        loaded = load_staged_products(staged.rows, self.warehouse, self.start_products, self.strict, label)
+        products = materialize(staged.rows) if self.through_files else listings.products
+        loaded = load_staged_products(products, self.warehouse, self.start_products, self.strict, label)
         return JobResult(loaded.rows, staged.counts | {f"products_{name}": n for name, n in loaded.counts.items()})

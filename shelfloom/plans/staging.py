@@ -1,19 +1,19 @@
-"""Jobs that stage products by listing category.
+"""Jobs that stage products as one JSON file per listing category.
 
-A category's staged output is replaced whole or not at all. Categories whose listing failed, was empty or
+A category's file is replaced whole or not at all. Categories whose listing failed, was empty or
 was not asked for keep what they had.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfloom.catalog.crawl import Listings, fetch_listings
-from shelfloom.catalog.listings import listing_files, staged_files
-from shelfloom.catalog.records import UNREADABLE, newest_category_files
+from shelfloom.catalog.listings import latest_ok_first_pages, listing_files, product_rows, staged_files
+from shelfloom.catalog.records import UNREADABLE, newest_category_files, parse_files
 from shelfloom.catalog.rejects import file_rejects
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT, IS_LEAF_VISIT, file_visits, first_leaves
 from shelfloom.operators.lineage import materialize
 from shelfloom.plans.results import JobResult, finish
+from shelfloom.schemas import STAGED_PRODUCTS
 from shelfloom.session import concurrently
 from shelfloom.sources.files import write_files
 from shelfloom.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def stage_products(
     ranked: bool = False,
     folder: str | None = None,
 ) -> JobResult:
-    """Stage page 1 of the leaves among a snapshot's visits, and return the rows staged by this run.
+    """Stage page 1 of the leaves among a snapshot's visits, and return what this run's files hold.
 
     `limit` is that of `first_leaves`. With `ranked`, the returned rows also have their leaf's `leaf_rank`.
     Taking all leaves unranked saves sorting the visits. With a `folder`, each staged category is also
@@ -65,13 +65,14 @@ def stage_products_from_files(
 
 
 def write_listings(listings: Listings, warehouse: Warehouse) -> JobResult:
-    """Replace the staged products of the fetched categories, and record why each other leaf was skipped."""
-    staged, skipped = concurrently(
+    """Replace the fetched categories' files and read them back, and record why each other leaf was skipped."""
+    staged, staged_rows, skipped = concurrently(
         warehouse.spark,
         lambda: warehouse.staging.replace(listings.products),
+        listings.products.count,
         lambda: warehouse.rejects("stage_products").overwrite(listings.rejects),
     )
-    return JobResult(staged.rows, {"staged_rows": staged.count, "skipped_leaves": skipped.count})
+    return JobResult(staged.rows, {"staged_rows": staged_rows, "skipped_leaves": skipped.count})
 
 
 def export_listing_files(listing_responses: DataFrame, warehouse: Warehouse, folder: str | None = None) -> JobResult:
@@ -79,7 +80,7 @@ def export_listing_files(listing_responses: DataFrame, warehouse: Warehouse, fol
 
     With a `folder`, each is also written there as a file of its own.
     """
-    files = warehouse.category_files.replace(listing_files(listing_responses))
+    files = warehouse.publish("listing_files", listing_files(listing_responses))
     if folder:
         write_files(files.rows, folder)
     return finish("export_listing_files", files.rows, files=files.count)
@@ -88,19 +89,26 @@ def export_listing_files(listing_responses: DataFrame, warehouse: Warehouse, fol
 def restage_product_folder(
     product_files: DataFrame, listing_responses: DataFrame, warehouse: Warehouse, folder: str | None = None
 ) -> JobResult:
-    """Apply new captures to the category files, and return each file's `action`: kept, created or replaced.
+    """Apply new captures to the staging folder, and return each file's `action`: kept, created or replaced.
 
-    A file that the warehouse does not hold yet starts as its newest version in `product_files`. With a
-    `folder`, the created and replaced files are also written there.
+    A file that the folder does not hold yet starts as its newest version in `product_files`. The same is done to
+    `folder`, if one is given. Record counts are those of the files as they are afterwards.
     """
-    starting = materialize(newest_category_files(product_files))
-    not_yet_held = starting.join(warehouse.category_files.read(), "file_name", "left_anti")
-    warehouse.category_files.replace(not_yet_held.withColumn("response_id", F.lit(None)))
-    exported = export_listing_files(listing_responses, warehouse, folder)
+    starting, products = concurrently(
+        warehouse.spark,
+        lambda: materialize(newest_category_files(product_files)),
+        lambda: materialize(product_rows(latest_ok_first_pages(listing_responses)).select(*STAGED_PRODUCTS)),
+    )
+    write_files(starting, warehouse.staging.path, replace=False)
+    replaced = warehouse.staging.replace(products)
+    if folder:
+        write_files(starting, folder, replace=False)
+        write_files(staged_files(products), folder)
     action = "CASE WHEN response_id IS NULL THEN 'kept' WHEN file_id IS NULL THEN 'created' ELSE 'replaced' END"
     actions = (
-        warehouse.category_files.read()
-        .join(starting.select("file_name", "file_id"), "file_name", "left")
+        parse_files(warehouse.staging.files(), "struct<>")
+        .selectExpr("listing_category_id", "response_id", "array_size(elements) AS record_count")
+        .join(starting.select("listing_category_id", "file_id"), "listing_category_id", "left")
         .selectExpr("listing_category_id", f"{action} AS action", "file_id", "response_id", "record_count")
     )
-    return finish("restage_product_folder", actions, files_written=exported.counts["files"])
+    return finish("restage_product_folder", actions, files_written=replaced.count)

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame
 from shelfloom.catalog.crawl import MAX_LEVEL, Crawl, crawl_taxonomy
 from shelfloom.catalog.flat_feed import flat_categories, parse_flat_files
 from shelfloom.catalog.rejects import file_rejects
-from shelfloom.catalog.snapshots import snapshot_files
+from shelfloom.catalog.snapshots import SNAPSHOT_FILE_NAME, snapshot_files
 from shelfloom.errors import MalformedResponseError
 from shelfloom.functions.text import CATEGORY_LINK, excerpt
+from shelfloom.operators.lineage import materialize
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.session import concurrently
-from shelfloom.sources.files import write_files
+from shelfloom.sources.files import list_files, write_files
+from shelfloom.sources.filesystem import exists
 from shelfloom.sources.warehouse import Warehouse
 
 
@@ -51,12 +53,17 @@ def write_snapshot(crawl: Crawl, warehouse: Warehouse, strict: bool = False) ->
 def export_taxonomy_files(visits: DataFrame, warehouse: Warehouse, folder: str | None = None) -> JobResult:
     """Store a snapshot as JSON text by file name, and return those rows.
 
-    With a `folder`, each is also written there as a file of its own. Give each snapshot a new folder, or
-    the last files of a longer one would stay.
+    With a `folder`, each is also written there as a file of its own. The last files of a longer
+    snapshot that lay there before become empty arrays, so a load of the folder meets only this one.
     """
     files = warehouse.publish("taxonomy_files", snapshot_files(visits))
     if folder:
-        write_files(files.rows, folder)
+        contents = files.rows.select("file_name", "content")
+        if exists(warehouse.spark, folder):
+            older = list_files(warehouse.spark, folder).where(f"file_name RLIKE r'{SNAPSHOT_FILE_NAME}'")
+            left_over = materialize(older.join(contents, "file_name", "left_anti"))
+            contents = contents.union(left_over.selectExpr("file_name", "'[]'"))
+        write_files(contents, folder)
     return finish("export_taxonomy_files", files.rows, files=files.count)
 
 

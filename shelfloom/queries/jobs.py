@@ -1,8 +1,10 @@
 """Trial runs of the batch jobs. Each returns what the job wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfloom.catalog import rejects
+from shelfloom.catalog.records import parse_files
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.skew import lookup
@@ -10,7 +12,7 @@ from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
 from shelfloom.queries.categories import crawl_of
-from shelfloom.schemas import CATEGORY_RECORD, DIM_CATEGORY, PRODUCT_RECORD, PRODUCTS, RECORD_ORIGIN
+from shelfloom.schemas import CATEGORY_RECORD, DIM_CATEGORY, PRODUCT_RECORD, PRODUCTS, RECORD_ORIGIN, TargetSchema
 from shelfloom.session import concurrently
 from shelfloom.sources.database import Database, embedded_database
 from shelfloom.sources.inputs import read_table, read_tables
@@ -54,7 +56,7 @@ def stage_first_leaves(spark: SparkSession, data_dir: str, limit: int | None = D
 def export_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's last usable first page as the JSON file that the product loader reads."""
     responses = read_table(spark, data_dir, "listing_responses")
-    return staging.export_listing_files(responses, Warehouse.scratch(spark)).rows.drop("response_id")
+    return staging.export_listing_files(responses, Warehouse.scratch(spark)).rows
 
 
 def restage_product_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +140,38 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir).each_run(*read_tables(spark, data_dir, *_CAPTURES)).rows
 
 
+def scheduled_database_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The categories, products and product files held after each crawl was loaded into a database from its files.
+
+    `run_no` is the crawl that inserted the row or last wrote the file. Without a database, a throwaway
+    in-process one is used.
+    """
+    if database is None:
+        with embedded_database(spark) as embedded:
+            return materialize(scheduled_database_refresh(spark, data_dir, embedded))
+    warehouse, captures = Warehouse.scratch(spark, database), read_tables(spark, data_dir, *_CAPTURES)
+    starting = read_tables(spark, data_dir, "dim_category", "products")
+    Refresh(warehouse, *starting, through_files=True).each_run(*captures)
+
+    def held(schema: TargetSchema) -> DataFrame:
+        run_no = "int(replace(label, 'run-')) AS run_no"
+        added = warehouse.labelled_loads(schema).read_labelled().selectExpr(schema.key, run_no)
+        return warehouse.target(schema).read().join(added, schema.key, "left")
+
+    files = (
+        parse_files(warehouse.staging.files(), "struct<>")
+        .selectExpr("listing_category_id", "response_id", "array_size(elements) AS record_count")
+        .join(captures[-1].select("response_id", "run_no").distinct(), "response_id", "left")
+    )
+    products = held(PRODUCTS).selectExpr("'product'", "id", "name", "category_id", "price", "run_no", "NULL")
+    categories = held(DIM_CATEGORY).selectExpr("'category'", "category_id", "name", "parent_id", "NULL", "run_no")
+    return (
+        products.union(categories.withColumn("record_count", F.lit(None)))
+        .union(files.selectExpr("'file'", "listing_category_id", "NULL", "NULL", "NULL", "run_no", "record_count"))
+        .toDF("kind", "id", "name", "parent_id", "price", "run_no", "record_count")
+    )
+
+
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every unusable response and unreadable file, with its reason and an excerpt."""
     inputs = read_tables(spark, data_dir, "category_responses", "listing_responses", "taxonomy_files", "product_files")

@@ -133,7 +133,7 @@ _EDGES_OF_RUNS = f"""
 FROM ({captures.CHILDREN})
 JOIN (SELECT response_id, run_no FROM category_responses {_LATEST_OF_RUN}) USING (response_id)"""
 
-SCHEDULED_REFRESH = f"""
+_WITH_RUNS = f"""
 WITH visits AS MATERIALIZED (
     FROM ({_walks(_RUNS, _EDGES_OF_RUNS)}) WHERE NOT closes_cycle
 ), leaves AS (
@@ -141,7 +141,22 @@ WITH visits AS MATERIALIZED (
 ), staged AS MATERIALIZED (
     FROM ({captures.FLATTEN_LISTINGS}) SEMI JOIN leaves USING (run_no, listing_category_id)
     SEMI JOIN (FROM listing_responses WHERE page_no = 1 {_LATEST_OF_RUN}) USING (response_id)
-), new_categories AS (
+)"""
+
+SCHEDULED_DATABASE_REFRESH = f"""{_WITH_RUNS}
+SELECT 'product' AS kind, id, name, category_id AS parent_id, price, NULL::INT AS run_no, NULL::INT AS record_count
+FROM products
+UNION ALL SELECT 'category', category_id, name, parent_id, NULL, NULL, NULL FROM dim_category
+UNION ALL SELECT 'product', id, name, category_id::BIGINT, price, run_no, NULL
+FROM staged ANTI JOIN products USING (id) WHERE loadable
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_no, listing_category_id, pos) = 1
+UNION ALL SELECT 'category', id, name, parent_id, NULL, run_no, NULL
+FROM visits WHERE name IS NOT NULL AND id NOT IN (SELECT category_id FROM dim_category)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_no, visit_order) = 1
+UNION ALL SELECT 'file', listing_category_id, NULL, NULL, NULL, run_no, pos + 1 FROM staged
+QUALIFY row_number() OVER (PARTITION BY listing_category_id ORDER BY run_no DESC, pos DESC) = 1"""
+
+SCHEDULED_REFRESH = f"""{_WITH_RUNS}, new_categories AS (
     SELECT min(run_no) AS run_no FROM visits
     WHERE name IS NOT NULL AND id NOT IN (SELECT category_id FROM dim_category) GROUP BY id
 ), new_products AS (

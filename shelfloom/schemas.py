@@ -111,20 +111,13 @@ RECORD_ORIGIN: Columns = {"file_id": "bigint", "pos": "int"}
 
 SNAPSHOT: Columns = {"visit_order": "array<bigint>"} | CATEGORY_RECORD | {"response_id": "bigint"}
 
+STAGED_CAPTURES: Columns = {"listing_category_id": "bigint", "response_id": "bigint", "fetched_at": "timestamp"}
+
+# A product with violations also has its JSON text as `record`, in which unconvertible values survive.
 STAGED_PRODUCTS: Columns = (
-    {"listing_category_id": "bigint", "pos": "int", "response_id": "bigint", "fetched_at": "timestamp"}
-    | PRODUCT_RECORD
-    | {"violations": "string"}
+    STAGED_CAPTURES | {"pos": "int"} | PRODUCT_RECORD | {"violations": "string", "record": "string"}
 )
 
-CATEGORY_FILES: Columns = {
-    "listing_category_id": "bigint",
-    "file_name": "string",
-    "record_count": "int",
-    "content": "string",
-    "response_id": "bigint",
-}
-
 # A whole response, file or folder that a job passed over.
 REJECTS: Columns = {
     "stage": "string",

@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize, materialize_measured
 from shelfloom.schemas import DECIMAL, TargetSchema, casts
-from shelfloom.sources.tables import Written
+from shelfloom.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,8 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 5_000
+    # Where each table's reads are split. Any cuts give the same rows, so they are worked out only once.
+    key_cuts: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def column_types(self) -> Mapping[str, str]:
@@ -76,18 +78,19 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A load target with a real primary key and NOT NULL constraints."""
+    """A load target with a real primary key and NOT NULL constraints. `journal` keeps its labelled appends."""
 
     database: Database
     schema: TargetSchema
+    journal: Table | None = None
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table on first use, and add those starting rows that a stopped run left out."""
         with self.database.connect() as connection:
-            if not self._exists(connection):
+            if is_new := not self._exists(connection):
                 connection.createStatement().executeUpdate(self.create_statement())
         if rows is not None:
-            self.append(self._lacking(rows))
+            self._fill(rows if is_new else materialize(self._lacking(rows)))
 
     def create_statement(self) -> str:
         """The table's DDL. Spark's own CREATE TABLE cannot declare a primary key."""
@@ -113,12 +116,41 @@ class DatabaseTable:
         return stored.selectExpr(*casts(self.schema.columns))
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
-        """Insert rows whose keys the table lacks. The primary key, not the label, keeps them from repeating.
+        """Insert the rows whose keys the table lacks, in one commit: readers see all of them or none.
 
-        Each task is one transaction. If its executor is lost just after the commit, Spark's retry of the
-        task meets its own keys; the rows still missing are then worked out again and inserted.
+        The tasks fill a table of this append's own, and a single statement copies that into the target. An
+        append with a label goes to the journal first, so repeating it inserts and returns the same rows.
+        """
+        if label and self.journal:
+            written = self.journal.append(rows, label)
+        else:
+            rows, measured = materialize_measured(rows, count=F.count("*"))
+            written = Written(rows, measured["count"])
+        if written.count:
+            name, key, columns = self.schema.name, self.schema.key, ", ".join(self.schema.columns)
+            incoming = f"{name}_incoming_{uuid.uuid4().hex}"
+            own_table = DatabaseTable(self.database, replace(self.schema, name=incoming))
+            self._execute(own_table.create_statement())
+            try:
+                own_table._fill(written.rows)
+                self._execute(
+                    f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {incoming} offered "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM {name} held WHERE held.{key} = offered.{key})"
+                )
+            finally:
+                self._execute(f"DROP TABLE {incoming}")
+        return written
+
+    def _execute(self, statement: str) -> None:
+        with self.database.connect() as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Insert rows with one transaction per task.
+
+        If an executor is lost just after a commit, Spark's retry of the task meets its own keys. The rows
+        still missing are then worked out again and inserted.
         """
-        rows, measured = materialize_measured(rows, count=F.count("*"))
         missing = rows
         for attempt in range(1, INSERT_ATTEMPTS + 1):
             try:
@@ -129,7 +161,6 @@ class DatabaseTable:
                     raise
                 log.warning("some rows are already in %s; inserting the rest", self.schema.name)
                 missing = materialize(self._lacking(rows))
-        return Written(rows, measured["count"])
 
     def _insert(self, rows: DataFrame) -> None:
         tuning = {"numPartitions": str(self.database.connections), "batchsize": str(self.database.batch_size)}
@@ -140,13 +171,15 @@ class DatabaseTable:
     def _key_cuts(self) -> list[int]:
         """The keys at which to split a read. Ids come in clusters, so ranges of equal width would be lopsided."""
         name, key = self.schema.name, self.schema.key
-        cuts = []
+        if cuts := list(self.database.key_cuts.get(name, ())):
+            return cuts
         with self.database.connect() as connection:
             share = _single_number(connection, f"SELECT COUNT(*) FROM {name}") // self.database.connections
             while share and len(cuts) < self.database.connections - 1:
                 rest = f"WHERE {key} >= {cuts[-1]}" if cuts else ""
                 skip = f"ORDER BY {key} OFFSET {share} ROWS FETCH FIRST 1 ROW ONLY"
                 cuts.append(_single_number(connection, f"SELECT {key} FROM {name} {rest} {skip}"))
+        self.database.key_cuts[name] = cuts
         return cuts
 
     def _lacking(self, rows: DataFrame) -> DataFrame:

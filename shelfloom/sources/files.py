@@ -1,25 +1,37 @@
 """Loose files: saved pages and staged JSON arrays, read into the layout of the input tables and written back.
 
 Each file is one row with its whole text, so a corrupt file is a row to report and not a failed task.
+
+Tasks list, read and write the files through Arrow. Spark's own reader passes over empty files and names that
+begin with an underscore or a dot, and its writers cannot name their files.
 """
 
 import re
-from collections.abc import Iterable
-from functools import reduce
-
-import pandas as pd
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.ordered import number_rows
-from shelfloom.sources.filesystem import find_paths, full_uri
+from shelfloom.operators.skew import spread
+from shelfloom.schemas import Columns, ddl
+from shelfloom.sources.filesystem import exists, full_uri
+
+# A file of a listing; `folder` is a URI.
+LISTED_FILES: Columns = {"batch_id": "bigint", "folder": "string", "file_name": "string", "written_at": "timestamp"}
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Names are tiny, so Spark would give one task far too many files. Tasks get about this many each.
+FILES_PER_TASK = 2_000
 
-# Room for the files of one micro-batch in the numbering of a stream.
-_IDS_PER_DELIVERY = 10**9
+_BATCH_BYTES = 8 << 20
+_CONTENT = "try_validate_utf8(string(bytes)) AS content"
 
 
 def read_json_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -29,97 +41,112 @@ def read_json_files(spark: SparkSession, *paths: str) -> DataFrame:
     first, which puts files that are named after a number in numeric order. A file that is not UTF-8 has
     null content, and a missing path is an error.
     """
+    return _read_numbered(spark, paths).selectExpr("file_id", "batch_id", "file_name", "written_at", _CONTENT)
+
+
+def read_saved_pages(spark: SparkSession, *paths: str) -> DataFrame:
+    """Saved HTML files, or folders of them, with the columns of `shop_pages`."""
     return _read_numbered(spark, paths).selectExpr(
-        "file_id", "batch_id", "file_name", "written_at", "try_validate_utf8(string(bytes)) AS content"
+        "file_id AS page_id", "file_name AS url", "written_at AS fetched_at", "make_valid_utf8(string(bytes)) AS html"
     )
 
 
-def stream_json_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear in a folder, as a stream that `number_delivery` gives ids batch by batch.
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The LISTED_FILES at these paths, without those in subfolders.
 
-    A file must appear whole and under a name that was not used before. Spark does not see empty files, nor
-    names that begin with an underscore or a dot, which makes those good names to write under and rename.
+    Within a folder, a name that begins with an underscore or a dot counts only if it ends in `.json`. The others
+    are markers, checksums and files that are still being written.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS written_at",
-        "try_validate_utf8(string(content)) AS content",
-    )
+    if missing := [path for path in paths if not exists(spark, path)]:
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {missing[0]}")
+    uris = [_arrow_uri(spark, path) for path in paths]
 
+    def files_at(batch_id: int) -> Iterator[dict]:
+        uri = uris[batch_id - 1]
+        filesystem, location = FileSystem.from_uri(uri)
+        if (itself := filesystem.get_file_info(location)).is_file:
+            uri, found = uri.rpartition("/")[0], [itself]
+        else:
+            inside = (file for file in filesystem.get_file_info(FileSelector(location)) if file.is_file)
+            found = (file for file in inside if file.base_name[0] not in "_." or file.base_name.endswith(".json"))
+        for file in found:
+            yield {"batch_id": batch_id, "folder": uri, "file_name": file.base_name, "written_at": file.mtime}
 
-def number_delivery(files: DataFrame, batch_id: int) -> DataFrame:
-    """Give one micro-batch of loose files its `batch_id`, and `file_id`s that rise with the time of writing."""
-    numbered = number_rows(files, ["written_at", "file_name"], "file_id", start=batch_id * _IDS_PER_DELIVERY + 1)
-    return numbered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for batch_id in batch["id"].to_pylist() for file in files_at(batch_id))
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(files, 10_000))
 
+    return spark.range(1, len(uris) + 1, numPartitions=len(uris)).mapInArrow(list_paths, ddl(LISTED_FILES))
 
-def read_saved_pages(spark: SparkSession, *paths: str) -> DataFrame:
-    """Saved HTML files, or folders of them, with the columns of `shop_pages`."""
-    return _read_numbered(spark, paths).selectExpr(
-        "file_id AS page_id", "file_name AS url", "written_at AS fetched_at", "make_valid_utf8(string(bytes)) AS html"
-    )
 
+def with_content(files: DataFrame, count: int, folder: str | None = None) -> DataFrame:
+    """Add the `content` to about `count` listed files, or to rows that have the `file_name` of one in `folder`."""
+    if folder:
+        files = files.withColumn("folder", F.lit(_arrow_uri(files.sparkSession, folder)))
+    return _with_bytes(files, count).selectExpr("* EXCEPT (folder, bytes)", _CONTENT)
 
-def write_files(files: DataFrame, folder: str) -> None:
+
+def write_files(files: DataFrame, folder: str, replace: bool = True) -> int:
     """Have the executors write each row's `content` to the folder as a UTF-8 file called `file_name`.
 
-    Spark's own writers cannot name their files. A retried task writes the same bytes again.
+    A file is written under a hidden name and then renamed, so a failed task leaves the older one whole, and a
+    retry writes the same bytes again. Without `replace`, a file that exists stays. Returns the number written.
     """
     uri = _arrow_uri(files.sparkSession, folder)
 
-    def write(rows: Iterable[Row]) -> None:
+    def write_whole(filesystem: FileSystem, root: str, file_name: str, content: str | None) -> bool:
+        if "/" in file_name:
+            raise ValueError(f"{file_name} is not the name of a file in the folder itself")
+        if not replace and filesystem.get_file_info(f"{root}/{file_name}").is_file:
+            return False
+        draft = f"{root}/.{uuid.uuid4().hex}.tmp"
+        try:
+            with filesystem.open_output_stream(draft) as file:
+                file.write((content or "").encode())
+            filesystem.move(draft, f"{root}/{file_name}")
+        except BaseException:
+            with suppress(OSError):
+                filesystem.delete_file(draft)
+            raise
+        return True
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         filesystem.create_dir(root)
-        for row in rows:
-            with filesystem.open_output_stream(f"{root}/{row.file_name}") as file:
-                file.write(row.content.encode())
+        written = sum(write_whole(filesystem, root, **row) for batch in batches for row in batch.to_pylist())
+        yield pa.record_batch({"written": [written]})
 
-    files.select("file_name", "content").foreachPartition(write)
+    per_task = files.select("file_name", "content").mapInArrow(write, "written bigint")
+    return sum(row.written for row in per_task.collect())
 
 
 def _read_numbered(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """All files as one table, so that no later step opens the many small ones again."""
-    batches = (
-        _read_batch(spark, path).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        for batch_id, path in enumerate(paths, start=1)
-    )
-    file_name = F.expr("url_decode(replace(encoded_name, '+', '%2B'))")
-    files = materialize(reduce(DataFrame.unionByName, batches).withColumn("file_name", file_name))
-    order = ["batch_id", F.length("file_name"), "file_name"]
-    return files.join(number_rows(files.select("batch_id", "file_name"), order, "file_id"), ["batch_id", "file_name"])
-
-
-def _read_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The files at one path, including those that Spark's reader passes over in silence: the empty ones, and
-    JSON files whose names begin with an underscore or a dot."""
-
-    @F.pandas_udf("binary")
-    def read_bytes(uris: pd.Series) -> pd.Series:
-        def read(uri: str) -> bytes:
-            filesystem, location = FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(location) as file:
-                return file.read()
-
-        return uris.map(read)
-
-    def named(uris: Iterable[str]) -> DataFrame:
-        listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")
-        return listed.withColumn("encoded_name", F.substring_index("uri", "/", -1))
-
-    scan = spark.read.format("binaryFile").schema(_BINARY_FILES).load(path)
-    contents = scan.selectExpr("_metadata.file_name AS encoded_name", "modificationTime AS written_at", "content")
-    # Only names pass through here, and Spark's own listing already holds them.
-    files = named(scan.inputFiles()).join(contents, "encoded_name", "left")
-    files = files.selectExpr("encoded_name", "written_at", "coalesce(content, binary('')) AS bytes")
-    if hidden := [_arrow_uri(spark, location) for location in find_paths(spark, path, "[_.]*.json")]:
-        extra = named(hidden).select("encoded_name", read_bytes("uri").alias("bytes"))
-        files = files.unionByName(extra, allowMissingColumns=True)
-    return files.withColumn("written_at", F.coalesce("written_at", F.current_timestamp()))
+    listed = materialize(list_files(spark, *paths))
+    numbered = materialize(number_rows(listed, ["batch_id", F.length("file_name"), "file_name"], "file_id"))
+    return materialize(_with_bytes(numbered, listed.count()))
+
+
+def _with_bytes(files: DataFrame, count: int) -> DataFrame:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = {}
+        for batch in batches:
+            contents, size = [], 0
+            for done, file in enumerate(batch.select(["folder", "file_name"]).to_pylist(), start=1):
+                if file["folder"] not in folders:
+                    folders[file["folder"]] = FileSystem.from_uri(file["folder"])
+                filesystem, root = folders[file["folder"]]
+                with filesystem.open_input_stream(f"{root}/{file['file_name']}", compression=None) as stream:
+                    contents.append(stream.read())
+                if (size := size + len(contents[-1])) >= _BATCH_BYTES or done == len(batch):
+                    yield batch[done - len(contents) : done].append_column("bytes", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    tasks, cores = count // FILES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.repartition(tasks) if tasks > cores else spread(files)
+    return dealt.mapInArrow(read, f"{files.schema.toDDL()}, bytes binary")
 
 
 def _arrow_uri(spark: SparkSession, location: str) -> str:
-    """The URI under which Arrow, which does the tasks' own file access, finds a Hadoop path."""
+    """The URI under which Arrow finds a Hadoop path."""
     return re.sub(r"\As3[an]:", "s3:", full_uri(spark, location))

@@ -10,6 +10,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """The absolute, percent-encoded URI of a path, which means the same on every machine."""
     filesystem, path = _resolve(spark, location)

@@ -69,6 +69,11 @@ class Table:
         columns = self.columns | (extra or {})
         return self._scan(self._current_folders(), columns).select(*columns)
 
+    def read_labelled(self) -> DataFrame:
+        """The current rows with the `label` of the append that added each, or null if it had none."""
+        label = "nullif(regexp_extract(write, '-append-(.*)', 1), '') AS label"
+        return self.read({"write": "string"}).selectExpr(*self.columns, label)
+
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table on first use, starting from these rows if any are given."""
         if not self.exists():
@@ -126,13 +131,17 @@ class Table:
 class KeyedTable(Table):
     """A table in which all the rows of a key are replaced as one unit, leaving other keys untouched.
 
-    A key's rows are those of the newest write that has it. This does the work of a dynamic partition
-    overwrite without a directory per key, of which a large catalog would need millions. Files are sorted
-    by key, so reading one key skips the pages of the others.
+    It is the change log in which the incremental jobs keep their state: a key's rows are those of the newest
+    write that has it. Files are sorted by key, so reading one key skips the pages of the others.
     """
 
     key: Sequence[str]
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. The others are dropped before any writes are ranked."""
+        every_write = Table._scan(self, self._current_folders(), self.columns | {"write": "string"})
+        return self._newest(every_write.join(keys, list(self.key), "left_semi")).select(*self.columns)
+
     def replace(self, rows: DataFrame) -> Written:
         """Make these rows the only ones of their keys."""
         written = self._write(rows, "replace")
@@ -145,7 +154,8 @@ class KeyedTable(Table):
 
     def _scan(self, folders: list[str], columns: Columns) -> DataFrame:
         rows = super()._scan(folders, columns)
-        if len(folders) < 2:
-            return rows
+        return rows if len(folders) < 2 else self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
         return rows.withColumn("_age", age).where("_age = 1")

@@ -9,6 +9,7 @@ from shelfloom import schemas
 from shelfloom.operators.lineage import scratch_path
 from shelfloom.schemas import Columns, TargetSchema
 from shelfloom.sources.database import Database, DatabaseTable
+from shelfloom.sources.staging import StagingFolder
 from shelfloom.sources.tables import KeyedTable, Table, Target, Written
 
 
@@ -40,23 +41,27 @@ class Warehouse:
     def target(self, schema: TargetSchema) -> Target:
         """The category dimension or the product table."""
         if self.database:
-            return DatabaseTable(self.database, schema)
+            return DatabaseTable(self.database, schema, self.labelled_loads(schema))
         return self.table(schema.name, schema.columns)
 
+    def labelled_loads(self, schema: TargetSchema) -> Table:
+        """The table that knows which rows each labelled load added. A Parquet target knows that itself."""
+        return self.table(f"loads/{schema.name}" if self.database else schema.name, schema.columns)
+
     @property
     def snapshot(self) -> Table:
         """The visits of the last finished crawl."""
         return self.table("taxonomy", schemas.SNAPSHOT)
 
     @property
-    def staging(self) -> KeyedTable:
-        """The flattened products of each listing category's last usable listing."""
-        return self.keyed_table("staged_products", schemas.STAGED_PRODUCTS, ["listing_category_id"])
-
-    @property
-    def category_files(self) -> KeyedTable:
-        """The JSON product file of each listing category."""
-        return self.keyed_table("category_files", schemas.CATEGORY_FILES, ["file_name"])
+    def staging(self) -> StagingFolder:
+        """The flattened products of each listing category's last usable listing, as one JSON file each."""
+        captures = self.keyed_table("staged_captures", schemas.STAGED_CAPTURES, ["listing_category_id"])
+        return StagingFolder(self.spark, f"{self.root}/staged_products", captures)
+
+    def snapshot_folder(self, label: str) -> str:
+        """Where a refresh leaves its snapshot as JSON files."""
+        return f"{self.root}/snapshots/{label or 'latest'}"
 
     def rejects(self, job: str) -> Table:
         """The responses, files and folders that a job passed over."""

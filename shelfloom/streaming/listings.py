@@ -7,13 +7,14 @@ from shelfloom.catalog.captures import CAPTURE_ORDER, first_pages, latest_captur
 from shelfloom.catalog.listings import SIGHTING_ORDER, parse_listings, product_rows, sightings
 from shelfloom.catalog.rejects import capture_rejects
 from shelfloom.functions.text import excerpt
-from shelfloom.operators.lineage import materialize
+from shelfloom.operators.lineage import materialize, materialize_measured
 from shelfloom.operators.ordered import max_before, running
 from shelfloom.operators.picking import first_per_key, last_per_key
 from shelfloom.operators.skew import spread
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.schemas import DECIMAL, STAGED_PRODUCTS, Columns
 from shelfloom.session import concurrently
+from shelfloom.sources.tables import KeyedTable
 from shelfloom.sources.warehouse import Warehouse
 from shelfloom.streaming.running import drain, maintain, stream_rejects
 
@@ -36,21 +37,15 @@ def stream_stage_listings(responses: DataFrame, warehouse: Warehouse) -> JobResu
 
     def apply(delivery: DataFrame, _number: int) -> int:
         rated = materialize(_newest_usable_and_skipped(delivery))
-        version = F.struct(*CAPTURE_ORDER)
-        held = staging.read().groupBy("listing_category_id").agg(F.max(version).alias("held"))
-        newer = (
-            rated.where("outcome = 'ok'")
-            .join(held, F.expr("category_id = listing_category_id"), "left")
-            .where(F.col("held").isNull() | (version > F.col("held")))
-            .select(*delivery.columns)
-        )
+        newer = _newer_than_staged(rated.where("outcome = 'ok'").select(*delivery.columns), staging.captures)
+        products, staged = materialize_measured(product_rows(newer).select(*STAGED_PRODUCTS), count=F.count("*"))
         skipped = capture_rejects(rated.where("outcome != 'ok'").withColumnRenamed("body", "excerpt"), "listing")
-        staged, _ = concurrently(
+        concurrently(
             warehouse.spark,
-            lambda: staging.replace(product_rows(newer).select(*STAGED_PRODUCTS)),
+            lambda: staging.replace(products),
             lambda: stream_rejects(warehouse, job).replace(skipped),
         )
-        return staged.count
+        return staged["count"]
 
     staged_rows = drain(first_pages(responses), warehouse, job, apply)
     return finish(job, staging.read(), staged_rows=staged_rows)
@@ -94,9 +89,13 @@ def stream_price_drops(responses: DataFrame, warehouse: Warehouse) -> JobResult:
     last_prices = warehouse.keyed_table("last_prices", LAST_PRICES, ["id"])
 
     def apply(delivery: DataFrame, _number: int) -> int:
-        accepted = materialize(_accepted_sightings(delivery, last_prices.read()))
+        accepted, lowest = materialize_measured(
+            _accepted_sightings(delivery, last_prices), response_id=F.min("response_id")
+        )
+        # Only a replay can have alerts from here on, and Parquet's statistics skip all older ones.
+        recent = alerts.read().where(F.col("response_id") >= F.lit(lowest["response_id"]))
         drops = accepted.where("price < old_price").withColumnRenamed("price", "new_price").select(*PRICE_DROPS)
-        raised = alerts.append(drops.join(alerts.read(), ["id", "response_id"], "left_anti"))
+        raised = alerts.append(drops.join(recent, ["id", "response_id"], "left_anti"))
         last_prices.replace(last_per_key(accepted.select(*LAST_PRICES), ["id"], ["fetched_at"]))
         return raised.count
 
@@ -115,12 +114,20 @@ def _newest_usable_and_skipped(delivery: DataFrame) -> DataFrame:
     return latest_captures(rated, ["category_id", "skipped_id"])
 
 
-def _accepted_sightings(delivery: DataFrame, last_prices: DataFrame) -> DataFrame:
+def _newer_than_staged(captures: DataFrame, staged: KeyedTable) -> DataFrame:
+    """The captures, one per category, that are newer than the one staged for it."""
+    version = F.struct(*CAPTURE_ORDER)
+    asked = staged.read_keys(captures.selectExpr("category_id AS listing_category_id"))
+    held = asked.select(F.col("listing_category_id").alias("category_id"), version.alias("held"))
+    return captures.join(held, "category_id", "left").where(F.isnull("held") | (version > F.col("held"))).drop("held")
+
+
+def _accepted_sightings(delivery: DataFrame, last_prices: KeyedTable) -> DataFrame:
     """The sightings that are newer than all that arrived before them, with the `old_price` that they replace."""
     narrow = sightings(delivery).select("id", *SIGHTING_ORDER, "listing_category_id", "price")
     seen = materialize(first_per_key(narrow, ["id", "response_id"], ["pos"]))
     # A stored price has no response id, so it comes first. Of two equally new prices the earlier one stands.
-    known = last_prices.join(seen.select("id").distinct(), "id", "left_semi")
+    known = last_prices.read_keys(seen.select("id").distinct())
     standing = F.expr("struct(fetched_at, response_id IS NULL AS stored, ~response_id AS earlier, price)")
     return (
         running(seen.unionByName(known, allowMissingColumns=True), ["id"], ["response_id"], newest=max_before(standing))

@@ -1,4 +1,4 @@
-"""Load staged files as they arrive, from `stream_table` or `stream_json_files`.
+"""Load staged files as they arrive, from `stream_table` or a `WatchedFolder`.
 
 The target table is the only state. No watermark expires it, so an id that returns years later is still
 known.
@@ -12,17 +12,19 @@ from shelfloom.catalog.records import FILE_ORDER
 from shelfloom.plans.loading import CATEGORY_LOAD, PRODUCT_LOAD, FileLoad
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.session import concurrently
-from shelfloom.sources.files import number_delivery
 from shelfloom.sources.warehouse import Warehouse
 from shelfloom.streaming.running import drain, stream_rejects
+from shelfloom.streaming.watching import WatchedFolder
 
+Arrivals = DataFrame | WatchedFolder
 
-def stream_load_categories(files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None) -> JobResult:
+
+def stream_load_categories(files: Arrivals, warehouse: Warehouse, start_from: DataFrame | None = None) -> JobResult:
     """Load a stream of taxonomy files into `dim_category`, each all or nothing. Returns the whole table."""
     return _stream_load("stream_load_categories", CATEGORY_LOAD, files, warehouse, start_from)
 
 
-def stream_load_products(files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None = None) -> JobResult:
+def stream_load_products(files: Arrivals, warehouse: Warehouse, start_from: DataFrame | None = None) -> JobResult:
     """Load a stream of product files into `products`. Returns the whole table.
 
     Each file is all or nothing by itself, because a stream cannot tell when a folder is complete.
@@ -32,13 +34,13 @@ def stream_load_products(files: DataFrame, warehouse: Warehouse, start_from: Dat
 
 
 def _stream_load(
-    job: str, load: FileLoad, files: DataFrame, warehouse: Warehouse, start_from: DataFrame | None
+    job: str, load: FileLoad, files: Arrivals, warehouse: Warehouse, start_from: DataFrame | None
 ) -> JobResult:
     target = warehouse.target(load.schema)
     target.create_if_absent(start_from)
 
-    def apply(delivery: DataFrame, number: int) -> int:
-        records = load.check(delivery if "file_id" in delivery.columns else number_delivery(delivery, number))
+    def apply(delivery: DataFrame, _number: int) -> int:
+        records = load.check(delivery)
         inserted, _ = concurrently(
             warehouse.spark,
             lambda: load.insert(records, warehouse),
@@ -46,5 +48,6 @@ def _stream_load(
         )
         return inserted.count
 
-    inserted = drain(files, warehouse, job, apply)
+    watched = isinstance(files, WatchedFolder)
+    inserted = files.drain(warehouse, job, apply) if watched else drain(files, warehouse, job, apply)
     return finish(job, target.read(), inserted=inserted)

@@ -129,12 +129,31 @@ def refresh_catalog(shop):
         yield row | dict(is_new=key in new, category_name=names.get(row["category_id"]))
 
 
-def scheduled_refresh(shop):
-    categories, products = set(shop.categories), set(shop.products)
+def runs(shop):
+    """Each run's number, visits, distinct leaves and staged rows."""
     for run_no in sorted(set(map(by("run_no"), shop.answers + shop.listings))):
         visits, _ = shop.walk([capture for capture in shop.answers if capture["run_no"] == run_no])
         leaves = {visit["id"] for visit in visits if visit["is_leaf"]}
-        staged = staged_rows(leaves, [capture for capture in shop.first_pages if capture["run_no"] == run_no])
+        pages = [capture for capture in shop.first_pages if capture["run_no"] == run_no]
+        yield run_no, visits, leaves, staged_rows(leaves, pages)
+
+
+def scheduled_database_refresh(shop):
+    categories, products, files = dict(shop.categories), dict(shop.products), {}
+    for run_no, visits, _, staged in runs(shop):
+        categories |= {key: row | {"run_no": run_no} for key, row in insertions(categories, named(visits)).items()}
+        products |= insertions(products, as_loaded(staged))
+        listed = grouped(staged, "listing_category_id")
+        files |= {key: {"run_no": run_no, "record_count": len(rows)} for key, rows in listed.items()}
+    products = {key: row | {"parent_id": row["category_id"]} for key, row in products.items()}
+    blank = dict.fromkeys(["name", "parent_id", "price", "run_no", "record_count"])
+    for kind, rows in (("category", categories), ("product", products), ("file", files)):
+        yield from (blank | row | {"kind": kind, "id": key} for key, row in rows.items())
+
+
+def scheduled_refresh(shop):
+    categories, products = set(shop.categories), set(shop.products)
+    for run_no, visits, leaves, staged in runs(shop):
         new_categories, new_products = insertions(categories, named(visits)), insertions(products, as_loaded(staged))
         categories.update(new_categories)
         products.update(new_products)

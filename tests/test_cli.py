@@ -1,6 +1,7 @@
 """The commands, run as a user would chain them."""
 
 import json
+import os
 
 import pytest
 
@@ -20,6 +21,7 @@ from tests.builders import (
     write_data_folder,
 )
 from tests.comparing import values_of
+from tests.stopping import stopped_at
 
 
 @pytest.fixture
@@ -84,6 +86,23 @@ def test_a_watched_folder_is_loaded_file_by_file(run, warehouse, tmp_path):
     assert values_of(rejects, "source_key", "reason") == [("b.json", "refused"), ("c.json", "not_array")]
 
 
+def test_watching_misses_no_file_for_its_name_size_or_age_even_after_a_stop(run, warehouse, tmp_path):
+    def arrive(name, text, date):
+        (tmp_path / "inbox" / name).write_text(text)
+        os.utime(tmp_path / "inbox" / name, (date, date))
+
+    command = "stream-load-products", "--watch", f"{tmp_path}/inbox", "--files-per-batch", "2"
+    (tmp_path / "inbox").mkdir()
+    arrive("13 é.json", "", date=2e9)
+    with stopped_at("/done/"):
+        run(*command)
+    for product_id, name in enumerate(["_12.json", ".14.json", "15.json", ".draft"]):
+        arrive(name, json.dumps([product_record(product_id)]), date=1e9)
+    assert [run(*command)["inserted"] for _ in range(2)] == [3, 0]
+    rejects = stream_rejects(warehouse, "stream_load_products").read()
+    assert values_of(rejects, "source_key", "reason") == [("13 é.json", "bad_json")]
+
+
 def test_a_saved_page_with_links_of_another_form(run, tmp_path):
     (tmp_path / "home.html").write_text('<a href="/browse?shelf=1">')
     assert run("build-taxonomy", "--files", f"{tmp_path}/home.html", "--link-pattern", r"shelf=(\d+)")["visits"] == 3

@@ -1,16 +1,21 @@
 """What the batch jobs write, report and refuse, and how they recover from a stop. Broken input is made up."""
 
 import itertools
+import json
+from pathlib import Path
 
 import pytest
 
 from shelfloom.analytics.fetching import crawl_frontier
+from shelfloom.catalog.children import children_outcomes
 from shelfloom.catalog.crawl import crawl_taxonomy
+from shelfloom.catalog.records import scan_product_files
 from shelfloom.errors import InvalidRecordError, MalformedResponseError, TooDeepError
 from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS
+from shelfloom.sources.database import embedded_database
 from shelfloom.sources.files import read_json_files
 from shelfloom.sources.warehouse import Warehouse
 from tests.builders import category_record, child, file, item, page, product_record, response, stored_product
@@ -48,6 +53,11 @@ def stored(warehouse, schema, *columns):
     return values_of(warehouse.target(schema).read(), *(columns or schema.columns))
 
 
+def on_disk(folder):
+    """Each file's text and when it was written, by its name."""
+    return {path.name: (path.read_text(encoding="utf-8"), path.stat().st_mtime_ns) for path in Path(folder).iterdir()}
+
+
 class TestBuildTaxonomy:
     def test_the_snapshot_is_in_preorder_and_every_loss_is_reported(self, pages, tree, warehouse):
         result = taxonomy.build_taxonomy(pages, tree, warehouse)
@@ -101,14 +111,27 @@ class TestStaging:
         assert skipped == [("11", "empty", '{"data": []}'), ("12", "missing", None)]
         assert values_of(warehouse.rejects("read_snapshot").read(), "source_id", "excerpt") == [(2, "[{")]
 
+    def test_the_folder_is_plain_json_and_other_files_are_not_touched(self, snapshot_files, listings, table, warehouse):
+        staging.stage_products_from_files(snapshot_files, listings, warehouse)
+        before = on_disk(warehouse.staging.path)
+        later = table("listing_responses", response(7, 31, [item(5, "free", name="Đồ"), item(4, "7.5")]))
+        staging.stage_products_from_files(snapshot_files, later, warehouse)
+        after = on_disk(warehouse.staging.path)
+        assert after.keys() == {"11.json", "31.json"} and after["11.json"] == before["11.json"]
+        expected = [product_record(5, "free", name="Đồ", quantity_sold=0), product_record(4, 7.5, quantity_sold=0)]
+        assert json.loads(after["31.json"][0]) == expected and "Đồ" in after["31.json"][0]
+
     def test_restaging_keeps_other_files_as_they_are(self, listings, table, warehouse):
         files = table("product_files", file(11, [product_record(9)]), file(12, "[{cut"))
-        with stopped_at("write=00000002"):
+        with stopped_at("/staged_captures/"):
             staging.restage_product_folder(files, listings, warehouse)
+        before = on_disk(warehouse.staging.path)
         actions = staging.restage_product_folder(files, listings, warehouse).rows
         expected = [(11, "replaced", 1), (12, "kept", None), (31, "created", 3)]
         assert values_of(actions, "listing_category_id", "action", "record_count") == expected
-        assert values_of(warehouse.category_files.read().where("file_name = '12.json'"), "content") == ["[{cut"]
+        after = on_disk(warehouse.staging.path)
+        assert after.keys() == {"11.json", "12.json", "31.json"}
+        assert after["12.json"] == before["12.json"] and after["12.json"][0] == "[{cut"
 
     def test_restaging_after_an_export_still_takes_in_the_starting_files(self, listings, table, warehouse):
         staging.export_listing_files(listings, warehouse)
@@ -177,6 +200,45 @@ class TestFileLoads:
         assert values_of(rejects, "source_id", "reason") == [(1, "refused"), (3, "not_array")]
 
 
+class TestJsonBeyondOneVariant:
+    @pytest.fixture
+    def huge(self, spark, table):
+        """A row of the named table whose text has the opening, 135 members of a megabyte each, and the closing."""
+
+        def build(name, row, opening, member, closing):
+            members = "transform(sequence(1, 135), n -> replace(replace(:member, '-1', n), '~', repeat('x', size)))"
+            text = f"concat(:opening, array_join({members}, ','), :closing)"
+            column = "body" if "body" in row else "content"
+            sized = table(name, row).selectExpr("*", "1048576 + int(rand(1)) AS size")
+            parts = {"opening": opening, "member": member, "closing": closing}
+            return spark.sql(f"SELECT * EXCEPT ({column}, size), {text} AS {column} FROM {{sized}}", parts, sized=sized)
+
+        return build
+
+    def test_an_array_loads_in_full(self, huge, warehouse):
+        files = huge("product_files", file(1, None), "[", json.dumps(product_record(-1, note="~")), ', "1", null]')
+        loaded = loading.load_products(files, warehouse, on_error=OnError.QUARANTINE)
+        assert loaded.counts == {"inserted": 135, "rejects": 0, "quarantined": 2}
+
+    def test_a_cut_array_is_still_corrupt(self, huge):
+        files = huge("product_files", file(1, None), "[", '"~"', ",")
+        assert values_of(scan_product_files(files), "outcome") == ["bad_json"]
+
+    def test_what_cannot_be_split_fails_by_name(self, huge):
+        responses = huge("category_responses", response(1, 1, None), '{"data": [', '"~"', "]}")
+        with pytest.raises(Exception, match="JSON_TOO_LARGE"):
+            children_outcomes(responses).collect()
+
+
+def test_a_shorter_snapshot_empties_the_last_files_of_a_longer_one(pages, tree, warehouse, tmp_path):
+    (tmp_path / "out").mkdir()
+    for name in ("taxonomy-0000000001.json", "notes.json"):
+        (tmp_path / "out" / name).write_text("[1]")
+    taxonomy.export_taxonomy_files(crawl_taxonomy(pages, tree).visits, warehouse, f"{tmp_path}/out")
+    lengths = {name: len(json.loads(text)) for name, (text, _) in on_disk(tmp_path / "out").items()}
+    assert lengths == {"taxonomy-0000000000.json": 12, "taxonomy-0000000001.json": 0, "notes.json": 1}
+
+
 def test_each_unusable_flat_file_is_reported(table, warehouse):
     record = {"catid": 1, "name": None, "image": "", "aasd": 0}
     contents = [[record] * 60, [], [record, 3], [{"catid": 1}], {}, None]
@@ -206,6 +268,7 @@ class TestRefresh:
         quarantines = (warehouse.quarantine(job).read() for job in ("load_visits", "load_staged_products"))
         set_aside = [values_of(rows, "source_id", "pos", "violations") for rows in quarantines]
         assert set_aside == [[(2, 2, "name:null_required")], [(5, 2, "sku:null_required")]]
+        assert on_disk(warehouse.staging.path).keys() == {"11.json", "31.json"}
 
     def test_strict_fails_the_load_that_meets_a_bad_row(self, pages, tree, listings, table, warehouse):
         with pytest.raises(InvalidRecordError, match="name:null_required"):
@@ -225,24 +288,33 @@ class TestRefresh:
         for schema in (DIM_CATEGORY, PRODUCTS):
             assert stored(copy, schema) == stored(warehouse, schema)
 
-    def test_a_schedule_accounts_for_each_run_once_however_often_it_stops(self, table, warehouse):
+    @pytest.fixture(params=["into Parquet", "through files into a database"])
+    def refresh(self, request, warehouse):
+        if request.param == "into Parquet":
+            yield Refresh(warehouse)
+        else:
+            with embedded_database(warehouse.spark) as database:
+                yield Refresh(Warehouse(warehouse.spark, warehouse.root, database), through_files=True)
+
+    def test_a_schedule_accounts_for_each_run_once_however_often_it_stops(self, table, refresh):
         captures = (
             table("shop_pages", page(1, 10)),
             table("category_responses", *(response(n, 10, [child(n, True), child(1, True)], run_no=n) for n in (1, 2))),
             table("listing_responses", *(response(n, n, [item(1), item(10 * n)], run_no=n) for n in (1, 2, 4))),
         )
-        assert Refresh(warehouse).each_run(*captures, last_run=0).counts == {"runs_finished": 0}
+        assert refresh.each_run(*captures, last_run=0).counts == {"runs_finished": 0}
         for write in ("/refresh_runs/", r"/products/write=\d+-append-run-2"):
             with stopped_at(write):
-                Refresh(warehouse).each_run(*captures)
-        resumed, idle = (Refresh(warehouse).each_run(*captures) for _ in range(2))
+                refresh.each_run(*captures)
+        resumed, idle = (refresh.each_run(*captures) for _ in range(2))
         assert (resumed.counts, idle.counts) == ({"runs_finished": 2}, {"runs_finished": 0})
         expected = [(1, 3, 1, 2, 2, 2, 2, 2), (2, 3, 2, 2, 1, 1, 3, 3), (4, 1, 0, 0, 0, 0, 3, 3)]
         assert values_of(idle.rows, *idle.rows.columns) == expected
-        assert stored(warehouse, PRODUCTS, "id") == [1, 10, 20]
+        assert stored(refresh.warehouse, PRODUCTS, "id") == [1, 10, 20]
 
     def test_a_failing_run_leaves_the_earlier_ones_recorded_and_adds_no_products(self, table, warehouse):
-        children = [response(n, 10, [child(n, True), child(20, name=None if n == 2 else "x")], run_no=n) for n in (1, 2, 3)]
+        names = {1: "Shelf", 2: None, 3: "Shelf"}
+        children = [response(n, 10, [child(n, True), child(20, name=name)], run_no=n) for n, name in names.items()]
         captures = (
             table("shop_pages", page(1, 10)),
             table("category_responses", *children, response(4, 20, [child(30)], run_no=3)),

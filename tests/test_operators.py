@@ -132,7 +132,10 @@ class TestTrees:
 
     def test_a_wide_parent_that_is_visited_often_fills_many_tasks(self, spark):
         edges = spark.range(2_500).selectExpr(
-            "if(id < 500, id, -1) AS requested_id", "int(id) AS pos", "if(id < 500, -1, id) AS id", "id >= 500 AS is_leaf"
+            "if(id < 500, id, -1) AS requested_id",
+            "int(id) AS pos",
+            "if(id < 500, -1, id) AS id",
+            "id >= 500 AS is_leaf",
         )
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
             leaves = trees.descend(spark.range(500), materialize(edges), 5).where("is_leaf")
@@ -141,8 +144,8 @@ class TestTrees:
         assert largest_share(written.select(F.col("_metadata.file_name").alias("task")), "task") < 0.25
 
     def test_chain_ends_are_found_without_chains(self, spark):
-        parent = "CASE id WHEN 0 THEN NULL WHEN 100 THEN 149 WHEN 160 THEN -9 WHEN 199 THEN id ELSE id - 1 END AS parent"
-        ends = trees.chain_ends(spark.range(200).selectExpr("id", parent), "id", "parent")
+        parent = "CASE id WHEN 0 THEN NULL WHEN 100 THEN 149 WHEN 160 THEN -9 WHEN 199 THEN id ELSE id - 1 END"
+        ends = trees.chain_ends(spark.range(200).selectExpr("id", f"{parent} AS parent"), "id", "parent")
         expected = ["root"] * 100 + ["cycle"] * 60 + ["orphan"] * 39 + ["cycle"]
         assert values_of(ends, "id", "chain_end") == list(enumerate(expected))
 

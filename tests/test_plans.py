@@ -1,13 +1,20 @@
 """The properties of physical plans that results cannot show, but that decide the cost on large data."""
 
+import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from shelfloom.analytics.changes import price_history
 from shelfloom.catalog.listings import sightings
+from shelfloom.operators import lineage, trees
 from shelfloom.operators.skew import spread
 from shelfloom.queries import all_queries
-from shelfloom.sources.inputs import read_table
+from shelfloom.sources import tables
+from shelfloom.sources.inputs import read_table, stream_table
+from shelfloom.streaming import listings
+from tests.builders import arrow_table, item, response
 from tests.comparing import settings
 
 # The JVM interprets any method with more bytecode than this.
@@ -31,6 +38,20 @@ def plan_of(spark, sample_shop, explain):
         yield lambda name: explain(all_queries()[name](spark, sample_shop.data_dir))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that receives the physical plan of every table that is written."""
+    plans, write = [], lineage.write_measured
+
+    def note_and_write(rows, path, **measures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path, **measures)
+
+    for module in (lineage, tables):
+        monkeypatch.setattr(module, "write_measured", note_and_write)
+    return plans
+
+
 def shuffles(plan):
     """The input columns of each shuffle."""
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
@@ -75,6 +96,36 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == plan.count(") Window\n") > 0
 
 
+def test_price_history_shuffles_its_sightings_in_one_plan_and_then_only_the_ends_of_slices(
+    spark, sample_shop, explain, written_plans
+):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        stitching = explain(price_history(read_table(spark, sample_shop.data_dir, "listing_responses")))
+    (collapsing,) = written_plans
+    assert (collapsing.count("Exchange "), collapsing.count("FileScan")) == (3, 1)
+    assert stitching.count(") Scan parquet") == 2
+    assert "Exchange" not in stitching.partition("BroadcastExchange")[0]
+
+
+def test_a_pass_down_a_small_tree_has_one_join_per_level(spark, written_plans):
+    edges = spark.range(2).selectExpr("id AS requested_id", "0 AS pos", "id + 1 AS id", "false AS is_leaf")
+    trees.descend(spark.range(1), edges, max_level=9)
+    assert [plan.count("Join ") for plan in written_plans] == [trees.STEPS_DOWN]
+
+
+@pytest.mark.parametrize("job", [listings.stream_stage_listings, listings.stream_price_drops])
+def test_a_stream_ranks_only_the_stored_keys_of_its_delivery(spark, warehouse, tmp_path, written_plans, job):
+    (folder := tmp_path / "listing_responses.parquet").mkdir()
+    for number in (1, 2, 3):
+        delivery = arrow_table("listing_responses", [response(number, 11, [item(1, 9 - number)])])
+        pq.write_table(delivery, folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number, number))
+    job(stream_table(spark, str(tmp_path), "listing_responses", files_per_batch=1), warehouse)
+    rankings = [plan for plan in written_plans if "rank(write" in plan and "list_paths" not in plan]
+    assert len(rankings) >= 2 and all("LeftSemi" in plan.rpartition("rank(write")[2] for plan in rankings)
+    assert all("GreaterThanOrEqual(response_id" in plan for plan in written_plans if "LeftAnti" in plan)
+
+
 def test_only_small_inputs_are_spread(spark, sample_shop):
     responses = read_table(spark, sample_shop.data_dir, "listing_responses")
     assert spread(responses) is not responses

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS
-from shelfloom.sources import tables
+from shelfloom.sources import files, tables
 from shelfloom.sources.database import Database, DatabaseTable, embedded_database
 from shelfloom.sources.files import read_json_files, read_saved_pages, write_files
 from tests.builders import stored_product
@@ -102,10 +103,33 @@ class TestFiles:
         for name, text in (written | {"old/5.json": "[5]"}).items():
             (folder / name).write_text(text, encoding="utf-8")
         (tmp_path / "latin.json").write_bytes(b'["\xe9"]')
-        files = read_json_files(spark, str(folder), str(tmp_path / "latin.json"))
+        found = read_json_files(spark, str(folder), str(tmp_path / "latin.json"))
         expected = [(file_id, 1, *entry) for file_id, entry in enumerate(written.items(), start=1)]
         expected.append((6, 2, "latin.json", None))
-        assert values_of(files, "file_id", "batch_id", "file_name", "content") == expected
+        assert values_of(found, "file_id", "batch_id", "file_name", "content") == expected
+
+    def test_a_subfolder_that_looks_like_a_partition_is_not_read(self, spark, tmp_path):
+        (tmp_path / "day=1").mkdir()
+        for name in ("1.json", "day=1/1.json", "day=1/2.json"):
+            (tmp_path / name).write_text(name)
+        assert values_of(read_json_files(spark, str(tmp_path)), "file_name", "content") == [("1.json", "1.json")]
+
+    def test_a_task_that_fails_while_writing_leaves_the_older_file(self, spark, tmp_path, monkeypatch):
+        class FullDisk:
+            def from_uri(self, uri):
+                self.real, root = FileSystem.from_uri(uri)
+                self.create_dir, self.delete_file = self.real.create_dir, self.real.delete_file
+                return self, root
+
+            def open_output_stream(self, path):
+                self.real.open_output_stream(path).close()
+                raise OSError("no space left")
+
+        (tmp_path / "1.json").write_text("[1]")
+        monkeypatch.setattr(files, "FileSystem", FullDisk())
+        with pytest.raises(Exception, match="no space left"):
+            write_files(spark.sql("SELECT '1.json' AS file_name, '[2]' AS content"), str(tmp_path))
+        assert contents(tmp_path) == {tmp_path / "1.json": b"[1]"}
 
     def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(self, spark, tmp_path):
         assert read_json_files(spark, str(tmp_path)).isEmpty()
@@ -117,8 +141,8 @@ class TestFiles:
         assert values_of(read_saved_pages(spark, str(tmp_path)), "html") == ['caf\ufffd <a href="/c1">']
 
     def test_written_files_replace_their_namesakes_only(self, spark, tmp_path):
-        def write(*files):
-            write_files(spark.createDataFrame(files, "file_name string, content string"), str(tmp_path / "out dir"))
+        def write(*named):
+            write_files(spark.createDataFrame(named, "file_name string, content string"), str(tmp_path / "out dir"))
 
         write(("1.json", "a long first version"), ("2.json", "🎁"))
         write(("1.json", "Đồ"))
@@ -156,6 +180,20 @@ class TestDatabase:
         products.append(table("products", *map(stored_product, range(5))))
         assert values_of(products.read(), "id") == list(range(5))
 
+    def test_a_failed_append_adds_no_row_and_leaves_no_table_behind(self, products, table):
+        products.create_if_absent()
+        one_is_bad = table("products", *map(stored_product, range(40)), stored_product(40, sku=None))
+        with pytest.raises(Py4JJavaError):
+            products.append(one_is_bad.repartition(4))
+        assert products.read().isEmpty()
+        names = products.database.spark.read.jdbc(products.database.url, "sys.systables").where("tabletype = 'T'")
+        assert values_of(names, "tablename") == ["PRODUCTS"]
+
+    def test_filling_a_table_survives_rows_that_a_lost_task_had_committed(self, products, table):
+        products.create_if_absent(table("products", stored_product(2)))
+        products._fill(table("products", *map(stored_product, range(5))))
+        assert values_of(products.read(), "id") == list(range(5))
+
     def test_the_database_enforces_required_columns(self, products, table):
         products.create_if_absent()
         with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):

@@ -1,6 +1,7 @@
 """Each stream gets the odd shop in pieces, with a stop and a redelivery, and must end with the right tables."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +22,8 @@ def follow(spark, tmp_path):
     """Runs a job over the given rows of each table, and returns its last result.
 
     The job takes the first third. It stops just after a write for the second third, before Spark has
-    recorded that batch. It then takes that batch again, the last third, and the first third once more.
+    recorded that batch. It then takes that batch again, the last third, and the first third once more. Each
+    run's deliveries are dated 60 days before those of the run before, as copies that keep their date may be.
     """
 
     def run(job, stop_after, **rows):
@@ -30,7 +32,8 @@ def follow(spark, tmp_path):
                 path = tmp_path / f"{name}.parquet" / f"{delivery}.parquet"
                 path.parent.mkdir(exist_ok=True)
                 pq.write_table(arrow_table(name, table[len(table) * third // 3 : len(table) * (third + 1) // 3]), path)
-                os.utime(path, (delivery, delivery))
+                date = time.time() - min(delivery, 3) * 60 * 86_400 + delivery
+                os.utime(path, (date, date))
 
         def run_job():
             return job(*(stream_table(spark, str(tmp_path), name, files_per_batch=1) for name in rows))
@@ -73,7 +76,7 @@ def test_taxonomy_files(spark, odd_shop, warehouse, follow):
 def test_staging(odd_shop, warehouse, follow):
     staged = follow(
         lambda responses: listings.stream_stage_listings(responses, warehouse),
-        stop_after="^/staged_products/",
+        stop_after="^/staged_captures/",
         listing_responses=odd_shop.table("listing_responses"),
     )
     columns = ["listing_category_id", "pos", "response_id", *PRODUCT_RECORD]
