@@ -40,6 +40,12 @@ def document_key() -> Column:
     return F.struct(place.alias("id"), F.xxhash64(text_or_empty()).alias("version"))
 
 
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash `lot`. All but about twice as many are dropped where they are read."""
+    likely = rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < 2 * size + 64)
+    return likely.orderBy(lot).limit(size)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each step once it has written its table.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Pieces, matrix
 from shelfloom.llm.binary_codes import CodeBook, first_shared_table, unit_length
-from shelfloom.llm.corpus import freeing_shuffles
+from shelfloom.llm.corpus import bounded_sample, freeing_shuffles
 from shelfloom.llm.linking import LINK_SUMMARY, Tile, with_classes, with_tiles
 from shelfloom.operators.lineage import materialize, materialize_measured
 from shelfloom.operators.skew import lookup
@@ -49,7 +49,7 @@ def embedding_classes(
         )
         summaries = vectors.sparkSession.createDataFrame([], LINK_SUMMARY)
         if count := measured["count"]:
-            book = CodeBook.fit(_sample(items, count, sample_size), count, threshold, recall, seed)
+            book = CodeBook.fit(_sample(items, sample_size), count, threshold, recall, seed)
             candidates = _retrieve(items, book).join(items.select("node", "copies", "embedding"), "node")
             summaries = candidates.groupBy("tile").applyInArrow(
                 lambda rows: _rerank(Tile.of(rows), book, threshold), LINK_SUMMARY
@@ -66,10 +66,9 @@ def _digest(vector: Column) -> Column:
     return F.when(finite & ((lowest != 0) | (highest != 0)), halves)
 
 
-def _sample(items: DataFrame, count: int, size: int) -> np.ndarray:
+def _sample(items: DataFrame, size: int) -> np.ndarray:
     """The directions of at most `size` items, chosen by their digests, in their commonest length."""
-    likely = items.where(F.pmod("digest.low", F.lit(count)) < 2 * size + 64)
-    lists = likely.orderBy("digest.high").limit(size).select("embedding").toArrow()["embedding"].combine_chunks()
+    lists = bounded_sample(items, F.col("digest.low"), size).select("embedding").toArrow()[0].combine_chunks()
     return _directions(lists, pc.mode(pc.list_value_length(lists))[0]["mode"].as_py())
 
 

@@ -57,7 +57,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     in id, source and size, null ids included, each count and share one decision. Other columns are ignored.
     """
     rows = materialize(docs.select(_unit().alias("unit")))
-    return lookup(rows, _draw(rows, mix), ["unit"], "inner", salt_by=["unit"]).selectExpr(
+    return rows.join(_draw(rows, mix), "unit").selectExpr(
         "unit.doc_id", "unit.size", "source_size", "target", "copies * unit.size AS taken", "copies", "unit.source"
     )
 

@@ -12,7 +12,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.corpus import text_or_empty
+from shelfloom.llm.corpus import bounded_sample, document_key, text_or_empty
 from shelfloom.llm.pii_features import CLUE, WORD_CLASSES
 from shelfloom.llm.pii_patterns import Span
 
@@ -57,11 +57,11 @@ EXCERPT_CHARS = 80
 
 def sample_surroundings(docs: DataFrame, size: int) -> list[str]:
     """Short excerpts from at most `size` documents, less those that may hold personal data themselves."""
-    text = text_or_empty()
-    lot = F.xxhash64(text)
+    text, lot = text_or_empty(), F.xxhash64(document_key())
     start = F.pmod(lot, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
     excerpts = docs.select(lot.alias("lot"), F.substring(text, start.cast("int"), F.lit(EXCERPT_CHARS)))
-    whole_words = (" ".join(excerpt.split()[1:-1]) for _, excerpt in excerpts.orderBy("lot").take(size))
+    sampled = bounded_sample(excerpts, F.col("lot"), size).collect()
+    whole_words = (" ".join(excerpt.split()[1:-1]) for _, excerpt in sampled)
     return [excerpt for excerpt in dict.fromkeys(whole_words) if not CLUE.search(excerpt)]
 
 
