@@ -1,6 +1,6 @@
 from tests.brute_force.files import accepted_records, array_length, insertions, valid_records
 from tests.brute_force.shop import as_loaded, ok
-from tests.brute_force.values import CATEGORY_TYPES, PRODUCT_TYPES, by, first, last, lenient
+from tests.brute_force.values import CATEGORY_TYPES, PRODUCT_TYPES, by, first, grouped, last, lenient
 
 SNAPSHOT_FIELDS = ("id", "name", "parent_id", "level", "is_leaf", "url_path")
 
