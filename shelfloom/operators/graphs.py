@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.operators.lineage import materialize, materialize_measured
+from shelfloom.operators.lineage import materialize, materialize_measured, release
 from shelfloom.operators.skew import lookup
 
 # Trimming is only a shortcut. Whatever it leaves after this many passes is resolved by labels.
@@ -131,6 +131,8 @@ def _lowest_reachable(arcs: DataFrame) -> DataFrame:
 def _settle(labels: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Improve the labels until no row has `changed`, writing each pass down."""
     while True:
-        labels, measured = materialize_measured(improve(labels), changed=F.count_if("changed"))
+        before = labels
+        labels, measured = materialize_measured(improve(before), changed=F.count_if("changed"))
+        release(before)
         if not measured["changed"]:
             return labels

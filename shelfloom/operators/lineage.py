@@ -6,23 +6,46 @@ their columns, and Spark plans the next join from their real size instead of an
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _OWN_FOLDER_NAME = f"shelfloom-{uuid.uuid4().hex}"
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_MATERIALIZED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that `spark.checkpoint.dir` names."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCOPE_FOLDER.get() or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its scratch paths. DataFrames that read it stop working."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_own_folder(spark))
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _remove_own(spark, _own_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths into a new folder, and remove that when the block ends."""
+    folder = scratch_path(spark, "scope")
+    token = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(token)
+        _remove_own(spark, folder)
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the table behind a result of `materialize` that is no longer read. Other DataFrames are left alone."""
+    if path := _MATERIALIZED_AT.pop(rows, None):
+        _remove_own(rows.sparkSession, path)
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -36,7 +59,10 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[Data
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with aggregates for free: a loop learns whether to go on without a second job."""
-    return write_measured(rows, scratch_path(rows.sparkSession, "step"), **measures)
+    path = scratch_path(rows.sparkSession, "step")
+    written, measured = write_measured(rows, path, **measures)
+    _MATERIALIZED_AT[written] = path
+    return written, measured
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,6 +80,11 @@ def with_column_once(rows: DataFrame, name: str, expression: Column | str) -> Da
     return computed.selectExpr("* EXCEPT (_once)", f"explode(array(_once)) AS {name}")
 
 
+def _remove_own(spark: SparkSession, scratch: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

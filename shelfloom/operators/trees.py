@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.errors import TooDeepError
-from shelfloom.operators.lineage import materialize, materialize_measured
+from shelfloom.operators.lineage import materialize, materialize_measured, release
 from shelfloom.operators.skew import ROWS_PER_SHARD, fits_broadcast, lookup, shuffle_partitions, tiled_join
 
 # Steps per pass over a broadcast table.
@@ -107,13 +107,14 @@ def chain_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     ends = nodes.selectExpr(key, f"{parent} AS next_node", f"if({parent} IS NULL, 'root', NULL) AS chain_end")
     open_before = None
     while True:
-        known = ends.selectExpr(f"{key} AS next_node", "struct(next_node, chain_end) AS above")
+        before, known = ends, ends.selectExpr(f"{key} AS next_node", "struct(next_node, chain_end) AS above")
         ends, measured = materialize_measured(
             lookup(ends, known, ["next_node"], "left", salt_by=[key]).selectExpr(
                 key, "above.next_node", "coalesce(chain_end, if(above IS NULL, 'orphan', above.chain_end)) AS chain_end"
             ),
             open=F.expr("count_if(chain_end IS NULL)"),
         )
+        release(before)
         if measured["open"] in (0, open_before):
             return ends.selectExpr(key, "coalesce(chain_end, 'cycle') AS chain_end")
         open_before = measured["open"]
@@ -144,10 +145,11 @@ def ascend(nodes: DataFrame, key: str, parent: str, label: str | None = None) ->
     )
     while True:
         known = chains.select(F.col(key).alias("next_node"), F.struct(*chains.columns[1:]).alias("above"))
-        small = fits_broadcast(known)
+        before, small = chains, fits_broadcast(known)
         for _ in range(STEPS_UP if small else 1):
             chains = _extend(chains, known, key, small)
         chains, measured = materialize_measured(chains, open=F.expr("count_if(chain_end IS NULL)"))
+        release(before)
         if not measured["open"]:
             return chains.drop("next_node")
 

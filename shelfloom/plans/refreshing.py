@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfloom.catalog.crawl import MAX_LEVEL, Crawl, Listings, crawl_from_roots, crawl_taxonomy, fetch_listings
 from shelfloom.catalog.links import root_ids
 from shelfloom.functions.text import CATEGORY_LINK
-from shelfloom.operators.lineage import materialize
+from shelfloom.operators.lineage import materialize, scratch_scope
 from shelfloom.plans.loading import CATEGORY_LOAD, OnError, load_staged_products, load_visits
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
@@ -86,7 +86,8 @@ class Refresh:
         roots = materialize(root_ids(pages, self.link_pattern)) if runs else None
         for run in runs:
             children, listings = (rows.where(f"run_no = {run}") for rows in (category_responses, listing_responses))
-            account = started._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
+            with scratch_scope(spark):
+                account = started._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
             finished.append(spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in account), account))
         return finish("scheduled_refresh", finished.read(), runs_finished=len(runs))
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfloom.operators.lineage import scratch_scope
 from shelfloom.plans.results import JobResult, finish
 from shelfloom.schemas import REJECTS
 from shelfloom.sources.tables import KeyedTable
@@ -15,8 +16,13 @@ def drain(
 ) -> int:
     """Call `apply` with each micro-batch that the job has not yet done, and its number. Returns the results' sum."""
     counts = []
+
+    def take(batch: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            counts.append(apply(batch, number))
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: counts.append(apply(batch, number)))
+        stream.writeStream.foreachBatch(take)
         .outputMode(mode)
         .option("checkpointLocation", warehouse.stream_checkpoint(job))
         .trigger(availableNow=True)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.operators.lineage import materialize_measured
+from shelfloom.operators.lineage import materialize_measured, scratch_scope
 from shelfloom.operators.ordered import number_rows
 from shelfloom.sources.files import LISTED_FILES, list_files, with_content
 from shelfloom.sources.tables import Table
@@ -37,7 +37,8 @@ class WatchedFolder:
         pending = arrivals.read().where(F.col("batch_id") > _greatest(done, "batch_id"))
         total = 0
         for number, count in sorted(pending.groupBy("batch_id").count().collect()):
-            total += apply(with_content(pending.where(F.col("batch_id") == number), count), number)
+            with scratch_scope(warehouse.spark):
+                total += apply(with_content(pending.where(F.col("batch_id") == number), count), number)
             done.overwrite(warehouse.spark.sql(f"SELECT {number} AS batch_id"))
         return total
 

@@ -15,6 +15,7 @@ from shelfloom.operators.lineage import materialize, materialize_measured, relea
 from shelfloom.operators.ordered import SLICE, SlicedWindow, max_before, running, sum_before, total
 from shelfloom.operators.similarity import similar_pairs
 from shelfloom.operators.skew import estimated_bytes, fits_broadcast, lookup, tiled_join
+from shelfloom.session import concurrently
 from tests.brute_force.categories import reachable
 from tests.brute_force.values import grouped
 from tests.comparing import assert_same_rows, rows_of, settings, values_of
@@ -66,6 +67,20 @@ def test_releasing_scratch_space_removes_only_what_this_process_wrote(spark, mon
     assert of_another_process.count() == 3
 
 
+def test_a_scope_and_a_release_remove_only_their_own_scratch_tables(spark, tmp_path):
+    def on_disk(*frames):
+        return [Path(frame.inputFiles()[0].removeprefix("file://")).exists() for frame in frames]
+
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    stored, _ = lineage.write_measured(spark.range(3), str(tmp_path / "stored"))
+    with lineage.scratch_scope(spark):
+        (scoped,) = concurrently(spark, lambda: materialize(kept))
+        assert on_disk(scoped) == [True]
+    for frame in (released, stored, kept.select("id")):
+        lineage.release(frame)
+    assert on_disk(kept, stored, released, scoped) == [True, True, False, False]
+
+
 @pytest.mark.parametrize("nesting", ["{}", "array(named_struct('inner', map(1, {})))"])
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, nesting):
     breadcrumb = nesting.format("repeat('Home > Toys > ', 1000)")
