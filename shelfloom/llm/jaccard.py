@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, search: ChosenPath = D
     """One row of each class of `jaccard_classes`, the one that it keeps, with all of its own columns."""
     leaders = _classes(docs, width, search).where("member = leader").select("member.doc")
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).join(leaders, "doc", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.to_json("row"))))
+    repeat = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 

@@ -63,8 +63,7 @@ def judge_documents(docs: DataFrame, origin: str = "source", rules: QualityRules
     origin is judged by its own text alone. A value exactly on a limit passes. Repeated rows each count and
     are each returned, null ids stay null, and other columns are ignored.
     """
-    judged = _judge(docs, F.col("doc_id"), origin, rules)
-    return judged.withColumnRenamed("carried", "doc_id")
+    return _judge(docs, F.struct("doc_id"), origin, rules).selectExpr("carried.doc_id", "* EXCEPT (carried)")
 
 
 def keep_good_documents(docs: DataFrame, origin: str = "source", rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -117,7 +116,7 @@ def _judge(docs: DataFrame, carried: Column, origin: str, rules: QualityRules) -
     failed = F.size("failed_rules") > 0
     counts = [F.count("*").alias("host_docs"), F.count_if(failed).alias("host_failures")]
     hosts = materialize(measured.where("host IS NOT NULL").groupBy("host").agg(*counts))
-    judged = lookup(measured, host_verdicts(hosts, rules), ["host"], "left", salt_by=["carried"])
+    judged = lookup(measured, host_verdicts(hosts, rules), ["host"], "left", salt_by=["carried.doc_id", "word_chars"])
     rejected = F.coalesce("host_rejected", F.lit(False))
     return judged.select(
         *"carried n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split(),
