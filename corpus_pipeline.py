@@ -15,7 +15,7 @@ from shelfloom.llm.mixing import mix_sources
 from shelfloom.llm.pii import bootstrap_pii_model, redacted
 from shelfloom.llm.quality import keep_good_documents
 from shelfloom.llm.queries import TRAINING_MIX, with_token_digests
-from shelfloom.operators.lineage import materialize
+from shelfloom.operators.lineage import materialize, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
     with freeing_shuffles(spark):
         for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+            before, docs = docs, materialize(stage(spark, docs, sf_dir))
+            release(before)
     return docs
