@@ -4,7 +4,8 @@ Each set is stood in for by a fixed number of MinHash `tokens`. A run starts wit
 bucket samples a few token places, on average 1 / threshold, and splits on the token at each: sets that
 share it stay together. Splitting stops at a small bucket, where all pairs are tried, and at a dense one,
 whose sets are alike on average and are all taken as candidates of each other. A similar pair survives a run
-with a chance that follows from the depth reached, and runs are added until the recall meets its target.
+with a chance that follows from the depth reached. The first runs meet the recall target for every pair of
+which one set stays shallow. Runs are added over the other sets, until it is met for these too.
 
 Spark splits the buckets that are too large for a task. Tasks go on from there, many buckets at a time.
 """
@@ -12,6 +13,7 @@ Spark splits the buckets that are too large for a task. Tasks go on from there,
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,15 @@ TOKENS = 128
 SMALL_BUCKET = 64
 TASK_BUCKET = 2_048
 # A task takes buckets in batches of about this many sets.
-BATCH_SETS = 8_192
+BATCH_SETS = 2_048
 # The first runs are planned for this depth. Deeper splits call for more.
 EXPECTED_DEPTH = 8
 # How many standard deviations a pair's share of equal tokens may fall short of the threshold.
 TOKEN_SLACK = 4.0
 
+# A set, one that it is connected to, and the depth that it reached. It needs its tokens only if that was too deep.
+_OUTCOME = "node bigint, partner bigint, depth bigint, lot bigint, tokens array<int>"
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -67,45 +72,39 @@ class ChosenPath:
 def candidate_links(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """Links (`src`, `dst`) that connect every candidate pair, among rows of `node`, `digest` and `tokens`."""
     sets = sets.select("node", F.xxhash64("digest").alias("lot"), "tokens")
-    links, done, depth = [], 0, EXPECTED_DEPTH
+    outcomes, done, depth = [], 0, EXPECTED_DEPTH
     while done < (needed := search.runs_needed(depth)):
-        found, reached = _follow_paths(sets, range(done, needed), search)
-        links, done, depth = links + found, needed, max(depth, reached)
-    return reduce(DataFrame.union, links).where("src != dst").distinct()
-
-
-def _follow_paths(sets: DataFrame, runs: range, search: ChosenPath) -> tuple[list[DataFrame], int]:
-    """The links of several runs, and the greatest depth at which they had a bucket."""
-    roots = sets.withColumn("run", F.explode(F.lit(list(runs))))
-    splitting = roots.withColumn("path", F.xxhash64("run", F.lit(search.seed)))
-    links, handed, handed_sets, depth = [], [], 0, 0
-    while True:
-        depth += 1
-        members = _split(splitting, search)
-        sizes = materialize(members.groupBy("path").count().where("count > 1"))
-        large = F.col("count") > TASK_BUCKET
+        found, measured = materialize_measured(
+            _follow_paths(sets, range(done, needed), depth, search), depth=F.max("depth")
+        )
+        sets = found.where(F.col("depth") > depth).select(*sets.columns).distinct()
+        outcomes, done, depth = [*outcomes, found], needed, max(depth, measured["depth"] or 0)
+    links = reduce(DataFrame.union, outcomes).where("node != partner")
+    return links.selectExpr("node AS src", "partner AS dst").distinct()
+
+
+def _follow_paths(sets: DataFrame, runs: range, planned_depth: int, search: ChosenPath) -> DataFrame:
+    """The outcomes of several runs."""
+    roots = sets.withColumn("path", F.explode(F.array(*(F.xxhash64(F.lit(run), F.lit(search.seed)) for run in runs))))
+    # Most sets are alone after the first split, so tokens are fetched only for those that are not.
+    members = _with_sizes(_split(roots, search).select("node", "path")).join(sets.hint("merge"), "node")
+    settled, handed, handed_sets, large = [], [], 0, F.col("count") > TASK_BUCKET
+    for depth in count(1):
         members, measured = materialize_measured(
-            lookup(members, sizes, ["path"], "inner", salt_by=["node"]),
-            large=F.count_if(large),
-            small=F.count_if(~large),
+            members.withColumn("depth", F.lit(depth)), large=F.count_if(large), small=F.count_if(~large)
         )
-        handed.append(members.where(~large).select("node", "path", F.lit(depth).alias("depth")))
+        handed.append(members.where(~large))
         handed_sets += measured["small"]
         if not measured["large"]:
             break
-        members, measured = materialize_measured(
-            _with_density(members.where(large).join(sets, "node"), search), sparse=F.count_if(~F.col("dense"))
-        )
-        links.append(members.where("dense").selectExpr("node AS src", "pivot AS dst"))
-        if not measured["sparse"]:
-            break
-        splitting = members.where("NOT dense").join(sets, "node")
+        members = _with_density(members.where(large), search)
+        outcome = "node", "if(dense, pivot, node)", "depth + int(NOT dense)", "lot", "tokens"
+        settled.append(members.where(f"dense OR depth >= {planned_depth}").selectExpr(*outcome))
+        members = _with_sizes(_split(members.where("NOT dense"), search))
 
-    batch = F.pmod("path", F.lit(handed_sets // BATCH_SETS + 1)).alias("batch")
-    batches = reduce(DataFrame.union, handed).join(sets, "node").groupBy(batch)
-    found = batches.applyInArrow(lambda rows: _search_buckets(rows, search), "src bigint, dst bigint, depth bigint")
-    found, measured = materialize_measured(found, depth=F.max("depth"))
-    return [*links, found.select("src", "dst")], max(depth, measured["depth"] or 0)
+    batches = reduce(DataFrame.unionByName, handed).groupBy(F.pmod("path", F.lit(handed_sets // BATCH_SETS + 1)))
+    searched = batches.applyInArrow(lambda rows: _search_buckets(rows, planned_depth, search), _OUTCOME)
+    return reduce(DataFrame.union, settled, searched)
 
 
 def _split(members: DataFrame, search: ChosenPath) -> DataFrame:
@@ -115,33 +114,43 @@ def _split(members: DataFrame, search: ChosenPath) -> DataFrame:
         return F.pmod(F.xxhash64("path", *salt), F.lit(choices)).cast("int")
 
     places = F.floor(1 / search.threshold + drawn(2**30) / 2**30)
-    sampled = members.select("node", "path", "tokens", F.explode(F.sequence(F.lit(1), places)).alias("draw"))
-    return sampled.select("node", F.xxhash64("path", "draw", F.get("tokens", drawn(TOKENS, "draw"))).alias("path"))
+    sampled = members.withColumn("draw", F.explode(F.sequence(F.lit(1), places)))
+    path = F.xxhash64("path", "draw", F.get("tokens", drawn(TOKENS, "draw")))
+    return sampled.select("node", path.alias("path"), "lot", "tokens")
 
 
-def _with_density(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """Give each bucket a random `pivot`. It is `dense` if its average set is a candidate of the pivot."""
-    pivots = members.groupBy("path").agg(F.expr("min_by((node, tokens), lot) AS pivot"))
-    shared = "size(filter(zip_with(tokens, pivot.tokens, (own, other) -> own = other), equal -> equal)) AS shared"
-    compared = lookup(members, materialize(pivots), ["path"], "inner", salt_by=["node"])
-    compared = materialize(compared.selectExpr("path", "node", "pivot.node AS pivot", shared))
-    density = compared.groupBy("path").agg((F.avg("shared") >= search.least_shared).alias("dense"))
-    return lookup(compared, density, ["path"], "inner", salt_by=["node"])
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """The members that are not alone, with the `count` of their bucket."""
+    sizes = materialize(members.groupBy("path").count().where("count > 1"))
+    return lookup(members, sizes, ["path"], "inner", salt_by=["node"])
 
 
-def _search_buckets(rows: pa.Table, search: ChosenPath) -> pa.Table:
-    """Follow some buckets to their ends. Returns each set with one that it is connected to, or with itsearch."""
+def _with_density(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """Give each bucket a random `pivot`. It is `dense` if its average set is a candidate of the pivot."""
+    pivots = materialize(members.groupBy("path").agg(F.expr("min_by((node, tokens), lot) AS pivot")))
+    shared = F.expr("size(filter(zip_with(tokens, pivot.tokens, (own, other) -> own = other), equal -> equal))")
+    density = (
+        lookup(members, pivots, ["path"], "inner", salt_by=["node"])
+        .groupBy("path", F.col("pivot.node").alias("pivot"))
+        .agg((F.avg(shared) >= search.least_shared).alias("dense"))
+    )
+    return lookup(members, materialize(density), ["path"], "inner", salt_by=["node"])
+
+
+def _search_buckets(rows: pa.Table, planned_depth: int, search: ChosenPath) -> pa.Table:
+    """Follow some buckets to their ends, and return the outcome of each set in them."""
     rows = rows.sort_by("lot")
     nodes, firsts, members = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
     tokens = matrix(rows["tokens"].take(firsts))
     paths, depths = rows["path"].to_numpy().view(np.uint64), rows["depth"].to_numpy()
-    links, deepest = [], 0
+    links, deepest = [], np.zeros(len(nodes), np.int64)
 
     def shared(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return np.count_nonzero(tokens[first] == tokens[second], axis=1)
 
     while len(members):
-        order, deepest = np.argsort(paths, kind="stable"), max(deepest, int(depths.max()))
+        np.maximum.at(deepest, members, depths)
+        order = np.argsort(paths, kind="stable")
         members, paths, depths = members[order], paths[order], depths[order]
         starts, sizes = runs_of(paths)
         ends, pivots = np.repeat(starts + sizes, sizes), np.repeat(members[starts], sizes)
@@ -164,4 +173,5 @@ def _search_buckets(rows: pa.Table, search: ChosenPath) -> pa.Table:
         paths = scrambled(draws + tokens[members, draws % TOKENS].astype(np.uint64))
 
     roots = lowest_connected(len(nodes), *np.concatenate(links, axis=1))
-    return pa.table({"src": nodes, "dst": nodes[roots], "depth": np.full(len(nodes), deepest)})
+    onward = rows.select(["lot", "tokens"]).take(pa.array(firsts, mask=deepest <= planned_depth))
+    return pa.table([nodes, nodes[roots], deepest, *onward.columns], ["node", "partner", "depth", "lot", "tokens"])

@@ -16,7 +16,7 @@ from shelfloom.llm.chosen_path import TOKENS, ChosenPath, candidate_links
 from shelfloom.llm.corpus import document_key, freeing_shuffles, text_or_empty
 from shelfloom.llm.linking import LINK_SUMMARY, Tile, with_classes, with_tiles
 from shelfloom.operators.graphs import connected_components
-from shelfloom.operators.lineage import materialize
+from shelfloom.operators.lineage import materialize, scratch_path, scratch_scope, write_measured
 from shelfloom.operators.skew import lookup
 
 DEFAULT_SEARCH = ChosenPath(threshold=0.8, recall=0.999)
@@ -74,16 +74,24 @@ def _classes(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
         sets = copies.agg(F.min("member").alias("member"), F.count("*").alias("copies"))
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        clusters = connected_components(candidate_links(sets, search)).toDF("node", "cluster")
-        clustered = materialize(sets.drop("digest", "tokens").join(clusters, "node"))
-        blocks = F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("grams") / BLOCK_GRAMS)))
-        sizes = clustered.groupBy("cluster").agg(blocks.alias("blocks"))
-        clustered = lookup(clustered, sizes, ["cluster"], "inner", salt_by=["node"]).join(texts, "member").distinct()
+        # Spark would broadcast the clustered sets if their files look small, whatever they unfold to.
+        clustered = _clustered(sets, search).hint("merge").join(texts, "member").distinct()
         tiles = with_tiles(clustered, "cluster", F.col("blocks")).select("tile", "side", "node", "copies", "text")
         summaries = tiles.groupBy("tile").applyInArrow(lambda rows: _compare(rows, width, search), LINK_SUMMARY)
         return with_classes(rows.select("member", "digest"), sets, summaries, "member")
 
 
+def _clustered(sets: DataFrame, search: ChosenPath) -> DataFrame:
+    """The sets that have candidates, with their `cluster` and its number of `blocks`."""
+    path = scratch_path(sets.sparkSession, "clusters")
+    with scratch_scope(sets.sparkSession):
+        clusters = connected_components(candidate_links(sets, search)).toDF("node", "cluster")
+        clustered, _ = write_measured(sets.drop("digest", "tokens").join(clusters, "node"), path)
+    blocks = F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("grams") / BLOCK_GRAMS)))
+    sizes = clustered.groupBy("cluster").agg(blocks.alias("blocks"))
+    return lookup(clustered, sizes, ["cluster"], "inner", salt_by=["node"])
+
+
 def _sketch(texts: pa.Array, width: int) -> pa.Array:
     """Each text's set as a `digest`, its number of `grams`, and the low halves of its MinHash values."""
     multipliers = scrambled(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
