@@ -6,6 +6,8 @@ vector, and the exact cosine decides. A pair belongs to the first table in which
 is counted once without ever becoming a row.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfloom.llm.arrays import Pieces, matrix
 from shelfloom.llm.binary_codes import CodeBook, first_shared_table, unit_length
 from shelfloom.llm.corpus import bounded_sample, freeing_shuffles
-from shelfloom.llm.linking import LINK_SUMMARY, Tile, with_classes, with_tiles
+from shelfloom.llm.linking import CORE_MARGIN, LINK_SUMMARY, Tile, core_links, with_classes, with_tiles
 from shelfloom.operators.lineage import materialize, materialize_measured
 from shelfloom.operators.skew import lookup
 
@@ -50,10 +52,7 @@ def embedding_classes(
         summaries = vectors.sparkSession.createDataFrame([], LINK_SUMMARY)
         if count := measured["count"]:
             book = CodeBook.fit(_sample(items, sample_size), count, threshold, recall, seed)
-            candidates = _retrieve(items, book).join(items.select("node", "copies", "embedding"), "node")
-            summaries = candidates.groupBy("tile").applyInArrow(
-                lambda rows: _rerank(Tile.of(rows), book, threshold), LINK_SUMMARY
-            )
+            summaries = _links(items, book, threshold)
         classes = with_classes(materialize(rows.drop("embedding")), items, summaries, "vec_id")
     return classes.selectExpr("vec_id", "n_links", "bigint(leader) AS component_id", "vec_id <=> leader AS kept")
 
@@ -72,39 +71,89 @@ def _sample(items: DataFrame, size: int) -> np.ndarray:
     return _directions(lists, pc.mode(pc.list_value_length(lists))[0]["mode"].as_py())
 
 
-def _retrieve(items: DataFrame, book: CodeBook) -> DataFrame:
-    """The rows (`tile`, `side`, `node`, `code`) of all tables that have a candidate in their tile."""
+def _links(items: DataFrame, book: CodeBook, threshold: float) -> DataFrame:
+    """The LINK_SUMMARY of all items."""
+    codes = _encode(items, book)
+    cores = _cores(_table_entries(codes, book), items, threshold)
+    entries = _table_entries(codes.join(cores.select("node", "core"), "node", "left"), book)
+    main_core = "max(if(core IS NULL, NULL, (count, core))) AS main"
+    sizes = materialize(
+        entries.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("count"), F.expr(main_core))
+        .where("count > 1")
+    )
+    shared = lookup(entries, sizes, ["bucket"], "inner", salt_by=["node"]).selectExpr(
+        "*",
+        "coalesce(core = main.core, false) AS in_core",
+        f"ceil((count - zeroifnull(main.count)) / {BLOCK_VECTORS}) AS blocks",
+        f"ceil(zeroifnull(main.count) / {BLOCK_VECTORS}) AS core_blocks",
+    )
+
+    def with_candidates(rows: pa.Table) -> pa.Table:
+        return rows.take(np.union1d(*_candidates(Tile.of(rows), book)))
+
+    def rerank(rows: pa.Table) -> pa.Table:
+        return _rerank(Tile.of(rows), book, threshold)
+
+    tiles = with_tiles(shared, "bucket").selectExpr("tile", "side", "node", "code", "coalesce(core, ~node) AS core")
+    candidates = tiles.groupBy("tile").applyInArrow(with_candidates, tiles.schema)
+    with_vectors = candidates.join(items.select("node", "copies", "embedding").hint("merge"), "node")
+    return with_vectors.groupBy("tile").applyInArrow(rerank, LINK_SUMMARY).union(core_links(cores))
+
+
+def _encode(items: DataFrame, book: CodeBook) -> DataFrame:
+    """Each item's `node`, random `lot`, `length` and `code`."""
 
     def encode(lists: pa.Array) -> pa.Array:
         codes = book.encode(_directions(lists, len(book.centre))).view(np.int64)
         return pa.ListArray.from_arrays(codes.shape[1] * np.arange(len(codes) + 1), codes.ravel())
 
     code = F.arrow_udf(encode, "array<bigint>")("embedding")
-    codes = materialize(items.select("node", F.size("embedding").alias("length"), code.alias("code")))
+    described = items.selectExpr("node", "digest.low AS lot", "size(embedding) AS length", "embedding")
+    return materialize(described.withColumn("code", code).drop("embedding"))
+
+
+def _table_entries(codes: DataFrame, book: CodeBook) -> DataFrame:
+    """Each row with its `bucket` in every table."""
     keys = [
         F.xxhash64(*(F.get("code", word).bitwiseAND(bits) for word, bits in enumerate(mask)))
         for mask in book.masks.view(np.int64).tolist()
     ]
-    entries = codes.select("*", F.posexplode(F.array(*keys)).alias("table", "key")).select(
-        "node", "code", F.struct("table", "key", "length").alias("bucket")
-    )
-    sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    shared = lookup(entries, sizes, ["bucket"], "inner", salt_by=["node"])
-    tiles = with_tiles(shared, "bucket", F.ceil(F.col("count") / BLOCK_VECTORS)).select("tile", "side", "node", "code")
+    keyed = codes.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+    return keyed.select(*codes.columns, F.struct("table", "key", "length").alias("bucket"))
 
-    def with_candidates(rows: pa.Table) -> pa.Table:
-        return rows.take(np.union1d(*_candidates(Tile.of(rows), book)))
 
-    return tiles.groupBy("tile").applyInArrow(with_candidates, tiles.schema)
+def _cores(entries: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The `node`, `copies` and `core` of the items that lie close to the pivot of a bucket of several blocks."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.expr("min((lot, node)) AS pivot"))
+    crowded, measured = materialize_measured(buckets.where(f"count > {BLOCK_VECTORS}"), count=F.count("*"))
+    if not measured["count"]:
+        return items.where("false").selectExpr("node", "copies", "node AS core")
+    half_angle = math.sqrt((1 + threshold) / 2) + CORE_MARGIN
+
+    def is_close(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        (own, owners), (other, _) = _scaled(vectors), _scaled(pivots)
+        across, *squares = (np.bincount(owners, product) for product in (own * other, own**2, other**2))
+        return pa.array(across >= half_angle * np.sqrt(np.prod(squares, axis=0)))
+
+    asked = lookup(entries, crowded, ["bucket"], "inner", salt_by=["node"]).select("node", "pivot").distinct()
+    pivots = items.selectExpr("(digest.low AS lot, node) AS pivot", "embedding AS centre")
+    pivots = materialize(pivots.join(crowded, "pivot", "left_semi"))
+    compared = lookup(asked.join(items.hint("merge"), "node"), pivots, ["pivot"], "inner", salt_by=["node"])
+    close = compared.where(F.arrow_udf(is_close, "boolean").asNondeterministic()("embedding", "centre"))
+    return materialize(close.groupBy("node", "copies").agg(F.min("pivot")["node"].alias("core")))
 
 
 def _candidates(tile: Tile, book: CodeBook) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's pairs that lie within the radius and met in no earlier table."""
+    """The tile's pairs that lie within the radius, share no core, and met in no earlier table."""
     codes = matrix(tile.rows["code"]).view(np.uint64)
     distances = np.zeros((len(tile.left), len(tile.right)), np.uint16)
     for word in codes.T:
         distances += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
-    first, second = tile.pairs(distances <= book.radius)
+    cores = tile.rows["core"].to_numpy()
+    first, second = tile.pairs((distances <= book.radius) & (cores[tile.left, None] != cores[tile.right]))
     table = tile.rows["tile"][0]["bucket"]["table"].as_py() if len(first) else 0
     new = first_shared_table(codes[first] ^ codes[second], book.masks[:table]) == table
     return first[new], second[new]
@@ -125,12 +174,18 @@ def _directions(lists: pa.Array, length: int) -> np.ndarray:
 
 
 def _folded(lists: pa.Array, length: int) -> np.ndarray:
-    """Vectors as rows of doubles. A shorter one is padded, and a longer one wraps around and adds up.
+    """Scaled vectors as the rows of a matrix. A shorter one is padded, and a longer one wraps around and adds up."""
+    values, owners = _scaled(lists)
+    places = np.arange(len(values)) - Pieces.of_lists(lists).offsets[owners]
+    return np.bincount(owners * length + places % length, values, len(lists) * length).reshape(-1, length)
+
+
+def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All components as doubles, and the vector that each belongs to.
 
-    Each is scaled by a power of two, which is exact, so that its square neither overflows nor vanishes.
+    Each vector is scaled by a power of two, which is exact, so that its square neither overflows nor vanishes.
     """
     vectors = Pieces.of_lists(lists)
     values, owners = vectors.values.to_numpy().astype(np.float64), vectors.owners()
     exponents = np.frexp(np.maximum.reduceat(np.abs(values), vectors.offsets[:-1]))[1]
-    cells = owners * length + (np.arange(len(values)) - vectors.offsets[owners]) % length
-    return np.bincount(cells, np.ldexp(values, -exponents[owners]), len(lists) * length).reshape(-1, length)
+    return np.ldexp(values, -exponents[owners]), owners

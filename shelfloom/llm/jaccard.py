@@ -8,15 +8,16 @@ and a link is missed only if no chain of candidates connects its two sets.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Pieces, map_texts, prefix_sums, runs_of, scrambled, struct_of
 from shelfloom.llm.chosen_path import TOKENS, ChosenPath, candidate_links
 from shelfloom.llm.corpus import document_key, freeing_shuffles, text_or_empty
-from shelfloom.llm.linking import LINK_SUMMARY, Tile, with_classes, with_tiles
+from shelfloom.llm.linking import CORE_MARGIN, LINK_SUMMARY, Tile, core_links, with_classes, with_tiles
 from shelfloom.operators.graphs import connected_components
-from shelfloom.operators.lineage import materialize, scratch_path, scratch_scope, write_measured
+from shelfloom.operators.lineage import materialize, materialize_measured, scratch_path, scratch_scope, write_measured
+from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup
 
 DEFAULT_SEARCH = ChosenPath(threshold=0.8, recall=0.999)
@@ -76,9 +77,7 @@ def _classes(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
 
         # Spark would broadcast the clustered sets if their files look small, whatever they unfold to.
         clustered = _clustered(sets, search).hint("merge").join(texts, "member").distinct()
-        tiles = with_tiles(clustered, "cluster", F.col("blocks")).select("tile", "side", "node", "copies", "text")
-        summaries = tiles.groupBy("tile").applyInArrow(lambda rows: _compare(rows, width, search), LINK_SUMMARY)
-        return with_classes(rows.select("member", "digest"), sets, summaries, "member")
+        return with_classes(rows.select("member", "digest"), sets, _links_within(clustered, width, search), "member")
 
 
 def _clustered(sets: DataFrame, search: ChosenPath) -> DataFrame:
@@ -87,11 +86,53 @@ def _clustered(sets: DataFrame, search: ChosenPath) -> DataFrame:
     with scratch_scope(sets.sparkSession):
         clusters = connected_components(candidate_links(sets, search)).toDF("node", "cluster")
         clustered, _ = write_measured(sets.drop("digest", "tokens").join(clusters, "node"), path)
-    blocks = F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("grams") / BLOCK_GRAMS)))
-    sizes = clustered.groupBy("cluster").agg(blocks.alias("blocks"))
+    sizes = clustered.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"))
     return lookup(clustered, sizes, ["cluster"], "inner", salt_by=["node"])
 
 
+def _blocks(counted: Column) -> Column:
+    """An aggregate: the number of blocks that the `counted` sets of a cluster need."""
+    sets, grams = F.count_if(counted), F.sum(F.when(counted, F.col("grams")))
+    return F.least(sets, F.ceil(F.greatest(sets / BLOCK_SETS, grams / BLOCK_GRAMS)))
+
+
+def _links_within(clustered: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+    """The LINK_SUMMARY of all clusters. In one of several blocks, the most copied set is the pivot of a core."""
+    members, measured = materialize_measured(clustered, large=F.expr("count_if(blocks > 1)"))
+    small = members.where("blocks = 1").selectExpr("*", "false AS in_core", "0L AS core_blocks")
+    if not measured["large"]:
+        return _compare_tiles(small, width, search)
+
+    large = members.where("blocks > 1")
+    pivots = last_per_key(large, ["cluster"], ["copies", "member"])
+    against_pivot = large.selectExpr("*", "1 AS side", "pmod(xxhash64(node), blocks) AS block").unionByName(
+        pivots.selectExpr("*", "-1 AS side", "explode(sequence(0, blocks - 1)) AS block")
+    )
+
+    def mark_core(rows: pa.Table) -> pa.Table:
+        tile = Tile.of(rows)
+        outside = _similarities(tile, width)[0] < (1 + search.threshold) / 2 + CORE_MARGIN
+        pivot = np.repeat(rows["node"].to_numpy()[tile.left], len(tile.right))
+        marked = rows.select(["cluster", "node", "copies", "grams", "text"]).take(tile.right)
+        return marked.append_column("core", pa.array(pivot, mask=outside))
+
+    columns = "cluster bigint, node bigint, copies bigint, grams bigint, text string, core bigint"
+    marked = materialize(against_pivot.groupBy("cluster", "block").applyInArrow(mark_core, columns))
+    in_core = F.isnotnull("core")
+    sizes = marked.groupBy("cluster").agg(_blocks(~in_core).alias("blocks"), _blocks(in_core).alias("core_blocks"))
+    large = lookup(marked, sizes, ["cluster"], "inner", salt_by=["node"]).withColumn("in_core", in_core)
+    return _compare_tiles(small.unionByName(large, allowMissingColumns=True), width, search).union(core_links(marked))
+
+
+def _compare_tiles(members: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+    def compare(rows: pa.Table) -> pa.Table:
+        tile = Tile.of(rows)
+        return tile.summarize(*tile.pairs(_similarities(tile, width) >= search.threshold))
+
+    tiles = with_tiles(members, "cluster").select("tile", "side", "node", "copies", "text")
+    return tiles.groupBy("tile").applyInArrow(compare, LINK_SUMMARY)
+
+
 def _sketch(texts: pa.Array, width: int) -> pa.Array:
     """Each text's set as a `digest`, its number of `grams`, and the low halves of its MinHash values."""
     multipliers = scrambled(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
@@ -107,9 +148,9 @@ def _sketch(texts: pa.Array, width: int) -> pa.Array:
     )
 
 
-def _compare(rows: pa.Table, width: int, search: ChosenPath) -> pa.Table:
-    """The links of one tile. Intersections are products of 0-1 matrices over the n-grams that recur in it."""
-    tile, sets = Tile.of(rows), gram_sets(rows["text"].combine_chunks(), width)
+def _similarities(tile: Tile, width: int) -> np.ndarray:
+    """Of each left and right set. Intersections are products of 0-1 matrices over the n-grams that recur."""
+    sets = gram_sets(tile.rows["text"].combine_chunks(), width)
     sizes, grams = np.array([len(grams) for grams in sets]), np.concatenate(sets)
     order = np.argsort(grams)
     holders = runs_of(grams[order])[1]
@@ -121,5 +162,4 @@ def _compare(rows: pa.Table, width: int, search: ChosenPath) -> pa.Table:
         holds = np.zeros((len(sets), len(counts)), np.float32)
         holds[owners[offsets[start] : offsets[start + len(counts)]], np.repeat(np.arange(len(counts)), counts)] = 1
         common += holds[tile.left] @ holds[tile.right].T
-    similarity = common / (sizes[tile.left, None] + sizes[tile.right] - common)
-    return tile.summarize(*tile.pairs(similarity >= search.threshold))
+    return common / (sizes[tile.left, None] + sizes[tile.right] - common)

@@ -3,13 +3,16 @@
 Exact copies are first collapsed into one *item* with a number, its `node`. Links never become rows. A tile
 reports how many each of its items has and one item that it is connected to, so a group of near copies
 yields a few rows per item instead of all of its pairs.
+
+Both distances obey the triangle inequality. So the items within half the linking distance of one pivot, its
+*core*, are all linked with each other and need no comparing. That makes a tight group of any size linear work.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.graphs import connected_components
@@ -18,17 +21,32 @@ from shelfloom.operators.skew import lookup
 
 LINK_SUMMARY = "node bigint, root bigint, links bigint"
 
+# A core's bound on the similarity is raised by this, to be safe from floating-point error.
+CORE_MARGIN = 1e-9
+
 
-def with_tiles(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+def with_tiles(rows: DataFrame, group: str) -> DataFrame:
     """Copy each row into every `tile` of its group that it takes part in.
 
-    A group is dealt into that many blocks by `node`, and a tile is a pair of blocks. So two items of a
-    group meet in exactly one tile. `side` is -1 or 1 for the tile's two blocks, and 0 where it has only one.
+    A group's rows are dealt by `node` into its number of `blocks`, or of `core_blocks` if they are `in_core`.
+    A tile is a pair of blocks that are not both in the core, so any other two items meet in exactly one tile.
+    `side` is -1 or 1 for the tile's two blocks, and 0 where it has only one.
     """
-    block, other = F.pmod(F.xxhash64("node"), blocks), F.col("other_block")
-    tile = F.struct(group, F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-    copied = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return copied.select(*rows.columns, tile.alias("tile"), F.signum(block - other).cast("int").alias("side"))
+    placed = rows.selectExpr(
+        "*",
+        "if(in_core, blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), blocks)) AS own",
+        "explode(if(blocks > 0, sequence(0, blocks - 1 + if(in_core, 0, core_blocks)), NULL)) AS other",
+    )
+    tile = f"struct({group}, least(own, other) AS low, greatest(own, other) AS high) AS tile"
+    return placed.selectExpr(*rows.columns, tile, "int(signum(own - other)) AS side")
+
+
+def core_links(members: DataFrame) -> DataFrame:
+    """The LINK_SUMMARY of rows with a `node`, its `copies`, and the pivot whose `core` it is in, if any."""
+    members = members.where("core IS NOT NULL").select("node", "copies", "core")
+    totals = members.groupBy("core").agg(F.sum("copies").alias("total"))
+    counted = lookup(members, totals, ["core"], "inner", salt_by=["node"]).where("total > copies")
+    return counted.selectExpr("node", "core AS root", "total - copies AS links")
 
 
 @dataclass(frozen=True)

@@ -33,12 +33,15 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, offset):
     assert np.all(found <= true) and found.sum() >= 0.97 * true.sum()
 
 
-def test_a_hot_group_in_tiles_counts_every_link_once(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize(("beyond_core", "recall"), [(0, 0.99), (50, 0.9999)])
+def test_a_hot_group_in_tiles_counts_every_link_once(spark, as_if_large, monkeypatch, beyond_core, recall):
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
     random = np.random.default_rng(2)
     others = random.standard_normal((300, 32))
-    vectors = random.permutation(np.vstack([others, others[:20], others[0] + 0.03 * random.standard_normal((160, 32))]))
-    classes = embedding_classes(frame(spark, enumerate(vectors.tolist()), VECTOR), sample_size=200)
+    tight = others[0] + 0.03 * random.standard_normal((160, 32))
+    fringe = tight[:beyond_core] + 0.2 * np.linalg.norm(others[0]) * unit_length(others[1:2])
+    vectors = random.permutation(np.vstack([others, others[:20], tight, fringe]))
+    classes = embedding_classes(frame(spark, enumerate(vectors.tolist()), VECTOR), recall=recall, sample_size=200)
     assert values_of(classes, *COLUMNS) == brute_force(vectors)
 
 
