@@ -65,7 +65,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each row with all of its own columns, as many times as `plan_mix` takes it."""
     rows = docs.select(F.struct("*").alias("row"), _unit().alias("unit"))
-    drawn = _draw(materialize(rows.select("unit")), mix).where("copies > 0")
+    # The draw has a row per document. It compresses so well that Spark might otherwise broadcast it.
+    drawn = _draw(materialize(rows.select("unit")), mix).where("copies > 0").hint("merge")
     return rows.join(drawn, "unit").select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
