@@ -20,7 +20,7 @@ from shelfloom.catalog.crawl import MAX_LEVEL
 from shelfloom.catalog.snapshots import DEFAULT_LEAF_LIMIT
 from shelfloom.errors import CatalogError
 from shelfloom.functions.text import CATEGORY_LINK
-from shelfloom.operators.lineage import materialize, release_scratch
+from shelfloom.operators.lineage import release_scratch
 from shelfloom.plans import loading, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
@@ -179,8 +179,8 @@ def load_products(call: Call) -> JobResult:
     target, on_error = (call.warehouse, call.seed("products")), call.options.on_error
     if call.reads_files:
         return loading.load_products(call.json_files("product_files"), *target, on_error or OnError.REFUSE)
-    staged = materialize(_output_of(call.warehouse.staging))
-    return loading.load_staged_products(staged, *target, strict=_all_or_nothing(on_error))
+    _require(call.warehouse.staging)
+    return loading.load_staging_folder(*target, strict=_all_or_nothing(on_error))
 
 
 @command(*REFRESH_OPTIONS)
@@ -327,13 +327,17 @@ def _session() -> Iterator[SparkSession]:
             release_scratch(spark)
 
 
-def _output_of(table: Table | StagingFolder) -> DataFrame:
+def _output_of(table: Table) -> DataFrame:
     """The rows that an earlier job must have written."""
-    if not table.exists():
-        raise CatalogError(f"{table.path} has not been written yet")
+    _require(table)
     return table.read()
 
 
+def _require(output: Table | StagingFolder) -> None:
+    if not output.exists():
+        raise CatalogError(f"{output.path} has not been written yet")
+
+
 def _all_or_nothing(on_error: OnError | None) -> bool:
     """The warehouse's rows are one load, so refusing it is the same as failing."""
     return on_error in (OnError.REFUSE, OnError.FAIL)

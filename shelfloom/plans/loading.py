@@ -130,7 +130,7 @@ class RowLoad:
         self, rows: DataFrame, warehouse: Warehouse, start_from: DataFrame | None, strict: bool, label: str
     ) -> JobResult:
         """Load the valid rows, and quarantine the others."""
-        record = serialize(f"struct({', '.join(self.schema.columns)})")
+        record = "record" if "record" in rows.columns else serialize(f"struct({', '.join(self.schema.columns)})")
         invalid = rows.where("violations != ''").selectExpr(
             "response_id AS source_id", "pos", "violations", f"{record} AS record"
         )
@@ -205,6 +205,16 @@ def load_staged_products(
     return _STAGED_LOAD.run(staged, warehouse, start_from, strict, label)
 
 
+def load_staging_folder(warehouse: Warehouse, start_from: DataFrame | None = None, strict: bool = False) -> JobResult:
+    """`load_staged_products` for every file in the warehouse's staging folder. Unreadable ones are reported."""
+    records = materialize(product_records(warehouse.staging.files()))
+    unreadable = reject_rows(
+        records.where(UNREADABLE), "product_file", source_key="file_name", reason="outcome", excerpt="excerpt"
+    )
+    warehouse.rejects(_STAGED_LOAD.job).overwrite(unreadable)
+    return load_staged_products(records, warehouse, start_from, strict)
+
+
 def _report(table: Table, rows: DataFrame, label: str) -> Written:
     """Labelled loads are the runs of a schedule, whose reports add up. Any other replaces the report before it."""
     return table.append(rows, label) if label else table.overwrite(rows)

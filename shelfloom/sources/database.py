@@ -1,6 +1,7 @@
 """A relational database as the load target, through Spark's JDBC source and sink."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -27,6 +28,9 @@ DATABASE_DROPPED = "08006"
 
 INSERT_ATTEMPTS = 4
 
+# Two loads may run side by side, but their changes to the database's catalog could deadlock.
+_CATALOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Database:
@@ -86,7 +90,7 @@ class DatabaseTable:
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table on first use, and add those starting rows that a stopped run left out."""
-        with self.database.connect() as connection:
+        with _CATALOG_LOCK, self.database.connect() as connection:
             if is_new := not self._exists(connection):
                 connection.createStatement().executeUpdate(self.create_statement())
         if rows is not None:
@@ -142,7 +146,7 @@ class DatabaseTable:
         return written
 
     def _execute(self, statement: str) -> None:
-        with self.database.connect() as connection:
+        with _CATALOG_LOCK, self.database.connect() as connection:
             connection.createStatement().executeUpdate(statement)
 
     def _fill(self, rows: DataFrame) -> None:

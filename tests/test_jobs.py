@@ -132,6 +132,8 @@ class TestStaging:
         after = on_disk(warehouse.staging.path)
         assert after.keys() == {"11.json", "12.json", "31.json"}
         assert after["12.json"] == before["12.json"] and after["12.json"][0] == "[{cut"
+        assert loading.load_staging_folder(warehouse).counts == {"inserted": 2, "quarantined": 1}
+        assert values_of(warehouse.rejects("load_staged_products").read(), "source_key") == ["12.json"]
 
     def test_restaging_after_an_export_still_takes_in_the_starting_files(self, listings, table, warehouse):
         staging.export_listing_files(listings, warehouse)
