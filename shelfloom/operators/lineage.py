@@ -6,7 +6,7 @@ their columns, and Spark plans the next join from their real size instead of an
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -70,6 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of several steps, and then remove the scratch tables that they wrote on the way."""
+    path = scratch_path(spark, "step")
+    with scratch_scope(spark):
+        written, _ = write_measured(steps(), path)
+    _MATERIALIZED_AT[written] = path
+    return written
+
+
 def with_column_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
     """Add a costly expression as a column that later filters cannot make Spark compute again.
 
