@@ -16,7 +16,7 @@ from shelfloom.llm.chosen_path import TOKENS, ChosenPath, candidate_links
 from shelfloom.llm.corpus import document_key, freeing_shuffles, text_or_empty
 from shelfloom.llm.linking import CORE_MARGIN, LINK_SUMMARY, Tile, core_links, with_classes, with_tiles
 from shelfloom.operators.graphs import connected_components
-from shelfloom.operators.lineage import materialize, materialize_measured, scratch_path, scratch_scope, write_measured
+from shelfloom.operators.lineage import materialize, materialize_measured, materialize_steps
 from shelfloom.operators.picking import last_per_key
 from shelfloom.operators.skew import lookup
 
@@ -82,10 +82,12 @@ def _classes(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
 
 def _clustered(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """The sets that have candidates, with their `cluster` and its number of `blocks`."""
-    path = scratch_path(sets.sparkSession, "clusters")
-    with scratch_scope(sets.sparkSession):
+
+    def connect() -> DataFrame:
         clusters = connected_components(candidate_links(sets, search)).toDF("node", "cluster")
-        clustered, _ = write_measured(sets.drop("digest", "tokens").join(clusters, "node"), path)
+        return sets.drop("digest", "tokens").join(clusters, "node")
+
+    clustered = materialize_steps(sets.sparkSession, connect)
     sizes = clustered.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"))
     return lookup(clustered, sizes, ["cluster"], "inner", salt_by=["node"])
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfloom.llm.arrays import Pieces, map_texts, ranges, runs_of, struct_of
 from shelfloom.llm.corpus import document_key, freeing_shuffles, words_of
 from shelfloom.llm.fm_index import FmIndex
-from shelfloom.operators.lineage import materialize, materialize_measured
+from shelfloom.operators.lineage import materialize, materialize_measured, materialize_steps
 from shelfloom.operators.skew import lookup
 
 # The words that a shard aims to hold, and those of one home above which it is split.
@@ -50,11 +50,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     if not 1 <= window <= HOME_WORDS // 2:
         raise ValueError(f"the window must be between 1 and {HOME_WORDS // 2} words")
     texts = docs.select("doc_id", document_key().alias("doc"), "text")
-    with freeing_shuffles(docs.sparkSession):
+
+    def removed_spans() -> DataFrame:
         repeats = _repeated_windows(_routed_passages(texts, window), window)
         covered = _merge_spans(repeats.withColumn("stop", F.col("stop") + (window - 1)), "doc")
-        removed = materialize(covered.groupBy("doc").agg(F.expr("sort_array(collect_list((start, stop))) AS spans")))
-    split = texts.join(removed, "doc", "left").select(
+        return covered.groupBy("doc").agg(F.expr("sort_array(collect_list((start, stop))) AS spans"))
+
+    with freeing_shuffles(docs.sparkSession):
+        removed = materialize_steps(docs.sparkSession, removed_spans)
+    # Tables with a row per document grow with the corpus; the hints keep Spark from ever broadcasting them.
+    split = texts.join(removed.hint("merge"), "doc", "left").select(
         "doc_id", words_of().alias("words"), F.coalesce("spans", F.array()).alias("removed")
     )
     gaps = F.zip_with(
@@ -83,7 +88,7 @@ def _routed_passages(texts: DataFrame, window: int) -> DataFrame:
     routed = anchors.join(homes, "anchor").withColumn("section", F.floor(F.col("start") / SECTION_WINDOWS))
     routes = _merge_spans(routed.repartition("doc"), "doc", "home", "section")
     routes = materialize(routes.groupBy("doc").agg(F.expr("collect_list((start, stop, home)) AS routes")))
-    split = texts.join(routes, "doc").select("doc", "routes", words_of().alias("words"))
+    split = texts.join(routes.hint("merge"), "doc").select("doc", "routes", words_of().alias("words"))
     passage = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start") + (window - 1))
     return split.select("doc", "words", F.inline("routes")).select(
         "doc", "start", "stop", "home", F.array_join(passage, " ").alias("text")
