@@ -5,6 +5,8 @@ return the columns of their input. `run` writes every stage's result as Parquet
 and hands the next stage a scan of it, so a lost executor never costs a finished stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfloom.llm.mixing import mix_sources
 from shelfloom.llm.pii import bootstrap_pii_model, redacted
 from shelfloom.llm.quality import keep_good_documents
 from shelfloom.llm.queries import TRAINING_MIX, with_token_digests
-from shelfloom.operators.lineage import materialize, release
+from shelfloom.operators.lineage import materialize_steps, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,6 +79,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
     with freeing_shuffles(spark):
         for _, stage in STAGES:
-            before, docs = docs, materialize(stage(spark, docs, sf_dir))
+            before, docs = docs, materialize_steps(spark, partial(stage, spark, docs, sf_dir))
             release(before)
     return docs
