@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize, materialize_measured, release
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import lookup, salted_lookup
 
 # Trimming is only a shortcut. Whatever it leaves after this many passes is resolved by labels.
 TRIM_PASSES = 16
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def improve(labels: DataFrame) -> DataFrame:
         asked = arcs.union(labels.select("node", "label", "label"))
         return (
-            lookup(asked, labels.selectExpr("node AS dst", "label"), ["dst"], "inner", salt_by=["src"])
+            salted_lookup(asked, labels.selectExpr("node AS dst", "label"), ["dst"], "inner", salt_by=["src"])
             .groupBy("src")
             .agg(F.min("label").alias("best"), F.min("old_label").alias("named"))
             .selectExpr("stack(2, src, best, named, named, best, NULL) AS (node, label, old_label)")
