@@ -47,9 +47,11 @@ def jaccard_classes(docs: DataFrame, width: int = 5, search: ChosenPath = DEFAUL
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, search: ChosenPath = DEFAULT_SEARCH) -> DataFrame:
     """One row of each class of `jaccard_classes`, the one that it keeps, with all of its own columns."""
-    leaders = _classes(docs, width, search).where("member = leader").select("member.doc")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).join(leaders, "doc", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text"))))
+    leaders = _classes(docs, width, search).where("member = leader").select("member.doc.*")
+    # With the key as plain columns, the window can use the partitions that the join has made.
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).select("row", "doc.*")
+    rows = keyed.join(leaders.hint("merge"), leaders.columns, "left_semi")
+    repeat = F.row_number().over(Window.partitionBy(leaders.columns).orderBy(F.to_json(rows.row.dropFields("text"))))
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
