@@ -11,34 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize, materialize_measured, release
-from shelfloom.operators.skew import lookup, salted_lookup
+from shelfloom.operators.skew import lookup
 
 # Trimming is only a shortcut. Whatever it leaves after this many passes is resolved by labels.
 TRIM_PASSES = 16
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, salted: bool = True) -> DataFrame:
     """For every `id` among the undirected links (`src`, `dst`), an opaque `component` that its group shares.
 
     A node takes the lowest label of its neighbours and of the node that its label names, and hands it on
     to that node (as in FastSV; Zhang, Azad and Hu, 2020). Whole regions thus merge at once, and a chain
     settles in a number of passes near the logarithm of its length.
+
+    Unless `salted`, hot labels are left to adaptive execution, which saves counting them in every pass.
     """
     both_ways = materialize(links).selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
     arcs = both_ways.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "bigint(NULL) AS old_label")
 
     def improve(labels: DataFrame) -> DataFrame:
         asked = arcs.union(labels.select("node", "label", "label"))
+        known = labels.selectExpr("node AS dst", "label")
+        told = lookup(asked, known, ["dst"], "inner", ["src"]) if salted else asked.join(known.hint("merge"), "dst")
         return (
-            salted_lookup(asked, labels.selectExpr("node AS dst", "label"), ["dst"], "inner", salt_by=["src"])
-            .groupBy("src")
+            told.groupBy("src")
             .agg(F.min("label").alias("best"), F.min("old_label").alias("named"))
             .selectExpr("stack(2, src, best, named, named, best, NULL) AS (node, label, old_label)")
             .groupBy("node")
             .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(old_label) AS changed"))
         )
 
-    labels = _settle(arcs.groupBy(F.col("src").alias("node")).agg(F.expr("min(least(src, dst)) AS label")), improve)
+    start = arcs.groupBy(F.col("src").alias("node")).agg(F.expr("min(least(src, dst)) AS label"))
+    labels = _settle(materialize(start), improve)
     members = both_ways.groupBy(F.xxhash64("id").alias("node")).agg(F.min("id").alias("id"))
     return members.join(labels, "node").selectExpr("id", "label AS component")
 

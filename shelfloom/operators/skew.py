@@ -58,14 +58,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_lookup(rows, table, on, how, salt_by)
+        return rows.join(F.broadcast(table), on, how)
 
-
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
-    """`lookup` without the broadcast, for a table that grows with the rows."""
-    hot_keys = _hot_keys(rows, list(on), shuffle_partitions(rows))
+    hot_keys = _hot_keys(rows, on, shuffle_partitions(rows))
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shards(side: DataFrame) -> DataFrame:
