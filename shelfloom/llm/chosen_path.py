@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from shelfloom.llm.arrays import matrix, ranges, runs_of, scrambled
 from shelfloom.llm.linking import lowest_connected
 from shelfloom.operators.lineage import materialize, materialize_measured
-from shelfloom.operators.skew import lookup
 
 TOKENS = 128
 
@@ -121,20 +120,25 @@ def _split(members: DataFrame, search: ChosenPath) -> DataFrame:
 
 def _with_sizes(members: DataFrame) -> DataFrame:
     """The members that are not alone, with the `count` of their bucket."""
-    sizes = materialize(members.groupBy("path").count().where("count > 1"))
-    return lookup(members, sizes, ["path"], "inner", salt_by=["node"])
+    sizes = members.groupBy("path").count().where("count > 1")
+    return _with_bucket(members, sizes)
 
 
 def _with_density(members: DataFrame, search: ChosenPath) -> DataFrame:
     """Give each bucket a random `pivot`. It is `dense` if its average set is a candidate of the pivot."""
-    pivots = materialize(members.groupBy("path").agg(F.expr("min_by((node, tokens), lot) AS pivot")))
+    pivots = members.groupBy("path").agg(F.expr("min_by((node, tokens), lot) AS pivot"))
     shared = F.expr("size(filter(zip_with(tokens, pivot.tokens, (own, other) -> own = other), equal -> equal))")
     density = (
-        lookup(members, pivots, ["path"], "inner", salt_by=["node"])
+        _with_bucket(members, pivots)
         .groupBy("path", F.col("pivot.node").alias("pivot"))
         .agg((F.avg(shared) >= search.least_shared).alias("dense"))
     )
-    return lookup(members, materialize(density), ["path"], "inner", salt_by=["node"])
+    return _with_bucket(members, density)
+
+
+def _with_bucket(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join a row per bucket to its members. With the buckets written down, adaptive execution splits a hot one."""
+    return members.join(materialize(buckets).hint("merge"), "path")
 
 
 def _search_buckets(rows: pa.Table, planned_depth: int, search: ChosenPath) -> pa.Table:

@@ -86,7 +86,7 @@ def _clustered(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """The sets that have candidates, with their `cluster` and its number of `blocks`."""
 
     def connect() -> DataFrame:
-        clusters = connected_components(candidate_links(sets, search)).toDF("node", "cluster")
+        clusters = connected_components(candidate_links(sets, search), salted=False).toDF("node", "cluster")
         return sets.drop("digest", "tokens").join(clusters, "node")
 
     clustered = materialize_steps(sets.sparkSession, connect)

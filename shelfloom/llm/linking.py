@@ -94,7 +94,8 @@ def with_classes(rows: DataFrame, items: DataFrame, summaries: DataFrame, member
     a count of `copies`, and their least `member`.
     """
     summaries = materialize(summaries)
-    components = connected_components(summaries.selectExpr("node AS src", "root AS dst").where("src != dst").distinct())
+    forest = summaries.selectExpr("node AS src", "root AS dst").where("src != dst").distinct()
+    components = connected_components(forest, salted=False)
     links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(components.withColumnRenamed("id", "node"), "node")
     classed = materialize(
