@@ -7,9 +7,12 @@ captured many times, in any order of arrival.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfloom.functions.json_values import parse
+from shelfloom.operators.lineage import materialize
 from shelfloom.operators.picking import last_per_key
+from shelfloom.operators.skew import fits_broadcast, spread
 
 CAPTURE_ORDER = ("fetched_at", "response_id")
 
@@ -20,8 +23,16 @@ DOCUMENT = f"if({SUCCEEDED}, {parse('body')}, NULL)"
 
 
 def distinct_captures(responses: DataFrame) -> DataFrame:
-    """Each capture once. This shuffles the bodies; where few columns matter, select them and use `distinct`."""
-    return responses.dropDuplicates(["response_id"])
+    """Each capture once, with its body. Where few columns matter, select them and use `distinct` instead.
+
+    Repeats are found by their ids alone. As long as those fit a broadcast, only their bodies are shuffled.
+    """
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return responses.dropDuplicates(["response_id"])
+    single = spread(responses).join(F.broadcast(repeated), "response_id", "left_anti")
+    copies = responses.join(F.broadcast(repeated), "response_id", "left_semi")
+    return single.union(copies.dropDuplicates(["response_id"]))
 
 
 def latest_captures(responses: DataFrame, keys: Sequence[str] = ("category_id",)) -> DataFrame:

@@ -80,6 +80,13 @@ def test_json_is_parsed_once_in_the_jvm_and_never_shuffled(plan_of, name, shuffl
     assert not any(re.search(r"\b(body|content|document)#", columns) for columns in shuffles(plan))
 
 
+def test_flattening_shuffles_only_the_bodies_of_repeated_captures(plan_of):
+    plan = plan_of("flatten_listings")
+    assert len(shuffles(plan)) == 1
+    unshuffled, _, shuffled = plan.partition("\n\n")[0].partition(" Exchange ")
+    assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled
+
+
 def test_links_take_one_scan_of_the_markup_and_no_shuffle(plan_of):
     plan = plan_of("extract_links")
     assert (plan.count("(script|style)"), shuffles(plan)) == (1, [])
