@@ -21,14 +21,18 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], returns:
 
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            starts, sizes = runs_of(prefix_sums(pc.binary_length(batch).to_numpy())[1:] // SLICE_BYTES)
-            for start, size in zip(starts, sizes, strict=True):
+            for start, size in text_slices(batch):
                 yield work(batch.slice(start, size))
 
     # The mark keeps Catalyst from copying the call into every filter and field that uses its result.
     return F.arrow_udf(per_slice, returns).asNondeterministic()(text_or_empty(text))
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """The start and size of each run of texts that a task works on at once."""
+    return zip(*runs_of(prefix_sums(pc.binary_length(texts).to_numpy())[1:] // SLICE_BYTES), strict=True)
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The words, lines or other pieces of several texts, one after the other. Text i starts at `offsets[i]`."""

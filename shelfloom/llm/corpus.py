@@ -25,11 +25,6 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
-def words_of(text: Column | str = "text") -> Column:
-    """The text's words in order, unchanged."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
-
-
 def document_key() -> Column:
     """Identifies and orders documents where `doc_id` alone cannot. It is never null.
 

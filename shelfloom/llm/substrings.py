@@ -15,16 +15,17 @@ another pass, where they meet by their own hash. Hashes only route: every verdic
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Pieces, map_texts, ranges, runs_of, struct_of
-from shelfloom.llm.corpus import document_key, freeing_shuffles, words_of
+from shelfloom.llm.arrays import Pieces, map_texts, prefix_sums, ranges, runs_of, struct_of, text_slices
+from shelfloom.llm.corpus import document_key, freeing_shuffles, text_or_empty
 from shelfloom.llm.fm_index import FmIndex
 from shelfloom.operators.lineage import materialize, materialize_measured, materialize_steps
 from shelfloom.operators.skew import lookup
@@ -35,6 +36,8 @@ HOME_WORDS = 100_000
 # No passage crosses a multiple of this many windows of its document, so a long document spans many shards.
 SECTION_WINDOWS = 4_096
 
+_TEXT_END = 2**31 - 1
+
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """For each row: `doc_id`, `n_words`, `n_removed`, the `removed` spans, and the `text` that is left.
@@ -59,20 +62,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         removed = materialize_steps(docs.sparkSession, removed_spans)
     # Tables with a row per document grow with the corpus; the hints keep Spark from ever broadcasting them.
-    split = texts.join(removed.hint("merge"), "doc", "left").select(
-        "doc_id", words_of().alias("words"), F.coalesce("spans", F.array()).alias("removed")
-    )
-    gaps = F.zip_with(
-        F.array_prepend("removed.stop", 0),
-        F.array_append("removed.start", F.size("words")),
-        lambda start, stop: F.slice("words", start + 1, stop - start),
-    )
-    return split.select(
+    marked = texts.join(removed.hint("merge"), "doc", "left").withColumn("removed", F.coalesce("spans", F.array()))
+    gaps = _cut(F.array_prepend("removed.stop", 0), F.array_append("removed.start", _TEXT_END))
+    return marked.select("doc_id", "removed", gaps.alias("gaps")).select(
         "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
+        "gaps.n_words",
         F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed"),
         "removed",
-        F.array_join(F.flatten(gaps), " ").alias("text"),
+        F.array_join(F.array_remove("gaps.stretches", ""), " ").alias("text"),
     )
 
 
@@ -88,10 +85,12 @@ def _routed_passages(texts: DataFrame, window: int) -> DataFrame:
     routed = anchors.join(homes, "anchor").withColumn("section", F.floor(F.col("start") / SECTION_WINDOWS))
     routes = _merge_spans(routed.repartition("doc"), "doc", "home", "section")
     routes = materialize(routes.groupBy("doc").agg(F.expr("collect_list((start, stop, home)) AS routes")))
-    split = texts.join(routes.hint("merge"), "doc").select("doc", "routes", words_of().alias("words"))
-    passage = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start") + (window - 1))
-    return split.select("doc", "words", F.inline("routes")).select(
-        "doc", "start", "stop", "home", F.array_join(passage, " ").alias("text")
+    passages = _cut(F.col("routes.start"), F.transform("routes.stop", lambda stop: stop + (window - 1)))
+    return (
+        texts.join(routes.hint("merge"), "doc")
+        .select("doc", "routes", passages["stretches"].alias("text"))
+        .select("doc", F.inline(F.arrays_zip("routes", "text")))
+        .select("doc", "routes.*", "text")
     )
 
 
@@ -126,6 +125,30 @@ def _merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _cut(starts: Column, stops: Column) -> Column:
+    """The `n_words` of a row's `text`, and its `stretches`: the words from each start to before each stop.
+
+    They are joined by single spaces. A stop may lie beyond the last word.
+    """
+
+    def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start, size in text_slices(batch.field("text")):
+                yield _stretches(*batch.slice(start, size).flatten())
+
+    cut = F.arrow_udf(per_slice, "n_words bigint, stretches array<string>").asNondeterministic()
+    return cut(F.struct(text_or_empty().alias("text"), starts.alias("starts"), stops.alias("stops")))
+
+
+def _stretches(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    words, spans = Pieces.words(texts), Pieces.of_lists(starts)
+    n_words, owners, firsts = np.diff(words.offsets), spans.owners(), spans.values.to_numpy()
+    sizes = np.minimum(stops.flatten().to_numpy(), n_words[owners]) - firsts
+    chosen = words.values.take(ranges(words.offsets[owners] + firsts, sizes))
+    joined = pc.binary_join(pa.ListArray.from_arrays(prefix_sums(sizes), chosen), pa.scalar(" ", chosen.type))
+    return struct_of(n_words=n_words, stretches=pa.ListArray.from_arrays(spans.offsets, joined))
+
+
 def _anchors(texts: pa.Array, window: int) -> pa.Array:
     """For each text, its runs of windows with one anchor. `uses` is above 1 if the anchor recurs in the run."""
     words, phrase = Pieces.words(texts), (window + 1) // 2

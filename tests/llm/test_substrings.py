@@ -67,6 +67,13 @@ def test_spans_name_the_removed_words_of_a_very_long_text(spark):
     assert values_of(cut, "removed", "text") == [([{"start": 250_001, "stop": 500_001}], f"{half} and end")]
 
 
+def test_cuts_at_either_end_and_of_a_whole_text_leave_no_stray_space(spark):
+    texts = ["a b c", " a b c\tlast\n", "first\r\na  b c", "a\nb\nc", "a b c é\x0b字 a b c", None]
+    cut = remove_repeats(frame(spark, list(enumerate(texts))), window=3)
+    left = [(0, 3, "a b c"), (1, 4, "last"), (2, 4, "first"), (3, 3, ""), (4, 8, "é 字"), (5, 0, "")]
+    assert values_of(cut, "doc_id", "n_words", "text") == left
+
+
 def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark):
     shared = prose(Random(2), 30)
     assert values_of(remove_repeats(frame(spark, [(1, f"a {shared}"), (1, f"b {shared}")])), "n_removed") == [0, 30]
