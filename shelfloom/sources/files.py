@@ -15,7 +15,7 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.operators.lineage import materialize
@@ -30,7 +30,8 @@ LISTED_FILES: Columns = {"batch_id": "bigint", "folder": "string", "file_name":
 # Names are tiny, so Spark would give one task far too many files. Tasks get about this many each.
 FILES_PER_TASK = 2_000
 
-_BATCH_BYTES = 8 << 20
+# A reading task hands its files on once it has this much. On the way to Spark a batch is held several times over.
+_BATCH_BYTES = 1 << 20
 _CONTENT = "try_validate_utf8(string(bytes)) AS content"
 
 
@@ -94,7 +95,7 @@ def write_files(files: DataFrame, folder: str, replace: bool = True) -> int:
     """
     uri = _arrow_uri(files.sparkSession, folder)
 
-    def write_whole(filesystem: FileSystem, root: str, file_name: str, content: str | None) -> bool:
+    def write_whole(filesystem: FileSystem, root: str, file_name: str, content: bytes | None) -> bool:
         if "/" in file_name:
             raise ValueError(f"{file_name} is not the name of a file in the folder itself")
         if not replace and filesystem.get_file_info(f"{root}/{file_name}").is_file:
@@ -102,7 +103,7 @@ def write_files(files: DataFrame, folder: str, replace: bool = True) -> int:
         draft = f"{root}/.{uuid.uuid4().hex}.tmp"
         try:
             with filesystem.open_output_stream(draft) as file:
-                file.write((content or "").encode())
+                file.write(content or b"")
             filesystem.move(draft, f"{root}/{file_name}")
         except BaseException:
             with suppress(OSError):
@@ -110,14 +111,13 @@ def write_files(files: DataFrame, folder: str, replace: bool = True) -> int:
             raise
         return True
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(rows: Iterable[Row]) -> Iterator[int]:
         filesystem, root = FileSystem.from_uri(uri)
         filesystem.create_dir(root)
-        written = sum(write_whole(filesystem, root, **row) for batch in batches for row in batch.to_pylist())
-        yield pa.record_batch({"written": [written]})
+        yield sum(write_whole(filesystem, root, *row) for row in rows)
 
-    per_task = files.select("file_name", "content").mapInArrow(write, "written bigint")
-    return sum(row.written for row in per_task.collect())
+    # An RDD's rows reach Python a few megabytes at a time, whereas an Arrow batch holds thousands of whole files.
+    return files.select("file_name", F.encode("content", "UTF-8")).rdd.mapPartitions(write).sum()
 
 
 def _read_numbered(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables, loose files and the database. The corrupt files and the login are made up for the tests."""
 
+import tracemalloc
 from decimal import Decimal
 from pathlib import Path
 
@@ -131,6 +132,29 @@ class TestFiles:
             write_files(spark.sql("SELECT '1.json' AS file_name, '[2]' AS content"), str(tmp_path))
         assert contents(tmp_path) == {tmp_path / "1.json": b"[1]"}
 
+    def test_a_writing_task_holds_few_of_its_files_at_a_time(self, spark, tmp_path, monkeypatch):
+        count, text, peak = 3_000, "Đồ" * 4_000, tmp_path / "peak"
+
+        class Metered:
+            def from_uri(self, uri):
+                self.real, root = FileSystem.from_uri(uri)
+                self.create_dir, self.open_output_stream = self.real.create_dir, self.real.open_output_stream
+                tracemalloc.start()
+                return self, root
+
+            def move(self, draft, path):
+                self.real.move(draft, path)
+                if path.endswith(f"/{count}.json"):
+                    peak.write_text(str(tracemalloc.get_traced_memory()[1]))
+                    tracemalloc.stop()
+
+        monkeypatch.setattr(files, "FileSystem", Metered())
+        one_task = spark.range(1, count + 1, numPartitions=1)
+        named = one_task.selectExpr("concat(id, '.json') AS file_name", f"concat(id, '{text}') AS content")
+        assert write_files(named, str(tmp_path / "out")) == count
+        assert (tmp_path / "out" / "7.json").read_text(encoding="utf-8") == f"7{text}"
+        assert int(peak.read_text()) < count * len(text.encode()) / 4
+
     def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(self, spark, tmp_path):
         assert read_json_files(spark, str(tmp_path)).isEmpty()
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
