@@ -34,10 +34,12 @@ def descend(roots: DataFrame, edges: DataFrame, max_level: int) -> DataFrame:
     start = roots.selectExpr("id", "array(id) AS visit_order", "array(id) AS path")
     if fits_broadcast(edges):
         return _follow(start, edges, _several_levels, max_level).drop("path")
-    # Most edges end in a leaf. They join once, at the end, instead of being shuffled again at every level.
-    branches = _follow(start, edges.where("is_leaf IS NOT TRUE"), _one_level, max_level)
+    # Only the ids of branches decide where the walk goes. Leaves and carried columns join once, at the end.
+    links = edges.where("is_leaf IS NOT TRUE").select("requested_id", "pos", "id", "is_leaf")
+    branches = _follow(start, links, _several_levels if fits_broadcast(links) else _one_level, max_level)
     expanded = start.union(branches.where(_IS_OPEN).select(*start.columns))
-    return branches.unionByName(_follow(expanded, edges.where("is_leaf"), _one_level, max_level)).drop("path")
+    steps, _ = _write_pass(_one_level(expanded, edges), max_level)
+    return steps.drop("path", "unfinished")
 
 
 def _follow(
@@ -46,21 +48,27 @@ def _follow(
     """All paths that continue the frontier's along the edges."""
     passes = []
     while True:
-        found, measured = materialize_measured(
-            advance(frontier, edges).withColumn("level", F.size("visit_order")),
-            unfinished=F.count_if("unfinished"),
-            too_deep=F.expr(f"count_if(level > {max_level} AND NOT closes_cycle)"),
-        )
-        if measured["too_deep"]:
-            raise TooDeepError(f"the tree goes on below level {max_level}")
+        found, unfinished = _write_pass(advance(frontier, edges), max_level)
         passes.append(found.drop("unfinished"))
-        if not measured["unfinished"]:
+        if not unfinished:
             return reduce(DataFrame.union, passes)
         frontier = found.where("unfinished")
-        if measured["unfinished"] > ROWS_PER_SHARD and advance is _several_levels:
+        if unfinished > ROWS_PER_SHARD and advance is _several_levels:
             frontier = frontier.repartition(shuffle_partitions(frontier), "visit_order")
 
 
+def _write_pass(paths: DataFrame, max_level: int) -> tuple[DataFrame, int]:
+    """The paths with their `level`, written down, and how many of them are unfinished."""
+    found, measured = materialize_measured(
+        paths.withColumn("level", F.size("visit_order")),
+        unfinished=F.count_if("unfinished"),
+        too_deep=F.expr(f"count_if(level > {max_level} AND NOT closes_cycle)"),
+    )
+    if measured["too_deep"]:
+        raise TooDeepError(f"the tree goes on below level {max_level}")
+    return found, measured["unfinished"]
+
+
 def _one_level(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """The frontier's children. A wide parent that is visited often is cut into tiles of visits by children."""
     parents = frontier.selectExpr("id AS requested_id", "visit_order AS parent_order", "path AS parent_path")

@@ -1,6 +1,7 @@
 """The jobs chained end to end: crawl the taxonomy, load it, stage its leaves' products and load those."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from shelfloom.plans.results import JobResult, finish
 from shelfloom.plans.staging import write_listings
 from shelfloom.plans.taxonomy import export_taxonomy_files, write_snapshot
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS, Columns
-from shelfloom.session import concurrently
+from shelfloom.session import AwaitTurn, concurrently, in_turn, no_wait
 from shelfloom.sources.files import with_content
 from shelfloom.sources.warehouse import Warehouse
 
@@ -69,13 +70,11 @@ class Refresh:
         A run is finished once it has its row in the table `refresh_runs`. Its appends carry its number, so
         a run that is taken up again finds what it had added and accounts for it as if it had not stopped.
         While a crawl is still being captured, give the one before it as `last_run`.
+
+        A run's captures are walked and parsed while the run before is being stored, but it writes to the
+        warehouse only once that one is finished.
         """
         spark = self.warehouse.spark
-        concurrently(
-            spark,
-            lambda: self.warehouse.target(DIM_CATEGORY).create_if_absent(self.start_categories),
-            lambda: self.warehouse.target(PRODUCTS).create_if_absent(self.start_products),
-        )
         started = replace(self, start_categories=None, start_products=None)
         finished = self.warehouse.table("refresh_runs", REFRESH_RUNS)
         captured = category_responses.select("run_no").union(listing_responses.select("run_no")).distinct()
@@ -84,15 +83,26 @@ class Refresh:
         # One number per crawl, however much the crawls captured.
         runs = sorted(row.run_no for row in captured.join(finished.read(), "run_no", "left_anti").collect())
         roots = materialize(root_ids(pages, self.link_pattern)) if runs else None
-        for run in runs:
+
+        def refresh(run: int, await_turn: AwaitTurn) -> None:
             children, listings = (rows.where(f"run_no = {run}") for rows in (category_responses, listing_responses))
             with scratch_scope(spark):
-                account = started._store_run(run, crawl_from_roots(roots, children, self.max_level), listings)
+                crawl = crawl_from_roots(roots, children, self.max_level)
+                account = started._store_run(run, crawl, listings, await_turn)
             finished.append(spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in account), account))
+
+        in_turn(spark, lambda _: self._create_targets(), *(partial(refresh, run) for run in runs))
         return finish("scheduled_refresh", finished.read(), runs_finished=len(runs))
 
-    def _store_run(self, run: int, crawl: Crawl, listing_responses: DataFrame) -> dict[str, int]:
-        counts = self._store_catalog(crawl, listing_responses, f"run-{run}").counts
+    def _create_targets(self) -> None:
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.warehouse.target(DIM_CATEGORY).create_if_absent(self.start_categories),
+            lambda: self.warehouse.target(PRODUCTS).create_if_absent(self.start_products),
+        )
+
+    def _store_run(self, run: int, crawl: Crawl, listing_responses: DataFrame, await_turn: AwaitTurn) -> dict[str, int]:
+        counts = self._store_catalog(crawl, listing_responses, f"run-{run}", await_turn).counts
         leaf_count, category_total, product_total = concurrently(
             self.warehouse.spark,
             crawl.visits.where("is_leaf").select("id").distinct().count,
@@ -109,11 +119,18 @@ class Refresh:
             "product_total": product_total,
         }
 
-    def _store_catalog(self, crawl: Crawl, listing_responses: DataFrame, label: str = "") -> JobResult:
+    def _store_catalog(
+        self, crawl: Crawl, listing_responses: DataFrame, label: str = "", await_turn: AwaitTurn = no_wait
+    ) -> JobResult:
         """The listings are parsed meanwhile, but nothing of them is written unless the categories have loaded."""
+
+        def store_categories() -> JobResult:
+            await_turn()
+            return self._store_categories(crawl, label)
+
         categories, listings = concurrently(
             self.warehouse.spark,
-            lambda: self._store_categories(crawl, label),
+            store_categories,
             lambda: fetch_listings(crawl.visits.where("is_leaf"), listing_responses),
         )
         products = self._store_products(listings, label)

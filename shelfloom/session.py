@@ -1,13 +1,15 @@
-"""The Spark session that the command line uses, and a way to run independent writes side by side."""
+"""The Spark session that the command line uses, and ways to run independent work side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+AwaitTurn = Callable[[], Any]
+
 # The first lets the last of an object's repeated keys win, where Spark would call the JSON invalid. The
 # rest is tuning, so the library also works in a session of your own.
 SETTINGS = {
@@ -37,5 +39,28 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [_start(pool, spark, step) for step in steps]
         return [future.result() for future in futures]
+
+
+def in_turn(spark: SparkSession, *steps: Callable[[AwaitTurn], Any]) -> None:
+    """Run steps in order, letting each do its preparation while the one before is still at work.
+
+    A step gets a function to call before it touches what the steps share. That returns once the step before has
+    ended, or raises its error. Two steps are under way at most.
+    """
+    with ThreadPoolExecutor(2) as pool:
+        await_turn = no_wait
+        for step in steps:
+            started = _start(pool, spark, step, await_turn)
+            await_turn()
+            await_turn = started.result
+        await_turn()
+
+
+def no_wait() -> None:
+    """The turn of a step that has none before it."""
+
+
+def _start(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[..., Any], *arguments: Any) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *arguments)

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import threading
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from shelfloom.catalog.children import children_outcomes
 from shelfloom.catalog.crawl import crawl_taxonomy
 from shelfloom.catalog.records import scan_product_files
 from shelfloom.errors import InvalidRecordError, MalformedResponseError, TooDeepError
-from shelfloom.plans import loading, staging, taxonomy, upserting
+from shelfloom.plans import loading, refreshing, staging, taxonomy, upserting
 from shelfloom.plans.loading import OnError
 from shelfloom.plans.refreshing import Refresh
 from shelfloom.schemas import DIM_CATEGORY, PRODUCTS
@@ -314,6 +315,29 @@ class TestRefresh:
         assert values_of(idle.rows, *idle.rows.columns) == expected
         assert stored(refresh.warehouse, PRODUCTS, "id") == [1, 10, 20]
 
+    def test_the_next_run_is_parsed_meanwhile_but_writes_nothing_out_of_turn(self, table, warehouse, monkeypatch):
+        captures = (
+            table("shop_pages", page(1, 10)),
+            table("category_responses", *(response(n, 10, [child(n, True)], run_no=n) for n in (1, 2, 3))),
+            table("listing_responses", *(response(n, n, [item(n)], run_no=n) for n in (1, 2, 3))),
+        )
+        fetch_listings, both_parsed, parsed = refreshing.fetch_listings, threading.Barrier(2, timeout=60), []
+
+        def fetch_and_meet(*arguments):
+            fetched = fetch_listings(*arguments)
+            parsed.extend(values_of(fetched.products, "id"))
+            both_parsed.wait()
+            return fetched
+
+        with monkeypatch.context() as patch, stopped_at("/refresh_runs/"):
+            patch.setattr(refreshing, "fetch_listings", fetch_and_meet)
+            Refresh(warehouse).each_run(*captures)
+        assert sorted(parsed) == [1, 2]
+        assert values_of(warehouse.snapshot.read(), "id") == stored(warehouse, DIM_CATEGORY, "category_id") == [1, 10]
+        assert (stored(warehouse, PRODUCTS, "id"), list(on_disk(warehouse.staging.path))) == ([1], ["1.json"])
+        resumed = Refresh(warehouse).each_run(*captures).rows
+        assert values_of(resumed, "run_no", "products_added", "product_total") == [(1, 1, 1), (2, 1, 2), (3, 1, 3)]
+
     def test_a_failing_run_leaves_the_earlier_ones_recorded_and_adds_no_products(self, table, warehouse):
         names = {1: "Shelf", 2: None, 3: "Shelf"}
         children = [response(n, 10, [child(n, True), child(20, name=name)], run_no=n) for n, name in names.items()]

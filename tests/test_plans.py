@@ -120,6 +120,16 @@ def test_a_pass_down_a_small_tree_has_one_join_per_level(spark, written_plans):
     assert [plan.count("Join ") for plan in written_plans] == [trees.STEPS_DOWN]
 
 
+@pytest.mark.parametrize(("threshold", "passes"), [("100k", 3), ("-1", 9)])
+def test_a_walk_down_a_large_tree_reads_the_names_in_its_last_pass_only(spark, written_plans, threshold, passes):
+    chain = spark.range(8).selectExpr("id AS requested_id", "0 AS pos", "id + 1 AS id", "id = 7 AS is_leaf")
+    edges = lineage.materialize(chain.selectExpr("*", "repeat(id, 50000) AS name"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        steps = trees.descend(spark.range(1), edges, max_level=9)
+    assert ["name#" in plan for plan in written_plans if "AS level" in plan] == [False] * (passes - 1) + [True]
+    assert sorted(steps.select("level", "name").collect()) == [(node + 1, str(node) * 50000) for node in range(1, 9)]
+
+
 @pytest.mark.parametrize("job", [listings.stream_stage_listings, listings.stream_price_drops])
 def test_a_stream_ranks_only_the_stored_keys_of_its_delivery(spark, warehouse, tmp_path, written_plans, job):
     (folder := tmp_path / "listing_responses.parquet").mkdir()

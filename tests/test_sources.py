@@ -155,6 +155,24 @@ class TestFiles:
         assert (tmp_path / "out" / "7.json").read_text(encoding="utf-8") == f"7{text}"
         assert int(peak.read_text()) < count * len(text.encode()) / 4
 
+    def test_writing_tasks_share_no_folder_for_their_drafts_and_leave_none(self, spark, tmp_path, monkeypatch):
+        class Traced:
+            def from_uri(self, uri):
+                self.real, root = FileSystem.from_uri(uri)
+                self.create_dir, self.delete_dir, self.move = self.real.create_dir, self.real.delete_dir, self.real.move
+                return self, root
+
+            def open_output_stream(self, path):
+                stream = self.real.open_output_stream(path)
+                stream.write(bytes(Path(path).parent))
+                return stream
+
+        monkeypatch.setattr(files, "FileSystem", Traced())
+        named = spark.range(6, numPartitions=3).selectExpr("concat(id, '.json') AS file_name", "'' AS content")
+        write_files(named, str(tmp_path))
+        assert sorted(path.name for path in tmp_path.iterdir()) == [f"{number}.json" for number in range(6)]
+        assert len(set(contents(tmp_path).values())) == 3
+
     def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(self, spark, tmp_path):
         assert read_json_files(spark, str(tmp_path)).isEmpty()
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
