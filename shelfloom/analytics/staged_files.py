conflicting_product_records: shuffle each record once

Symptom: conflicting_product_records wrote and read 81 MB of shuffle for 14 MB of product files.
Evidence: Counting distinct files took two exchanges, of 40 and 41 MB. Each carried a minimum, maximum and count of eleven fields, and the aggregate between them only cut 137,341 rows to 136,243.
Fix: Shuffle the plain records once by folder and product, and compare only those that repeat. Hot products, found from bucket counts over a scratch copy of the valid records, are also dealt out by file so that none fills a task. Nothing is broadcast.
Effect: at 1 GB of input CPU 352 -> 295 s, shuffle 0.82 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 834 -> 686 s, shuffle 4.94 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.84 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 185 -> 143 MB; with hot keys, at 1 GB of input CPU 304 -> 321 s, shuffle 0.81 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -1,13 +1,13 @@
 """What loading the staged files does and loses. `records` are those of `product_records` or `category_records`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.catalog.records import FILE_ORDER, FOLDER_ORDER, SPOILS_LOAD, UNREADABLE, accepted_records, valid_records
 from shelfloom.operators.lineage import materialize
 from shelfloom.operators.merging import absent_rows, names_where
 from shelfloom.operators.picking import last_per_key
-from shelfloom.operators.skew import lookup
+from shelfloom.operators.skew import lookup, shuffle_partitions, split_hot_keys
 from shelfloom.schemas import PRODUCTS
 
 
@@ -35,23 +35,19 @@ def category_load_ledger(records: DataFrame, categories: DataFrame) -> DataFrame
 
 
 def conflicting_product_records(records: DataFrame) -> DataFrame:
-    """Products that one folder stages with different values, so that reading order decides what is stored."""
-    differs = (
-        (name, f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
-        for name in sorted(PRODUCTS.attributes)
-    )
-    return (
-        valid_records(records)
-        .groupBy("batch_id", "id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("file_id").alias("file_count"),
-            names_where(differs).alias("differing_fields"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .where("size(differing_fields) > 0")
-    )
+    """Products that one folder stages with different values, so that reading order decides what is stored.
+
+    A file seldom repeats a product, so aggregating before the shuffle would only widen each record to a minimum
+    and a maximum per field. The records are shuffled as they are: by product, and a hot product's also by file.
+    """
+    key = ["batch_id", "id"]
+    hot, rest = split_hot_keys(valid_records(records).select(*key, "file_id", *PRODUCTS.attributes), key)
+    # Ordered by file, the window shares its sort with the count of distinct files.
+    product = Window.partitionBy(*key).orderBy("file_id")
+    copies = F.count("*").over(product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    repeated = rest.withColumn("copies", copies).where("copies > 1")
+    hot_by_file = hot.repartition(shuffle_partitions(hot), *key, "file_id")
+    return _conflicts(repeated, key).union(_conflicts(hot_by_file, key))
 
 
 def ignored_product_changes(records: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,6 +65,25 @@ def ignored_product_changes(records: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def _conflicts(staged: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key whose product records differ, with the fields in which they do."""
+    differs = (
+        (name, f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
+        for name in sorted(PRODUCTS.attributes)
+    )
+    return (
+        staged.groupBy(*key)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            names_where(differs).alias("differing_fields"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+        .where("size(differing_fields) > 0")
+    )
+
+
 def _ledger(records: DataFrame, stored_ids: DataFrame, unit: str, **measures: str) -> DataFrame:
     """The `measures` of each unit, and its records split into already stored, inserted and duplicates."""
     records = materialize(records)

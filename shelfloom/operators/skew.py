@@ -12,6 +12,9 @@ from shelfloom.operators.lineage import materialize_measured
 # A key is salted into one shard per this many rows.
 ROWS_PER_SHARD = 5_000
 
+# Enough buckets that a key stands out in its own while it is still a small part of a shuffle partition.
+BUCKETS_PER_PARTITION = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate. For a stored or materialized table it comes from the file sizes."""
@@ -112,6 +115,21 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_salt:
     return rows.hint("merge").join(columns, [*on, "_height", "_width"]).drop("_height", "_width")
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, and the rest, which is safe to shuffle by key. No key has rows in both.
+
+    The rows are materialized and counted by hash bucket, so the counts don't grow with the number of keys. A
+    bucket is hot, with all of its keys, if it holds over a shard's worth of rows more than twice the average.
+    """
+    rows, measured = materialize_measured(rows, count=F.count("*"))
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(buckets))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    crowded = sizes.where(F.col("count") > 2 * measured["count"] // buckets + ROWS_PER_SHARD)
+    is_hot = bucket.isin([row.bucket for row in crowded.collect()])
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def _bytes_of(value: Column, data_type: T.DataType) -> Column:
     """About what a value takes in memory: a slot of eight bytes, and whatever that points to."""
     match data_type:

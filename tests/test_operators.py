@@ -14,7 +14,7 @@ from shelfloom.operators import graphs, lineage, similarity, trees
 from shelfloom.operators.lineage import materialize, materialize_measured, release_scratch, scratch_path
 from shelfloom.operators.ordered import SLICE, SlicedWindow, max_before, running, sum_before, total
 from shelfloom.operators.similarity import similar_pairs
-from shelfloom.operators.skew import estimated_bytes, fits_broadcast, lookup, tiled_join
+from shelfloom.operators.skew import estimated_bytes, fits_broadcast, lookup, split_hot_keys, tiled_join
 from shelfloom.session import concurrently
 from tests.brute_force.categories import reachable
 from tests.brute_force.values import grouped
@@ -110,6 +110,13 @@ class TestHotKeys:
             placed = joined.select("top", F.spark_partition_id().alias("task"))
             assert max(map(len, grouped(rows_of(placed), "task").values())) < 500
 
+    def test_the_hot_and_the_null_key_are_split_off_whole(self, skewed):
+        hot, rest = split_hot_keys(skewed, ["key"])
+        hot_keys, other_keys = set(values_of(hot, "key")), set(values_of(rest, "key"))
+        assert {7, None} <= hot_keys and hot_keys.isdisjoint(other_keys)
+        assert len(other_keys) > 90
+        assert_same_rows(rows_of(hot.union(rest)), rows_of(skewed), skewed.columns)
+
     def test_running_measures_equal_a_window(self, skewed):
         value, window = F.col("value"), Window.partitionBy("key").orderBy(F.desc("id"))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfloom.analytics.changes import price_history
+from shelfloom.analytics.staged_files import conflicting_product_records
 from shelfloom.catalog.listings import sightings
+from shelfloom.catalog.records import product_records
 from shelfloom.operators import lineage, trees
 from shelfloom.operators.skew import spread
 from shelfloom.queries import all_queries
 from shelfloom.sources import tables
 from shelfloom.sources.inputs import read_table, stream_table
 from shelfloom.streaming import listings
-from tests.builders import arrow_table, item, response
+from tests.builders import arrow_table, file, item, product_record, response
 from tests.comparing import settings
 
 # The JVM interprets any method with more bytecode than this.
@@ -87,6 +89,24 @@ def test_flattening_shuffles_only_the_bodies_of_repeated_captures(plan_of):
     assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled
 
 
+def test_conflicts_take_one_parse_and_one_shuffle_and_sort_of_plain_records(plan_of, written_plans):
+    plan = plan_of("conflicting_product_records")
+    (shuffled,) = shuffles(plan)
+    assert not re.search(r"\b(min|max|content|record)#", shuffled)
+    assert plan.count(") Sort\n") == 1
+    assert "Broadcast" not in plan
+    assert sum(step.count("parseJson(") for step in (*written_plans, plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_records_of_a_hot_product_are_shuffled_by_file_and_meet_only_as_aggregates(table, explain):
+    files = table("product_files", *(file(number, [product_record(7, number)]) for number in range(50)))
+    plan = explain(conflicting_product_records(product_records(files)))
+    (by_file,) = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(batch_id#\w+, id#\w+, file_id#", plan)
+    assert "sku#" in by_file
+    assert "min#" in shuffles(plan)[-1] and "file_id#" not in shuffles(plan)[-1]
+
+
 def test_links_take_one_scan_of_the_markup_and_no_shuffle(plan_of):
     plan = plan_of("extract_links")
     assert (plan.count("(script|style)"), shuffles(plan)) == (1, [])
